@@ -1,0 +1,72 @@
+"""The silver and gold tables as unstored views of the raw tables in a data folder.
+
+Reports start here. Each view reads only the tables it needs, and Catalyst prunes it further to
+the columns and rows that the report asks for.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattshed.functions.clock import is_whole_hour
+from wattshed.operators import gold, silver
+from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, WEATHER
+from wattshed.sources.tables import read_table
+
+
+@dataclass(frozen=True)
+class Views:
+    """Lazy silver and gold DataFrames over the input tables in ``data_dir``."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    def clean_generation(self) -> DataFrame:
+        return silver.clean_generation(self.table(GENERATION.name))
+
+    def clean_load(self) -> DataFrame:
+        return silver.clean_load(self.table(LOAD.name))
+
+    def clean_weather(self) -> DataFrame:
+        return silver.clean_weather(self.table(WEATHER.name))
+
+    def regional_weather(self) -> DataFrame:
+        """Clean weather of listed locations, with their region."""
+        return silver.with_region(self.clean_weather(), self.table("weather_locations"))
+
+    def hourly_generation(self) -> DataFrame:
+        return silver.hourly_generation(self.clean_generation())
+
+    def hourly_load(self) -> DataFrame:
+        return silver.hourly_load(self.clean_load())
+
+    def hourly_weather(self) -> DataFrame:
+        return silver.hourly_weather(self.regional_weather())
+
+    def total_load(self) -> DataFrame:
+        """The hours that have a total load."""
+        return silver.hourly_total_load(self.clean_load())
+
+    def load_series(self) -> DataFrame:
+        """Total load on whole hours only: each region's regular time series."""
+        return self.total_load().where(is_whole_hour())
+
+    def generation_with_weather(self) -> DataFrame:
+        """The hours that have both generation and weather."""
+        return self.hourly_generation().join(self.hourly_weather(), HOUR_KEY)
+
+    def balance(self) -> DataFrame:
+        """The gold rows without their weather columns."""
+        return gold.balance_hours(self.hourly_generation(), self.total_load())
+
+    def gold(self) -> DataFrame:
+        return gold.gold_hours(self.hourly_generation(), self.total_load(), self.hourly_weather())
+
+    def source_presence(self) -> DataFrame:
+        """Which of generation, load and weather each hour has."""
+        return gold.source_presence(
+            self.clean_generation(), self.clean_load(), self.regional_weather()
+        )
