@@ -24,7 +24,7 @@ def monthly_mix(generation: DataFrame, filters: DataFrame) -> DataFrame:
     sources = (
         per_filter.join(filters, "filter_id", "left")
         .withColumn("source_name", F.coalesce("filter_name", F.lit(UNKNOWN_SOURCE)))
-        .withColumn("energy_class", energy_class(F.col("source_name")))
+        .withColumn("energy_class", energy_class("source_name"))
         .groupBy("region", "month_start", "source_name", "energy_class")
         .agg(F.count("*").alias("filter_count"), F.sum("mwh").alias("energy_mwh"))
     )

@@ -50,7 +50,7 @@ def fill_short_gaps(loads: DataFrame, longest: int = LONGEST_FILLED_GAP) -> Data
     )
     return linked.withColumn("back", F.expr("explode(sequence(0, coalesce(step, 1) - 1))")).select(
         "region",
-        from_hour_number(F.expr("hour - back")).alias("timestamp_utc"),
+        from_hour_number("hour - back").alias("timestamp_utc"),
         F.expr("IF(back = 0, load, load + (load_before - load) * back / step) AS total_load_mwh"),
         F.expr("back > 0 AS is_filled"),
     )

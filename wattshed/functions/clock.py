@@ -39,16 +39,10 @@ def instant(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(sep=' ')}'")
 
 
-def is_valid_epoch_ms(epoch_ms: Column) -> Column:
-    """Whether epoch milliseconds lie in the years 1970 to 9999."""
-    return (epoch_ms >= 0) & (epoch_ms < END_OF_TIME_MS)
-
-
-def from_epoch_ms(epoch_ms: Column) -> Column:
+def from_epoch_ms(epoch_ms: str) -> Column:
     """Epoch milliseconds as a timestamp cut to the second; null outside 1970 to 9999."""
-    seconds = F.call_function("div", epoch_ms, F.lit(1000))
-    moment = F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * seconds
-    return F.when(is_valid_epoch_ms(epoch_ms), moment)
+    moment = f"{_EPOCH} + INTERVAL 1 SECOND * ({epoch_ms} div 1000)"
+    return F.expr(f"IF({epoch_ms} >= 0 AND {epoch_ms} < {END_OF_TIME_MS}, {moment}, NULL)")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -56,25 +50,24 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(19,6)")
 
 
-def epoch_micros(time: Column | str = "timestamp_utc") -> Column:
+def epoch_micros(time: str = "timestamp_utc") -> Column:
     """Microseconds since 1970-01-01 00:00 UTC."""
-    return (seconds_between(F.expr(_EPOCH), time) * 1_000_000).cast("long")
+    return F.expr(f"({time} - {_EPOCH}) div INTERVAL 1 MICROSECOND")
 
 
 def is_whole_hour(time: str = "timestamp_utc") -> Column:
     """Whether the timestamp has no minutes, seconds or fraction."""
-    return F.expr(f"minute({time}) = 0 AND extract(SECOND FROM {time}) = 0")
+    return epoch_micros(time) % MICROS_PER_HOUR == 0
 
 
-def hour_number(time: Column | str = "timestamp_utc") -> Column:
+def hour_number(time: str = "timestamp_utc") -> Column:
     """Hours since 1970-01-01 00:00 UTC of a timestamp that lies on a whole hour."""
-    seconds = (_column(time) - F.expr(_EPOCH)).cast("long")
-    return F.call_function("div", seconds, F.lit(SECONDS_PER_HOUR))
+    return F.expr(f"({time} - {_EPOCH}) div INTERVAL 1 HOUR")
 
 
-def from_hour_number(hours: Column | str) -> Column:
+def from_hour_number(hours: str) -> Column:
     """The inverse of :func:`hour_number`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 HOUR") * _column(hours)
+    return F.expr(f"{_EPOCH} + INTERVAL 1 HOUR * ({hours})")
 
 
 def day_of(time: Column | str = "timestamp_utc") -> Column:
@@ -91,8 +84,3 @@ def period_start(grain: str, time: Column | str = "timestamp_utc") -> Column:
 def month_start(time: Column | str = "timestamp_utc") -> Column:
     """First instant of the timestamp's month, under the name ``month_start``."""
     return period_start("month", time).alias("month_start")
-
-
-def month_number(time: str = "timestamp_utc") -> Column:
-    """The month as an integer such as 202603, or 0 without a timestamp."""
-    return F.expr(f"coalesce(year({time}) * 100 + month({time}), 0)")

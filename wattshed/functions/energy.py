@@ -32,15 +32,16 @@ STATUS_BOUNDS = {CRITICAL: -2000, "Tight": 0, "Balanced": 2000}
 GRID_STATUSES = (*STATUS_BOUNDS, SURPLUS)
 
 
-def energy_class(source_name: Column) -> Column:
+def energy_class(source_name: str) -> Column:
     """Renewable for the six renewable sources; Conventional for any other name, or none."""
-    return F.when(source_name.isin(*RENEWABLE_SOURCES), RENEWABLE).otherwise(CONVENTIONAL)
+    names = ", ".join(f"'{name}'" for name in RENEWABLE_SOURCES)
+    return F.expr(f"IF({source_name} IN ({names}), '{RENEWABLE}', '{CONVENTIONAL}')")
 
 
-def grid_status(delta_mwh: Column) -> Column:
+def grid_status(delta_mwh: str) -> Column:
     """The band of generation minus load. An unknown balance reads as Surplus."""
-    bands = [F.when(delta_mwh < bound, status) for status, bound in STATUS_BOUNDS.items()]
-    return F.coalesce(*bands, F.lit(SURPLUS))
+    bands = [f"WHEN {delta_mwh} < {bound} THEN '{name}'" for name, bound in STATUS_BOUNDS.items()]
+    return F.expr(f"CASE {' '.join(bands)} ELSE '{SURPLUS}' END")
 
 
 def is_critical() -> Column:

@@ -1,7 +1,5 @@
 """Exact sums of readings, safe ratios, and the step from decimals to doubles in results."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -10,23 +8,17 @@ from wattshed.schemas import ENERGY, ENERGY_SUM
 
 NOISE = 1e-9
 
-_UNITS_PER_MWH = 10**ENERGY.scale
-_LOW_BITS = 28
-
 
-def sum_readings(where: Column | None = None) -> Column:
+def sum_readings(where: str = "true") -> Column:
     """Exact sum of ``value_mwh`` over the rows that meet ``where``; null if there are none.
 
-    Spark adds decimals of this width as Java objects, which halves the speed of a scan with
-    several sums. A reading is a whole number of ten-thousandths, so its high and low bits are
-    added as two plain integers instead. Neither overflows in two billion readings of the
-    largest value that the column can hold.
+    Spark adds decimals of this width as Java objects, which slows a scan with several sums. Whole
+    MWh and their fractions are added apart instead, as Spark adds both as plain integers.
     """
-    units = f"CAST(value_mwh * {_UNITS_PER_MWH} AS BIGINT)"
-    halves = [F.expr(f"shiftright({units}, {_LOW_BITS})"), F.expr(f"{units} & {2**_LOW_BITS - 1}")]
-    high, low = (F.sum(half if where is None else F.when(where, half)) for half in halves)
-    unit = Decimal(1) / _UNITS_PER_MWH
-    return (high * (unit * 2**_LOW_BITS) + low * unit).cast(ENERGY_SUM.simpleString())
+    whole = "CAST(value_mwh AS BIGINT)"
+    fraction = f"CAST(value_mwh - CAST({whole} AS {ENERGY.simpleString()}) AS DECIMAL(8, 4))"
+    sums = " + ".join(f"sum(IF({where}, {part}, NULL))" for part in (whole, fraction))
+    return F.expr(f"CAST({sums} AS {ENERGY_SUM.simpleString()})")
 
 
 def ratio(part: Column, whole: Column) -> Column:

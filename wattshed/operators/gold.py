@@ -29,12 +29,11 @@ GOLD_COLUMNS = [
 
 def with_balance(hours: DataFrame) -> DataFrame:
     """Add renewable share, generation minus load, and the status that follows from it."""
-    generation = F.col("total_generation_mwh")
-    delta = generation - F.col("total_load_mwh")
+    delta = "total_generation_mwh - total_load_mwh"
     return hours.withColumns(
         {
-            "renewable_share_pct": percent(F.col("renewable_mwh"), generation),
-            "generation_load_delta_mwh": delta,
+            "renewable_share_pct": percent(F.col("renewable_mwh"), F.col("total_generation_mwh")),
+            "generation_load_delta_mwh": F.expr(delta),
             "grid_status": grid_status(delta),
         }
     )

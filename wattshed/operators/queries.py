@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.frames import union_all
 from wattshed.functions.numbers import decimals_to_doubles
-from wattshed.operators import gold, revisions, staging, upsert
+from wattshed.operators import gold, staging, upsert
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
 from wattshed.operators.views import Views
-from wattshed.schemas import GRID_TABLES
 from wattshed.sources.tables import read_raw_tables, read_table
 
 
@@ -72,10 +71,3 @@ def run_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert.counts_by_run(read_table(spark, data_dir, stage.name), stage, stored)
         for stage in (GRID_STAGE, WEATHER_STAGE)
     )
-
-
-def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the grid merge: the published hours that it would add, remove or restate."""
-    stored = revisions.by_category(read_raw_tables(spark, data_dir, GRID_TABLES))
-    staged = read_table(spark, data_dir, GRID_STAGE.name)
-    return decimals_to_doubles(revisions.restated_hours(stored, staged))

@@ -1,6 +1,10 @@
-"""What pending grid rows would do: to the history of each reading, and to the published hours."""
+"""What pending grid rows would do: to the history of each reading, and to the published hours.
 
-from collections.abc import Sequence
+``stored`` stands for the rows of both raw grid tables with their table's ``category``.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -8,44 +12,40 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import instant
 from wattshed.functions.energy import CRITICAL, TOTAL_LOAD, grid_status
-from wattshed.functions.frames import stack
-from wattshed.operators.silver import is_valid
-from wattshed.operators.staging import ARRIVAL_ORDER, GRID_STAGE
-from wattshed.schemas import ENERGY_SUM, GENERATION, GRID_TABLES, HOUR_KEY, LOAD, RawTable
-
-READING_KEY = ["category", "filter_id", "timestamp_utc"]
-
+from wattshed.functions.months import MonthReader, narrow_to
+from wattshed.functions.numbers import sum_readings
+from wattshed.operators.silver import validity
+from wattshed.operators.staging import ARRIVAL_ORDER, GRID_STAGE, READING_KEY
+from wattshed.schemas import ENERGY_SUM, GENERATION, HOUR_KEY, LOAD
+from wattshed.session import cached
 
-def by_category(stored: dict[RawTable, DataFrame]) -> DataFrame:
-    """The rows of both raw grid tables, led by the ``category`` of their table."""
-    return stack("category", {table.target: stored[table] for table in GRID_TABLES})
+_IS_GENERATION = f"category = '{GENERATION.target}' AND {validity(GENERATION)}"
+_IS_LOAD = f"category = '{LOAD.target}' AND is_total AND {validity(LOAD)}"
 
 
-def value_history(stored: DataFrame, staged: DataFrame) -> DataFrame:
+def value_history(stored: MonthReader, staged: DataFrame) -> DataFrame:
     """Every version of each staged reading, with the period in which it was valid.
 
     A key's stored value comes first, then the last value of each run. Both are reduced before
     the window, which so holds at most one row per run.
     """
-    per_run = (
-        _mergeable(staged)
-        .groupBy(*READING_KEY, F.col("run_at").alias("valid_from"))
-        .agg(F.max_by("value_mwh", "arrival_id").alias("value_mwh"))
-        .withColumn("is_staged", F.lit(True))
+    arrivals = _mergeable(staged)
+    per_run = arrivals.groupBy(*READING_KEY, F.col("run_at").alias("valid_from")).agg(
+        F.expr("max_by(value_mwh, arrival_id) AS value_mwh"), F.expr("true AS is_staged")
     )
     before = (
-        stored.join(per_run, READING_KEY, "left_semi")
+        narrow_to(stored, arrivals.select(*READING_KEY))
         .groupBy(*READING_KEY)
-        .agg(F.max(F.struct("ingested_at", "record_id", "value_mwh")).alias("newest"))
-        .selectExpr(
-            *READING_KEY, "newest.ingested_at AS valid_from", "newest.value_mwh", "false AS is_staged"
-        )
+        .agg(F.expr("max(struct(ingested_at AS valid_from, record_id, value_mwh)) AS newest"))
+        .selectExpr(*READING_KEY, "newest.valid_from", "newest.value_mwh", "false AS is_staged")
     )
     in_order = Window.partitionBy(*READING_KEY).orderBy("is_staged", "valid_from")
-    repeats_last = F.col("value_mwh").eqNullSafe(F.lag("value_mwh").over(in_order))
+    is_first = F.lag("is_staged").over(in_order).isNull()
+    is_changed = ~F.col("value_mwh").eqNullSafe(F.lag("value_mwh").over(in_order))
+    has_arrivals = F.col("is_staged") | F.lead("is_staged").over(in_order)
     versions = (
         before.unionByName(per_run)
-        .withColumn("is_version", (F.row_number().over(in_order) == 1) | ~repeats_last)
+        .withColumn("is_version", has_arrivals & (is_first | is_changed))
         .where("is_version")
     )
     return versions.select(
@@ -57,9 +57,22 @@ def value_history(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def restated_hours(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The hours that merging all staged rows would add, remove or restate."""
-    steps = _hours_by_step(stored, _mergeable(staged).withColumn("step", F.lit(1)), last_step=1)
+@contextmanager
+def touched_hours(stored: MonthReader, staged: DataFrame) -> Iterator[DataFrame]:
+    """All stored rows of at least the hours that the staged rows would change."""
+    arrivals = _mergeable(staged)
+    # An update lands in the region of the stored row, which may not be the staged one.
+    matched = narrow_to(stored, arrivals.select(*READING_KEY))
+    with cached(matched.select(*HOUR_KEY).union(arrivals.select(*HOUR_KEY)).distinct()) as hours:
+        yield narrow_to(stored, hours)
+
+
+def restated_hours(nearby: DataFrame, staged: DataFrame) -> DataFrame:
+    """The hours that merging all staged rows would add, remove or restate.
+
+    ``nearby`` is all stored rows, or those of :func:`touched_hours`.
+    """
+    steps = _hours_by_step(nearby, _mergeable(staged).withColumn("step", F.lit(1)), last_step=1)
     change_kind = F.expr(
         """CASE WHEN old.generation IS NULL AND new.generation IS NULL THEN NULL
                 WHEN old.generation IS NULL THEN 'added'
@@ -79,18 +92,19 @@ def restated_hours(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def critical_alerts(stored: DataFrame, staged: DataFrame, runs: Sequence[datetime]) -> DataFrame:
+def critical_alerts(nearby: DataFrame, staged: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """One row per run and hour that the run makes Critical, or that stops being so.
 
-    ``runs`` are the distinct ``run_at`` values of ``staged``. All are evaluated in one plan.
+    ``nearby`` is as in :func:`restated_hours`, and ``runs`` are the distinct ``run_at`` values of
+    ``staged``. All are evaluated in one plan.
     """
-    run_list = F.array(*map(instant, sorted(runs)))
+    run_list = F.array(*map(instant, sorted(runs))).cast("array<timestamp_ntz>")
     arrivals = _mergeable(staged).withColumn(
         "step", F.array_position(run_list, F.col("run_at")).cast("int")
     )
     was_critical = F.col("old.status").eqNullSafe(CRITICAL)
     is_critical = F.col("new.status").eqNullSafe(CRITICAL)
-    flips = _hours_by_step(stored, arrivals, len(runs)).where(was_critical != is_critical)
+    flips = _hours_by_step(nearby, arrivals, len(runs)).where(was_critical != is_critical)
     return flips.select(
         F.element_at(run_list, F.col("step")).alias("run_at"),
         *HOUR_KEY,
@@ -103,23 +117,17 @@ def _mergeable(staged: DataFrame) -> DataFrame:
     return GRID_STAGE.accepted(staged).where("timestamp_utc IS NOT NULL")
 
 
-def _hours_by_step(stored: DataFrame, arrivals: DataFrame, last_step: int) -> DataFrame:
-    """Each touched hour before (``old``) and after (``new``) each step from 1 to ``last_step``.
+def _hours_by_step(nearby: DataFrame, arrivals: DataFrame, last_step: int) -> DataFrame:
+    """Each hour before (``old``) and after (``new``) each step from 1 to ``last_step``.
 
     A side is a struct of generation, load and status, all null while the hour doesn't exist.
     """
-    is_generation = (F.col("category") == GENERATION.target) & is_valid(GENERATION)
-    is_load = (F.col("category") == LOAD.target) & F.col("is_total") & is_valid(LOAD)
-    all_copies = F.expr("value_mwh * copies").cast(ENERGY_SUM)
     hours = (
-        _readings_by_step(stored, arrivals, last_step)
+        _readings_by_step(nearby, arrivals, last_step)
         .groupBy(*HOUR_KEY, "step")
-        .agg(
-            F.sum(F.when(is_generation, all_copies)).cast(ENERGY_SUM).alias("generation"),
-            F.max(F.when(is_load, F.col("value_mwh"))).alias("load"),
-        )
+        .agg(F.sum("generation").cast(ENERGY_SUM).alias("generation"), F.max("load").alias("load"))
     )
-    status = grid_status(F.expr("generation - load")).alias("status")
+    status = grid_status("generation - load").alias("status")
     state = F.when(F.col("generation").isNotNull(), F.struct("generation", "load", status))
     in_order = Window.partitionBy(*HOUR_KEY).orderBy("step")
     return (
@@ -129,11 +137,21 @@ def _hours_by_step(stored: DataFrame, arrivals: DataFrame, last_step: int) -> Da
     )
 
 
-def _readings_by_step(stored: DataFrame, arrivals: DataFrame, last_step: int) -> DataFrame:
-    """The value of every reading in the touched hours at each step; step 0 is what is stored.
+def _readings_by_step(nearby: DataFrame, arrivals: DataFrame, last_step: int) -> DataFrame:
+    """What each key adds to its hour's generation or load at each step; step 0 is what is stored.
 
-    Equal stored rows travel as one row with their number of ``copies``, so a hot key stays small.
+    Both sides are reduced per key before they meet, so a hot key travels as one row.
     """
+    held = (
+        nearby.withColumn("is_total", F.col("filter_name") == TOTAL_LOAD)
+        .groupBy(*READING_KEY, "region")
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("count_if(is_total) > 0 AS has_total"),
+            sum_readings(_IS_GENERATION).alias("held_generation"),
+            F.expr(f"max(IF({_IS_LOAD}, value_mwh, NULL)) AS held_load"),
+        )
+    )
     pending = (
         arrivals.groupBy(*READING_KEY, "step")
         .agg(
@@ -146,32 +164,24 @@ def _readings_by_step(stored: DataFrame, arrivals: DataFrame, last_step: int) ->
             F.sort_array(F.collect_list(F.struct("step", "value_mwh"))).alias("revisions"),
         )
     )
-    # An update lands in the region of the stored row, which may not be the staged one.
-    touched = stored.join(arrivals.select(*READING_KEY).distinct(), READING_KEY, "left_semi")
-    hours = touched.select(*HOUR_KEY).union(arrivals.select(*HOUR_KEY)).distinct()
-    nearby = (
-        stored.join(hours, HOUR_KEY, "left_semi")
-        .groupBy(*READING_KEY, "region", "filter_name", "value_mwh")
-        .agg(F.count("*").alias("copies"))
-    )
-    unstored = pending.join(touched.select(*READING_KEY).distinct(), READING_KEY, "left_anti")
-    readings = nearby.join(pending.drop("oldest"), READING_KEY, "left").unionByName(
-        unstored.selectExpr(
-            *READING_KEY, "oldest.region", "oldest.filter_name", "1L AS copies", "revisions"
-        ),
-        allowMissingColumns=True,
-    )
-
-    timeline = "array_prepend(coalesce(revisions, array()), struct(0 AS step, value_mwh))"
-    spans = readings.withColumn("timeline", F.expr(timeline)).select(
-        "*", F.posexplode("timeline").alias("position", "version")
+    as_stored = "struct(0 AS step, NULL AS value_mwh)"
+    versions = (
+        held.join(pending, READING_KEY, "full")
+        .withColumns(
+            {
+                "region": F.expr("IF(copies IS NULL, oldest.region, region)"),
+                "is_total": F.expr(f"coalesce(has_total, oldest.filter_name = '{TOTAL_LOAD}')"),
+                "timeline": F.expr(f"array({as_stored}) || coalesce(revisions, array())"),
+            }
+        )
+        .selectExpr("*", "posexplode(timeline) AS (place, version)")
+        .select("*", "version.value_mwh")
     )
-    until = f"coalesce(get(timeline, position + 1).step - 1, {last_step})"
-    return spans.select(
+    all_copies = f"CAST(value_mwh * coalesce(copies, 1) AS {ENERGY_SUM.simpleString()})"
+    until = f"coalesce(get(timeline, place + 1).step - 1, {last_step})"
+    return versions.selectExpr(
         *HOUR_KEY,
-        "category",
-        (F.col("filter_name") == TOTAL_LOAD).alias("is_total"),
-        "copies",
-        "version.value_mwh",
-        F.explode(F.expr(f"sequence(version.step, {until})")).alias("step"),
-    )
+        f"IF(place = 0, held_generation, IF({_IS_GENERATION}, {all_copies}, NULL)) AS generation",
+        f"IF(place = 0, held_load, IF({_IS_LOAD}, value_mwh, NULL)) AS load",
+        f"sequence(version.step, {until}) AS steps",
+    ).withColumn("step", F.explode("steps"))

@@ -107,7 +107,7 @@ def stretches(
     return whole.where(long_enough).select(
         *keys,
         from_hour_number("hour").alias("first_hour"),
-        from_hour_number(F.expr("hour + hour_count - 1")).alias("last_hour"),
+        from_hour_number("hour + hour_count - 1").alias("last_hour"),
         "hour_count",
         *(aggregates or ()),
     )
@@ -128,8 +128,8 @@ def gaps(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(before_gap)
         .select(
             *keys,
-            from_hour_number(F.expr("hour + 1")).alias("gap_start"),
-            from_hour_number(F.expr("next_hour - 1")).alias("gap_end"),
+            from_hour_number("hour + 1").alias("gap_start"),
+            from_hour_number("next_hour - 1").alias("gap_end"),
             F.expr("next_hour - hour - 1 AS missing_hours"),
         )
     )

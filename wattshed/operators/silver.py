@@ -35,9 +35,14 @@ WEATHER_MEANS = {
 }
 
 
+def validity(table: RawTable) -> str:
+    """All cleaning rules of the raw table as one SQL condition, which is never null."""
+    return " AND ".join(CLEANING_RULES[table].values())
+
+
 def is_valid(table: RawTable) -> Column:
     """Whether a row of the raw table meets all its cleaning rules."""
-    return F.expr(" AND ".join(CLEANING_RULES[table].values()))
+    return F.expr(validity(table))
 
 
 def rejected_rows(raw: DataFrame, table: RawTable) -> DataFrame:
@@ -49,7 +54,7 @@ def rejected_rows(raw: DataFrame, table: RawTable) -> DataFrame:
 def clean_generation(raw: DataFrame) -> DataFrame:
     """Timed readings of zero or more, labelled Renewable or Conventional."""
     valid = raw.where(is_valid(GENERATION))
-    return valid.withColumn("energy_class", energy_class(F.col("filter_name")))
+    return valid.withColumn("energy_class", energy_class("filter_name"))
 
 
 def clean_load(raw: DataFrame) -> DataFrame:
@@ -70,14 +75,13 @@ def with_region(weather: DataFrame, locations: DataFrame) -> DataFrame:
 def hourly_generation(generation: DataFrame) -> DataFrame:
     """Clean generation as one wide row per region and hour: total, by class and by source."""
 
-    def total_of(condition: Column) -> Column:
-        return F.coalesce(sum_readings(condition), F.lit(0))
+    def total_of(column: str, label: str) -> Column:
+        return F.coalesce(sum_readings(f"{column} = '{label}'"), F.lit(0))
 
-    source = F.col("filter_name")
     sums = generation.groupBy(*HOUR_KEY).agg(
         sum_readings().alias("total_generation_mwh"),
-        total_of(F.col("energy_class") == RENEWABLE).alias("renewable_mwh"),
-        *(total_of(source == name).alias(column) for column, name in SOURCE_COLUMNS.items()),
+        total_of("energy_class", RENEWABLE).alias("renewable_mwh"),
+        *(total_of("filter_name", name).alias(column) for column, name in SOURCE_COLUMNS.items()),
     )
     conventional = F.expr("total_generation_mwh - renewable_mwh").cast(ENERGY_SUM)
     return sums.select(

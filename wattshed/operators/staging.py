@@ -6,11 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.schemas import GRID_TABLES, TEXT_LIMITS, WEATHER, RawTable
+from wattshed.functions.frames import stack
+from wattshed.schemas import GRID_TABLES, SCHEMAS, TEXT_LIMITS, WEATHER, RawTable
 from wattshed.sources.points import POINT_ORDER
 
 ARRIVAL_ORDER = ("run_at", "arrival_id")
 
+# The merge key of a grid reading, whichever of the two tables it belongs to.
+READING_KEY = ["category", "filter_id", "timestamp_utc"]
+
+
+def by_category(stored: Mapping[RawTable, DataFrame]) -> DataFrame:
+    """The rows of both raw grid tables, led like staged rows by the ``category`` of their table."""
+    return stack("category", {table.target: stored[table] for table in GRID_TABLES})
+
 
 def is_too_long(columns: Iterable[str]) -> Column:
     """Whether any of the columns holds more text than bronze allows. Never null."""
@@ -37,15 +46,28 @@ class Stage:
         """Any one of the tables, for the columns they have in common."""
         return self.tables[0]
 
+    def check_schema(self, rows: DataFrame) -> None:
+        """Raise a ``TypeError`` unless ``rows`` has every column to be stored, of its declared type."""
+        found = {field.name: field.dataType for field in rows.schema}
+        needed = {*self.shape.merge_key, *self.shape.attributes, *self.shape.measures}
+        unfit = [
+            field.simpleString()
+            for field in SCHEMAS[self.shape.name]
+            if field.name in needed and found.get(field.name) != field.dataType
+        ]
+        if unfit:
+            raise TypeError(f"rows for {self.name} need the columns {', '.join(unfit)}")
+
     def target(self) -> Column:
         """The table that a row asks for: its category, or the only table there is."""
         return F.col("category") if len(self.tables) > 1 else F.lit(self.shape.target)
 
     def blocking_problems(self) -> dict[str, Column]:
         """The conditions under which a row is refused."""
+        is_known = self.target().isin([table.target for table in self.tables])
         return {
             "too_long": is_too_long(self.shape.columns),
-            "unknown_category": ~self.target().isin([table.target for table in self.tables]),
+            "unknown_category": ~is_known.eqNullSafe(True),
         }
 
     def refusal(self) -> Column:

@@ -5,12 +5,14 @@ hot on both sides never multiplies. Updates come from an inner join, which Spark
 split on skew; an outer join would allow neither for the stored side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.frames import stack
+from wattshed.functions.frames import stack, union_all
+from wattshed.functions.months import MonthReader, MonthSizes, in_months, join_by_month, narrow_to
 from wattshed.operators.staging import Stage
 from wattshed.schemas import RawTable
 
@@ -19,96 +21,95 @@ _ID_LANES = 16_384
 
 
 def collapse_arrivals(arrivals: DataFrame, table: RawTable, order: Sequence[str]) -> DataFrame:
-    """One row per merge key: attributes of its first arrival, measures and run of its last."""
-    ends = (
-        arrivals.where("timestamp_utc IS NOT NULL")
-        .groupBy(*table.merge_key)
-        .agg(
-            F.min(F.struct(*order, *table.attributes)).alias("oldest"),
-            F.max(F.struct(*order, *table.measures)).alias("newest"),
-        )
+    """One row per merge key: attributes of its first arrival, measures and run of its last.
+
+    ``arrivals`` counts the rows behind each. A row without a timestamp has no key, so it stays
+    apart, told from the others by its place in the ``untimed_order``.
+    """
+    untimed_order = F.when(F.col("timestamp_utc").isNull(), F.struct(*order))
+    ends = arrivals.groupBy(*table.merge_key, untimed_order.alias("untimed_order")).agg(
+        F.expr("count(*) AS arrivals"),
+        F.expr(f"min(struct({', '.join([*order, *table.attributes])})) AS oldest"),
+        F.expr(f"max(struct({', '.join([*order, *table.measures])})) AS newest"),
     )
     return ends.selectExpr(
         *table.merge_key,
+        "untimed_order",
+        "arrivals",
         *(f"oldest.{name}" for name in table.attributes),
         *(f"newest.{name}" for name in table.measures),
         "newest.run_at AS ingested_at",
     )
 
 
-def updated_rows(stored: DataFrame, collapsed: DataFrame, table: RawTable) -> DataFrame:
+def updated_rows(
+    stored: MonthReader, collapsed: DataFrame, sizes: MonthSizes, table: RawTable
+) -> DataFrame:
     """Every stored row whose key arrived, with the new measures; its other columns stay."""
-    kept = stored.drop(*table.measures, "ingested_at")
-    return kept.join(collapsed.drop(*table.attributes), table.merge_key)
+    overwritten = [*table.measures, "ingested_at"]
+    return join_by_month(
+        lambda months: stored(months).drop(*overwritten),
+        collapsed.select(*table.merge_key, *overwritten),
+        sizes,
+        table.merge_key,
+    )
 
 
 def inserted_rows(
-    arrivals: DataFrame,
-    collapsed: DataFrame,
-    updated: DataFrame,
-    table: RawTable,
-    order: Sequence[str],
-    first_id: int,
+    collapsed: DataFrame, updated: DataFrame, table: RawTable, first_id: int
 ) -> DataFrame:
     """The keys that matched nothing, and every arrival without a timestamp, with new ids.
 
     Ids start at ``first_id`` and depend on the rows alone, so a retried task gives the same ones.
     """
     matched = updated.select(*table.merge_key).distinct()
-    new_keys = collapsed.join(matched, table.merge_key, "left_anti")
-    untimed = arrivals.where("timestamp_utc IS NULL").withColumn("ingested_at", F.col("run_at"))
-    new_rows = new_keys.unionByName(
-        untimed.select(*collapsed.columns, *order), allowMissingColumns=True
-    )
-
-    identity = [*table.merge_key, *order]
+    new_rows = collapsed.join(matched, table.merge_key, "left_anti")
+    identity = [*table.merge_key, "untimed_order"]
     laned = new_rows.withColumn("lane", F.pmod(F.xxhash64(*identity), F.lit(_ID_LANES)))
     place = F.row_number().over(Window.partitionBy("lane").orderBy(*identity)).cast("long") - 1
     record_id = place * _ID_LANES + F.col("lane") + first_id
     return laned.withColumn("record_id", record_id).selectExpr(*table.columns)
 
 
-def counts_by_run(
-    staged: DataFrame, stage: Stage, stored: dict[RawTable, DataFrame]
-) -> DataFrame:
-    """What merging the runs one after another would do, counted per run and target."""
+def counts_by_run(staged: DataFrame, stage: Stage, stored: Mapping[RawTable, DataFrame]) -> DataFrame:
+    """What merging the runs one after another would do, counted per run and target.
+
+    A key is inserted by the first run that brings it, unless it is stored; every other run that
+    brings it updates it.
+    """
     key = ["target", *stage.shape.merge_key]
-    rows = staged.select(
-        "run_at",
-        stage.target().alias("target"),
-        *stage.shape.merge_key,
-        stage.refusal().isNull().alias("is_accepted"),
-    )
-    totals = rows.groupBy("run_at", "target").agg(
-        F.count("*").alias("rows_staged"),
-        F.expr("count_if(NOT is_accepted) AS rows_refused"),
-        F.expr("count_if(is_accepted AND timestamp_utc IS NULL) AS untimed_rows"),
+    rows = staged.withColumns({"target": stage.target(), "is_accepted": stage.refusal().isNull()})
+    is_keyed = "is_accepted AND timestamp_utc IS NOT NULL"
+    totals = (
+        rows.groupBy("run_at", *key, "is_accepted")
+        .count()
+        .groupBy("run_at", "target")
+        .agg(
+            F.expr("sum(count) AS rows_staged"),
+            F.expr("sum(IF(is_accepted, 0, count)) AS rows_refused"),
+            F.expr("sum(IF(is_accepted AND timestamp_utc IS NULL, count, 0)) AS untimed_rows"),
+            F.expr(f"count_if({is_keyed}) AS keys"),
+            F.expr(f"sum(IF({is_keyed}, count - 1, 0)) AS rows_superseded"),
+        )
     )
 
-    run_keys = rows.where("is_accepted AND timestamp_utc IS NOT NULL").distinct()
-    stored_keys = (
-        stack("target", {table.target: stored[table] for table in stage.tables})
-        .join(run_keys, key, "left_semi")
-        .select(*key, F.lit(True).alias("is_stored"))
-        .distinct()
-    )
-    is_first_run = F.col("run_at") == F.min("run_at").over(Window.partitionBy(*key))
-    keys = (
-        run_keys.join(stored_keys, key, "left")
-        .withColumn("is_new", is_first_run & F.col("is_stored").isNull())
+    arrivals = rows.where(is_keyed).select(*key, "run_at")
+    history = stack("target", {table.target: stored[table] for table in stage.tables})
+    known = narrow_to(partial(in_months, history.select(*key)), arrivals.drop("run_at"))
+    new_keys = (
+        union_all([arrivals, known])
+        .groupBy(*key)
+        .agg(F.min("run_at").alias("run_at"), F.expr("bool_or(run_at IS NULL) AS is_stored"))
+        .where("NOT is_stored")
         .groupBy("run_at", "target")
-        .agg(F.expr("count_if(is_new) AS new_keys"), F.expr("count_if(NOT is_new) AS keys_updated"))
+        .agg(F.expr("count(*) AS new_keys"))
     )
-    return (
-        totals.join(keys, ["run_at", "target"], "left")
-        .fillna(0, ["new_keys", "keys_updated"])
-        .selectExpr(
-            "run_at",
-            "target",
-            "rows_staged",
-            "rows_refused",
-            "keys_updated",
-            "new_keys + untimed_rows AS rows_inserted",
-            "rows_staged - rows_refused - keys_updated - new_keys - untimed_rows AS rows_superseded",
-        )
+    return totals.join(new_keys, ["run_at", "target"], "left").selectExpr(
+        "run_at",
+        "target",
+        "rows_staged",
+        "rows_refused",
+        "keys - coalesce(new_keys, 0) AS keys_updated",
+        "untimed_rows + coalesce(new_keys, 0) AS rows_inserted",
+        "rows_superseded",
     )

@@ -10,7 +10,7 @@ from wattshed.functions.frames import stack, union_all
 from wattshed.operators.staging import is_too_long
 from wattshed.schemas import SCHEMAS
 from wattshed.session import run_together
-from wattshed.sources.tables import read_table
+from wattshed.sources.tables import table_path
 from wattshed.storage.lake import Lake
 
 
@@ -51,12 +51,12 @@ def bronze_inventory(lake: Lake, names: Sequence[str]) -> DataFrame:
     return stack("table_name", {name: summary(name) for name in names})
 
 
-def copy_to_scratch_lake(spark: SparkSession, data_dir: str, *names: str) -> Lake:
-    """A scratch lake with exact copies of input tables, for jobs that must not alter those."""
-    lake = Lake.scratch(spark)
-
-    def copy(name: str) -> None:
-        lake.table(name).replace(read_table(spark, data_dir, name))
+def clone_to_scratch_lake(spark: SparkSession, data_dir: str, *names: str) -> Lake:
+    """A scratch lake with its own version of input tables, for jobs that must not alter those.
 
-    run_together(spark, *(partial(copy, name) for name in names))
+    The clones are shallow. They share the input's files, and all that is written goes to the lake.
+    """
+    lake = Lake.scratch(spark)
+    for name in names:
+        lake.table(name).adopt(table_path(data_dir, name), SCHEMAS[name])
     return lake

@@ -10,7 +10,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import instant
@@ -72,12 +72,19 @@ class RunDelivery(Delivery):
         }
         return cls(marks, feeds)
 
+    def part(self, name: str) -> "RunDelivery":
+        """A named share of these runs, which tables note apart from the whole."""
+        marks = {f"{feed}, {name}": mark for feed, mark in self.marks.items()}
+        return RunDelivery(marks, {kind: f"{feed}, {name}" for kind, feed in self.feeds.items()})
+
     def new_rows(self, table: Table, rows: DataFrame) -> DataFrame:
-        run_at = F.col("run_at")
-        wanted = []
-        for kind, feed in self.feeds.items():
-            is_new = F.col("job_kind") == kind
-            if feed in table.notes:
-                is_new &= run_at > instant(datetime.fromisoformat(table.notes[feed]))
-            wanted.append(is_new)
+        def is_reached(mark: str | None) -> Column:
+            return F.col("run_at") <= instant(datetime.fromisoformat(mark)) if mark else F.lit(False)
+
+        wanted = [
+            (F.col("job_kind") == kind)
+            & is_reached(self.marks.get(feed))
+            & ~is_reached(table.notes.get(feed))
+            for kind, feed in self.feeds.items()
+        ]
         return rows.where(reduce(or_, wanted))

@@ -2,12 +2,12 @@
 
 The hourly loader takes each filter's latest chunk and each location's weather. The backfill
 takes every listed chunk from a cutoff on. Both skip what is unusable and say so, and both can be
-started again at any point: they load only the runs that a table doesn't have yet. A run must
-have finished landing before it is loaded.
+started again at any point: they load only the runs that a table doesn't have yet. Runs must land
+in order, and each must have finished landing before it is loaded.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -17,7 +17,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import instant
+from wattshed.functions.clock import as_utc, instant
 from wattshed.functions.frames import literal_rows
 from wattshed.operators.staging import GRID_POINTS, WEATHER_POINTS, Stage
 from wattshed.plans.delivery import RunDelivery
@@ -34,9 +34,6 @@ log = logging.getLogger(__name__)
 # Landed replies by payload table. ``weather_payloads`` may be left out.
 Replies = Mapping[str, DataFrame]
 
-HOURLY_FEED = {HOURLY: "hourly runs"}
-BACKFILL_FEED = {BACKFILL: "backfill runs"}
-
 
 @dataclass(frozen=True)
 class StagedRuns:
@@ -45,17 +42,30 @@ class StagedRuns:
     delivery: RunDelivery
     rows: Mapping[Stage, DataFrame]
 
+    def batches(self, count: int) -> list["StagedRuns"]:
+        """The rows dealt out by month: batches share no key, and none reads another's history."""
+        if count == 1:
+            return [self]
+        dealt_to = F.expr(f"pmod(year(timestamp_utc) * 12 + month(timestamp_utc), {count})")
+        return [
+            StagedRuns(
+                self.delivery.part(f"batch {batch + 1} of {count}"),
+                {stage: rows.where(dealt_to == batch) for stage, rows in self.rows.items()},
+            )
+            for batch in range(count)
+        ]
+
 
 def ingest_hourly(lake: Lake, replies: Replies) -> list[MergeCounts]:
     """Load the new hourly runs into the generation, load and weather tables."""
-    return merge_runs(lake, stage_runs(lake, replies, HOURLY_FEED))
+    return _load(lake, stage_runs(lake, replies, [HOURLY]))
 
 
 def ingest_all(
     lake: Lake, replies: Replies, cutoff: datetime = BACKFILL_START
 ) -> list[MergeCounts]:
     """Load the new runs of both kinds as one sequence, so that the later run wins."""
-    return merge_runs(lake, stage_runs(lake, replies, HOURLY_FEED | BACKFILL_FEED, cutoff))
+    return _load(lake, stage_runs(lake, replies, [HOURLY, BACKFILL], cutoff))
 
 
 def backfill_history(
@@ -65,41 +75,65 @@ def backfill_history(
 
     Each of the ``batches`` is committed on its own, which bounds what a failure costs.
     """
-    done = [backfill_batch(lake, replies, cutoff, batch, batches) for batch in range(batches)]
-    return list(chain.from_iterable(done))
-
-
-def backfill_batch(
-    lake: Lake, replies: Replies, cutoff: datetime, batch: int, batches: int
-) -> list[MergeCounts]:
-    """Load one batch of a backfill. Filters are dealt out whole, so batches share no key."""
+    if batches < 1:
+        raise ValueError("a backfill needs at least one batch")
     grid = {name: replies[name] for name in GRID_PAYLOADS}
-    feeds = BACKFILL_FEED
-    if batches > 1:
-        in_batch = F.pmod(F.xxhash64("filter_id"), F.lit(batches)) == batch
-        grid = {name: rows.where(in_batch) for name, rows in grid.items()}
-        feeds = {BACKFILL: f"backfill runs, batch {batch + 1} of {batches}"}
-    return merge_runs(lake, stage_runs(lake, grid, feeds, cutoff))
+    return _load(lake, stage_runs(lake, grid, [BACKFILL], cutoff), batches)
 
 
 def stage_runs(
-    lake: Lake, replies: Replies, feeds: Mapping[str, str], cutoff: datetime = BACKFILL_START
+    lake: Lake, replies: Replies, job_kinds: Iterable[str], cutoff: datetime = BACKFILL_START
 ) -> StagedRuns:
     """Parse the runs that the load log doesn't have, and write their rows to staging tables.
 
-    Only the chunks that an index asks for are parsed, and each once. Bad replies go to
-    ``quarantine``, and requests that gave nothing to load to ``skipped_requests``.
+    Only the chunks that an index asks for are parsed, and each once; a restart finds them staged.
+    Bad replies go to ``quarantine``, and requests that gave nothing to ``skipped_requests``.
     """
+    feeds = {HOURLY: "hourly runs", BACKFILL: f"backfill runs from {as_utc(cutoff)}"}
     landed = {
         name: rows if "job_kind" in rows.columns else rows.withColumn("job_kind", F.lit(HOURLY))
         for name, rows in replies.items()
     }
+    delivery = RunDelivery.of(landed.values(), {kind: feeds[kind] for kind in job_kinds})
     load_log = lake.table("load_log")
-    delivery = RunDelivery.of(landed.values(), feeds)
     if not delivery.marks or delivery.is_in(load_log):
         return StagedRuns(delivery, {})
-    landed = {name: delivery.new_rows(load_log, rows) for name, rows in landed.items()}
 
+    stages = [GRID_POINTS, WEATHER_POINTS] if "weather_payloads" in landed else [GRID_POINTS]
+    outputs = [*(stage.name for stage in stages), "quarantine", "skipped_requests"]
+    if not all(delivery.is_in(lake.table(name)) for name in outputs):
+        new = {name: delivery.new_rows(load_log, rows) for name, rows in landed.items()}
+        _write_stages(lake, new, delivery, cutoff)
+    return StagedRuns(delivery, {stage: lake.read(stage.name) for stage in stages})
+
+
+def merge_runs(lake: Lake, staged: StagedRuns) -> list[MergeCounts]:
+    """Merge staged runs into the raw tables that don't have them yet."""
+    merges = [
+        partial(merge_staged, lake, stage, rows, staged.delivery)
+        for stage, rows in staged.rows.items()
+    ]
+    return list(chain.from_iterable(run_together(lake.spark, *merges)))
+
+
+def load_landing_folder(lake: Lake, folder: str) -> None:
+    """Read a landing folder of series replies into typed tables, whichever filters they are for.
+
+    ``landed_points`` gets the points, ``landed_replies`` the verdict on each reply, and
+    ``quarantine`` the bodies of the bad ones.
+    """
+    name = "series_payloads"
+    with cached(parse_replies(read_landed(lake.spark, folder, name).distinct(), SERIES)) as series:
+        values = points.series_values(series)
+        run_together(
+            lake.spark,
+            lambda: lake.table("landed_points").replace(values, rebalance=False),
+            lambda: lake.table("landed_replies").replace(series.drop("body", "payload")),
+            lambda: lake.table("quarantine").append(unusable_replies({name: series})),
+        )
+
+
+def _write_stages(lake: Lake, landed: Replies, delivery: RunDelivery, cutoff: datetime) -> None:
     with ExitStack() as caches:
         parsed = {}
 
@@ -107,19 +141,18 @@ def stage_runs(
             parsed[name] = caches.enter_context(cached(parse_replies(rows, FORMATS[name])))
             return parsed[name]
 
-        filters = lake.read("filter_ref")
-        indexes = parse("index_payloads", landed["index_payloads"])
-        wanted = caches.enter_context(cached(chunks.wanted_chunks(indexes, filters, cutoff)))
-        series = parse(
-            "series_payloads", landed["series_payloads"].join(wanted, CHUNK_REQUEST, "left_semi")
-        )
+        indexes = parse("index_payloads", landed["index_payloads"].distinct())
+        wanted = chunks.wanted_chunks(indexes, lake.read("filter_ref"), cutoff)
+        caches.enter_context(cached(wanted))
+        asked_for = landed["series_payloads"].distinct().join(wanted, CHUNK_REQUEST)
+        series = parse("series_payloads", asked_for)
         in_scope = (F.col("job_kind") != BACKFILL) | (F.col("timestamp_utc") >= instant(cutoff))
-        staged = {GRID_POINTS: points.grid_points(series, filters).where(in_scope)}
+        staged = {GRID_POINTS: points.grid_points(series).where(in_scope)}
         skips = [skipped.filters(indexes, wanted), skipped.chunks(wanted, series)]
 
         if "weather_payloads" in landed:
             locations = lake.read("weather_locations")
-            forecasts = parse("weather_payloads", landed["weather_payloads"])
+            forecasts = parse("weather_payloads", landed["weather_payloads"].distinct())
             weather = points.forecast_points(points.last_good_forecasts(forecasts), locations)
             staged[WEATHER_POINTS] = weather.withColumn("job_kind", F.lit(HOURLY))
             skips.append(skipped.locations(forecasts, locations))
@@ -127,46 +160,25 @@ def stage_runs(
         run_together(
             lake.spark,
             *(
-                partial(lake.table(stage.name).replace, rows, rebalance=False)
+                partial(lake.table(stage.name).replace, rows, delivery.marks, rebalance=False)
                 for stage, rows in staged.items()
             ),
             lambda: delivery.append(lake.table("quarantine"), unusable_replies(parsed)),
             lambda: delivery.append(lake.table("skipped_requests"), skipped.report(skips)),
         )
-    return StagedRuns(delivery, {stage: lake.read(stage.name) for stage in staged})
 
 
-def merge_runs(lake: Lake, staged: StagedRuns) -> list[MergeCounts]:
+def _load(lake: Lake, staged: StagedRuns, batches: int = 1) -> list[MergeCounts]:
     """Merge staged runs, then enter them in ``load_log``, which marks the load as finished."""
-    merges = [
-        partial(merge_staged, lake, stage, rows, staged.delivery)
-        for stage, rows in staged.rows.items()
-    ]
-    counts = list(chain.from_iterable(run_together(lake.spark, *merges)))
-    if not counts:
+    if not staged.rows:
         log.info("no new runs to load")
-        return counts
+        return []
+    counts = [count for batch in staged.batches(batches) for count in merge_runs(lake, batch)]
     marks = staged.delivery.marks
     entry = {
         "feeds": ", ".join(marks),
         "last_run_at": instant(datetime.fromisoformat(max(marks.values()))),
     }
     report = literal_rows(lake.spark, (entry | asdict(count) for count in counts))
-    lake.table("load_log").append(report, marks)
+    lake.table("load_log").append(report, marks, rebalance=False)
     return counts
-
-
-def load_landing_folder(lake: Lake, folder: str) -> None:
-    """Read a landing folder of series replies into typed tables, whichever filters they are for.
-
-    ``landed_points`` gets the points, ``landed_replies`` the verdict on each reply, and
-    ``quarantine`` the bodies of the bad ones.
-    """
-    name = "series_payloads"
-    with cached(parse_replies(read_landed(lake.spark, folder, name), SERIES)) as series:
-        run_together(
-            lake.spark,
-            lambda: lake.table("landed_points").replace(points.series_values(series), rebalance=False),
-            lambda: lake.table("landed_replies").replace(series.drop("body", "payload")),
-            lambda: lake.table("quarantine").append(unusable_replies({name: series})),
-        )

@@ -2,16 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import month_start
 from wattshed.functions.frames import stack
 from wattshed.functions.numbers import decimals_to_doubles, sum_readings
+from wattshed.operators.distinct import count_ids, count_timestamps
 from wattshed.operators.staging import GRID_POINTS
 from wattshed.plans import ingest
-from wattshed.plans.bronze import copy_to_scratch_lake
-from wattshed.plans.merge import merge_staged, merged_grid_rows, merged_rows, stored_grid_rows
+from wattshed.plans.bronze import clone_to_scratch_lake
+from wattshed.plans.merge import merge_into, merged_grid_rows, merged_rows, stored_grid_rows
 from wattshed.schemas import (
     GENERATION,
     GRID_NAMES,
@@ -22,7 +23,7 @@ from wattshed.schemas import (
     WEATHER_MEASURES,
     RawTable,
 )
-from wattshed.sources.chunks import BACKFILL_START
+from wattshed.sources.chunks import BACKFILL, BACKFILL_START, HOURLY
 from wattshed.sources.landing import land_replies
 from wattshed.sources.replies import GRID_PAYLOADS, HTTP_OK
 from wattshed.sources.tables import read_payload_tables, read_table
@@ -31,7 +32,7 @@ from wattshed.storage.lake import Lake
 
 def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed hourly runs, and return every stored row that they inserted or updated."""
-    lake = copy_to_scratch_lake(spark, data_dir, *RAW_NAMES, *REGISTRY_NAMES)
+    lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES, *REGISTRY_NAMES)
     ingest.ingest_hourly(lake, read_payload_tables(spark, data_dir))
     written = stack("table_name", {name: merged_rows(lake.table(name)) for name in RAW_NAMES})
     return decimals_to_doubles(written).select(
@@ -51,11 +52,11 @@ def hourly_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns a summary of every stored series, which shows that no row was lost or doubled.
     """
-    lake = copy_to_scratch_lake(spark, data_dir, *RAW_NAMES, *REGISTRY_NAMES)
+    lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES, *REGISTRY_NAMES)
     replies = read_payload_tables(spark, data_dir)
-    staged = ingest.stage_runs(lake, replies, ingest.HOURLY_FEED)
-    generation = staged.rows[GRID_POINTS].where(F.col("category") == GENERATION.target)
-    merge_staged(lake, GRID_POINTS, generation, staged.delivery)
+    staged = ingest.stage_runs(lake, replies, [HOURLY])
+    if staged.rows:
+        merge_into(lake, GENERATION, GRID_POINTS, staged.rows[GRID_POINTS], staged.delivery)
 
     ingest.ingest_hourly(lake, replies)
     return stack("table_name", {table.name: _series_summary(lake, table) for table in RAW_TABLES})
@@ -65,7 +66,7 @@ def history_backfill(
     spark: SparkSession, data_dir: str, cutoff: datetime = BACKFILL_START
 ) -> DataFrame:
     """Load all landed backfill runs, and return every stored row that they inserted or updated."""
-    lake = copy_to_scratch_lake(spark, data_dir, *GRID_NAMES, "filter_ref")
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES, "filter_ref")
     ingest.backfill_history(lake, read_payload_tables(spark, data_dir, *GRID_PAYLOADS), cutoff)
     return decimals_to_doubles(merged_grid_rows(lake).drop("record_id", "resolution"))
 
@@ -77,23 +78,15 @@ def backfill_resume(
 
     Returns a monthly summary of every stored filter, the same as after an undisturbed backfill.
     """
-    lake = copy_to_scratch_lake(spark, data_dir, *GRID_NAMES, "filter_ref")
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES, "filter_ref")
     replies = read_payload_tables(spark, data_dir, *GRID_PAYLOADS)
-    ingest.backfill_batch(lake, replies, cutoff, batch=0, batches=2)
+    first_batch, _ = ingest.stage_runs(lake, replies, [BACKFILL], cutoff).batches(2)
+    ingest.merge_runs(lake, first_batch)
 
     ingest.backfill_history(lake, replies, cutoff, batches=2)
-    months = (
-        stored_grid_rows(lake)
-        .where("timestamp_utc IS NOT NULL")
-        .groupBy("category", "filter_id", month_start())
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("timestamp_utc").alias("distinct_timestamps"),
-            sum_readings().alias("total_mwh"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
-    )
-    return decimals_to_doubles(months)
+    timed = stored_grid_rows(lake).where("timestamp_utc IS NOT NULL").select("*", month_start())
+    keys = ["category", "filter_id", "month_start"]
+    return _summary(timed, keys, sum_readings()).withColumnRenamed("value_sum", "total_mwh")
 
 
 def landed_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +111,29 @@ def landed_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series_summary(lake: Lake, table: RawTable) -> DataFrame:
+    rows = lake.read(table.name)
     total = F.sum("wind_speed_10m") if table is WEATHER else sum_readings()
-    return (
-        lake.read(table.name)
-        .groupBy(F.col(table.series).cast("string").alias("series_key"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("record_id").alias("distinct_ids"),
-            F.count_distinct("timestamp_utc").alias("distinct_timestamps"),
-            total.cast("double").alias("value_sum"),
-            F.max("ingested_at").alias("last_ingested_at"),
-        )
+    ids = count_ids(rows, [table.series], "distinct_ids", "record_id")
+    return _summary(rows, [table.series], total).join(ids, table.series).selectExpr(
+        f"CAST({table.series} AS STRING) AS series_key",
+        "row_count",
+        "distinct_ids",
+        "distinct_timestamps",
+        "value_sum",
+        "last_ingested_at",
+    )
+
+
+def _summary(rows: DataFrame, keys: list[str], total: Column) -> DataFrame:
+    figures = {
+        "row_count": (F.count("*"), F.sum),
+        "value_sum": (total, F.sum),
+        "last_ingested_at": (F.max("ingested_at"), F.max),
+    }
+    return count_timestamps(rows, keys, "distinct_timestamps", figures).selectExpr(
+        *keys,
+        "row_count",
+        "distinct_timestamps",
+        "CAST(value_sum AS DOUBLE) AS value_sum",
+        "last_ingested_at",
     )

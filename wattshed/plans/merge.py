@@ -1,7 +1,6 @@
 """Merge staged rows into the stored raw tables."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -9,15 +8,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import month_number
-from wattshed.operators import upsert
-from wattshed.operators.revisions import by_category
-from wattshed.operators.staging import Stage, key_conflicts
+from wattshed.functions.months import month_number, narrow_to
+from wattshed.operators import revisions, upsert
+from wattshed.operators.staging import Stage, by_category, key_conflicts
 from wattshed.plans.delivery import NEW_LOAD, Delivery
 from wattshed.schemas import GRID_TABLES, RawTable
 from wattshed.session import cached, run_together
 from wattshed.storage.lake import Lake
-from wattshed.storage.table import CHANGE, CHANGED, DELETE, INSERT, UPDATE, Table
+from wattshed.storage.table import (
+    CHANGE,
+    CHANGED,
+    DELETE,
+    INSERT,
+    UPDATE,
+    Draft,
+    Table,
+    changed_sizes,
+)
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +41,7 @@ class MergeCounts:
     """What one load did to one raw table."""
 
     table_name: str
-    rows_accepted: int = 0
+    rows_fetched: int = 0
     rows_inserted: int = 0
     rows_updated: int = 0
 
@@ -49,11 +56,7 @@ def store_stage(lake: Lake, stage: Stage, rows: DataFrame) -> None:
 
 
 def merge_staged(
-    lake: Lake,
-    stage: Stage,
-    rows: DataFrame,
-    delivery: Delivery = NEW_LOAD,
-    strict: bool = False,
+    lake: Lake, stage: Stage, rows: DataFrame, delivery: Delivery = NEW_LOAD, strict: bool = False
 ) -> list[MergeCounts]:
     """Update the measures of known keys, insert the rest, and set refused rows aside.
 
@@ -61,34 +64,49 @@ def merge_staged(
     arrives several times the last arrival wins; with ``strict``, a key that is repeated within
     one run raises :class:`RepeatedKeyError` before anything is written.
     """
-    accepted = stage.accepted(rows)
-    if strict and (conflict := key_conflicts(accepted, stage).first()):
+    stage.check_schema(rows)
+    if strict and (conflict := key_conflicts(stage.accepted(rows), stage).first()):
         raise RepeatedKeyError(f"a merge key is repeated within a run: {conflict.asDict()}")
-    sizes = _rows_per_month(rows, stage)
-
-    def merge(table: RawTable) -> MergeCounts:
-        stored, months = lake.table(table.name), sizes[table.target]
-        if not months or delivery.is_in(stored):
-            return MergeCounts(table.name, sum(months.values()))
-        arrivals = delivery.new_rows(stored, accepted.where(stage.target() == table.target))
-        inserted, updated = _upsert(stored, table, arrivals, stage.order, months, delivery)
-        return MergeCounts(table.name, sum(months.values()), inserted, updated)
 
     def set_refused_aside() -> None:
-        if sizes[None]:
-            log.warning("%s: %d rows refused", stage.name, sum(sizes[None].values()))
-            delivery.append(lake.refused(stage.name), stage.refused(rows))
+        refused = stage.refused(rows)
+        if count := refused.count():
+            log.info("%s: %d rows refused", stage.name, count)
+            delivery.append(lake.refused(stage.name), refused)
 
-    merges = [partial(merge, table) for table in stage.tables]
+    merges = [partial(merge_into, lake, table, stage, rows, delivery) for table in stage.tables]
     *counts, _ = run_together(lake.spark, *merges, set_refused_aside)
-    for count in counts:
-        log.info("%s", count)
     return counts
 
 
-def stored_grid_rows(lake: Lake) -> DataFrame:
-    """All rows of both raw grid tables, with their table's ``category``."""
-    return by_category({table: lake.read(table.name) for table in GRID_TABLES})
+def merge_into(
+    lake: Lake, table: RawTable, stage: Stage, rows: DataFrame, delivery: Delivery = NEW_LOAD
+) -> MergeCounts:
+    """Merge the accepted rows that are meant for one raw table, in one commit."""
+    stored = lake.table(table.name)
+    if delivery.is_in(stored):
+        return MergeCounts(table.name)
+    arrivals = stage.accepted(rows).where(stage.target() == table.target)
+    counts = _upsert(stored, table, delivery.new_rows(stored, arrivals), stage.order, delivery)
+    log.info("%s", counts)
+    return counts
+
+
+def preview_merge(lake: Lake, staged: DataFrame) -> None:
+    """Replace ``merge_preview`` with the hours that merging the staged grid rows would change."""
+    with revisions.touched_hours(partial(stored_grid_rows, lake), staged) as nearby:
+        lake.table("merge_preview").replace(revisions.restated_hours(nearby, staged))
+
+
+def record_value_history(lake: Lake, staged: DataFrame) -> None:
+    """Replace ``value_history`` with all versions of the staged grid readings, ahead of their merge."""
+    history = revisions.value_history(partial(stored_grid_rows, lake), staged)
+    lake.table("value_history").replace(history)
+
+
+def stored_grid_rows(lake: Lake, months: Collection[int] | None = None) -> DataFrame:
+    """The rows of both raw grid tables, with their table's ``category``."""
+    return by_category({table: lake.table(table.name).read(months) for table in GRID_TABLES})
 
 
 def merged_grid_rows(lake: Lake) -> DataFrame:
@@ -101,47 +119,58 @@ def merged_rows(table: Table, since: int = 1) -> DataFrame:
     commits = table.changes_since(since)
     if commits is None:
         raise ValueError(f"the table was rewritten after version {since}")
-    first_new_id = commits[0].notes[_FIRST_ID] if commits else 0
+    first_ids = [commit.notes[_FIRST_ID] for commit in commits if _FIRST_ID in commit.notes]
     written = table.read_changes(commits).where(F.col(CHANGE) != DELETE).drop(CHANGE)
-    return written.withColumn("is_new", F.col("record_id") >= first_new_id)
+    return written.withColumn("is_new", F.col("record_id") >= min(first_ids, default=0))
 
 
-def _rows_per_month(rows: DataFrame, stage: Stage) -> dict[str | None, dict[int, int]]:
-    """Row counts by target and month, with refused rows under None; a few rows per month."""
-    target = F.when(stage.refusal().isNull(), stage.target())
-    sizes = defaultdict(dict)
-    for name, month, count in rows.groupBy(target, month_number()).count().collect():
-        sizes[name][month] = count
-    return sizes
+def altered_rows(before: Table, after: Table) -> DataFrame:
+    """The rows of a table's later state that its earlier state lacks, in any column."""
+    commits = after.changes_since(before.version)
+    if commits is None:
+        return after.read().exceptAll(before.read())
+    written = after.read_changes(commits).where(F.col(CHANGE) != DELETE).drop(CHANGE)
+    keys = written.select(*after.key, "timestamp_utc")
+    return written.exceptAll(narrow_to(before.read, keys, changed_sizes(commits)))
 
 
 def _upsert(
-    stored: Table,
-    table: RawTable,
-    arrivals: DataFrame,
-    order: Sequence[str],
-    months: Collection[int],
-    delivery: Delivery,
-) -> tuple[int, int]:
-    """Commit the changed rows, reading only ``months``. Returns rows inserted and updated."""
-    first_id = _first_free_id(stored)
-    collapsed = upsert.collapse_arrivals(arrivals, table, order)
-    matches = stored.lookup(lambda rows: upsert.updated_rows(rows, collapsed, table), months)
-    with cached(matches) as updated:
-        inserted = upsert.inserted_rows(arrivals, collapsed, updated, table, order, first_id)
-        changes = updated.withColumn(CHANGE, F.lit(UPDATE)).unionByName(
-            inserted.withColumn(CHANGE, F.lit(INSERT))
+    stored: Table, table: RawTable, arrivals: DataFrame, order: Sequence[str], delivery: Delivery
+) -> MergeCounts:
+    with cached(upsert.collapse_arrivals(arrivals, table, order)) as collapsed:
+        by_month = collapsed.groupBy(month_number()).agg(F.count("*"), F.sum("arrivals"))
+        months, first_id = run_together(
+            stored.spark, by_month.collect, partial(_first_free_id, stored)
         )
-        draft = stored.write(changes, CHANGED)
-
-    written = stored.read_draft(draft).selectExpr(
-        f"count_if({CHANGE} = '{INSERT}')", f"count_if({CHANGE} = '{UPDATE}')", "max(record_id)"
+        if not months:
+            return MergeCounts(table.name)
+        sizes = {month: keys for month, keys, _ in months}
+        with cached(upsert.updated_rows(stored.read, collapsed, sizes, table)) as updated:
+            inserted = upsert.inserted_rows(collapsed, updated, table, first_id)
+            # Inserts come out of a shuffle; updates lie scattered over the tasks of a long scan.
+            updates = updated.withColumn(CHANGE, F.lit(UPDATE)).hint("rebalance", "record_id")
+            changes = updates.unionByName(inserted.withColumn(CHANGE, F.lit(INSERT)))
+            draft = stored.write(changes, CHANGED, rebalance=False)
+    fetched = sum(rows for _, _, rows in months)
+    return MergeCounts(table.name, fetched, *_commit(stored, draft, first_id, delivery))
+
+
+def _commit(stored: Table, draft: Draft, first_id: int, delivery: Delivery) -> tuple[int, int]:
+    """Count what was written and commit it. Returns the rows inserted and updated."""
+    months = (
+        stored.read_draft(draft)
+        .groupBy(month_number().alias("month"))
+        .agg(
+            F.expr(f"count_if({CHANGE} = '{INSERT}') AS inserts"),
+            F.expr(f"count_if({CHANGE} = '{UPDATE}') AS updates"),
+            F.expr("max(record_id) AS last_id"),
+        )
+        .collect()
     )
-    inserts, updates, last_id = written.first()
-    if inserts or updates:
-        ids = {_FIRST_ID: first_id, _NEXT_ID: max(first_id, last_id + 1)}
-        stored.commit(draft, {**delivery.marks, **ids}, months)
-    return inserts, updates
+    next_id = max(first_id, *(row.last_id + 1 for row in months))
+    notes = {**delivery.marks, _FIRST_ID: first_id, _NEXT_ID: next_id}
+    stored.commit(draft, notes, {row.month: row.inserts + row.updates for row in months})
+    return sum(row.inserts for row in months), sum(row.updates for row in months)
 
 
 def _first_free_id(stored: Table) -> int:

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.frames import stack
 from wattshed.functions.numbers import decimals_to_doubles, sum_readings
-from wattshed.operators import revisions
-from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE, staged_problems
-from wattshed.plans.bronze import bronze_inventory, copy_to_scratch_lake, set_up_bronze
-from wattshed.plans.merge import merge_staged, store_stage, stored_grid_rows
+from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE, by_category, staged_problems
+from wattshed.plans.bronze import bronze_inventory, clone_to_scratch_lake, set_up_bronze
+from wattshed.plans.merge import (
+    altered_rows,
+    merge_staged,
+    preview_merge,
+    record_value_history,
+    store_stage,
+    stored_grid_rows,
+)
 from wattshed.schemas import GRID_NAMES, GRID_TABLES, RAW_NAMES, WEATHER
 from wattshed.session import run_together
-from wattshed.sources.tables import read_raw_tables, read_table
+from wattshed.sources.tables import read_table
 from wattshed.storage.lake import Lake
 
 
@@ -39,14 +45,14 @@ def stage_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged grid rows, and return all rows of both raw grid tables."""
-    lake = copy_to_scratch_lake(spark, data_dir, *GRID_NAMES)
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES)
     merge_staged(lake, GRID_STAGE, read_table(spark, data_dir, GRID_STAGE.name))
     return decimals_to_doubles(stored_grid_rows(lake))
 
 
 def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged weather, later runs overwriting forecasts, and return the raw table."""
-    lake = copy_to_scratch_lake(spark, data_dir, WEATHER.name)
+    lake = clone_to_scratch_lake(spark, data_dir, WEATHER.name)
     merge_staged(lake, WEATHER_STAGE, read_table(spark, data_dir, WEATHER_STAGE.name))
     return lake.read(WEATHER.name)
 
@@ -57,25 +63,24 @@ def upsert_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     The second merge must change no keyed row. Rows without a timestamp have no key, so each
     merge inserts them anew.
     """
-    lake = copy_to_scratch_lake(spark, data_dir, *GRID_NAMES)
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES)
     staged = read_table(spark, data_dir, GRID_STAGE.name)
     states = {"rows_before": stored_grid_rows(lake)}
-    for state in ("rows_after_first", "rows_after_second"):
-        merge_staged(lake, GRID_STAGE, staged)
-        states[state] = stored_grid_rows(lake)
-
-    is_keyed, state = F.col("timestamp_utc").isNotNull(), F.col("state")
-    first, second = states["rows_after_first"], states["rows_after_second"]
-    as_stored = F.struct(*second.columns).alias("row")
-    states["keyed_rows_changed"] = (
-        second.where(is_keyed).select(as_stored).join(first.select(as_stored), "row", "left_anti")
-    ).select("row.*")
+    merge_staged(lake, GRID_STAGE, staged)
+    states["rows_after_first"] = stored_grid_rows(lake)
+    first = {table: lake.table(table.name) for table in GRID_TABLES}
+    merge_staged(lake, GRID_STAGE, staged)
+    states["rows_after_second"] = stored_grid_rows(lake)
+
+    is_keyed = "timestamp_utc IS NOT NULL"
+    altered = {table: altered_rows(first[table], lake.table(table.name)) for table in GRID_TABLES}
+    states["keyed_rows_changed"] = by_category(altered).where(is_keyed)
     compared = (
         stack("state", states)
         .groupBy("category", "filter_id")
         .agg(
-            *(F.count_if(state == name).alias(name) for name in states),
-            sum_readings(is_keyed & (state == "rows_after_second")).alias("total_mwh"),
+            *(F.expr(f"count_if(state = '{name}') AS {name}") for name in states),
+            sum_readings(f"state = 'rows_after_second' AND {is_keyed}").alias("total_mwh"),
         )
     )
     return decimals_to_doubles(compared)
@@ -83,7 +88,13 @@ def upsert_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each staged grid reading, with the period in which it was valid."""
-    stored = revisions.by_category(read_raw_tables(spark, data_dir, GRID_TABLES))
-    history = Lake.scratch(spark).table("value_history")
-    history.replace(revisions.value_history(stored, read_table(spark, data_dir, GRID_STAGE.name)))
-    return decimals_to_doubles(history.read())
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES)
+    record_value_history(lake, read_table(spark, data_dir, GRID_STAGE.name))
+    return decimals_to_doubles(lake.read("value_history"))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the grid merge: the published hours that it would add, remove or restate."""
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES)
+    preview_merge(lake, read_table(spark, data_dir, GRID_STAGE.name))
+    return decimals_to_doubles(lake.read("merge_preview"))

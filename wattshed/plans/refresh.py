@@ -6,7 +6,7 @@ no such trail: on the first run, or after an input was rewritten. A refresh that
 needs no repair; the next one picks up wherever each table stands.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.frames import union_all
+from wattshed.functions.months import MonthSizes, narrow_to
 from wattshed.operators import gold, silver
 from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, RAW_TABLES, WEATHER, RawTable
 from wattshed.session import run_together
 from wattshed.storage.lake import GOLD, Lake
-from wattshed.storage.table import CHANGE, DELETE, UPDATE, Commit, Table
+from wattshed.storage.table import CHANGE, DELETE, UPDATE, Commit, Notes, Table, changed_sizes
 
 LOCATIONS = "weather_locations"
 
 _BUILT_FROM = "built_from"
 
+# The commits of each input that changed rows since a table was built from it.
+Trail = Mapping[str, Sequence[Commit]]
+
 
 @dataclass(frozen=True)
 class SilverChain:
@@ -70,19 +74,6 @@ def refresh_silver(lake: Lake, full: bool = False) -> None:
     run_together(lake.spark, *(partial(refresh, chain) for chain in SILVER_CHAINS))
 
 
-def rebuild_silver(lake: Lake, raw: Mapping[RawTable, DataFrame], locations: DataFrame) -> None:
-    """Replace the six silver tables from raw rows that are kept outside the lake."""
-
-    def rebuild(chain: SilverChain) -> None:
-        lake.table(chain.clean_name).replace(chain.clean(raw[chain.raw]))
-        clean = lake.read(chain.clean_name)
-        if chain.clean_name in _BY_LOCATION:
-            clean = silver.with_region(clean, locations)
-        lake.table(chain.hourly_name).replace(chain.hourly(clean))
-
-    run_together(lake.spark, *(partial(rebuild, chain) for chain in SILVER_CHAINS))
-
-
 def refresh_gold(lake: Lake, full: bool = False) -> None:
     """Refresh the gold table straight from the raw tables: one write, for the lowest delay."""
 
@@ -94,18 +85,18 @@ def refresh_gold(lake: Lake, full: bool = False) -> None:
 
 
 def _refresh_clean(lake: Lake, chain: SilverChain, full: bool) -> None:
-    """Cleaning goes row by row, so the changed raw rows are all that has to be read."""
+    """Cleaning goes row by row: it needs no shuffle, and only the changed raw rows are read."""
     target, raw = lake.table(chain.clean_name), lake.table(chain.raw.name)
     inputs = {chain.raw.name: raw}
     trail = None if full else _trail(target, inputs)
     if trail is None:
-        target.replace(chain.clean(raw.read()), _built_from(inputs), rebalance=len(raw.folders) > 1)
+        target.replace(chain.clean(raw.read()), _built_from(inputs), rebalance=False)
     elif trail:
         changed = raw.read_changes(trail[chain.raw.name])
         survives = (F.col(CHANGE) != DELETE) & silver.is_valid(chain.raw)
         dropped = changed.where(~survives).withColumn(CHANGE, F.lit(DELETE))
         changes = union_all([chain.clean(changed.where(survives)), dropped])
-        target.apply(changes, _built_from(inputs), _months(trail))
+        target.apply(changes, _sizes(trail), _built_from(inputs))
 
 
 def _refresh_hours(
@@ -120,33 +111,30 @@ def _refresh_hours(
     def regional(source: str, rows: DataFrame) -> DataFrame:
         return silver.with_region(rows, inputs[LOCATIONS].read()) if source in _BY_LOCATION else rows
 
+    def read(source: str, months: Collection[int] | None = None) -> DataFrame:
+        return regional(source, inputs[source].read(months))
+
     trail = None if full else _trail(target, inputs)
     if trail is None:
-        whole = [regional(source, inputs[source].read()) for source in sources]
-        target.replace(build(*whole), _built_from(inputs))
+        target.replace(build(*map(read, sources)), _built_from(inputs))
     elif trail:
-        months = _months(trail)
         changed = union_all(
             regional(source, inputs[source].read_changes(commits)).select(*HOUR_KEY)
             for source, commits in trail.items()
         )
-        hours = changed.dropna().distinct()
-
-        def in_hours(source: str, rows: DataFrame) -> DataFrame:
-            return regional(source, rows).join(hours, HOUR_KEY, "left_semi")
-
-        affected = [inputs[source].lookup(partial(in_hours, source), months) for source in sources]
+        hours, sizes = changed.dropna().distinct(), _sizes(trail)
+        affected = [narrow_to(partial(read, source), hours, sizes) for source in sources]
         rebuilt = build(*affected).withColumn(CHANGE, F.lit(UPDATE))
         changes = hours.join(rebuilt, HOUR_KEY, "left").fillna({CHANGE: DELETE})
-        target.apply(changes, _built_from(inputs), months)
+        target.apply(changes, sizes, _built_from(inputs))
 
 
-def _built_from(inputs: Mapping[str, Table]) -> dict[str, dict[str, int]]:
+def _built_from(inputs: Mapping[str, Table]) -> Notes:
     return {_BUILT_FROM: {name: table.version for name, table in inputs.items()}}
 
 
-def _trail(target: Table, inputs: Mapping[str, Table]) -> dict[str, list[Commit]] | None:
-    """The commits of each input that changed since the target was built; None if it must be rebuilt."""
+def _trail(target: Table, inputs: Mapping[str, Table]) -> Trail | None:
+    """What changed since the target was built; None if it must be rebuilt."""
     seen = target.notes.get(_BUILT_FROM, {})
     if seen.keys() != inputs.keys():
         return None
@@ -156,7 +144,6 @@ def _trail(target: Table, inputs: Mapping[str, Table]) -> dict[str, list[Commit]
     return {name: commits for name, commits in trail.items() if commits}
 
 
-def _months(trail: Mapping[str, Sequence[Commit]]) -> set[int] | None:
-    """The months that the commits changed; None if any of them doesn't say."""
-    stated = [commit.months for commits in trail.values() for commit in commits]
-    return None if None in stated else set().union(*stated)
+def _sizes(trail: Trail) -> MonthSizes:
+    """A changed row touches one derived row at most, so its counts bound those of the refresh."""
+    return changed_sizes(commit for commits in trail.values() for commit in commits)

@@ -13,9 +13,9 @@ from wattshed.functions.numbers import decimals_to_doubles, sum_readings
 from wattshed.operators import gold, silver
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
 from wattshed.operators.views import Views
-from wattshed.plans.bronze import copy_to_scratch_lake
+from wattshed.plans.bronze import clone_to_scratch_lake
 from wattshed.plans.merge import merge_staged
-from wattshed.plans.refresh import LOCATIONS, SILVER_CHAINS, rebuild_silver, refresh_layers
+from wattshed.plans.refresh import LOCATIONS, SILVER_CHAINS, refresh_layers, refresh_silver
 from wattshed.plans.upkeep import run_cycle
 from wattshed.schemas import RAW_NAMES, REGISTRY_NAMES
 from wattshed.session import run_together
@@ -27,8 +27,8 @@ log = logging.getLogger(__name__)
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the six silver tables, and summarise each by month."""
-    lake = Lake.scratch(spark)
-    rebuild_silver(lake, read_raw_tables(spark, data_dir), read_table(spark, data_dir, LOCATIONS))
+    lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES, LOCATIONS)
+    refresh_silver(lake, full=True)
     names = [name for chain in SILVER_CHAINS for name in (chain.clean_name, chain.hourly_name)]
     energy = {
         "generation_clean": sum_readings(),
@@ -84,7 +84,7 @@ def gold_matched_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and gold, merge the staged rows, refresh the hours they touch, and return gold."""
-    lake = copy_to_scratch_lake(spark, data_dir, *RAW_NAMES, LOCATIONS)
+    lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES, LOCATIONS)
     refresh_layers(lake)
     merges = [
         partial(merge_staged, lake, stage, read_table(spark, data_dir, stage.name))
@@ -97,6 +97,6 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole cycle, from landed replies through all three layers, and return gold."""
-    lake = copy_to_scratch_lake(spark, data_dir, *RAW_NAMES, *REGISTRY_NAMES)
+    lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES, *REGISTRY_NAMES)
     run_cycle(lake, read_payload_tables(spark, data_dir), measured_at=datetime.now(timezone.utc))
     return decimals_to_doubles(lake.read(GOLD))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import instant
 from wattshed.functions.frames import stack
+from wattshed.functions.months import count_by_month
 from wattshed.plans.ingest import Replies, ingest_all
 from wattshed.plans.merge import MergeCounts
 from wattshed.plans.refresh import refresh_layers
-from wattshed.quality.keys import surplus_rows
+from wattshed.quality.keys import repeated_keys, surplus_rows
 from wattshed.quality.metrics import measure_raw_tables
-from wattshed.schemas import RAW_TABLES, RawTable
-from wattshed.session import run_together
+from wattshed.schemas import RAW_NAMES, RAW_TABLES, RawTable
+from wattshed.session import cached, run_together
 from wattshed.sources.chunks import BACKFILL_START
 from wattshed.storage.lake import LAYOUTS, Lake
 from wattshed.storage.table import APPENDED, CHANGE, DELETE
@@ -50,21 +51,21 @@ def record_quality(
 def deduplicate_raw(lake: Lake) -> DataFrame:
     """Delete all but the newest row of each merge key, and return the rows that were removed.
 
-    They are kept whole in ``removed_repeats``, which is committed before anything is deleted.
+    They are kept whole in the lake's log of removed rows, which is committed before they go.
     """
-    stored = {table: lake.table(table.name) for table in RAW_TABLES}
-    surplus = {table.name: surplus_rows(stored[table].read(), table) for table in RAW_TABLES}
-    archive = lake.table("removed_repeats")
-    draft = archive.write(stack("table_name", surplus), APPENDED)
-    archive.commit(draft)
-    removed = archive.read_draft(draft)
 
-    def delete(table: RawTable) -> None:
-        rows = removed.where(F.col("table_name") == table.name).selectExpr(*table.columns)
-        stored[table].apply(rows.withColumn(CHANGE, F.lit(DELETE)))
+    def repair(table: RawTable) -> DataFrame:
+        stored, archive = lake.table(table.name), lake.removed(table.name)
+        with cached(repeated_keys(stored.read(), table)) as repeated:
+            draft = archive.write(surplus_rows(stored.read, repeated, table), APPENDED)
+        removed = archive.read_draft(draft)
+        if sizes := count_by_month(removed):
+            archive.commit(draft)
+            stored.apply(removed.selectExpr(*table.columns, f"'{DELETE}' AS {CHANGE}"), sizes)
+        return removed
 
-    run_together(lake.spark, *(partial(delete, table) for table in RAW_TABLES))
-    return removed
+    repairs = run_together(lake.spark, *(partial(repair, table) for table in RAW_TABLES))
+    return stack("table_name", dict(zip(RAW_NAMES, repairs, strict=True)))
 
 
 def compact_tables(lake: Lake) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import hour_number, is_whole_hour, month_start
 from wattshed.functions.numbers import percent
 from wattshed.operators import sequences
+from wattshed.operators.distinct import count_timestamps
 from wattshed.schemas import HOUR_KEY
 
 
@@ -43,7 +44,7 @@ def completeness_by_month(hours: DataFrame) -> DataFrame:
     months = present.withColumn("month_start", F.explode(F.expr(up_to_next)))
 
     is_present = F.col("month_start") == F.col("present")
-    opens, closes = hour_number("month_start"), hour_number(F.expr("month_start + INTERVAL 1 MONTH"))
+    opens, closes = hour_number("month_start"), hour_number("month_start + INTERVAL 1 MONTH")
     start = F.when(F.col("is_first") & is_present, hour_number("first_hour")).otherwise(opens)
     end = F.when(F.col("next_present").isNull(), hour_number("last_hour") + 1).otherwise(closes)
     present_hours = F.when(is_present, F.col("hours")).otherwise(0)
@@ -63,15 +64,12 @@ def coverage_by_filter(filters: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``stored`` holds the rows of both raw grid tables with their table's ``category``.
     """
-    spans = (
-        stored.where(F.col("value_mwh").isNotNull() & is_whole_hour())
-        .groupBy("category", "filter_id")
-        .agg(
-            F.count_distinct("timestamp_utc").alias("hours_present"),
-            F.min("timestamp_utc").alias("first_hour"),
-            F.max("timestamp_utc").alias("last_hour"),
-        )
-    )
+    ends = {
+        "first_hour": (F.min("timestamp_utc"), F.min),
+        "last_hour": (F.max("timestamp_utc"), F.max),
+    }
+    readings = stored.where(F.col("value_mwh").isNotNull() & is_whole_hour())
+    spans = count_timestamps(readings, ["category", "filter_id"], "hours_present", ends)
     span_hours = hour_number("last_hour") - hour_number("first_hour") + 1
     return filters.join(spans, ["category", "filter_id"], "left").select(
         *filters.columns,

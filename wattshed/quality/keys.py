@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.months import MonthReader, count_by_month, join_by_month, narrow_to
 from wattshed.schemas import RawTable
 
 
@@ -21,24 +22,30 @@ def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.withColumn("is_unique", F.col("repeated_keys") == 0)
 
 
-def surplus_rows(raw: DataFrame, table: RawTable) -> DataFrame:
+def repeated_keys(raw: DataFrame, table: RawTable) -> DataFrame:
+    """The merge keys that more than one row has."""
+    sizes = raw.where("timestamp_utc IS NOT NULL").groupBy(*table.merge_key).count()
+    return sizes.where("count > 1").drop("count")
+
+
+def surplus_rows(raw: MonthReader, repeated: DataFrame, table: RawTable) -> DataFrame:
     """The rows that a newer row of the same merge key makes redundant.
 
     Each comes whole, with the ``kept_record_id`` and whether the two rows' measures differ. Only
-    the keys that are repeated are ranked, and by an aggregate, so a hot key needs no hot task.
+    the ``repeated`` keys are ranked, and by an aggregate, so a hot key needs no hot task.
     """
-    key = table.merge_key
-    repeated = raw.groupBy(*key).count().where("count > 1")
-    rivals = raw.join(repeated, key, "left_semi").withColumn("reading", F.struct(*table.measures))
-    kept = rivals.groupBy(*key).agg(
-        F.max(F.struct("ingested_at", "record_id", "reading")).alias("kept")
+    sizes, reading = count_by_month(repeated), f"struct({', '.join(table.measures)})"
+    kept = (
+        narrow_to(raw, repeated, sizes)
+        .groupBy(*table.merge_key)
+        .agg(F.expr(f"max(struct(ingested_at, record_id, {reading} AS reading)) AS kept"))
     )
     return (
-        rivals.join(kept, key)
+        join_by_month(raw, kept, sizes, table.merge_key)
         .where("record_id != kept.record_id")
         .selectExpr(
             *table.columns,
             "kept.record_id AS kept_record_id",
-            "NOT reading <=> kept.reading AS values_differ",
+            f"NOT {reading} <=> kept.reading AS values_differ",
         )
     )

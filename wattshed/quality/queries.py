@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.frames import stack
 from wattshed.functions.numbers import decimals_to_doubles
-from wattshed.operators.revisions import by_category
 from wattshed.operators.silver import with_region
+from wattshed.operators.staging import by_category
 from wattshed.operators.views import Views
-from wattshed.plans.bronze import copy_to_scratch_lake
+from wattshed.plans.bronze import clone_to_scratch_lake
 from wattshed.plans.upkeep import deduplicate_raw, record_quality
 from wattshed.quality import coverage, keys, metrics, readings
 from wattshed.schemas import GRID_TABLES, RAW_NAMES, WEATHER
-from wattshed.sources.points import grid_points
-from wattshed.sources.tables import read_raw_tables, read_replies, read_table
+from wattshed.sources.tables import read_grid_points, read_raw_tables, read_table
 from wattshed.storage.lake import Lake
 
 # Checks take their time as a parameter and never read the clock, so that they can be repeated.
@@ -70,7 +69,7 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair copies of the raw tables to one row per merge key, and list the rows removed."""
-    removed = deduplicate_raw(copy_to_scratch_lake(spark, data_dir, *RAW_NAMES))
+    removed = deduplicate_raw(clone_to_scratch_lake(spark, data_dir, *RAW_NAMES))
     return removed.select("table_name", "record_id", "kept_record_id", "values_differ")
 
 
@@ -119,7 +118,5 @@ def frozen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the raw grid tables against the newest values that the source has delivered."""
-    series = read_replies(spark, data_dir, "series_payloads")
-    points = grid_points(series, read_table(spark, data_dir, "filter_ref"))
     stored = by_category(read_raw_tables(spark, data_dir, GRID_TABLES))
-    return readings.reconcile_with_source(points, stored)
+    return readings.reconcile_with_source(read_grid_points(spark, data_dir), stored)

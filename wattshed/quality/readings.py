@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import is_whole_hour
 from wattshed.functions.numbers import sum_readings
 from wattshed.operators import sequences
-from wattshed.operators.revisions import READING_KEY
+from wattshed.operators.staging import READING_KEY
 from wattshed.schemas import GRID_TABLES, RawTable
 from wattshed.sources.points import POINT_ORDER
 

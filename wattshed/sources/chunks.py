@@ -26,7 +26,7 @@ def listed_chunks(indexes: DataFrame) -> DataFrame:
         "fetch_id",
         "filter_id",
         "region",
-        F.posexplode("body.timestamps").alias("list_index", "chunk_ms"),
+        F.posexplode("body").alias("list_index", "chunk_ms"),
     )
     return elements.select(
         "fetch_id",
@@ -34,33 +34,35 @@ def listed_chunks(indexes: DataFrame) -> DataFrame:
         "filter_id",
         "region",
         "chunk_ms",
-        from_epoch_ms(F.col("chunk_ms")).alias("chunk_start"),
+        from_epoch_ms("chunk_ms").alias("chunk_start"),
     )
 
 
-def latest_chunks(indexes: DataFrame, filters: DataFrame) -> DataFrame:
-    """The chunk that each hourly run loads per filter: the last one listed, not the largest.
-
-    An empty list, or one that ends in 0, means that the filter has nothing to offer.
-    """
-    newest = _newest_lists(indexes, filters, HOURLY)
-    last = F.try_element_at("chunks", F.lit(-1)).alias("chunk_ms")
-    return newest.select(*INDEX_REQUEST, "fetch_id", last).where(F.col("chunk_ms") != 0)
-
-
-def backfill_chunks(
+def wanted_chunks(
     indexes: DataFrame, filters: DataFrame, cutoff: datetime = BACKFILL_START
 ) -> DataFrame:
-    """The distinct chunks that each backfill run loads: those starting at the cutoff or later."""
-    newest = _newest_lists(indexes, filters, BACKFILL)
-    chunks = newest.select(*INDEX_REQUEST, F.explode(F.array_distinct("chunks")).alias("chunk_ms"))
-    return chunks.where(F.col("chunk_ms") >= to_epoch_ms(cutoff))
+    """The chunks that each run loads for the registered filters, with their name and category.
 
-
-def wanted_chunks(indexes: DataFrame, filters: DataFrame, cutoff: datetime) -> DataFrame:
-    """The chunks that the runs in ``indexes`` load, whatever their kind."""
-    latest = latest_chunks(indexes, filters).select(*CHUNK_REQUEST)
-    return latest.unionByName(backfill_chunks(indexes, filters, cutoff))
+    The last good reply to an index request counts, and is named by ``index_fetch_id``. An hourly
+    run takes the last chunk listed, not the largest; an empty list, or one that ends in 0, means
+    that there is none. A backfill takes each distinct chunk that starts at the cutoff or later.
+    """
+    chosen = f"""CASE job_kind
+        WHEN '{HOURLY}' THEN filter(array(try_element_at(body, -1)), chunk -> chunk != 0)
+        WHEN '{BACKFILL}' THEN array_distinct(filter(body, chunk -> chunk >= {to_epoch_ms(cutoff)}))
+        END"""
+    newest = (
+        indexes.where(is_good())
+        .groupBy(*INDEX_REQUEST)
+        .agg(F.expr(f"max(struct(fetch_id, {chosen} AS chunks)) AS newest"))
+    )
+    return newest.join(filters, "filter_id").selectExpr(
+        *INDEX_REQUEST,
+        "explode(newest.chunks) AS chunk_ms",
+        "newest.fetch_id AS index_fetch_id",
+        "filter_name",
+        "category",
+    )
 
 
 def chunk_outcomes(chunks: DataFrame, series: DataFrame) -> DataFrame:
@@ -74,16 +76,3 @@ def chunk_outcomes(chunks: DataFrame, series: DataFrame) -> DataFrame:
         F.coalesce("reply_count", F.lit(0)).alias("reply_count"),
         F.when(is_ready, "ready").when(~is_ready, "bad").otherwise("missing").alias("outcome"),
     )
-
-
-def _newest_lists(indexes: DataFrame, filters: DataFrame, job_kind: str) -> DataFrame:
-    """The list in the last good reply to each index request for a registered filter."""
-    return (
-        indexes.where(is_good() & (F.col("job_kind") == job_kind))
-        .groupBy(*INDEX_REQUEST)
-        .agg(
-            F.max("fetch_id").alias("fetch_id"),
-            F.max_by("body.timestamps", "fetch_id").alias("chunks"),
-        )
-        .join(filters, "filter_id", "left_semi")
-    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import from_epoch_ms
-from wattshed.schemas import ENERGY, WEATHER_MEASURES
+from wattshed.schemas import WEATHER_MEASURES
 from wattshed.sources.replies import is_good
 
 RESOLUTION = "hour"
@@ -21,17 +21,18 @@ _ISO_MINUTE = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}\z"
 
 def series_values(series: DataFrame) -> DataFrame:
     """The good replies, repeated for each point that has a value, with its time and that value."""
-    pairs = series.where(is_good()).select(
-        "*", F.posexplode("body.series").alias("point_index", "pair")
+    points = series.where(is_good()).selectExpr("*", "posexplode(body) AS (point_index, point)")
+    typed = {"timestamp_utc": from_epoch_ms("point.epoch_ms"), "value_mwh": F.col("point.value_mwh")}
+    return (
+        points.where("point.value_mwh IS NOT NULL")
+        .withColumns(typed)
+        .drop("body", "point", "payload", "reason")
     )
-    time, value = F.get("pair", 0), F.get("pair", 1)
-    typed = {"timestamp_utc": from_epoch_ms(time.cast("long")), "value_mwh": value.cast(ENERGY)}
-    return pairs.where(value.isNotNull()).withColumns(typed).drop("body", "pair", "payload", "reason")
 
 
-def grid_points(series: DataFrame, filters: DataFrame) -> DataFrame:
-    """One grid row per point with a value, named and categorised by its registered filter."""
-    return series_values(series.join(filters, "filter_id")).select(
+def grid_points(series: DataFrame) -> DataFrame:
+    """One grid row per point with a value, from replies that were joined to ``filter_ref``."""
+    return series_values(series).selectExpr(
         "fetch_id",
         "point_index",
         "run_at",
@@ -40,7 +41,7 @@ def grid_points(series: DataFrame, filters: DataFrame) -> DataFrame:
         "filter_id",
         "filter_name",
         "region",
-        F.lit(RESOLUTION).alias("resolution"),
+        f"'{RESOLUTION}' AS resolution",
         "timestamp_utc",
         "value_mwh",
     )
@@ -64,18 +65,18 @@ def forecast_points(forecasts: DataFrame, locations: DataFrame) -> DataFrame:
     entries = (
         forecasts.where(is_good())
         .join(locations, "location_name")
-        .select("*", F.posexplode("body.hourly.time").alias("point_index", "time"))
+        .selectExpr("*", "posexplode(body.time) AS (point_index, entry)")
+        .withColumn("timestamp_utc", _iso_minute(F.col("entry")))
     )
-    position = F.col("point_index")
-    return entries.select(
+    return entries.selectExpr(
         "fetch_id",
         "point_index",
         "run_at",
         "location_name",
         "latitude",
         "longitude",
-        _iso_minute(F.col("time")).alias("timestamp_utc"),
-        *(F.get(f"body.hourly.{name}", position).alias(name) for name in WEATHER_MEASURES),
+        "timestamp_utc",
+        *(f"get(body.{name}, point_index) AS {name}" for name in WEATHER_MEASURES),
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import decimals_to_doubles
 from wattshed.sources import chunks, points
-from wattshed.sources.replies import FORMATS, unusable_replies
-from wattshed.sources.tables import read_replies, read_table
+from wattshed.sources.replies import FORMATS, GRID_PAYLOADS, unusable_replies
+from wattshed.sources.tables import read_grid_points, read_replies, read_table
 from wattshed.storage.lake import Lake
 
 
@@ -19,26 +19,28 @@ def chunk_index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk that each hourly run has to load for each registered filter."""
-    indexes = read_replies(spark, data_dir, "index_payloads")
-    return chunks.latest_chunks(indexes, read_table(spark, data_dir, "filter_ref")).drop("job_kind")
+    is_hourly = F.col("job_kind") == chunks.HOURLY
+    indexes = read_replies(spark, data_dir, "index_payloads").where(is_hourly)
+    return chunks.wanted_chunks(indexes, read_table(spark, data_dir, "filter_ref")).selectExpr(
+        "run_at", "filter_id", "region", "index_fetch_id AS fetch_id", "chunk_ms"
+    )
 
 
 def backfill_chunk_plan(
     spark: SparkSession, data_dir: str, cutoff: datetime = chunks.BACKFILL_START
 ) -> DataFrame:
     """The chunks that each backfill run needs from the cutoff on: ready, bad or missing."""
-    indexes = read_replies(spark, data_dir, "index_payloads")
-    series = read_replies(spark, data_dir, "series_payloads")
-    wanted = chunks.backfill_chunks(indexes, read_table(spark, data_dir, "filter_ref"), cutoff)
-    landed = series.where(F.col("job_kind") == chunks.BACKFILL)
-    return chunks.chunk_outcomes(wanted, landed).drop("job_kind")
+    indexes, series = (
+        read_replies(spark, data_dir, name).where(F.col("job_kind") == chunks.BACKFILL)
+        for name in GRID_PAYLOADS
+    )
+    wanted = chunks.wanted_chunks(indexes, read_table(spark, data_dir, "filter_ref"), cutoff)
+    return chunks.chunk_outcomes(wanted, series).drop("job_kind")
 
 
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of all good series replies as typed grid rows."""
-    series = read_replies(spark, data_dir, "series_payloads")
-    rows = points.grid_points(series, read_table(spark, data_dir, "filter_ref"))
-    return decimals_to_doubles(rows.drop("job_kind"))
+    return decimals_to_doubles(read_grid_points(spark, data_dir).drop("job_kind"))
 
 
 def weather_points(spark: SparkSession, data_dir: str) -> DataFrame:

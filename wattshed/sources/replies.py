@@ -2,15 +2,18 @@
 
 A parsed reply keeps its columns and gains two: ``body``, the typed JSON, and ``reason``, which
 is null for a good reply. A reply is good or bad as a whole; half a chunk is never loaded.
+
+A parsed body is several times the size of its compressed text. So replies are made distinct,
+filtered and joined first, and parsed in the same stage that flattens them.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import is_valid_epoch_ms
+from wattshed.functions.clock import END_OF_TIME_MS
 from wattshed.functions.frames import conform, stack
 from wattshed.schemas import ENERGY, WEATHER_MEASURES
 
@@ -26,78 +29,76 @@ REQUEST_COLUMNS = {
     "location_name": "string",
 }
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-_ENERGY_LIMIT = 10 ** (ENERGY.precision - ENERGY.scale)
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'unreadable')"""
 
 
 @dataclass(frozen=True)
 class ReplyFormat:
-    """The JSON schema of one kind of reply, and the checks that a schema cannot express."""
-
-    fields: str
-    is_well_formed: Callable[[Column], Column]
+    """One kind of reply, stated in SQL.
 
-
-def _read_object(fields: str) -> Column:
-    """Parse ``payload`` inside an envelope.
-
-    On its own, ``from_json`` stops after the first value and ignores what follows. Inside the
-    envelope, trailing text is a syntax error and a second value shows as a second element.
+    Attributes:
+        fields: the declared schema of the JSON object.
+        body: what to keep of that object, which is called ``reply``.
+        is_well_formed: the checks on ``body`` and ``payload`` that a schema cannot express.
     """
-    wrapped = F.concat(F.lit('{"found":['), F.col("payload"), F.lit('],"closed":true}'))
-    schema = f"found array<struct<{fields}>>, closed boolean, unreadable string"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
-
-
-def _holds_one_object(envelope: Column) -> Column:
-    return (
-        envelope["unreadable"].isNull()
-        & envelope["closed"].isNotNull()
-        & (F.size(envelope["found"]) == 1)
-        & F.get(envelope["found"], 0).isNotNull()
-    )
-
-
-def _reads_as(fields: str) -> Column:
-    """Whether ``payload`` is one complete object that fits ``fields``, parsing it once."""
-    return F.exists(F.array(_read_object(fields)), _holds_one_object)
 
-
-def _all_or_missing(elements: Column, check: Callable[[Column], Column]) -> Column:
-    return elements.isNull() | F.forall(elements, check)
+    fields: str
+    body: str
+    is_well_formed: str
 
 
-def _is_point(pair: Column) -> Column:
-    time, value = F.get(pair, 0), F.get(pair, 1)
-    fits = value.isNull() | (F.abs(value) < _ENERGY_LIMIT)
-    return (F.size(pair) == 2) & is_valid_epoch_ms(time) & fits
+def _let(name: str, value: str, result: str) -> str:
+    """``result`` with ``value`` computed once. Catalyst would copy a plain alias into each use."""
+    return f"transform(array({value}), {name} -> {result})[0]"
 
 
-def _is_series(body: Column) -> Column:
-    """Points are read as decimals to stay exact, but Spark also reads ``"12"`` as a decimal.
+def _json_object(fields: str) -> str:
+    """``payload`` as a struct; null unless it is exactly one object that fits ``fields``.
 
-    A second reading as doubles refuses that. It is skipped for the usual reply, in which no
-    quote follows the first bracket.
+    On its own, ``from_json`` stops after the first value and ignores what follows. Inside an
+    envelope, trailing text is a syntax error and a second value shows as a second element.
     """
-    has_no_quoted_element = F.expr("""locate('"', payload, instr(payload, '[')) = 0""")
-    only_numbers = has_no_quoted_element | _reads_as("series array<array<double>>")
-    return _all_or_missing(body["series"], _is_point) & only_numbers
+    wrapped = """concat('{"found":[', payload, '],"closed":true}')"""
+    schema = f"found array<struct<{fields}>>, closed boolean, unreadable string"
+    is_whole = "envelope.unreadable IS NULL AND envelope.closed AND size(envelope.found) = 1"
+    parsed = f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
+    return _let("envelope", parsed, f"IF({is_whole}, envelope.found[0], NULL)")
 
 
 INDEX = ReplyFormat(
-    "timestamps array<bigint>",
-    lambda body: _all_or_missing(body["timestamps"], lambda chunk: chunk.isNotNull()),
+    fields="timestamps array<bigint>",
+    body="coalesce(reply.timestamps, array())",
+    is_well_formed="forall(body, chunk -> chunk IS NOT NULL)",
+)
+
+# A pair as a typed point; null if it is no time in range with a value that fits, or with none.
+_POINT = f"""IF(
+    size(pair) = 2 AND pair[0] >= 0 AND pair[0] < {END_OF_TIME_MS}
+        AND (pair[1] IS NULL OR abs(pair[1]) < {10 ** (ENERGY.precision - ENERGY.scale)}),
+    struct(bigint(pair[0]) AS epoch_ms, CAST(pair[1] AS {ENERGY.simpleString()}) AS value_mwh),
+    NULL)"""
+
+# Pairs are read as decimals to stay exact, but Spark also reads "12" as a decimal. A second
+# reading as doubles refuses that. The usual reply, with no quote after its first bracket, skips it.
+_HOLDS_ONLY_NUMBERS = f"""(
+    instr(substring(payload, instr(payload, '[')), '"') = 0
+    OR {_json_object("series array<array<double>>")} IS NOT NULL)"""
+
+SERIES = ReplyFormat(
+    fields="series array<array<decimal(19,4)>>",
+    body=f"transform(coalesce(reply.series, array()), pair -> {_POINT})",
+    is_well_formed=f"forall(body, point -> point IS NOT NULL) AND {_HOLDS_ONLY_NUMBERS}",
 )
-SERIES = ReplyFormat("series array<array<decimal(19,4)>>", _is_series)
+
+_MEASURE_LISTS = ", ".join(f"{measure} array<double>" for measure in WEATHER_MEASURES)
+
 FORECAST = ReplyFormat(
-    "hourly struct<time array<string>, {}>".format(
-        ", ".join(f"{measure} array<double>" for measure in WEATHER_MEASURES)
-    ),
-    lambda body: body["hourly"]["time"].isNotNull(),
+    fields=f"hourly struct<time array<string>, {_MEASURE_LISTS}>",
+    body="reply.hourly",
+    is_well_formed="body.time IS NOT NULL",
 )
 
 FORMATS = {"index_payloads": INDEX, "series_payloads": SERIES, "weather_payloads": FORECAST}
@@ -105,44 +106,40 @@ GRID_PAYLOADS = ("index_payloads", "series_payloads")
 
 
 def parse_replies(replies: DataFrame, reply_format: ReplyFormat) -> DataFrame:
-    """One row per reply, however often it landed, with its ``body`` or its ``reason``.
+    """Each reply with its ``body`` or its ``reason``. A good reply loses its ``payload``.
 
-    The text of a good reply is dropped, so that it is neither shuffled nor cached again.
+    This goes row by row. Drop replies that landed twice beforehand, with ``distinct``.
     """
-    status, payload, envelope = F.col("http_status"), F.col("payload"), F.col("envelope")
-    body = F.get(envelope["found"], 0)
-    reason = (
-        F.when(status.isNull(), "no_reply")
-        .when(status != HTTP_OK, "http_error")
-        .when(payload.isNull() | (payload == ""), "empty_body")
-        .when(_holds_one_object(envelope) & reply_format.is_well_formed(body), None)
-        .when(_reads_as(""), "wrong_shape")
-        .otherwise("not_json")
-    )
-    judged = (
-        replies.distinct()
-        .select("*", _evaluated_once(_read_object(reply_format.fields)).alias("envelope"))
-        .select("*", _evaluated_once(reason).alias("reason"))
+    body = _let(
+        "reply", _json_object(reply_format.fields), f"IF(reply IS NULL, NULL, {reply_format.body})"
     )
-    return judged.withColumns(
-        {"body": F.when(is_good(), body), "payload": F.when(~is_good(), payload)}
-    ).drop("envelope")
-
-
-def _evaluated_once(costly: Column) -> Column:
-    """Catalyst copies a projected expression into each filter on it, but not a generated one."""
-    return F.explode(F.array(costly))
+    reason = f"""CASE
+        WHEN http_status IS NULL THEN 'no_reply'
+        WHEN http_status != {HTTP_OK} THEN 'http_error'
+        WHEN payload IS NULL OR payload = '' THEN 'empty_body'
+        WHEN body IS NOT NULL AND {reply_format.is_well_formed} THEN NULL
+        WHEN {_json_object("")} IS NOT NULL THEN 'wrong_shape'
+        ELSE 'not_json' END"""
+    verdict = _let("body", body, f"struct(body AS body, {reason} AS reason)")
+    # Generated rather than projected, so that a filter on the verdict doesn't parse again.
+    judged = replies.selectExpr("*", f"inline(array({verdict}))")
+    return judged.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
 
 
 def is_good() -> Column:
     """Whether a parsed reply can be loaded."""
-    return F.col("reason").isNull()
+    return F.expr("reason IS NULL")
 
 
 def unusable_replies(parsed: Mapping[str, DataFrame]) -> DataFrame:
     """The bad replies of each payload table in one layout, with all it takes to ask again."""
-    bad = stack(
-        "source_table", {name: rows.where(~is_good()).drop("body") for name, rows in parsed.items()}
-    )
-    reply = {"http_status": "int", "reason": "string", "payload": "string"}
-    return conform(bad, {"source_table": "string", "fetch_id": "bigint", **REQUEST_COLUMNS, **reply})
+    bad = {name: rows.where(~is_good()).drop("body") for name, rows in parsed.items()}
+    columns = {
+        "source_table": "string",
+        "fetch_id": "bigint",
+        **REQUEST_COLUMNS,
+        "http_status": "int",
+        "reason": "string",
+        "payload": "string",
+    }
+    return conform(stack("source_table", bad), columns)

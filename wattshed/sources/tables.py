@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.schemas import RAW_TABLES, SCHEMAS, RawTable
-from wattshed.sources.replies import FORMATS, parse_replies
+from wattshed.sources.points import grid_points
+from wattshed.sources.replies import FORMATS, SERIES, parse_replies
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where the input table ``name`` lies."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_raw_tables(
@@ -26,5 +32,12 @@ def read_payload_tables(spark: SparkSession, data_dir: str, *names: str) -> dict
 
 
 def read_replies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The replies in the payload table ``name``, parsed and judged."""
-    return parse_replies(read_table(spark, data_dir, name), FORMATS[name])
+    """The replies in the payload table ``name``, each once, parsed and judged."""
+    return parse_replies(read_table(spark, data_dir, name).distinct(), FORMATS[name])
+
+
+def read_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of all good series replies for registered filters, as typed grid rows."""
+    replies = read_table(spark, data_dir, "series_payloads").distinct()
+    registered = replies.join(read_table(spark, data_dir, "filter_ref"), "filter_id")
+    return grid_points(parse_replies(registered, SERIES))

@@ -16,6 +16,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path with its scheme, which means the same from any working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def make(self, name: str) -> None:
         """Create a subfolder, if it isn't there."""
         self._fs.mkdirs(self._child(name))

@@ -50,12 +50,12 @@ LAYOUTS = {
     "weather_points": Layout("staging"),
     "landed_points": Layout("staging"),
     "landed_replies": Layout("staging"),
+    "merge_preview": Layout("staging"),
     "load_log": Layout("monitoring"),
     "quarantine": Layout("monitoring"),
     "skipped_requests": Layout("monitoring"),
     "untimed_weather": Layout("monitoring"),
     "rejected_rows": Layout("monitoring"),
-    "removed_repeats": Layout("monitoring"),
     "lost_hours": Layout("monitoring"),
     "quality_history": Layout("monitoring"),
     "run_quality": Layout("monitoring", ("run_at", "category")),
@@ -92,6 +92,10 @@ class Lake:
         """Open the log of rows that were refused on their way into the table ``name``."""
         return Table(self.spark, f"{self.root}/refused/{name}")
 
+    def removed(self, name: str) -> Table:
+        """Open the log of rows that repairs deleted from the table ``name``."""
+        return Table(self.spark, f"{self.root}/removed/{name}")
+
     def checkpoint_path(self, stream: str) -> str:
         return f"{self.root}/streams/{stream}"
 

@@ -2,8 +2,8 @@
 
 Plain Parquet has no ``MERGE``, and overwriting partitions doesn't help here: every run brings a
 few corrections for old months, so it would rewrite nearly the whole table each hour. A load
-therefore writes only the rows it changes, and reads lay them over the base with a join. Once
-enough changes have piled up, they are folded into a new base.
+therefore writes only the rows it changes, and reads lay them over the base with an anti join.
+Once enough folders have piled up, they are folded into a new base.
 
 Every write goes to a new folder, which counts only once a small JSON commit names it. A job that
 dies leaves the table as it was, and readers never see half a load.
@@ -11,29 +11,34 @@ dies leaves the table as it was, and readers never see half a load.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattshed.functions.clock import month_number
+from wattshed.functions.months import MonthSizes, busy_months, falls_in, is_listed, month_number
 from wattshed.storage.files import Folder
 
 # Kinds of commit.
 FULL, COMPACTED, APPENDED, CHANGED = "full", "compacted", "appended", "changed"
 
-# The column that says what a changed row does, and its values.
+# The column that says what a changed row does, and its values. An insert promises a new key.
 CHANGE = "change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-MAX_FOLDERS = 48
+# A week of hourly loads.
+MAX_FOLDERS = 168
 
 _MONTH = "stored_month"
 _VERSION = "stored_version"
 
+Notes = Mapping[str, Any]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -41,7 +46,8 @@ class Commit:
 
     Attributes:
         folders: the base first, then what was appended or changed since, oldest first.
-        months: the months that this write changed, where they are known.
+        sizes: the rows that this write changed, per month.
+        pending: the rows that were changed since the base was written, per month.
         notes: bookkeeping of the writing job, which becomes visible together with the rows.
     """
 
@@ -49,8 +55,16 @@ class Commit:
     kind: str = FULL
     schema: dict[str, Any] = field(default_factory=dict)
     folders: Sequence[str] = ()
-    months: Sequence[int] | None = None
-    notes: Mapping[str, Any] = field(default_factory=dict)
+    sizes: Counter[int] = field(default_factory=Counter)
+    pending: Counter[int] = field(default_factory=Counter)
+    notes: Notes = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Commit":
+        fields = json.loads(text)
+        for name in ("sizes", "pending"):
+            fields[name] = Counter({int(month): rows for month, rows in fields[name].items()})
+        return cls(**fields)
 
 
 @dataclass(frozen=True)
@@ -65,7 +79,7 @@ class Draft:
 class Table:
     """A table as of the moment it was opened, plus the commits made through this object.
 
-    A table has one writer at a time: a commit fails if another was made since it was opened.
+    Several jobs may append to a table. Any other commit fails if one was made since it was opened.
 
     Args:
         key: columns that identify a row. Only a table with a key takes changes.
@@ -79,7 +93,7 @@ class Table:
         self.key = list(key)
         self.by_month = by_month
         self._folder = Folder(spark, path)
-        self._head = self._commit_at(self._folder.count("commits/*.json"))
+        self._head = self._newest_commit()
 
     @property
     def version(self) -> int:
@@ -91,7 +105,7 @@ class Table:
         return self.version > 0
 
     @property
-    def notes(self) -> Mapping[str, Any]:
+    def notes(self) -> Notes:
         return self._head.notes
 
     @property
@@ -101,25 +115,15 @@ class Table:
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of ``months``, given as numbers such as 202603."""
-        base, changes = self._layers(months)
-        if changes is None:
-            return base
-        untouched = base.join(changes, self.key, "left_anti")
-        return self._surviving(changes).unionByName(untouched)
-
-    def lookup(
-        self, narrow: Callable[[DataFrame], DataFrame], months: Collection[int] | None = None
-    ) -> DataFrame:
-        """The same as ``narrow(self.read(months))``, with one shuffle of the base less.
-
-        ``narrow`` filters or joins by columns that a change never alters, and repeats no row. It
-        is applied first, so only the rows it keeps have their versions compared.
-        """
-        base, changes = self._layers(months)
-        if changes is None:
-            return narrow(base)
-        oldest = base.withColumns({CHANGE: F.lit(INSERT), _VERSION: F.lit(0)})
-        return self._surviving(narrow(oldest.unionByName(changes)))
+        if not self.exists:
+            raise FileNotFoundError(f"{self._folder.path} has not been written yet")
+        schema, folders = self._head.schema, self._head.folders
+        if not self.key or len(folders) == 1:
+            return self._scan(folders, schema, months)
+        changes = self._scan(folders[1:], schema, months, changed=True)
+        current = self._newest(changes, len(folders) - 1).where(F.col(CHANGE) != DELETE)
+        replaced = changes.where(F.col(CHANGE) != INSERT)
+        return current.drop(CHANGE).unionByName(self._base_without(replaced, months))
 
     def changes_since(self, version: int) -> list[Commit] | None:
         """The commits that changed rows after ``version``; None if the table was rewritten."""
@@ -133,32 +137,30 @@ class Table:
         folders = [commit.folders[-1] for commit in commits]
         if not folders:
             return self.read().limit(0).withColumn(CHANGE, F.lit(UPDATE))
-        changes = self._scan(folders, self._head.schema, changed=True)
-        return (self._newest(changes) if len(folders) > 1 else changes).drop(_VERSION)
+        return self._newest(self._scan(folders, self._head.schema, changed=True), len(folders))
 
-    def replace(
-        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, rebalance: bool = True
-    ) -> None:
+    def adopt(self, path: str, schema: StructType) -> None:
+        """Take the Parquet files at ``path`` as the base, without copying or ever altering them."""
+        self.commit(Draft(FULL, Folder(self.spark, path).absolute_path(), schema.jsonValue()))
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None, rebalance: bool = True) -> None:
         """Make ``rows`` the whole content of the table."""
         self.commit(self.write(rows, FULL, rebalance), notes)
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None, rebalance: bool = True) -> None:
         """Add rows to a table without a key, creating it if need be."""
         if self.key or self.by_month:
             raise ValueError(f"{self._folder.path} takes changes, not appended rows")
-        self.commit(self.write(rows, APPENDED), notes)
+        self.commit(self.write(rows, APPENDED, rebalance), notes)
 
     def apply(
-        self,
-        changes: DataFrame,
-        notes: Mapping[str, Any] | None = None,
-        months: Collection[int] | None = None,
+        self, changes: DataFrame, sizes: MonthSizes | None = None, notes: Notes | None = None
     ) -> None:
-        """Insert, update or delete rows by key, as their ``change`` column says."""
-        self.commit(self.write(changes, CHANGED), notes, months)
+        """Insert, update or delete one row per key, as the ``change`` column says."""
+        self.commit(self.write(changes, CHANGED), notes, sizes)
 
     def compact(self) -> None:
-        """Fold all changes into a new base. The rows stay the same."""
+        """Fold all folders into a new base. The rows stay the same."""
         if len(self._head.folders) > 1:
             self.commit(self.write(self.read(), COMPACTED))
 
@@ -166,23 +168,19 @@ class Table:
         """Write rows to a new folder, without changing the table.
 
         Rebalancing gives files of even size however skewed the months are. Turn it off for rows
-        that come straight from well-sized files.
+        that come in well-sized partitions already.
         """
         if kind == CHANGED and not (self.key and self.exists):
             raise ValueError(f"{self._folder.path} needs a key and a base to take changes")
-        draft = Draft(
-            kind,
-            f"{self.version + 1:06d}-{kind}-{uuid.uuid4().hex[:8]}",
-            (self._head.schema if kind == CHANGED else rows.schema.jsonValue()),
-        )
+        schema = self._head.schema if kind == CHANGED else rows.schema.jsonValue()
+        draft = Draft(kind, f"{self.version + 1:06d}-{kind}-{uuid.uuid4().hex[:8]}", schema)
+        partitions = []
         if kind == CHANGED:
             rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
-        spread_by = [_MONTH] if self.by_month else []
-        if self.by_month:
-            rows = rows.withColumn(_MONTH, month_number())
+        elif self.by_month:
+            rows, partitions = rows.withColumn(_MONTH, month_number()), [_MONTH]
         if rebalance:
-            rows = rows.hint("rebalance", *spread_by)
-        partitions = [] if kind == CHANGED else spread_by
+            rows = rows.hint("rebalance", *(partitions or self.key))
         rows.write.parquet(self._path(draft.folder), partitionBy=partitions)
         return draft
 
@@ -190,71 +188,95 @@ class Table:
         return self._scan([draft.folder], draft.schema, changed=draft.kind == CHANGED)
 
     def commit(
-        self,
-        draft: Draft,
-        notes: Mapping[str, Any] | None = None,
-        months: Collection[int] | None = None,
+        self, draft: Draft, notes: Notes | None = None, sizes: MonthSizes | None = None
     ) -> None:
-        """Make a draft part of the table. Earlier notes are kept, unless it replaces all rows."""
-        head = self._head
-        kept_folders = () if draft.kind in (FULL, COMPACTED) else head.folders
-        kept_notes = {} if draft.kind == FULL else head.notes
+        """Make a draft part of the table. Earlier notes are kept, unless it replaces all rows.
+
+        Changes to a table that is kept by month need their ``sizes``, as reads choose by them
+        what to broadcast.
+        """
+        if draft.kind == CHANGED and self.by_month and sizes is None:
+            raise ValueError(f"changes to {self._folder.path} need their sizes")
+        head = self._newest_commit() if draft.kind == APPENDED else self._head
+        kept = Commit() if draft.kind in (FULL, COMPACTED) else head
         commit = Commit(
             version=head.version + 1,
             kind=draft.kind,
             schema=draft.schema,
-            folders=[*kept_folders, draft.folder],
-            months=None if months is None else sorted(months),
-            notes={**kept_notes, **(notes or {})},
+            folders=[*kept.folders, draft.folder],
+            sizes=Counter(sizes),
+            pending=kept.pending + Counter(sizes),
+            notes={**({} if draft.kind == FULL else head.notes), **(notes or {})},
         )
-        pending = f"commits/{draft.folder}.pending"
-        self._folder.write_text(pending, json.dumps(asdict(commit)))
-        self._folder.publish(pending, _commit_file(commit.version))
+        unpublished = f"commits/{uuid.uuid4().hex}.draft"
+        self._folder.write_text(unpublished, json.dumps(vars(commit)))
+        self._folder.publish(unpublished, _commit_file(commit.version))
         self._head = commit
         if len(commit.folders) > MAX_FOLDERS:
             self.compact()
 
+    def _newest_commit(self) -> Commit:
+        version = self._folder.count("commits/*.json")
+        return self._commit_at(version) if version else Commit()
+
     def _commit_at(self, version: int) -> Commit:
-        if version == 0:
-            return Commit()
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+        return Commit.from_json(self._folder.read_text(_commit_file(version)))
 
     def _path(self, folder: str) -> str:
-        return f"{self._folder.path}/{folder}"
-
-    def _layers(self, months: Collection[int] | None) -> tuple[DataFrame, DataFrame | None]:
-        """The base rows, and all versions of changed rows if there are any."""
-        if not self.exists:
-            raise FileNotFoundError(f"{self._folder.path} has not been written yet")
-        schema, folders = self._head.schema, self._head.folders
-        if not self.key or len(folders) == 1:
-            return self._scan(folders, schema, months), None
-        base = self._scan(folders[:1], schema, months)
-        return base, self._scan(folders[1:], schema, months, changed=True)
+        return folder if _is_adopted(folder) else f"{self._folder.path}/{folder}"
 
     def _scan(
         self,
         folders: Sequence[str],
         schema: dict[str, Any],
         months: Collection[int] | None = None,
+        without: Collection[int] = (),
         changed: bool = False,
     ) -> DataFrame:
         stored = StructType.fromJson(schema)
         if changed:
             stored.add(CHANGE, "string").add(_VERSION, "integer")
-        if self.by_month:
+        is_in = falls_in
+        if self.by_month and not changed and not _is_adopted(folders[0]):
             stored.add(_MONTH, "integer")
+            is_in = partial(is_listed, _MONTH)
         rows = self.spark.read.schema(stored).parquet(*map(self._path, folders))
         if months is not None:
-            rows = rows.where(f"{_MONTH} IN ({', '.join(map(str, months)) or 'NULL'})")
+            rows = rows.where(is_in(months))
+        if without:
+            rows = rows.where(~is_in(without))
         return rows.drop(_MONTH)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-        return versions.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-
-    def _surviving(self, versions: DataFrame) -> DataFrame:
-        return self._newest(versions).where(F.col(CHANGE) != DELETE).drop(CHANGE, _VERSION)
+    def _base_without(self, replaced: DataFrame, months: Collection[int] | None) -> DataFrame:
+        """The base rows that no change replaces. Only months with many changes are shuffled."""
+        schema, base = self._head.schema, self._head.folders[:1]
+        if not self.by_month:
+            return self._scan(base, schema).join(replaced, self.key, "left_anti")
+        pending = self._head.pending
+        busy = busy_months(pending if months is None else {m: pending[m] for m in months})
+        few = F.broadcast(replaced.where(~falls_in(busy)))
+        kept = self._scan(base, schema, months, without=busy).join(few, self.key, "left_anti")
+        if not busy:
+            return kept
+        many = replaced.where(falls_in(busy)).hint("merge")
+        return kept.unionByName(self._scan(base, schema, busy).join(many, self.key, "left_anti"))
+
+    def _newest(self, changes: DataFrame, folder_count: int) -> DataFrame:
+        """The last change of each key. A key has at most one in each folder."""
+        if folder_count > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
+            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return changes.drop("age", _VERSION)
+
+
+def changed_sizes(commits: Iterable[Commit]) -> MonthSizes:
+    """At most how many rows the commits changed together, per month."""
+    return sum((commit.sizes for commit in commits), Counter())
+
+
+def _is_adopted(folder: str) -> bool:
+    """The table's own folders are recorded by name, so that a lake can be moved."""
+    return "/" in folder
 
 
 def _commit_file(version: int) -> str:

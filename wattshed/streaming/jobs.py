@@ -9,19 +9,18 @@ such as ``"5 minutes"`` to keep it running.
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattshed.functions.clock import month_number
 from wattshed.operators import revisions
 from wattshed.operators.staging import GRID_POINTS, GRID_STAGE, WEATHER_POINTS, Stage
 from wattshed.plans.delivery import Delivery
-from wattshed.plans.merge import merge_staged
+from wattshed.plans.merge import merge_staged, stored_grid_rows
 from wattshed.plans.refresh import refresh_gold
 from wattshed.quality import metrics
-from wattshed.schemas import GRID_TABLES
 from wattshed.session import cached, run_together
 from wattshed.sources import chunks, points
 from wattshed.sources.replies import FORMATS, INDEX, parse_replies, unusable_replies
@@ -59,10 +58,11 @@ def start_critical_alerts(
     """
 
     def alert_and_merge(batch: DataFrame, delivery: Delivery) -> None:
-        runs, months = batch.agg(F.collect_set("run_at"), F.collect_set(month_number())).first()
-        stored = {table: lake.table(table.name).read(months) for table in GRID_TABLES}
-        alerts = revisions.critical_alerts(revisions.by_category(stored), batch, runs)
-        delivery.append(lake.table("critical_alerts"), alerts)
+        alerts = lake.table("critical_alerts")
+        if not delivery.is_in(alerts):
+            runs = batch.agg(F.collect_set("run_at")).first()[0]
+            with revisions.touched_hours(partial(stored_grid_rows, lake), batch) as nearby:
+                delivery.append(alerts, revisions.critical_alerts(nearby, batch, runs))
         merge_staged(lake, GRID_STAGE, batch, delivery)
 
     return _start(lake, "critical_alerts", staged, alert_and_merge, interval)
@@ -80,16 +80,12 @@ def start_series_ingest(
     """
 
     def load(batch: DataFrame, delivery: Delivery) -> None:
-        asked = read_indexes().join(batch, chunks.INDEX_REQUEST, "left_semi")
-        filters = lake.read("filter_ref")
-        latest = chunks.latest_chunks(parse_replies(asked, INDEX), filters)
+        hourly = batch.where(F.col("job_kind") == chunks.HOURLY)
+        indexes = read_indexes().join(hourly.select("run_at").distinct(), "run_at", "left_semi")
+        latest = chunks.wanted_chunks(parse_replies(indexes, INDEX), lake.read("filter_ref"))
+        replies = hourly.distinct().join(latest, chunks.CHUNK_REQUEST)
         rows = _stage_replies(
-            lake,
-            GRID_POINTS,
-            "series_payloads",
-            batch.join(latest, chunks.CHUNK_REQUEST, "left_semi"),
-            lambda parsed: points.grid_points(parsed, filters),
-            delivery,
+            lake, GRID_POINTS, "series_payloads", replies, points.grid_points, delivery
         )
         merge_staged(lake, GRID_POINTS, rows, delivery)
 
@@ -110,7 +106,7 @@ def start_weather_ingest(
             lake,
             WEATHER_POINTS,
             "weather_payloads",
-            batch,
+            batch.distinct(),
             lambda parsed: points.forecast_points(parsed, lake.read("weather_locations")),
             delivery,
         )

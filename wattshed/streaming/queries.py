@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.functions.numbers import decimals_to_doubles
-from wattshed.plans.bronze import copy_to_scratch_lake
+from wattshed.plans.bronze import clone_to_scratch_lake
 from wattshed.plans.merge import merged_grid_rows, merged_rows
 from wattshed.plans.refresh import LOCATIONS, refresh_gold
 from wattshed.schemas import GRID_NAMES, RAW_NAMES, WEATHER
@@ -22,14 +22,14 @@ from wattshed.streaming.feed import Feed
 
 def stream_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge grid readings as they arrive, and return every stored row that was written."""
-    lake = copy_to_scratch_lake(spark, data_dir, *GRID_NAMES)
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES)
     _replay(lake, data_dir, "grid_stage", jobs.start_grid_upsert)
     return decimals_to_doubles(merged_grid_rows(lake).drop("record_id"))
 
 
 def stream_series_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load series replies as they land, and return every stored row that was written."""
-    lake = copy_to_scratch_lake(spark, data_dir, *GRID_NAMES, "filter_ref")
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES, "filter_ref")
     read_indexes = partial(read_table, spark, data_dir, "index_payloads")
     start = partial(jobs.start_series_ingest, read_indexes=read_indexes)
     _replay(lake, data_dir, "series_payloads", start)
@@ -38,14 +38,14 @@ def stream_series_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load weather replies as they land, and return every stored row that was written."""
-    lake = copy_to_scratch_lake(spark, data_dir, WEATHER.name, LOCATIONS)
+    lake = clone_to_scratch_lake(spark, data_dir, WEATHER.name, LOCATIONS)
     _replay(lake, data_dir, "weather_payloads", jobs.start_weather_ingest)
     return merged_rows(lake.table(WEATHER.name)).drop("record_id")
 
 
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the gold table current while readings and corrections arrive, and return it."""
-    lake = copy_to_scratch_lake(spark, data_dir, *RAW_NAMES, LOCATIONS)
+    lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES, LOCATIONS)
     refresh_gold(lake)
     _replay(lake, data_dir, "grid_stage", jobs.start_gold_refresh)
     return decimals_to_doubles(lake.read(GOLD))
@@ -53,7 +53,7 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log an alert whenever a run makes an hour Critical or clears it, and return the log."""
-    lake = copy_to_scratch_lake(spark, data_dir, *GRID_NAMES)
+    lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES)
     _replay(lake, data_dir, "grid_stage", jobs.start_critical_alerts, whole_runs=True)
     return decimals_to_doubles(lake.read("critical_alerts"))
 
