@@ -1,7 +1,8 @@
 """Builders for small tables, and comparisons of results."""
 
-from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
@@ -10,10 +11,14 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wattshed.schemas import SCHEMAS
+from wattshed.schemas import RAW_NAMES, REGISTRY_NAMES, SCHEMAS
+from wattshed.sources.tables import table_path
+from wattshed.storage.files import Folder
+from wattshed.storage.lake import Lake
 
 MONDAY = datetime(2024, 1, 1)
 TOTAL_LOAD = "Stromverbrauch Gesamt"
@@ -45,6 +50,11 @@ def hour(number: float) -> datetime:
     return MONDAY + timedelta(hours=number)
 
 
+def epoch_ms(moment: datetime) -> int:
+    """A UTC time as the sources state it."""
+    return int(moment.replace(tzinfo=timezone.utc).timestamp() * 1000)
+
+
 def run(number: int) -> datetime:
     """The start of a loader run, later than every default ``ingested_at``."""
     return _DEFAULTS["run_at"] + timedelta(hours=number)
@@ -76,11 +86,52 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]]) ->
 
 def write_inputs(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     """A data folder with the given tables; the others are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
     return str(folder)
 
 
+def adopt_inputs(lake: Lake, data_dir: str) -> Lake:
+    """Start the lake from the registries and raw tables of a data folder."""
+    for name in (*REGISTRY_NAMES, *RAW_NAMES):
+        lake.table(name).adopt(table_path(data_dir, name), SCHEMAS[name])
+    return lake
+
+
+def fill(lake: Lake, **tables: Iterable[Mapping[str, Any]]) -> Lake:
+    """Start the lake from the given registries and raw tables; the others are empty."""
+    return adopt_inputs(lake, write_inputs(Path(f"{lake.root}-inputs"), **tables))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def fail_commits(table_name: str) -> Iterator[None]:
+    """Expect a block to die at the moment that it would commit to the named table."""
+    publish = Folder.publish
+
+    def publish_or_fail(folder: Folder, draft: str, name: str) -> None:
+        if folder.path.endswith(f"/{table_name}"):
+            raise ConnectionError("the storage went away")
+        publish(folder, draft, name)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="storage went away"):
+        patch.setattr(Folder, "publish", publish_or_fail)
+        yield
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each input table."""
     connection = duckdb.connect()

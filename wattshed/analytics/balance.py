@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import is_whole_hour
+from wattshed.functions.clock import on_whole_hours
 from wattshed.functions.energy import is_critical, wind_mwh
 from wattshed.functions.numbers import ratio
 from wattshed.operators.sequences import look_back, previous, stretches
@@ -14,7 +14,7 @@ from wattshed.semantic.model import ENERGY_MODEL
 def shortfall_episodes(hours: DataFrame) -> DataFrame:
     """Runs of consecutive Critical hours, with the energy they lacked and their worst hour."""
     delta = F.col("generation_load_delta_mwh")
-    critical = hours.where(is_critical() & is_whole_hour()).select(
+    critical = on_whole_hours(hours).where(is_critical()).select(
         *HOUR_KEY,
         (-delta).alias("shortfall_mwh"),
         F.struct(delta.alias("delta"), "timestamp_utc").alias("worst"),
@@ -27,7 +27,7 @@ def shortfall_episodes(hours: DataFrame) -> DataFrame:
 
 def transition_matrix(hours: DataFrame) -> DataFrame:
     """How often each status is followed by each status exactly an hour later."""
-    statuses = hours.where(is_whole_hour()).selectExpr(*HOUR_KEY, "grid_status AS to_status")
+    statuses = on_whole_hours(hours).selectExpr(*HOUR_KEY, "grid_status AS to_status")
     pairs = look_back(
         statuses, ["region"], 1, lambda window: {"from_status": previous("to_status", window)}
     )
@@ -47,7 +47,7 @@ def steepest_ramps(hours: DataFrame, count: int = 10) -> DataFrame:
     rows of a region before it shuffles for the ranking.
     """
     residual = F.col("total_load_mwh") - wind_mwh() - F.col("solar_mwh")
-    residuals = hours.where(F.col("total_load_mwh").isNotNull() & is_whole_hour()).select(
+    residuals = on_whole_hours(hours).where(F.col("total_load_mwh").isNotNull()).select(
         *HOUR_KEY, residual.alias("residual_mwh")
     )
     ramps = look_back(
@@ -68,7 +68,7 @@ def steepest_ramps(hours: DataFrame, count: int = 10) -> DataFrame:
 def weekly_profile(hours: DataFrame) -> DataFrame:
     """Typical load, renewable share and Critical hours by UTC weekday (1 is Monday) and hour."""
     return (
-        hours.where(is_whole_hour())
+        on_whole_hours(hours)
         .groupBy(
             "region",
             F.expr("weekday(timestamp_utc) + 1 AS day_of_week"),

@@ -4,67 +4,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.analytics import balance, generation, load, quantiles, weather
 from wattshed.functions.numbers import decimals_to_doubles
-from wattshed.operators.views import Views
+from wattshed.views import open_views
 
 
 def critical_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive Critical hours grouped into episodes, with their length and energy shortfall."""
-    return decimals_to_doubles(balance.shortfall_episodes(Views(spark, data_dir).balance()))
+    return decimals_to_doubles(balance.shortfall_episodes(open_views(spark, data_dir).balance()))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how often each grid status is followed by each status an hour later."""
-    return balance.transition_matrix(Views(spark, data_dir).balance())
+    return balance.transition_matrix(open_views(spark, data_dir).balance())
 
 
 def residual_load_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten steepest hourly changes in the load left after wind and solar."""
-    return decimals_to_doubles(balance.steepest_ramps(Views(spark, data_dir).balance()))
+    return decimals_to_doubles(balance.steepest_ramps(open_views(spark, data_dir).balance()))
 
 
 def weekly_grid_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's typical load, renewable share and Critical hours by weekday and hour."""
-    return balance.weekly_profile(Views(spark, data_dir).balance())
+    return balance.weekly_profile(open_views(spark, data_dir).balance())
 
 
 def energy_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's monthly generation mix over all sources."""
-    views = Views(spark, data_dir)
+    views = open_views(spark, data_dir)
     mix = generation.monthly_mix(views.clean_generation(), views.table("filter_ref"))
     return decimals_to_doubles(mix)
 
 
 def rolling_renewable_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renewable share over the trailing day and week, for every region and hour."""
-    return generation.rolling_share(Views(spark, data_dir).hourly_generation())
+    return generation.rolling_share(open_views(spark, data_dir).hourly_generation())
 
 
 def daily_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily load peak, and how generation stood against it."""
-    views = Views(spark, data_dir)
+    views = open_views(spark, data_dir)
     return decimals_to_doubles(load.daily_peaks(views.load_series(), views.hourly_generation()))
 
 
 def load_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's hourly load with short gaps bridged, which would otherwise read as Surplus."""
-    return load.fill_short_gaps(Views(spark, data_dir).load_series())
+    return load.fill_short_gaps(open_views(spark, data_dir).load_series())
 
 
 def weather_energy_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, how wind, sunshine and temperature move with wind output, solar output and load."""
-    return weather.correlations(Views(spark, data_dir).gold())
+    return weather.correlations(open_views(spark, data_dir).gold())
 
 
 def wind_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's wind generation by band of wind speed."""
-    return decimals_to_doubles(weather.power_curve(Views(spark, data_dir).generation_with_weather()))
+    return decimals_to_doubles(weather.power_curve(open_views(spark, data_dir).generation_with_weather()))
 
 
 def approx_source_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated monthly distribution of each source's readings across all regions."""
-    return quantiles.source_quantiles(Views(spark, data_dir).clean_generation())
+    return quantiles.source_quantiles(open_views(spark, data_dir).clean_generation())
 
 
 def approx_balance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated monthly distribution of generation minus load, to judge the status bounds by."""
-    return quantiles.balance_quantiles(Views(spark, data_dir).balance())
+    return quantiles.balance_quantiles(open_views(spark, data_dir).balance())

@@ -6,7 +6,7 @@ zone and shift hours that fall in a daylight-saving gap. These helpers never do.
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
@@ -55,9 +55,13 @@ def epoch_micros(time: str = "timestamp_utc") -> Column:
     return F.expr(f"({time} - {_EPOCH}) div INTERVAL 1 MICROSECOND")
 
 
-def is_whole_hour(time: str = "timestamp_utc") -> Column:
-    """Whether the timestamp has no minutes, seconds or fraction."""
-    return epoch_micros(time) % MICROS_PER_HOUR == 0
+def on_whole_hours(rows: DataFrame) -> DataFrame:
+    """The rows whose ``timestamp_utc`` has no minutes, seconds or fraction.
+
+    A tumbling window tells that by one integer division, where ``minute`` consults a calendar.
+    """
+    floored = rows.withColumn("_hour", F.window("timestamp_utc", "1 hour")["start"])
+    return floored.where("_hour = timestamp_utc").drop("_hour")
 
 
 def hour_number(time: str = "timestamp_utc") -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import HOURS_PER_DAY, day_of
 from wattshed.functions.numbers import ratio
+from wattshed.session import settled
 
 SHAPE_COUNT = 4
 
@@ -32,9 +33,7 @@ def cluster_shapes(shapes: DataFrame, model_path: str, count: int = SHAPE_COUNT)
     The shapes are written out first, so that neither an iteration nor a lost executor goes back
     to the raw readings.
     """
-    spark = shapes.sparkSession
-    shapes.write.parquet(f"{model_path}/shapes")
-    days = spark.read.schema(shapes.schema).parquet(f"{model_path}/shapes")
+    spark, days = shapes.sparkSession, settled(shapes)
     clustered = _assign(days, count)
 
     centre = F.array(*(F.expr(f"avg(shape[{hour}])") for hour in range(HOURS_PER_DAY)))
@@ -53,9 +52,13 @@ def cluster_shapes(shapes: DataFrame, model_path: str, count: int = SHAPE_COUNT)
     )
 
 
-def _assign(days: DataFrame, count: int) -> DataFrame:
-    if days.isEmpty():
+def _assign(days: DataFrame, most: int) -> DataFrame:
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    count = days.select(F.xxhash64("shape")).distinct().limit(most).count()
+    if count < 2:
         return days.withColumn("cluster_id", F.lit(0))
     vectors = days.withColumn("features", array_to_vector("shape"))
-    means = KMeans(k=count, seed=_SEED, maxIter=100, tol=1e-5, predictionCol="cluster_id")
+    means = KMeans(
+        k=count, initSteps=count, seed=_SEED, maxIter=100, tol=1e-5, predictionCol="cluster_id"
+    )
     return means.fit(vectors).transform(vectors).drop("features")

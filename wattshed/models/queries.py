@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import instant, is_whole_hour
+from wattshed.functions.clock import instant, on_whole_hours
 from wattshed.functions.numbers import decimals_to_doubles
 from wattshed.models import critical_warning, load_forecast, load_shapes, renewable_output
-from wattshed.operators.views import Views
 from wattshed.storage.lake import Lake
+from wattshed.views import open_views
 
 # The first hour that is held out from training.
 HOLDOUT_START = datetime(2026, 3, 2)
@@ -17,7 +17,7 @@ HOLDOUT_START = datetime(2026, 3, 2)
 
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all regions' complete days into four typical shapes of daily load."""
-    shapes = load_shapes.daily_shapes(Views(spark, data_dir).load_series())
+    shapes = load_shapes.daily_shapes(open_views(spark, data_dir).load_series())
     return load_shapes.cluster_shapes(shapes, Lake.scratch(spark).model_path("load_shapes"))
 
 
@@ -25,7 +25,7 @@ def renewable_output_model(
     spark: SparkSession, data_dir: str, holdout: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Learn each region's renewable generation from its weather, and predict the held-out hours."""
-    hours = Views(spark, data_dir).generation_with_weather()
+    hours = open_views(spark, data_dir).generation_with_weather()
     path = Lake.scratch(spark).model_path("renewable_output")
     is_held_out = F.col("timestamp_utc") >= instant(holdout)
     renewable_output.train(hours.where(~is_held_out), path)
@@ -36,7 +36,7 @@ def load_forecast_day_ahead(
     spark: SparkSession, data_dir: str, holdout: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Forecast each region's held-out load a day ahead, beside the load of the day before."""
-    loads = Views(spark, data_dir).load_series()
+    loads = open_views(spark, data_dir).load_series()
     path = Lake.scratch(spark).model_path("load_forecast")
     load_forecast.train(loads, holdout, path)
     return decimals_to_doubles(load_forecast.forecast(loads, holdout, path))
@@ -46,7 +46,7 @@ def critical_hour_warning(
     spark: SparkSession, data_dir: str, holdout: datetime = HOLDOUT_START
 ) -> DataFrame:
     """The probability that each held-out hour is Critical, from its weather and earlier hours."""
-    hours = Views(spark, data_dir).gold().where(F.col("total_load_mwh").isNotNull() & is_whole_hour())
+    hours = on_whole_hours(open_views(spark, data_dir).gold()).where("total_load_mwh IS NOT NULL")
     path = Lake.scratch(spark).model_path("critical_warning")
     critical_warning.train(hours.where(F.col("timestamp_utc") < instant(holdout)), path)
     return critical_warning.warn(hours, holdout, path)

@@ -6,53 +6,53 @@ from wattshed.functions.frames import union_all
 from wattshed.functions.numbers import decimals_to_doubles
 from wattshed.operators import gold, staging, upsert
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
-from wattshed.operators.views import Views
 from wattshed.sources.tables import read_raw_tables, read_table
+from wattshed.views import open_views
 
 
 def generation_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid generation rows, each labelled Renewable or Conventional."""
-    return decimals_to_doubles(Views(spark, data_dir).clean_generation())
+    return decimals_to_doubles(open_views(spark, data_dir).clean_generation())
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load rows that have a time and a value above zero."""
-    return decimals_to_doubles(Views(spark, data_dir).clean_load())
+    return decimals_to_doubles(open_views(spark, data_dir).clean_load())
 
 
 def weather_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather rows that have a time, a temperature and a valid wind speed."""
-    return Views(spark, data_dir).clean_weather()
+    return open_views(spark, data_dir).clean_weather()
 
 
 def generation_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation per region and hour: in total, by class and by main source."""
-    return decimals_to_doubles(Views(spark, data_dir).hourly_generation())
+    return decimals_to_doubles(open_views(spark, data_dir).hourly_generation())
 
 
 def load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total load per region and hour."""
-    return decimals_to_doubles(Views(spark, data_dir).hourly_load())
+    return decimals_to_doubles(open_views(spark, data_dir).hourly_load())
 
 
 def weather_hourly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather per region and hour, averaged over the region's locations."""
-    return Views(spark, data_dir).hourly_weather()
+    return open_views(spark, data_dir).hourly_weather()
 
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified hourly table, computed from the raw tables without being stored."""
-    return decimals_to_doubles(Views(spark, data_dir).gold())
+    return decimals_to_doubles(open_views(spark, data_dir).gold())
 
 
 def gold_unmatched_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that some of generation, load and weather have and others lack."""
-    return gold.unmatched_hours(Views(spark, data_dir).source_presence())
+    return gold.unmatched_hours(open_views(spark, data_dir).source_presence())
 
 
 def gold_whole_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hour for all regions together, with share, status and wind."""
-    views = Views(spark, data_dir)
+    views = open_views(spark, data_dir)
     return decimals_to_doubles(gold.whole_grid(views.balance(), views.clean_weather()))
 
 

@@ -8,38 +8,47 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.frames import stack, union_all
 from wattshed.operators.staging import is_too_long
-from wattshed.schemas import SCHEMAS
+from wattshed.schemas import ID, SCHEMAS
 from wattshed.session import run_together
 from wattshed.sources.tables import table_path
 from wattshed.storage.lake import Lake
+from wattshed.storage.table import FULL
 
 
 def set_up_bronze(lake: Lake, inputs: Mapping[str, DataFrame]) -> None:
-    """Create the three layers, and each bronze table with its declared schema and first rows.
+    """Create the three layers, and each bronze table with its first rows.
 
-    A row with text over the limit is set aside whole, never cut. A table that exists is left
-    alone, so running the setup again neither doubles rows nor undoes later merges.
+    A table that exists is left alone, so running the setup again neither doubles rows nor undoes
+    later merges.
     """
+    lake.create_layers()
+    missing = [name for name in inputs if not lake.table(name).exists]
+    run_together(lake.spark, *(partial(load_table, lake, name, inputs[name]) for name in missing))
 
-    def create(name: str, rows: DataFrame) -> None:
-        table = lake.table(name)
-        if table.exists:
-            return
-        typed = rows.to(SCHEMAS[name])
-        too_long = is_too_long(typed.columns)
-        lake.refused(name).replace(typed.where(too_long))
-        table.replace(typed.where(~too_long))
 
-    lake.create_layers()
-    run_together(lake.spark, *(partial(create, name, rows) for name, rows in inputs.items()))
+def load_table(lake: Lake, name: str, rows: DataFrame) -> None:
+    """Make ``rows`` the content of a bronze table, with its declared schema.
+
+    A row with text over the limit is set aside whole, never cut.
+    """
+    typed = rows.to(SCHEMAS[name])
+    too_long = is_too_long(typed.columns)
+    table = lake.table(name)
+    draft, _ = run_together(
+        lake.spark,
+        lambda: table.write(typed.where(~too_long), FULL),
+        lambda: lake.refused(name).replace(typed.where(too_long)),
+    )
+    table.commit(draft)
 
 
 def bronze_inventory(lake: Lake, names: Sequence[str]) -> DataFrame:
-    """Per bronze table, the rows stored and refused, and the range of its first column."""
+    """Per bronze table, the rows stored and refused, and the range of its ids, if it has any."""
 
     def summary(name: str) -> DataFrame:
-        first_column = SCHEMAS[name].names[0]
-        stored = lake.read(name).selectExpr(f"{first_column} AS id", "true AS is_stored")
+        first = SCHEMAS[name][0]
+        row_id = first.name if first.dataType == ID else "CAST(NULL AS BIGINT)"
+        stored = lake.read(name).selectExpr(f"{row_id} AS id", "true AS is_stored")
         refused = lake.refused(name).read().selectExpr("false AS is_stored")
         return union_all([stored, refused]).agg(
             F.expr("count_if(is_stored) AS rows_stored"),

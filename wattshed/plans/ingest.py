@@ -46,7 +46,7 @@ class StagedRuns:
         """The rows dealt out by month: batches share no key, and none reads another's history."""
         if count == 1:
             return [self]
-        dealt_to = F.expr(f"pmod(year(timestamp_utc) * 12 + month(timestamp_utc), {count})")
+        dealt_to = F.expr(f"pmod(year(timestamp_utc) * 12 + month(timestamp_utc) - 1, {count})")
         return [
             StagedRuns(
                 self.delivery.part(f"batch {batch + 1} of {count}"),

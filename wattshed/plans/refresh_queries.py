@@ -12,7 +12,6 @@ from wattshed.functions.frames import stack
 from wattshed.functions.numbers import decimals_to_doubles, sum_readings
 from wattshed.operators import gold, silver
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
-from wattshed.operators.views import Views
 from wattshed.plans.bronze import clone_to_scratch_lake
 from wattshed.plans.merge import merge_staged
 from wattshed.plans.refresh import LOCATIONS, SILVER_CHAINS, refresh_layers, refresh_silver
@@ -21,6 +20,7 @@ from wattshed.schemas import RAW_NAMES, REGISTRY_NAMES
 from wattshed.session import run_together
 from wattshed.sources.tables import read_payload_tables, read_raw_tables, read_table
 from wattshed.storage.lake import GOLD, Lake
+from wattshed.views import open_views
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the unified hourly table, and return its stored rows."""
     table = Lake.scratch(spark).table(GOLD)
-    table.replace(Views(spark, data_dir).gold())
+    table.replace(open_views(spark, data_dir).gold())
     return decimals_to_doubles(table.read())
 
 
@@ -69,7 +69,7 @@ def gold_matched_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     How many generation hours that costs is logged, and stored in ``lost_hours``.
     """
-    views, lake = Views(spark, data_dir), Lake.scratch(spark)
+    views, lake = open_views(spark, data_dir), Lake.scratch(spark)
     matched = gold.gold_hours(
         views.hourly_generation(), views.hourly_load(), views.hourly_weather(), how="inner"
     )

@@ -32,18 +32,15 @@ def run_cycle(
     return counts
 
 
-def record_quality(
-    lake: Lake, measured_at: datetime, raw: dict[RawTable, DataFrame] | None = None
-) -> DataFrame:
-    """Add the six quality metrics to ``quality_history`` and return them as stored.
+def record_quality(lake: Lake, measured_at: datetime) -> DataFrame:
+    """Add the six quality metrics of the raw tables to ``quality_history``; return them as stored.
 
-    The lake's raw tables are measured unless ``raw`` gives others. A moment that is in the
-    history already isn't measured again.
+    A moment that is in the history already isn't measured again.
     """
     history = lake.table("quality_history")
     is_this_one = F.col("measured_at") == instant(measured_at)
     if not history.exists or history.read().where(is_this_one).isEmpty():
-        raw = raw or {table: lake.read(table.name) for table in RAW_TABLES}
+        raw = {table: lake.read(table.name) for table in RAW_TABLES}
         history.append(measure_raw_tables(raw, measured_at))
     return history.read().where(is_this_one)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import hour_number, is_whole_hour, month_start
+from wattshed.functions.clock import hour_number, month_start, on_whole_hours
 from wattshed.functions.numbers import percent
 from wattshed.operators import sequences
 from wattshed.operators.distinct import count_timestamps
@@ -17,14 +17,14 @@ def rows_per_month(hours: DataFrame) -> DataFrame:
 
 def missing_hours(hours: DataFrame) -> DataFrame:
     """Each unbroken stretch of whole hours missing between a region's first and last."""
-    return sequences.gaps(hours.where(is_whole_hour()).select(*HOUR_KEY), ["region"])
+    return sequences.gaps(on_whole_hours(hours).select(*HOUR_KEY), ["region"])
 
 
 def completeness_by_month(hours: DataFrame) -> DataFrame:
     """Expected and present whole hours for every month of a region's span, empty months too."""
     in_order = Window.partitionBy("region").orderBy("month_start")
     present = (
-        hours.where(is_whole_hour())
+        on_whole_hours(hours)
         .groupBy("region", month_start())
         .agg(
             F.count("*").alias("hours"),
@@ -68,7 +68,7 @@ def coverage_by_filter(filters: DataFrame, stored: DataFrame) -> DataFrame:
         "first_hour": (F.min("timestamp_utc"), F.min),
         "last_hour": (F.max("timestamp_utc"), F.max),
     }
-    readings = stored.where(F.col("value_mwh").isNotNull() & is_whole_hour())
+    readings = on_whole_hours(stored).where(F.col("value_mwh").isNotNull())
     spans = count_timestamps(readings, ["category", "filter_id"], "hours_present", ends)
     span_hours = hour_number("last_hour") - hour_number("first_hour") + 1
     return filters.join(spans, ["category", "filter_id"], "left").select(

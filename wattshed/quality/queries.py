@@ -8,32 +8,36 @@ from wattshed.functions.frames import stack
 from wattshed.functions.numbers import decimals_to_doubles
 from wattshed.operators.silver import with_region
 from wattshed.operators.staging import by_category
-from wattshed.operators.views import Views
 from wattshed.plans.bronze import clone_to_scratch_lake
 from wattshed.plans.upkeep import deduplicate_raw, record_quality
 from wattshed.quality import coverage, keys, metrics, readings
 from wattshed.schemas import GRID_TABLES, RAW_NAMES, WEATHER
-from wattshed.sources.tables import read_grid_points, read_raw_tables, read_table
+from wattshed.sources.tables import read_grid_points, read_table
 from wattshed.storage.lake import Lake
+from wattshed.views import open_views
 
 # Checks take their time as a parameter and never read the clock, so that they can be repeated.
 CHECK_TIME = datetime(2026, 3, 8, 18)
 
 
 def quality_monitor(
-    spark: SparkSession,
-    data_dir: str,
-    measured_at: datetime = CHECK_TIME,
-    lake: Lake | None = None,
+    spark: SparkSession, data_dir: str, measured_at: datetime = CHECK_TIME
 ) -> DataFrame:
-    """Measure row and null counts of the raw tables, and add them to the history in ``lake``."""
-    return record_quality(lake or Lake.scratch(spark), measured_at, read_raw_tables(spark, data_dir))
+    """Measure row and null counts of the raw tables, and add them to the stored history.
+
+    On a lake that is the lake's own history, which keeps its earlier measurements.
+    """
+    lake = Lake(spark, data_dir)
+    if not lake.exists:
+        lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES)
+    return record_quality(lake, measured_at)
 
 
 def freshness_check(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
     """Whether each raw table was written for each region within the hour before ``as_of``."""
-    raw = read_raw_tables(spark, data_dir)
-    raw[WEATHER] = with_region(raw[WEATHER], read_table(spark, data_dir, "weather_locations"))
+    views = open_views(spark, data_dir)
+    raw = views.raw()
+    raw[WEATHER] = with_region(raw[WEATHER], views.table("weather_locations"))
     return stack(
         "table_name", {table.name: metrics.freshness(rows, as_of) for table, rows in raw.items()}
     )
@@ -41,7 +45,7 @@ def freshness_check(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_
 
 def approx_reporting_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many filters and locations report each day, to notice feeds dropping out."""
-    raw = read_raw_tables(spark, data_dir)
+    raw = open_views(spark, data_dir).raw()
     days = {table.name: metrics.reporting_series(rows, table) for table, rows in raw.items()}
     return stack("table_name", days)
 
@@ -57,9 +61,10 @@ def fetch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the declared keys and the merge keys of the bronze tables are unique."""
-    filters = read_table(spark, data_dir, "filter_ref")
+    views = open_views(spark, data_dir)
+    filters = views.table("filter_ref")
     checks = {"filter_ref": {"primary": keys.key_repeats(filters, ["filter_id"])}}
-    for table, rows in read_raw_tables(spark, data_dir).items():
+    for table, rows in views.raw().items():
         checks[table.name] = {
             "primary": keys.key_repeats(rows, ["record_id"]),
             "merge": keys.key_repeats(rows, table.merge_key),
@@ -75,48 +80,50 @@ def raw_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of gold rows per region and month."""
-    return coverage.rows_per_month(Views(spark, data_dir).hourly_generation())
+    return coverage.rows_per_month(open_views(spark, data_dir).hourly_generation())
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each region's hourly series."""
-    return coverage.missing_hours(Views(spark, data_dir).hourly_generation())
+    return coverage.missing_hours(open_views(spark, data_dir).hourly_generation())
 
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and present hours per region and month, wholly empty months included."""
-    return coverage.completeness_by_month(Views(spark, data_dir).hourly_generation())
+    return coverage.completeness_by_month(open_views(spark, data_dir).hourly_generation())
 
 
 def filter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered filter with the span and density of its readings."""
-    stored = by_category(read_raw_tables(spark, data_dir, GRID_TABLES))
-    return coverage.coverage_by_filter(read_table(spark, data_dir, "filter_ref"), stored)
+    views = open_views(spark, data_dir)
+    stored = by_category(views.raw(GRID_TABLES))
+    return coverage.coverage_by_filter(views.table("filter_ref"), stored)
 
 
 def filter_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw grid rows whose filter is unlisted, in the wrong table or named differently."""
-    filters = read_table(spark, data_dir, "filter_ref")
+    views = open_views(spark, data_dir)
+    filters = views.table("filter_ref")
     mismatches = {
         table.name: readings.registry_mismatches(rows, table, filters)
-        for table, rows in read_raw_tables(spark, data_dir, GRID_TABLES).items()
+        for table, rows in views.raw(GRID_TABLES).items()
     }
     return decimals_to_doubles(stack("table_name", mismatches))
 
 
 def weather_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and physically impossible weather values per location and measure."""
-    return readings.impossible_weather(read_table(spark, data_dir, WEATHER.name))
+    return readings.impossible_weather(open_views(spark, data_dir).table(WEATHER.name))
 
 
 def frozen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of six or more hours in which a filter repeats one positive value."""
-    raw = read_raw_tables(spark, data_dir, GRID_TABLES)
+    raw = open_views(spark, data_dir).raw(GRID_TABLES)
     frozen = {table.name: readings.frozen_stretches(rows) for table, rows in raw.items()}
     return decimals_to_doubles(stack("table_name", frozen))
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the raw grid tables against the newest values that the source has delivered."""
-    stored = by_category(read_raw_tables(spark, data_dir, GRID_TABLES))
+    stored = by_category(open_views(spark, data_dir).raw(GRID_TABLES))
     return readings.reconcile_with_source(read_grid_points(spark, data_dir), stored)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import is_whole_hour
+from wattshed.functions.clock import on_whole_hours
 from wattshed.functions.numbers import sum_readings
 from wattshed.operators import sequences
 from wattshed.operators.staging import READING_KEY
@@ -67,7 +67,7 @@ def impossible_weather(raw: DataFrame) -> DataFrame:
 def current_hourly_values(raw: DataFrame) -> DataFrame:
     """One value per filter and whole hour: that of the row written last."""
     newest = F.max(F.struct("ingested_at", "record_id", "value_mwh"))["value_mwh"]
-    on_the_hour = raw.where(is_whole_hour())
+    on_the_hour = on_whole_hours(raw)
     return on_the_hour.groupBy("filter_id", "timestamp_utc").agg(newest.alias("value_mwh"))
 
 

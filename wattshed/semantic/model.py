@@ -5,7 +5,7 @@ a formula over sums of facts, which keeps it right at every grain: a month's ren
 its renewable energy over its generation, not the mean of its hourly shares.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -91,7 +91,7 @@ class SemanticModel:
         )
 
 
-def _require(kind: str, names, declared: Sequence[str]) -> None:
+def _require(kind: str, names: Iterable[str], declared: Sequence[str]) -> None:
     for name in names:
         if name not in declared:
             raise SemanticError(f"unknown {kind} {name!r}; choose from {', '.join(declared)}")

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.numbers import decimals_to_doubles
-from wattshed.operators.views import Views
 from wattshed.semantic import reports
 from wattshed.semantic.requests import answer_requests
+from wattshed.views import open_views
 
 # Reports take their dates as parameters and never read the clock, so that they can be repeated.
 REPORT_TIME = datetime(2026, 3, 9, 11)
@@ -16,49 +16,49 @@ REPORT_YEAR = 2025
 
 def semantic_view_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each analyst's request against the model, and answer it from the gold rows."""
-    views = Views(spark, data_dir)
+    views = open_views(spark, data_dir)
     answered = answer_requests(views.table("semantic_requests"), views.gold())
     return answered.select("request_id", "outcome", "hour_count", "answer")
 
 
 def semantic_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewable share and balance per region and grid status."""
-    return decimals_to_doubles(reports.metrics_by_status(Views(spark, data_dir).balance()))
+    return decimals_to_doubles(reports.metrics_by_status(open_views(spark, data_dir).balance()))
 
 
 def semantic_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewable share and balance per region by day, week, month and year."""
-    return decimals_to_doubles(reports.metrics_by_period(Views(spark, data_dir).balance()))
+    return decimals_to_doubles(reports.metrics_by_period(open_views(spark, data_dir).balance()))
 
 
 def semantic_fact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, mean and extremes of each of the twelve facts per region and month."""
-    return reports.monthly_fact_summary(Views(spark, data_dir).gold())
+    return reports.monthly_fact_summary(open_views(spark, data_dir).gold())
 
 
 def renewable_last_week(
     spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """How much renewable energy did each region generate in the week before ``as_of``?"""
-    hours = Views(spark, data_dir).hourly_generation()
+    hours = open_views(spark, data_dir).hourly_generation()
     return decimals_to_doubles(reports.renewable_in_last_week(hours, as_of))
 
 
 def top_share_month(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Which month of the year had each region's highest renewable share?"""
-    return reports.best_share_month(Views(spark, data_dir).hourly_generation(), year)
+    return reports.best_share_month(open_views(spark, data_dir).hourly_generation(), year)
 
 
 def wind_in_critical_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was the average wind speed during each region's Critical hours?"""
-    return reports.critical_hour_wind(Views(spark, data_dir).gold())
+    return reports.critical_hour_wind(open_views(spark, data_dir).gold())
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's hours counted by grid status."""
-    return reports.hours_by_status(Views(spark, data_dir).balance())
+    return reports.hours_by_status(open_views(spark, data_dir).balance())
 
 
 def renewable_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's monthly renewable generation and share, beside the year before."""
-    return decimals_to_doubles(reports.renewable_trend(Views(spark, data_dir).hourly_generation()))
+    return decimals_to_doubles(reports.renewable_trend(open_views(spark, data_dir).hourly_generation()))

@@ -5,7 +5,7 @@ other table of requests. A question with words left over is declined instead of
 drop an "except" or a "weekends" would give a confident answer to a different question.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from wattshed.operators.silver import WEATHER_MEANS
 from wattshed.semantic import vocabulary
 from wattshed.semantic.model import ENERGY_MODEL, GRAINS
 from wattshed.semantic.requests import OK, answer_requests
+from wattshed.session import settled
 
 HOUR_COUNT = "hour_count"
 
@@ -50,19 +51,14 @@ def answer_questions(questions: DataFrame, hours: DataFrame, as_of: datetime) ->
     such as "which month had the highest ..." also gets the winning ``period_start``. ``as_of``
     fixes the meaning of "last week" and the like.
     """
-    read = read_questions(questions, as_of).withColumn("reading", F.struct(*READING))
+    read = settled(read_questions(questions, as_of)).withColumn("reading", F.struct(*READING))
     understood = F.col("unread_words").isNull()
     readings = read.where(understood).select("reading").distinct()
     counts_hours = F.col("reading.measure_name") == HOUR_COUNT
 
     # Any valid request counts its hours, so one for total generation stands in for the count.
-    requests = _one_per_period(readings, hours).withColumns(
-        {
-            "measure_name": F.when(counts_hours, "total_generation_mwh").otherwise(
-                F.col("measure_name")
-            )
-        }
-    )
+    measure = F.when(counts_hours, "total_generation_mwh").otherwise(F.col("measure_name"))
+    requests = settled(_one_per_period(readings, hours).withColumn("measure_name", measure))
     answered = answer_requests(requests, hours).withColumn(
         "answer", F.when(counts_hours, F.col(HOUR_COUNT)).otherwise(F.col("answer"))
     )
@@ -105,6 +101,7 @@ def read_questions(questions: DataFrame, as_of: datetime) -> DataFrame:
     measure = F.coalesce(
         _meaning("measure", {HOUR_COUNT: vocabulary.HOUR_COUNT, **vocabulary.MEASURES}),
         F.when(F.col("generation") != "", "total_generation_mwh"),
+        F.when((F.col("status") != "") & F.col("rest").rlike(_whole("hours")), HOUR_COUNT),
     )
     extreme = _meaning("extreme", vocabulary.EXTREMES)
     is_ranking = (F.col("grain") != "") & extreme.isNotNull()
@@ -135,7 +132,7 @@ def _whole(pattern: str) -> str:
     return rf"\b(?:{pattern})\b"
 
 
-def _take(rows: DataFrame, name: str, patterns) -> DataFrame:
+def _take(rows: DataFrame, name: str, patterns: Iterable[str]) -> DataFrame:
     """Move the first phrase that matches any pattern from ``rest`` to the column ``name``."""
     phrase = _whole("|".join(patterns))
     without = F.array_join(F.split("rest", phrase, 2), " ")
@@ -230,7 +227,7 @@ def _one_per_period(readings: DataFrame, hours: DataFrame) -> DataFrame:
     last = F.least(F.expr("range_end - INTERVAL 1 MICROSECOND"), "last_hour")
     has_hours = F.col("first_hour").isNotNull() & (first <= last)
 
-    def per_grain(value) -> Column:
+    def per_grain(value: Callable[[str], Column]) -> Column:
         return F.coalesce(*(F.when(F.col("ranked_by") == grain, value(grain)) for grain in GRAINS))
 
     starts = per_grain(lambda grain: F.sequence(period_start(grain, first), last, _length(grain)))

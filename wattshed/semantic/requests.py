@@ -3,17 +3,18 @@
 Joining requests to hours by region would pair every request with its region's entire history.
 Instead the hours are summarised per day and per month, and a request's range is covered by the
 fewest such cells: whole months in the middle, days and single hours at its two ends. Each request
-then finds its cells by at most five equality lookups, however long its range is.
+then finds its cells by at most five equality lookups, however long its range is. The hours are
+read once, and stay single only on days that some range cuts.
 """
 
 from dataclasses import dataclass
+from itertools import product, starmap
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import period_start
-from wattshed.functions.frames import union_all
 from wattshed.functions.numbers import ratio, snap_to_zero
 from wattshed.semantic.model import AGGREGATES, ENERGY_MODEL, SemanticModel
 
@@ -22,6 +23,9 @@ OK = "ok"
 # The columns that decide which hours a request selects.
 SELECTION = ("region", "grid_status", "range_start", "range_end")
 
+# What a cell keeps of each fact, and how the figures of several cells combine.
+_STATISTICS = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -53,12 +57,16 @@ def answer_requests(
     ).withColumn("outcome", _outcome(model))
     is_ok = F.col("outcome") == OK
     totals = _totals(checked.where(is_ok).select("selection").distinct(), hours, model)
-    return checked.join(totals, "selection", "left").select(
+    # Joining by the region too gives the totals a shuffle of their own, without which Spark could
+    # not split a selection that very many requests share.
+    by_region = totals.withColumn("region", F.col("selection.region"))
+    answered = checked.join(by_region, ["region", "selection"], "left").select(
         *requests.columns,
         "outcome",
         F.when(is_ok, F.coalesce("hour_count", F.lit(0))).alias("hour_count"),
         F.when(is_ok, _answer(model)).alias("answer"),
-    ).withColumn("answer", snap_to_zero(F.col("answer")))
+    )
+    return answered.withColumn("answer", snap_to_zero(F.col("answer")))
 
 
 def _outcome(model: SemanticModel) -> Column:
@@ -89,46 +97,49 @@ def _answer(model: SemanticModel) -> Column:
 
 def _totals(selections: DataFrame, hours: DataFrame, model: SemanticModel) -> DataFrame:
     """Per selection that has hours, their number and each fact's sum, count, min and max."""
-    of_one_hour, merge_rules = ["1L AS hour_count"], ["sum(hour_count) AS hour_count"]
-    for fact in model.facts:
-        for statistic, single, merge in (
-            ("sum", fact, "sum"),
-            ("count", f"IF({fact} IS NULL, 0L, 1L)", "sum"),
-            ("min", f"CAST({fact} AS DOUBLE)", "min"),
-            ("max", f"CAST({fact} AS DOUBLE)", "max"),
-        ):
-            of_one_hour.append(f"{single} AS {statistic}_{fact}")
-            merge_rules.append(f"{merge}({statistic}_{fact}) AS {statistic}_{fact}")
-    merged = [F.expr(rule) for rule in merge_rules]
-
-    def coarsen(finer: DataFrame, grain: str) -> DataFrame:
-        start = period_start(grain, "start").alias("start")
-        return finer.groupBy("region", "grid_status", start).agg(*merged)
-
-    single = hours.selectExpr("region", "grid_status", "timestamp_utc AS start", *of_one_hour)
-    days = coarsen(single, _DAYS.name)
-    by_level = {_HOURS: single, _DAYS: days, _MONTHS: coarsen(days, _MONTHS.name)}
-    cells = union_all(_filed(rows, level) for level, rows in by_level.items())
+    of_hours, of_cells = ["count(*) AS hour_count"], ["sum(hour_count) AS hour_count"]
+    for fact, (statistic, combine) in product(model.facts, _STATISTICS.items()):
+        value = fact if statistic == "sum" else f"CAST({fact} AS DOUBLE)"
+        of_hours.append(f"{statistic}({value}) AS {statistic}_{fact}")
+        of_cells.append(f"{combine}({statistic}_{fact}) AS {statistic}_{fact}")
+    combined = [F.expr(rule) for rule in of_cells]
+
+    lookups = _lookups(selections)
+    cut_days = lookups.where(F.col("level") == _HOURS.name).selectExpr(
+        "region", "parent AS day", "true AS is_cut"
+    )
+    smallest_cells = (
+        hours.withColumn("day", period_start("day"))
+        .join(cut_days.distinct(), ["region", "day"], "left")
+        .groupBy("region", "grid_status", "day", F.expr("IF(is_cut, timestamp_utc, NULL) AS hour"))
+        .agg(*map(F.expr, of_hours))
+    )
+    starts = {_HOURS: F.col("hour"), _DAYS: F.col("day"), _MONTHS: period_start("month", "day")}
+    cells = (
+        smallest_cells.select("*", F.inline(F.array(*starmap(_cell, starts.items()))))
+        .where("start IS NOT NULL")
+        .groupBy("region", "grid_status", "level", "parent", "start", "last_instant")
+        .agg(*combined)
+    )
 
     wanted_status = F.col("selection.grid_status")
     return (
-        _lookups(selections)
-        .join(cells, ["region", "level", "parent"])
+        lookups.join(cells, ["region", "level", "parent"])
         .where(_covers(F.col("start"), F.col("last_instant")))
         .where(wanted_status.isNull() | (wanted_status == F.col("grid_status")))
         .groupBy("selection")
-        .agg(*merged)
+        .agg(*combined)
     )
 
 
-def _filed(cells: DataFrame, level: _Level) -> DataFrame:
-    start = F.col("start")
-    return cells.withColumns(
-        {
-            "level": F.lit(level.name),
-            "parent": period_start(level.parent, start) if level.parent else F.expr(_NO_PARENT),
-            "last_instant": start if level is _HOURS else _last_instant(level.name, start),
-        }
+def _cell(level: _Level, start: Column) -> Column:
+    parent = period_start(level.parent, start) if level.parent else F.expr(_NO_PARENT)
+    last_instant = start if level is _HOURS else _last_instant(level.name, start)
+    return F.struct(
+        F.lit(level.name).alias("level"),
+        parent.alias("parent"),
+        start.alias("start"),
+        last_instant.alias("last_instant"),
     )
 
 

@@ -1,6 +1,8 @@
 -- Every request joined to each hour that it selects.
 WITH requests AS (
-    SELECT *, lower(measure_name) AS measure, lower(agg_name) AS aggregate, CASE
+    SELECT *,
+        lower(regexp_replace(measure_name, '[^[:ascii:]]', '?', 'g')) AS measure,
+        lower(regexp_replace(agg_name, '[^[:ascii:]]', '?', 'g')) AS aggregate, CASE
         WHEN measure IN ('renewable_share_pct', 'generation_load_delta_mwh')
             THEN if(aggregate IS NULL, 'ok', 'bad_aggregate')
         WHEN measure IN ('total_generation_mwh', 'renewable_mwh', 'conventional_mwh',

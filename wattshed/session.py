@@ -23,6 +23,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to about three bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every table and batch runs the same plans again, so keep their generated code, and share it
+    # with the sessions that streams and caches clone.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind each column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -65,6 +72,13 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """Compute rows now and go on from a copy in the shared scratch space, which cuts their plan."""
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for reuse inside a block. Blocks lost with an executor are recomputed."""

@@ -1,5 +1,6 @@
 """Landing folders: where fetched replies wait, as text, until a loader takes them."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,13 @@ _JSON_LINES = {
     "columnNameOfCorruptRecord": _BROKEN_LINE,
 }
 
+# Where a plain download keeps the bodies of each payload table: subfolder and file pattern.
+_MIRROR_FILES = {
+    "index_payloads": ("grid", f"index_{RESOLUTION}.json"),
+    "series_payloads": ("grid", f"*_{RESOLUTION}_*.json"),
+    "weather_payloads": ("weather", "*.json"),
+}
+
 
 def land_replies(replies: DataFrame, folder: str) -> None:
     """Add replies to a landing folder as JSON lines: the request, and the body as a string.
@@ -45,19 +53,15 @@ def read_landed(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
 
 
 def read_mirror(
-    spark: SparkSession, folder: str, run_at: datetime, job_kind: str, with_weather: bool = True
+    spark: SparkSession, folder: str, run_at: datetime, job_kind: str, names: Iterable[str]
 ) -> dict[str, DataFrame]:
-    """One run's replies from a plain download of the sources, with one body in each file::
+    """The named payload tables of one run, from a plain download with one body in each file::
 
     grid/<filter>/<region>/index_hour.json
     grid/<filter>/<region>/<filter>_<region>_hour_<chunk>.json
     weather/<location>.json
     """
 
-    def bodies(subfolder: str, pattern: str) -> DataFrame:
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        return reader.format("binaryFile").load(f"{folder}/{subfolder}")
-
     def from_path(pattern: str) -> Column:
         return F.regexp_extract("path", pattern, 1)
 
@@ -73,12 +77,11 @@ def read_mirror(
         "http_status": F.lit(HTTP_OK),
         "payload": F.col("content").cast("string"),
     }
-    files = {
-        "index_payloads": bodies("grid", f"index_{RESOLUTION}.json"),
-        "series_payloads": bodies("grid", f"*_{RESOLUTION}_*.json"),
-    }
-    if with_weather:
-        files["weather_payloads"] = bodies("weather", "*.json")
-    return {
-        name: rows.withColumns(columns).select(*SCHEMAS[name].names) for name, rows in files.items()
-    }
+
+    def replies(name: str) -> DataFrame:
+        subfolder, pattern = _MIRROR_FILES[name]
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        files = reader.format("binaryFile").load(f"{folder}/{subfolder}")
+        return files.withColumns(columns).select(*SCHEMAS[name].names)
+
+    return {name: replies(name) for name in names}

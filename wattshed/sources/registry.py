@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.schemas import SCHEMAS
+from wattshed.schemas import RAW_NAMES, SCHEMAS
 
 # The published hourly series of the German grid: id, name and category.
 NATIONAL_FILTERS = (
@@ -31,12 +31,11 @@ NATIONAL_LOCATIONS = (
 )
 
 
-def national_filters(spark: SparkSession) -> DataFrame:
-    """The default content of ``filter_ref``."""
-    rows = [(*entry, "MWh") for entry in NATIONAL_FILTERS]
-    return spark.createDataFrame(rows, SCHEMAS["filter_ref"])
-
-
-def national_locations(spark: SparkSession) -> DataFrame:
-    """The default content of ``weather_locations``."""
-    return spark.createDataFrame(list(NATIONAL_LOCATIONS), SCHEMAS["weather_locations"])
+def national_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The bronze tables of a new lake: the national filters and locations, and no readings yet."""
+    rows = {
+        "filter_ref": [(*entry, "MWh") for entry in NATIONAL_FILTERS],
+        "weather_locations": list(NATIONAL_LOCATIONS),
+        **{name: [] for name in RAW_NAMES},
+    }
+    return {name: spark.createDataFrame(rows[name], SCHEMAS[name]) for name in rows}

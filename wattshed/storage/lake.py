@@ -74,6 +74,11 @@ class Lake:
         """An empty lake in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, "lake"))
 
+    @property
+    def exists(self) -> bool:
+        """Whether a lake was set up under ``root``."""
+        return Folder(self.spark, self.root).count(LAYERS[0]) > 0
+
     def create_layers(self) -> None:
         folder = Folder(self.spark, self.root)
         for layer in LAYERS:

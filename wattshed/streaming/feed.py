@@ -27,6 +27,10 @@ class Feed:
         rows.write.parquet(f"{self.path}/{draft}")
         folder.publish(draft, f"drop-{folder.count('drop-*'):08d}")
 
+    def read(self) -> DataFrame:
+        """All rows that have been delivered so far."""
+        return self.spark.read.schema(SCHEMAS[self.table_name]).parquet(f"{self.path}/drop-*")
+
     def stream(self) -> DataFrame:
         """The feed as a stream with its declared schema.
 

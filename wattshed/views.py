@@ -1,28 +1,39 @@
-"""The silver and gold tables as unstored views of the raw tables in a data folder.
+"""The tables that reports start from, whether a folder holds a lake or only its input tables.
 
-Reports start here. Each view reads only the tables it needs, and Catalyst prunes it further to
-the columns and rows that the report asks for.
+Over input tables, each view is computed from just the raw tables it needs, and Catalyst prunes it
+further to the columns and rows that the report asks for. Over a lake, it is read as stored.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.functions.clock import is_whole_hour
+from wattshed.functions.clock import on_whole_hours
 from wattshed.operators import gold, silver
-from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, WEATHER
+from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, RAW_TABLES, WEATHER, RawTable
 from wattshed.sources.tables import read_table
+from wattshed.storage.lake import GOLD, Lake
+
+
+def open_views(spark: SparkSession, folder: str) -> "Views":
+    """The views of a lake, or of a folder of input tables."""
+    return StoredViews(spark, folder) if Lake(spark, folder).exists else Views(spark, folder)
 
 
 @dataclass(frozen=True)
 class Views:
-    """Lazy silver and gold DataFrames over the input tables in ``data_dir``."""
+    """Lazy silver and gold DataFrames over the input tables in ``folder``."""
 
     spark: SparkSession
-    data_dir: str
+    folder: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self.folder, name)
+
+    def raw(self, tables: Sequence[RawTable] = RAW_TABLES) -> dict[RawTable, DataFrame]:
+        """The readings of each raw table, uncleaned."""
+        return {table: self.table(table.name) for table in tables}
 
     def clean_generation(self) -> DataFrame:
         return silver.clean_generation(self.table(GENERATION.name))
@@ -52,7 +63,7 @@ class Views:
 
     def load_series(self) -> DataFrame:
         """Total load on whole hours only: each region's regular time series."""
-        return self.total_load().where(is_whole_hour())
+        return on_whole_hours(self.total_load())
 
     def generation_with_weather(self) -> DataFrame:
         """The hours that have both generation and weather."""
@@ -70,3 +81,32 @@ class Views:
         return gold.source_presence(
             self.clean_generation(), self.clean_load(), self.regional_weather()
         )
+
+
+class StoredViews(Views):
+    """The views of a lake. Hourly and gold rows are those of its last refresh, if it had one."""
+
+    def table(self, name: str) -> DataFrame:
+        return Lake(self.spark, self.folder).read(name)
+
+    def hourly_generation(self) -> DataFrame:
+        return self._stored("generation_hourly", super().hourly_generation)
+
+    def hourly_load(self) -> DataFrame:
+        return self._stored("load_hourly", super().hourly_load)
+
+    def hourly_weather(self) -> DataFrame:
+        return self._stored("weather_hourly_avg", super().hourly_weather)
+
+    def total_load(self) -> DataFrame:
+        return self.hourly_load().where("total_load_mwh IS NOT NULL")
+
+    def balance(self) -> DataFrame:
+        return self._stored(GOLD, super().balance).drop(*silver.WEATHER_MEANS)
+
+    def gold(self) -> DataFrame:
+        return self._stored(GOLD, super().gold)
+
+    def _stored(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        table = Lake(self.spark, self.folder).table(name)
+        return table.read() if table.exists else compute()
