@@ -75,7 +75,7 @@ def test_a_table_with_few_changes_is_read_by_partition_and_without_a_shuffle(spa
     assert "Exchange hashpartitioning" not in text
 
 
-def test_a_key_with_a_third_of_all_stored_rows_is_split_over_several_tasks(spark, plan, monkeypatch):
+def test_a_key_with_a_third_of_all_stored_rows_is_split_over_several_tasks(spark, monkeypatch):
     def readings(count: int) -> DataFrame:
         return spark.range(count, numPartitions=8).selectExpr(
             *(f"id AS {name}" for name in ("record_id", "arrival_id", "run_at", "value_mwh")),
@@ -85,19 +85,13 @@ def test_a_key_with_a_third_of_all_stored_rows_is_split_over_several_tasks(spark
         )
 
     monkeypatch.setattr(months, "BROADCAST_ROWS", 10)
-    small_partitions = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, small_partitions):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         collapsed = upsert.collapse_arrivals(readings(3000), GENERATION, ARRIVAL_ORDER)
         stored = partial(months.in_months, readings(90_000))
         updated = upsert.updated_rows(stored, collapsed, {202401: 2001}, GENERATION)
         tasks = updated.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
     assert len(tasks) == 32_000
-    assert max(Counter(tasks).values()) < 10_000
+    assert max(Counter(tasks).values()) < 2000
 
 
 def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():

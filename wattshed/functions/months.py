@@ -13,6 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.skew import salted_join
+
 # Months are numbers such as 202603; this one holds the rows without a timestamp.
 NO_MONTH = 0
 
@@ -78,32 +80,27 @@ def busy_months(sizes: MonthSizes) -> list[int]:
 
 
 def narrow_to(history: MonthReader, keys: DataFrame, sizes: MonthSizes | None = None) -> DataFrame:
-    """At least the rows of ``history`` that match ``keys``, found without any shuffle.
+    """At least the rows of ``history`` that match ``keys``, found without shuffling it.
 
     Quiet months give only their matches. Busy months come whole, as they are cheaper to aggregate
-    first and join afterwards. ``keys`` must have a ``timestamp_utc``; without ``sizes`` it is counted.
+    first and join afterwards. ``keys`` needs a ``timestamp_utc``; without ``sizes`` it is counted.
     """
     quiet, busy = _split(count_by_month(keys) if sizes is None else sizes)
-    stored = history(quiet)
-    few = F.broadcast(in_months(keys, quiet))
-    matches = stored.join(few, keys.columns, "left_semi").selectExpr(*stored.columns)
-    return matches.unionByName(history(busy)) if busy else matches
+    stored, few = history(quiet + busy), in_months(keys, quiet)
+    if busy:
+        marks = F.broadcast(few.distinct().withColumn("_is_match", F.lit(True)))
+        found = stored.join(marks, keys.columns, "left").where(F.col("_is_match") | falls_in(busy))
+    else:
+        found = stored.join(F.broadcast(few), keys.columns, "left_semi")
+    return found.selectExpr(*stored.columns)
 
 
-def join_by_month(
-    history: MonthReader, load: DataFrame, sizes: MonthSizes, on: Sequence[str]
-) -> DataFrame:
-    """The inner join of ``history`` and a ``load``. ``on`` must include ``timestamp_utc``."""
+def join_by_month(raw: MonthReader, load: DataFrame, sizes: MonthSizes, on: Sequence[str]) -> DataFrame:
+    """The inner join of a raw table and a ``load`` with one row per key ``on``, timestamp included."""
     quiet, busy = _split(sizes)
-    joined = history(quiet).join(F.broadcast(in_months(load, quiet)), list(on))
-    if not busy:
-        return joined
-    # The month adds nothing to the condition, but gives both sides a shuffle of their own. Spark
-    # splits a hot key only then, not where a side arrives grouped by the key of the join.
-    stored, arriving = (
-        rows.withColumn("_month", month_number()) for rows in (history(busy), in_months(load, busy))
-    )
-    return joined.unionByName(stored.join(arriving.hint("merge"), [*on, "_month"]).drop("_month"))
+    if busy:
+        return salted_join(narrow_to(raw, load.select(*on), sizes), load, on, "record_id")
+    return raw(quiet).join(F.broadcast(in_months(load, quiet)), list(on))
 
 
 def _split(sizes: MonthSizes) -> tuple[list[int], list[int]]:

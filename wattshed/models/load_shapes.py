@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import HOURS_PER_DAY, day_of
 from wattshed.functions.numbers import ratio
-from wattshed.session import settled
+from wattshed.session import cached, settled
 
 SHAPE_COUNT = 4
 
-_SEED = 1
+# How often k-means may start again because it left a cluster empty.
+_STARTS = 10
 
 
 def daily_shapes(loads: DataFrame) -> DataFrame:
@@ -53,12 +54,18 @@ def cluster_shapes(shapes: DataFrame, model_path: str, count: int = SHAPE_COUNT)
 
 
 def _assign(days: DataFrame, most: int) -> DataFrame:
-    # Spark's k-means fails if it is asked for more clusters than there are different points.
-    count = days.select(F.xxhash64("shape")).distinct().limit(most).count()
-    if count < 2:
-        return days.withColumn("cluster_id", F.lit(0))
-    vectors = days.withColumn("features", array_to_vector("shape"))
-    means = KMeans(
-        k=count, initSteps=count, seed=_SEED, maxIter=100, tol=1e-5, predictionCol="cluster_id"
-    )
-    return means.fit(vectors).transform(vectors).drop("features")
+    """Start from random shapes. Starting from far-flung ones would spend clusters on spiked days.
+
+    Equal shapes are fitted as one point with a weight, so that no two starts coincide.
+    """
+    features = array_to_vector("shape").alias("features")
+    with cached(days.groupBy("shape").count().select(features, "count")) as points:
+        count = min(most, points.count())
+        if count < 2:
+            return days.withColumn("cluster_id", F.lit(0))
+        means = KMeans(k=count, initMode="random", maxIter=100, weightCol="count", predictionCol="cluster_id")
+        for seed in range(_STARTS):
+            model = means.setSeed(seed).fit(points)
+            if all(model.summary.clusterSizes):
+                break
+    return model.transform(days.select("*", features)).drop("features")

@@ -1,8 +1,8 @@
 """The upsert, as the rows it changes: updates for known keys and inserts for the rest.
 
 Arrivals are reduced to one row per merge key before they meet the stored rows, so a key that is
-hot on both sides never multiplies. Updates come from an inner join, which Spark can broadcast or
-split on skew; an outer join would allow neither for the stored side.
+hot on both sides never multiplies. Updates come from an inner join, which can be broadcast or
+salted; a full outer join would allow neither.
 """
 
 from collections.abc import Mapping, Sequence

@@ -77,10 +77,12 @@ def reporting_series(rows: DataFrame, table: RawTable) -> DataFrame:
     Each task sends one sketch per day instead of every series it has seen.
     """
     sketch = F.hll_sketch_agg(F.xxhash64(table.series), _SKETCH_BITS)
+    # A sketch that was never merged estimates by the order of its rows; a merged one doesn't.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         rows.where("timestamp_utc IS NOT NULL")
         .groupBy(day_of().alias("day_utc"))
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_estimate(sketch).alias("series_estimate"))
+        .agg(F.count("*").alias("row_count"), estimate.alias("series_estimate"))
     )
 
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from wattshed.functions.clock import as_utc, instant, month_start, period_start
 from wattshed.functions.energy import is_critical
 from wattshed.functions.numbers import percent, ratio, snap_to_zero
+from wattshed.schemas import ENERGY
 from wattshed.semantic.model import ENERGY_MODEL, GRAINS
 
 SHARE = "renewable_share_pct"
 
+_SHARE_SUMS = dict.fromkeys(ENERGY_MODEL.metrics[SHARE].facts, "sum")
+
 
 def metrics_by_status(hours: DataFrame) -> DataFrame:
     """Both metrics per region and grid status."""
@@ -85,8 +88,10 @@ def renewable_in_last_week(hours: DataFrame, as_of: datetime) -> DataFrame:
 def best_share_month(hours: DataFrame, year: int) -> DataFrame:
     """Each region's month of ``year`` with the highest renewable share; the earliest on a tie."""
     in_year = _between(datetime(year, 1, 1), datetime(year + 1, 1, 1))
-    months = ENERGY_MODEL.query(hours, [SHARE], by=["month"], where=in_year)
-    best_first = Window.partitionBy("region").orderBy(F.desc(SHARE), "month_start")
+    months = ENERGY_MODEL.query(hours, [SHARE], _SHARE_SUMS, by=["month"], where=in_year)
+    # As whole numbers the sums are exact in a double, so equal shares can't differ in their last digit.
+    share = ratio(*(F.col(fact) * 10**ENERGY.scale for fact in _SHARE_SUMS))
+    best_first = Window.partitionBy("region").orderBy(share.desc(), "month_start")
     return (
         months.where(F.col(SHARE).isNotNull())
         .withColumn("place", F.row_number().over(best_first))
@@ -122,8 +127,7 @@ def hours_by_status(hours: DataFrame) -> DataFrame:
 
 def renewable_trend(hours: DataFrame) -> DataFrame:
     """Monthly renewable generation and share, beside the same month of the year before."""
-    sums = {"renewable_mwh": "sum", "total_generation_mwh": "sum"}
-    months = ENERGY_MODEL.query(hours, [SHARE], sums, by=["month"])
+    months = ENERGY_MODEL.query(hours, [SHARE], _SHARE_SUMS, by=["month"])
     month_index = F.expr("year(month_start) * 12 + month(month_start)")
     year_before = Window.partitionBy("region").orderBy(month_index).rangeBetween(-12, -12)
     return months.drop("hour_count").withColumn(

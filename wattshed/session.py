@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
     # Readings compress to about three bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Every table and batch runs the same plans again, so keep their generated code, and share it
     # with the sessions that streams and caches clone.
     "spark.sql.codegen.cache.maxEntries": "2000",
