@@ -67,6 +67,18 @@ def test_windows_over_hours_never_hold_a_whole_region(spark, plan, awkward_dir,
     assert windows and all("_block" in partitioning for partitioning in windows)
 
 
+def test_each_task_keeps_only_its_steepest_ramps_before_they_are_ranked(spark, plan, awkward_dir):
+    assert re.search("WindowGroupLimit .* Partial", plan(QUERIES["residual_load_ramps"](spark, awkward_dir)))
+
+
+def test_a_small_cache_has_few_partitions_and_leaves_the_session_as_it_was(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        before = spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
+        with session.cached(spark.range(100).selectExpr("id % 50").distinct()) as rows:
+            assert rows.select(F.spark_partition_id()).distinct().count() == 1
+        assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == before
+
+
 def test_a_table_with_few_changes_is_read_by_partition_and_without_a_shuffle(spark, plan, lake):
     set_up_bronze(lake, {GENERATION.name: frame(spark, GENERATION.name, [reading(0, 1), reading(800, 1)])})
     merge_into(lake, GENERATION, GRID_STAGE, frame(spark, "grid_stage", [reading(0, 2)]))

@@ -13,6 +13,7 @@ from tests.support import (
     reading,
     tuples,
 )
+from wattshed.operators import upsert
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
 from wattshed.plans.bronze import load_table
 from wattshed.plans.merge import merge_staged
@@ -93,6 +94,16 @@ def test_only_touched_hours_are_written_and_they_keep_their_stored_region(spark,
     ]
 
 
+def test_the_id_of_a_deleted_row_is_not_given_to_a_new_one(spark, lake, monkeypatch):
+    monkeypatch.setattr(upsert, "ID_LANES", 1)
+    superseded = reading(0, 2, ingested_at=hour(1))
+    refresh_layers(fill(lake, grid_generation_raw=[reading(0, 1), superseded]))
+    deduplicate_raw(lake)
+    merge_staged(lake, GRID_STAGE, frame(spark, "grid_stage", [reading(1, 3)]))
+    refresh_layers(lake)
+    assert tuples(lake.read(GOLD), "total_generation_mwh") == [(1,), (3,)]
+
+
 def test_nothing_is_written_until_an_input_changes_and_a_new_registry_counts(spark, four_hours):
     refresh_gold(four_hours)
     assert four_hours.table(GOLD).version == 1

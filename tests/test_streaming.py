@@ -48,8 +48,8 @@ def test_gold_catches_up_when_the_job_failed_after_its_merge(lake, catch_up):
     assert tuples(lake.read(GOLD), "timestamp_utc") == [(hour(9000),)]
 
 
-@pytest.mark.parametrize("first_batch", [1, 4])
-def test_alerts_alternate_wherever_batches_are_cut_and_survive_a_failure(lake, catch_up, first_batch):
+@pytest.mark.parametrize(("first_batch", "failing"), [(1, GENERATION.name), (4, "critical_alerts")])
+def test_alerts_alternate_wherever_batches_are_cut_or_fail(lake, catch_up, first_batch, failing):
     fill(
         lake,
         grid_generation_raw=[reading(0, 4000), reading(0, 4000)],
@@ -57,7 +57,7 @@ def test_alerts_alternate_wherever_batches_are_cut_and_survive_a_failure(lake, c
     )
     values = [3999, 1000, 4000, 0, -1]
     runs = [reading(0, value, run_at=run(number)) for number, value in enumerate(values)]
-    with fail_commits(GENERATION.name):
+    with fail_commits(failing):
         catch_up(jobs.start_critical_alerts, *runs[:first_batch])
     catch_up(jobs.start_critical_alerts, *runs[first_batch:])
     assert tuples(lake.read("critical_alerts"), "run_at", "alert_kind", "delta_mwh") == [

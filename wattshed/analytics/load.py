@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import day_of, from_hour_number, hour_number
 from wattshed.functions.numbers import ratio
+from wattshed.operators.gold import join_hours
 from wattshed.operators.sequences import look_back, previous
-from wattshed.schemas import HOUR_KEY
 
 LONGEST_FILLED_GAP = 3
 
@@ -19,7 +19,7 @@ def daily_peaks(loads: DataFrame, generation: DataFrame) -> DataFrame:
         F.max("total_load_mwh").alias("peak_load_mwh"),
         ratio(F.sum("total_load_mwh"), F.count("*")).alias("mean_load_mwh"),
     )
-    return days.join(generation, HOUR_KEY, "left").selectExpr(
+    return join_hours(days, generation).selectExpr(
         "region",
         "day_utc",
         "hour_count",

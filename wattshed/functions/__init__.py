@@ -1 +1 @@
-"""Column expressions shared by all layers: time, exact sums and the rules of the grid."""
+"""What all layers share: time, exact sums, the rules of the grid, and joins that scale."""

@@ -27,6 +27,14 @@ GOLD_COLUMNS = [
 ]
 
 
+def join_hours(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
+    """Join two hourly tables by sort and merge.
+
+    Hours pack so tightly in Parquet that Spark would take millions for small enough to broadcast.
+    """
+    return left.join(right.hint("merge"), HOUR_KEY, how)
+
+
 def with_balance(hours: DataFrame) -> DataFrame:
     """Add renewable share, generation minus load, and the status that follows from it."""
     delta = "total_generation_mwh - total_load_mwh"
@@ -41,15 +49,14 @@ def with_balance(hours: DataFrame) -> DataFrame:
 
 def balance_hours(generation: DataFrame, load: DataFrame, how: str = "left") -> DataFrame:
     """The gold rows without their weather columns."""
-    return with_balance(generation.join(load, HOUR_KEY, how))
+    return with_balance(join_hours(generation, load, how))
 
 
 def gold_hours(
     generation: DataFrame, load: DataFrame, weather: DataFrame, how: str = "left"
 ) -> DataFrame:
     """One row per hour with generation; with ``how="inner"``, only hours that all three have."""
-    joined = balance_hours(generation, load, how).join(weather, HOUR_KEY, how)
-    return joined.selectExpr(*GOLD_COLUMNS)
+    return join_hours(balance_hours(generation, load, how), weather, how).selectExpr(*GOLD_COLUMNS)
 
 
 def source_presence(generation: DataFrame, load: DataFrame, weather: DataFrame) -> DataFrame:

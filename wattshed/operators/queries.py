@@ -6,7 +6,7 @@ from wattshed.functions.frames import union_all
 from wattshed.functions.numbers import decimals_to_doubles
 from wattshed.operators import gold, staging, upsert
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
-from wattshed.sources.tables import read_raw_tables, read_table
+from wattshed.sources.tables import read_table
 from wattshed.views import open_views
 
 
@@ -66,7 +66,7 @@ def stage_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staged run and target: the rows staged, refused and inserted, and the keys updated."""
-    stored = read_raw_tables(spark, data_dir)
+    stored = open_views(spark, data_dir).raw()
     return union_all(
         upsert.counts_by_run(read_table(spark, data_dir, stage.name), stage, stored)
         for stage in (GRID_STAGE, WEATHER_STAGE)

@@ -17,7 +17,7 @@ from wattshed.operators.staging import Stage
 from wattshed.schemas import RawTable
 
 # New rows are numbered in this many independent sequences, so no task numbers them all.
-_ID_LANES = 16_384
+ID_LANES = 16_384
 
 
 def collapse_arrivals(arrivals: DataFrame, table: RawTable, order: Sequence[str]) -> DataFrame:
@@ -62,12 +62,12 @@ def inserted_rows(
 
     Ids start at ``first_id`` and depend on the rows alone, so a retried task gives the same ones.
     """
-    matched = updated.select(*table.merge_key).distinct()
+    matched = updated.select(*table.merge_key).distinct().hint("merge")
     new_rows = collapsed.join(matched, table.merge_key, "left_anti")
     identity = [*table.merge_key, "untimed_order"]
-    laned = new_rows.withColumn("lane", F.pmod(F.xxhash64(*identity), F.lit(_ID_LANES)))
+    laned = new_rows.withColumn("lane", F.pmod(F.xxhash64(*identity), F.lit(ID_LANES)))
     place = F.row_number().over(Window.partitionBy("lane").orderBy(*identity)).cast("long") - 1
-    record_id = place * _ID_LANES + F.col("lane") + first_id
+    record_id = place * ID_LANES + F.col("lane") + first_id
     return laned.withColumn("record_id", record_id).selectExpr(*table.columns)
 
 

@@ -35,6 +35,12 @@ class Delivery:
         reached = [feed in notes and notes[feed] >= mark for feed, mark in self.marks.items()]
         return bool(reached) and all(reached)
 
+    def state_before(self, table: Table) -> Table:
+        """The table as it stood before it took this load."""
+        while self.is_in(table):
+            table = table.previous()
+        return table
+
     def new_rows(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows of this load that the table has not taken yet."""
         return rows

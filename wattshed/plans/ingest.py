@@ -24,7 +24,7 @@ from wattshed.plans.delivery import RunDelivery
 from wattshed.plans.merge import MergeCounts, merge_staged
 from wattshed.session import cached, run_together
 from wattshed.sources import chunks, points, skipped
-from wattshed.sources.chunks import BACKFILL, BACKFILL_START, CHUNK_REQUEST, HOURLY
+from wattshed.sources.chunks import BACKFILL, BACKFILL_START, HOURLY
 from wattshed.sources.landing import read_landed
 from wattshed.sources.replies import FORMATS, GRID_PAYLOADS, SERIES, parse_replies, unusable_replies
 from wattshed.storage.lake import Lake
@@ -144,8 +144,7 @@ def _write_stages(lake: Lake, landed: Replies, delivery: RunDelivery, cutoff: da
         indexes = parse("index_payloads", landed["index_payloads"].distinct())
         wanted = chunks.wanted_chunks(indexes, lake.read("filter_ref"), cutoff)
         caches.enter_context(cached(wanted))
-        asked_for = landed["series_payloads"].distinct().join(wanted, CHUNK_REQUEST)
-        series = parse("series_payloads", asked_for)
+        series = parse("series_payloads", chunks.replies_for(wanted, landed["series_payloads"]))
         in_scope = (F.col("job_kind") != BACKFILL) | (F.col("timestamp_utc") >= instant(cutoff))
         staged = {GRID_POINTS: points.grid_points(series).where(in_scope)}
         skips = [skipped.filters(indexes, wanted), skipped.chunks(wanted, series)]
@@ -164,7 +163,7 @@ def _write_stages(lake: Lake, landed: Replies, delivery: RunDelivery, cutoff: da
                 for stage, rows in staged.items()
             ),
             lambda: delivery.append(lake.table("quarantine"), unusable_replies(parsed)),
-            lambda: delivery.append(lake.table("skipped_requests"), skipped.report(skips)),
+            lambda: delivery.append(lake.table("skipped_requests"), skipped.report(*skips)),
         )
 
 

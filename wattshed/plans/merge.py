@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.months import month_number, narrow_to
+from wattshed.functions.months import MonthSizes, month_number, narrow_to
 from wattshed.operators import revisions, upsert
 from wattshed.operators.staging import Stage, by_category, key_conflicts
 from wattshed.plans.delivery import NEW_LOAD, Delivery
@@ -71,7 +71,7 @@ def merge_staged(
     def set_refused_aside() -> None:
         refused = stage.refused(rows)
         if count := refused.count():
-            log.info("%s: %d rows refused", stage.name, count)
+            log.warning("%s: %d rows refused", stage.name, count)
             delivery.append(lake.refused(stage.name), refused)
 
     merges = [partial(merge_into, lake, table, stage, rows, delivery) for table in stage.tables]
@@ -134,6 +134,11 @@ def altered_rows(before: Table, after: Table) -> DataFrame:
     return written.exceptAll(narrow_to(before.read, keys, changed_sizes(commits)))
 
 
+def delete_rows(stored: Table, rows: DataFrame, sizes: MonthSizes) -> None:
+    """Delete rows from a raw table. Their ids stay taken, as derived tables know rows by them."""
+    stored.apply(rows.withColumn(CHANGE, F.lit(DELETE)), sizes, {_NEXT_ID: _first_free_id(stored)})
+
+
 def _upsert(
     stored: Table, table: RawTable, arrivals: DataFrame, order: Sequence[str], delivery: Delivery
 ) -> MergeCounts:

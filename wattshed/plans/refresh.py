@@ -125,7 +125,7 @@ def _refresh_hours(
         hours, sizes = changed.dropna().distinct(), _sizes(trail)
         affected = [narrow_to(partial(read, source), hours, sizes) for source in sources]
         rebuilt = build(*affected).withColumn(CHANGE, F.lit(UPDATE))
-        changes = hours.join(rebuilt, HOUR_KEY, "left").fillna({CHANGE: DELETE})
+        changes = gold.join_hours(hours, rebuilt).fillna({CHANGE: DELETE})
         target.apply(changes, sizes, _built_from(inputs))
 
 

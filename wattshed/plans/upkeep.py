@@ -10,7 +10,7 @@ from wattshed.functions.clock import instant
 from wattshed.functions.frames import stack
 from wattshed.functions.months import count_by_month
 from wattshed.plans.ingest import Replies, ingest_all
-from wattshed.plans.merge import MergeCounts
+from wattshed.plans.merge import MergeCounts, delete_rows
 from wattshed.plans.refresh import refresh_layers
 from wattshed.quality.keys import repeated_keys, surplus_rows
 from wattshed.quality.metrics import measure_raw_tables
@@ -18,7 +18,7 @@ from wattshed.schemas import RAW_NAMES, RAW_TABLES, RawTable
 from wattshed.session import cached, run_together
 from wattshed.sources.chunks import BACKFILL_START
 from wattshed.storage.lake import LAYOUTS, Lake
-from wattshed.storage.table import APPENDED, CHANGE, DELETE
+from wattshed.storage.table import APPENDED
 
 
 def run_cycle(
@@ -58,7 +58,7 @@ def deduplicate_raw(lake: Lake) -> DataFrame:
         removed = archive.read_draft(draft)
         if sizes := count_by_month(removed):
             archive.commit(draft)
-            stored.apply(removed.selectExpr(*table.columns, f"'{DELETE}' AS {CHANGE}"), sizes)
+            delete_rows(stored, removed.select(table.columns), sizes)
         return removed
 
     repairs = run_together(lake.spark, *(partial(repair, table) for table in RAW_TABLES))

@@ -1,7 +1,6 @@
 """Chunk indexes: which weeks of a filter exist, and which of them a loader has to take.
 
-Every function here takes index replies as :func:`~wattshed.sources.replies.parse_replies`
-returns them.
+``indexes`` are index replies as :func:`~wattshed.sources.replies.parse_replies` returns them.
 """
 
 from datetime import datetime
@@ -65,6 +64,15 @@ def wanted_chunks(
     )
 
 
+def replies_for(chunks: DataFrame, series: DataFrame) -> DataFrame:
+    """The landed series replies that answer a wanted chunk, each once and still unparsed.
+
+    The join is by sort and merge, as replies are few and compress so well that Spark would
+    otherwise broadcast their bodies.
+    """
+    return series.distinct().join(chunks.hint("merge"), CHUNK_REQUEST)
+
+
 def chunk_outcomes(chunks: DataFrame, series: DataFrame) -> DataFrame:
     """Mark each wanted chunk ready, bad or missing, by the parsed series replies for it."""
     landed = series.groupBy(*CHUNK_REQUEST).agg(

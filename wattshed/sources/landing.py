@@ -38,8 +38,8 @@ def land_replies(replies: DataFrame, folder: str) -> None:
 def read_landed(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """The replies in a landing folder, with the columns of the payload table ``table_name``.
 
-    A damaged line doesn't stop the read. It becomes a reply without a status whose payload is
-    the line, so that it ends up in quarantine like any other bad reply.
+    A damaged line doesn't stop the read. It becomes a bad reply: one without a status, whose
+    payload is the line.
     """
     schema = StructType(list(SCHEMAS[table_name])).add(_BROKEN_LINE, "string")
     lines = spark.read.schema(schema).options(**_JSON_LINES).json(folder)

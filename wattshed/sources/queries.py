@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.functions.numbers import decimals_to_doubles
-from wattshed.sources import chunks, points
+from wattshed.session import settled
+from wattshed.sources import chunks, points, skipped
 from wattshed.sources.replies import FORMATS, GRID_PAYLOADS, unusable_replies
 from wattshed.sources.tables import read_grid_points, read_replies, read_table
 from wattshed.storage.lake import Lake
@@ -63,3 +64,19 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         "reason",
         "CAST(length(payload) AS BIGINT) AS payload_length",
     )
+
+
+def skipped_requests(
+    spark: SparkSession, data_dir: str, cutoff: datetime = chunks.BACKFILL_START
+) -> DataFrame:
+    """The filters, chunks and locations for which a run has nothing to load, retries considered."""
+    indexes = read_replies(spark, data_dir, "index_payloads")
+    wanted = settled(chunks.wanted_chunks(indexes, read_table(spark, data_dir, "filter_ref"), cutoff))
+    return skipped.report(
+        skipped.filters(indexes, wanted),
+        skipped.chunks(wanted, read_replies(spark, data_dir, "series_payloads")),
+        skipped.locations(
+            read_replies(spark, data_dir, "weather_payloads"),
+            read_table(spark, data_dir, "weather_locations"),
+        ),
+    )

@@ -1,12 +1,10 @@
 """The requests of a loader run that gave nothing to load, each with its reason."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.frames import conform, union_all
-from wattshed.sources.chunks import CHUNK_REQUEST, INDEX_REQUEST, chunk_outcomes
+from wattshed.sources.chunks import CHUNK_REQUEST, HOURLY, INDEX_REQUEST, chunk_outcomes
 from wattshed.sources.replies import REQUEST_COLUMNS, is_good
 
 
@@ -29,7 +27,7 @@ def chunks(wanted: DataFrame, series: DataFrame) -> DataFrame:
 
 def locations(forecasts: DataFrame, registry: DataFrame) -> DataFrame:
     """Weather requests that failed (``bad_forecast``) or are for an ``unknown_location``."""
-    requests = forecasts.groupBy("run_at", "job_kind", "location_name").agg(
+    requests = forecasts.groupBy("run_at", F.lit(HOURLY).alias("job_kind"), "location_name").agg(
         F.bool_or(is_good()).alias("is_readable")
     )
     reason = F.when(F.col("region").isNull(), "unknown_location").when(
@@ -39,6 +37,6 @@ def locations(forecasts: DataFrame, registry: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def report(parts: Iterable[DataFrame]) -> DataFrame:
+def report(*parts: DataFrame) -> DataFrame:
     """Skipped filters, chunks and locations in one layout."""
     return conform(union_all(parts), {**REQUEST_COLUMNS, "reason": "string"})

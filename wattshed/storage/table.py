@@ -13,6 +13,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -113,6 +114,12 @@ class Table:
         """The folders that hold the current rows. Others matter only to readers that lag."""
         return [self._path(name) for name in self._head.folders]
 
+    def previous(self) -> "Table":
+        """The table as it stood before its last commit."""
+        earlier = copy(self)
+        earlier._head = self._commit_at(self.version - 1)
+        return earlier
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of ``months``, given as numbers such as 202603."""
         if not self.exists:
@@ -216,11 +223,10 @@ class Table:
             self.compact()
 
     def _newest_commit(self) -> Commit:
-        version = self._folder.count("commits/*.json")
-        return self._commit_at(version) if version else Commit()
+        return self._commit_at(self._folder.count("commits/*.json"))
 
     def _commit_at(self, version: int) -> Commit:
-        return Commit.from_json(self._folder.read_text(_commit_file(version)))
+        return Commit.from_json(self._folder.read_text(_commit_file(version))) if version else Commit()
 
     def _path(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self._folder.path}/{folder}"

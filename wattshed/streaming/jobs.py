@@ -8,19 +8,19 @@ such as ``"5 minutes"`` to keep it running.
 """
 
 import json
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattshed.operators import revisions
-from wattshed.operators.staging import GRID_POINTS, GRID_STAGE, WEATHER_POINTS, Stage
+from wattshed.operators.staging import GRID_POINTS, GRID_STAGE, WEATHER_POINTS, Stage, by_category
 from wattshed.plans.delivery import Delivery
-from wattshed.plans.merge import merge_staged, stored_grid_rows
+from wattshed.plans.merge import merge_staged
 from wattshed.plans.refresh import refresh_gold
 from wattshed.quality import metrics
+from wattshed.schemas import GRID_TABLES
 from wattshed.session import cached, run_together
 from wattshed.sources import chunks, points
 from wattshed.sources.replies import FORMATS, INDEX, parse_replies, unusable_replies
@@ -53,17 +53,26 @@ def start_critical_alerts(
 ) -> StreamingQuery:
     """Merge whole runs of grid rows, and log each hour that a run makes Critical or clears.
 
-    Alerts are worked out from the tables as they stand before the batch, so they are committed
-    first: a batch that comes again either finds them logged or the tables still unchanged.
+    Alerts are worked out from the tables as they stood before the batch, also when the batch comes
+    again and was merged already.
     """
 
+    def alert(batch: DataFrame, delivery: Delivery) -> None:
+        before = {table: delivery.state_before(lake.table(table.name)) for table in GRID_TABLES}
+
+        def stored(months: Collection[int]) -> DataFrame:
+            return by_category({table: before[table].read(months) for table in GRID_TABLES})
+
+        runs = batch.agg(F.collect_set("run_at")).first()[0]
+        with revisions.touched_hours(stored, batch) as nearby:
+            delivery.append(lake.table("critical_alerts"), revisions.critical_alerts(nearby, batch, runs))
+
     def alert_and_merge(batch: DataFrame, delivery: Delivery) -> None:
-        alerts = lake.table("critical_alerts")
-        if not delivery.is_in(alerts):
-            runs = batch.agg(F.collect_set("run_at")).first()[0]
-            with revisions.touched_hours(partial(stored_grid_rows, lake), batch) as nearby:
-                delivery.append(alerts, revisions.critical_alerts(nearby, batch, runs))
-        merge_staged(lake, GRID_STAGE, batch, delivery)
+        run_together(
+            lake.spark,
+            lambda: alert(batch, delivery),
+            lambda: merge_staged(lake, GRID_STAGE, batch, delivery),
+        )
 
     return _start(lake, "critical_alerts", staged, alert_and_merge, interval)
 
@@ -83,10 +92,8 @@ def start_series_ingest(
         hourly = batch.where(F.col("job_kind") == chunks.HOURLY)
         indexes = read_indexes().join(hourly.select("run_at").distinct(), "run_at", "left_semi")
         latest = chunks.wanted_chunks(parse_replies(indexes, INDEX), lake.read("filter_ref"))
-        replies = hourly.distinct().join(latest, chunks.CHUNK_REQUEST)
-        rows = _stage_replies(
-            lake, GRID_POINTS, "series_payloads", replies, points.grid_points, delivery
-        )
+        replies = chunks.replies_for(latest, hourly)
+        rows = _stage_replies(lake, GRID_POINTS, "series_payloads", replies, points.grid_points, delivery)
         merge_staged(lake, GRID_POINTS, rows, delivery)
 
     return _start(lake, "series_ingest", series, load, interval)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.clock import on_whole_hours
 from wattshed.operators import gold, silver
-from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, RAW_TABLES, WEATHER, RawTable
+from wattshed.schemas import GENERATION, LOAD, RAW_TABLES, WEATHER, RawTable
 from wattshed.sources.tables import read_table
 from wattshed.storage.lake import GOLD, Lake
 
@@ -67,7 +67,7 @@ class Views:
 
     def generation_with_weather(self) -> DataFrame:
         """The hours that have both generation and weather."""
-        return self.hourly_generation().join(self.hourly_weather(), HOUR_KEY)
+        return gold.join_hours(self.hourly_generation(), self.hourly_weather(), "inner")
 
     def balance(self) -> DataFrame:
         """The gold rows without their weather columns."""
