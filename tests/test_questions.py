@@ -25,6 +25,8 @@ MEASURES = {
     "The balance in balanced hours": ("generation_load_delta_mwh", None, "Balanced", None),
     "Highest renewable share month": ("renewable_share_pct", None, None, "month"),
     "Which week had the most tight hours?": ("hour_count", "sum", "Tight", "week"),
+    "Peak load per day": ("total_load_mwh", "max", None, "day"),
+    "Grid status distribution across all hours": ("hour_count", "sum", None, "grid_status"),
 }
 
 PERIODS = {
@@ -47,7 +49,11 @@ DECLINED = {
     "Solar and gas generation": "not_understood",
     "Load on 2025-02-30": "not_understood",
     "Load in 2024 and 2025": "not_understood",
-    "Load per month": "not_understood",
+    "Load per quarter": "not_understood",
+    "Which day had the highest load per month?": "not_understood",
+    "Critical hours by status": "not_understood",
+    "When was the peak load?": "not_understood",
+    "Lowest renewable share per month": "bad_aggregate",
     "Highest renewable share": "bad_aggregate",
     "What was the total?": "unknown_measure",
     "": "unknown_measure",
@@ -66,7 +72,7 @@ def hours(spark, awkward_dir):
 
 def test_measures_aggregates_and_statuses_are_recognised(spark):
     read = read_questions(asked(spark, MEASURES), AS_OF)
-    found = tuples(read, "question", "measure_name", "agg_name", "grid_status", "ranked_by")
+    found = tuples(read, "question", "measure_name", "agg_name", "grid_status", "split_by")
     assert {row[0]: row[1:] for row in found} == MEASURES
 
 
@@ -78,7 +84,7 @@ def test_periods_are_read_as_half_open_ranges(spark):
 
 def test_a_question_that_is_not_wholly_understood_gets_no_answer(spark, hours):
     answers = answer_questions(asked(spark, DECLINED), hours, AS_OF)
-    assert dict(tuples(answers, "question", "outcome")) == DECLINED
+    assert tuples(answers, "question", "outcome") == sorted(DECLINED.items())
     assert answers.where("answer IS NOT NULL").isEmpty()
 
 
@@ -104,3 +110,15 @@ def test_answers_agree_with_the_standing_reports(spark, hours):
         found = answers.where((F.col("question") == question) & (F.col("hour_count") > 0))
         assert not found.isEmpty()
         assert_same_rows(found.select(*columns).toArrow(), report.toDF(*columns).toArrow())
+
+
+def test_a_breakdown_gives_a_row_per_month_or_status(spark, hours):
+    questions = ("Show the renewable generation trend by month", "How many hours per grid status?")
+    answers = settled(answer_questions(asked(spark, questions), hours, AS_OF)).where("hour_count > 0")
+    north = hours.where("region = 'North'")
+    assert tuples(answers.where("split_by = 'month'"), "period_start", "answer") == tuples(
+        reports.renewable_trend(north).selectExpr("month_start", "double(renewable_mwh)")
+    )
+    assert tuples(answers.where("split_by = 'grid_status'"), "grid_status", "answer") == tuples(
+        reports.hours_by_status(north), "grid_status", "hour_count"
+    )

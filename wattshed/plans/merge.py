@@ -15,16 +15,7 @@ from wattshed.plans.delivery import NEW_LOAD, Delivery
 from wattshed.schemas import GRID_TABLES, RawTable
 from wattshed.session import cached, run_together
 from wattshed.storage.lake import Lake
-from wattshed.storage.table import (
-    CHANGE,
-    CHANGED,
-    DELETE,
-    INSERT,
-    UPDATE,
-    Draft,
-    Table,
-    changed_sizes,
-)
+from wattshed.storage.table import CHANGE, CHANGED, DELETE, INSERT, UPDATE, Draft, Table, changed_sizes
 
 log = logging.getLogger(__name__)
 
@@ -101,7 +92,7 @@ def preview_merge(lake: Lake, staged: DataFrame) -> None:
 def record_value_history(lake: Lake, staged: DataFrame) -> None:
     """Replace ``value_history`` with all versions of the staged grid readings, ahead of their merge."""
     history = revisions.value_history(partial(stored_grid_rows, lake), staged)
-    lake.table("value_history").replace(history)
+    lake.table("value_history").replace(history, rebalance=False)
 
 
 def stored_grid_rows(lake: Lake, months: Collection[int] | None = None) -> DataFrame:

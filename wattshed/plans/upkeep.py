@@ -46,9 +46,10 @@ def record_quality(lake: Lake, measured_at: datetime) -> DataFrame:
 
 
 def deduplicate_raw(lake: Lake) -> DataFrame:
-    """Delete all but the newest row of each merge key, and return the rows that were removed.
+    """Rewrite the raw tables with only the newest row of each merge key; return the other rows.
 
-    They are kept whole in the lake's log of removed rows, which is committed before they go.
+    Those are first kept whole in the lake's log of removed rows, and then recorded as deleted, so
+    that the next refresh has to recompute only their hours.
     """
 
     def repair(table: RawTable) -> DataFrame:
@@ -59,6 +60,7 @@ def deduplicate_raw(lake: Lake) -> DataFrame:
         if sizes := count_by_month(removed):
             archive.commit(draft)
             delete_rows(stored, removed.select(table.columns), sizes)
+            stored.compact(rebalance=False)
         return removed
 
     repairs = run_together(lake.spark, *(partial(repair, table) for table in RAW_TABLES))

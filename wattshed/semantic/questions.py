@@ -29,7 +29,7 @@ READING = (
     "grid_status",
     "range_start",
     "range_end",
-    "ranked_by",
+    "split_by",
     "ranking",
 )
 
@@ -47,38 +47,20 @@ _PERIODS = (_SPAN, _SINCE, _DATE, _TRAILING, _RELATIVE, _MONTH, _YEAR)
 def answer_questions(questions: DataFrame, hours: DataFrame, as_of: datetime) -> DataFrame:
     """Answer each ``question`` about its ``region``, and show how it was understood.
 
-    ``outcome`` is ``ok``, ``not_understood``, ``unknown_measure`` or ``bad_aggregate``. A question
-    such as "which month had the highest ..." also gets the winning ``period_start``. ``as_of``
-    fixes the meaning of "last week" and the like.
+    ``outcome`` is ``ok``, ``not_understood``, ``unknown_measure`` or ``bad_aggregate``. "Per month"
+    or "by status" gives a row for each ``period_start`` or ``grid_status``, and "which month had
+    the highest ..." the winning one. ``as_of`` fixes the meaning of "last week" and the like.
     """
-    read = settled(read_questions(questions, as_of)).withColumn("reading", F.struct(*READING))
     understood = F.col("unread_words").isNull()
-    readings = read.where(understood).select("reading").distinct()
-    counts_hours = F.col("reading.measure_name") == HOUR_COUNT
-
-    # Any valid request counts its hours, so one for total generation stands in for the count.
-    measure = F.when(counts_hours, "total_generation_mwh").otherwise(F.col("measure_name"))
-    requests = settled(_one_per_period(readings, hours).withColumn("measure_name", measure))
-    answered = answer_requests(requests, hours).withColumn(
-        "answer", F.when(counts_hours, F.col(HOUR_COUNT)).otherwise(F.col("answer"))
-    )
-    score = F.when(F.col("ranking") == "max", -F.col("answer")).otherwise(F.col("answer"))
-    period = F.when(F.col("answer").isNotNull(), F.col("period_start")).alias("period_start")
-    best = answered.groupBy("reading").agg(
-        F.min_by(
-            F.struct("outcome", period, HOUR_COUNT, "answer"),
-            F.struct(score.isNull(), score, "period_start"),
-        ).alias("best")
-    )
-    return read.join(best, "reading", "left").select(
-        *questions.columns,
-        F.when(understood, F.col("best.outcome")).otherwise("not_understood").alias("outcome"),
+    read = settled(read_questions(questions, as_of))
+    read = read.withColumn("reading", F.when(understood, F.struct(*READING)))
+    answers = _answer_readings(read.where(understood).select("reading").distinct(), hours)
+    return read.join(answers, "reading", "left").selectExpr(
+        *(f"`{name}`" for name in questions.columns),
+        "coalesce(part.outcome, 'not_understood') AS outcome",
         "unread_words",
-        *READING[1:],
-        *(
-            F.when(understood & (F.col("best.outcome") == OK), F.col(f"best.{name}")).alias(name)
-            for name in ("period_start", HOUR_COUNT, "answer")
-        ),
+        *(name for name in READING if name not in ("region", "grid_status")),
+        *(f"part.{name}" for name in ("grid_status", "period_start", HOUR_COUNT, "answer")),
     )
 
 
@@ -90,27 +72,30 @@ def read_questions(questions: DataFrame, as_of: datetime) -> DataFrame:
 
     rows = questions.withColumn("rest", words)
     rows = _take(rows, "period", _PERIODS)
+    rows = _take(rows, "breakdown", vocabulary.BREAKDOWNS.values())
     rows = _take(rows, "measure", [vocabulary.HOUR_COUNT, *vocabulary.MEASURES.values()])
     rows = _take(rows, "generation", [vocabulary.GENERATION])
     rows = _take(rows, "status", [status.lower() for status in GRID_STATUSES])
-    rows = _take(rows, "extreme", list(vocabulary.EXTREMES.values()))
+    rows = _take(rows, "extreme", vocabulary.EXTREMES.values())
     rows = _take(rows, "mean", [vocabulary.TOTALS["avg"]])
     rows = _take(rows, "total", [vocabulary.TOTALS["sum"]])
     rows = _take(rows, "grain", GRAINS)
 
+    breakdown = _meaning("breakdown", vocabulary.BREAKDOWNS)
+    extreme = _meaning("extreme", vocabulary.EXTREMES)
+    is_about_status = (F.col("status") != "") | (breakdown == "grid_status")
     measure = F.coalesce(
         _meaning("measure", {HOUR_COUNT: vocabulary.HOUR_COUNT, **vocabulary.MEASURES}),
         F.when(F.col("generation") != "", "total_generation_mwh"),
-        F.when((F.col("status") != "") & F.col("rest").rlike(_whole("hours")), HOUR_COUNT),
+        F.when(is_about_status & F.col("rest").rlike(_whole("hours")), HOUR_COUNT),
     )
-    extreme = _meaning("extreme", vocabulary.EXTREMES)
-    is_ranking = (F.col("grain") != "") & extreme.isNotNull()
+    is_ranking = (F.col("grain") != "") & (F.col("extreme") != "") & (F.col("breakdown") == "")
     named = rows.withColumns(
         {
             "measure_name": measure,
             "grid_status": F.nullif(F.initcap("status"), F.lit("")),
             "range": _range(F.col("period"), as_of),
-            "ranked_by": F.when(is_ranking, F.col("grain")),
+            "split_by": F.when(is_ranking, F.col("grain")).otherwise(breakdown),
             "ranking": F.when(is_ranking, extreme),
             "hourly_extreme": F.when(~is_ranking, extreme),
         }
@@ -122,12 +107,29 @@ def read_questions(questions: DataFrame, as_of: datetime) -> DataFrame:
         "grid_status",
         "range.range_start",
         "range.range_end",
-        "ranked_by",
+        "split_by",
         "ranking",
         _unread_words().alias("unread_words"),
     )
 
 
+def _answer_readings(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """Each ``reading`` with an answered ``part``: all its parts, or the best one of a ranking."""
+    counts_hours = F.col("reading.measure_name") == HOUR_COUNT
+    # Any valid request counts its hours, so one for total generation stands in for the count.
+    measure = F.when(counts_hours, "total_generation_mwh").otherwise(F.col("measure_name"))
+    requests = settled(_one_per_part(readings, hours).withColumn("measure_name", measure))
+    answered = answer_requests(requests, hours).withColumn(
+        "answer", F.when(counts_hours, F.col(HOUR_COUNT)).otherwise(F.col("answer"))
+    )
+    is_listed = f"ranking IS NULL AND outcome = '{OK}'"
+    period = f"IF({is_listed} OR answer IS NOT NULL, period_start, NULL) AS period_start"
+    part = f"struct(outcome, grid_status, {period}, {HOUR_COUNT}, answer)"
+    rank = "struct(answer IS NULL, IF(ranking = 'max', -answer, answer), period_start, grid_status)"
+    kept_apart = F.expr(f"IF({is_listed}, struct(period_start, grid_status), NULL)")
+    return answered.groupBy("reading", kept_apart).agg(F.expr(f"min_by({part}, {rank}) AS part"))
+
+
 def _whole(pattern: str) -> str:
     return rf"\b(?:{pattern})\b"
 
@@ -167,8 +169,9 @@ def _unread_words() -> Column:
         " ",
         F.regexp_replace("rest", _whole(vocabulary.FILLER), ""),
         F.when(F.col("range").isNull(), F.col("period")),
-        F.when(F.col("ranked_by").isNull(), F.col("grain")),
-        F.when(F.col("measure_name") == "total_load_mwh", F.col("generation")),
+        F.when(F.col("ranking").isNull(), F.col("grain")),
+        F.when(F.col("split_by") == "grid_status", F.col("status")),
+        F.when(counts_hours | (F.col("measure_name") == "total_load_mwh"), F.col("generation")),
         F.when(counts_hours | has_hourly_extreme, F.col("mean")),
         F.when(counts_hours & has_hourly_extreme, F.col("extreme")),
     )
@@ -217,8 +220,8 @@ def _length(grain: str) -> Column:
     return F.expr(f"INTERVAL 1 {grain}")
 
 
-def _one_per_period(readings: DataFrame, hours: DataFrame) -> DataFrame:
-    """A request per reading or, for a ranking, per period in which its region has hours."""
+def _one_per_part(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """A request per reading or, if it is split, per status or per period of its region's span."""
     spans = hours.groupBy("region").agg(
         F.min("timestamp_utc").alias("first_hour"), F.max("timestamp_utc").alias("last_hour")
     )
@@ -228,11 +231,13 @@ def _one_per_period(readings: DataFrame, hours: DataFrame) -> DataFrame:
     has_hours = F.col("first_hour").isNotNull() & (first <= last)
 
     def per_grain(value: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("ranked_by") == grain, value(grain)) for grain in GRAINS))
+        return F.coalesce(*(F.when(F.col("split_by") == grain, value(grain)) for grain in GRAINS))
 
     starts = per_grain(lambda grain: F.sequence(period_start(grain, first), last, _length(grain)))
     period_end = per_grain(lambda grain: F.col("period_start") + _length(grain))
-    return asked.withColumn("period_start", F.explode_outer(F.when(has_hours, starts))).withColumns(
+    statuses = F.when(F.col("split_by") == "grid_status", F.lit(list(GRID_STATUSES)))
+    parts = asked.withColumn("grid_status", F.explode(statuses.otherwise(F.array("grid_status"))))
+    return parts.withColumn("period_start", F.explode_outer(F.when(has_hours, starts))).withColumns(
         {
             "range_start": F.greatest("range_start", "period_start"),
             "range_end": F.least("range_end", period_end),

@@ -3,6 +3,8 @@
 Within each table the first entry that matches wins, so narrower phrases come first.
 """
 
+from wattshed.semantic.model import GRAINS
+
 MEASURES = {
     "renewable_share_pct": r"renewables? (?:share|percentage)|(?:share|percentage) of renewables?",
     "generation_load_delta_mwh": r"generation minus load|(?:generation load )?(?:balance|delta)",
@@ -30,6 +32,11 @@ EXTREMES = {
     "min": r"lowest|minimum|min|least|fewest|smallest|weakest",
 }
 
+BREAKDOWNS = {
+    **{grain: rf"(?:per|by|each|every) {grain}" for grain in GRAINS},
+    "grid_status": r"(?:per|by|each|every) (?:grid )?status|status distribution",
+}
+
 MONTH_NAMES = (
     "january",
     "february",
@@ -47,7 +54,7 @@ MONTH_NAMES = (
 
 # Words that carry no meaning of their own in a question.
 FILLER = (
-    "a|an|the|what|which|when|was|were|is|are|s|had|has|have|did|saw|show|give|tell|me|us|we|our|"
+    "a|an|the|what|which|was|were|is|are|s|had|has|have|did|saw|show|give|tell|me|us|we|our|"
     "there|of|in|on|for|from|during|over|at|with|so far|ever|overall|hours?|hourly|grid|status|"
-    "energy|power|electricity|sources?|please"
+    "energy|power|electricity|sources?|across|all|trend|please"
 )

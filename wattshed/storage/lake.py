@@ -33,7 +33,7 @@ LAYOUTS = {
     "grid_generation_raw": _RAW,
     "grid_load_raw": _RAW,
     "weather_raw": _RAW,
-    "value_history": Layout("bronze", by_month=True),
+    "value_history": Layout("bronze"),
     "generation_clean": _CLEAN,
     "load_clean": _CLEAN,
     "weather_clean": _CLEAN,

@@ -166,10 +166,10 @@ class Table:
         """Insert, update or delete one row per key, as the ``change`` column says."""
         self.commit(self.write(changes, CHANGED), notes, sizes)
 
-    def compact(self) -> None:
+    def compact(self, rebalance: bool = True) -> None:
         """Fold all folders into a new base. The rows stay the same."""
         if len(self._head.folders) > 1:
-            self.commit(self.write(self.read(), COMPACTED))
+            self.commit(self.write(self.read(), COMPACTED, rebalance))
 
     def write(self, rows: DataFrame, kind: str, rebalance: bool = True) -> Draft:
         """Write rows to a new folder, without changing the table.
