@@ -69,3 +69,9 @@ def test_queries_are_listed_and_unknown_ones_refused(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)
     with pytest.raises(SystemExit):
         main(["query", "tomorrows_prices", "data"])
+
+
+def test_a_missing_table_is_reported_in_one_line(lake):
+    for command in (["refresh", lake.root], ["query", "load_hourly", lake.root]):
+        with pytest.raises(SystemExit, match="_raw"):
+            main(command)

@@ -78,6 +78,6 @@ def weekly_profile(hours: DataFrame) -> DataFrame:
             F.count("*").alias("hour_count"),
             F.count_if(is_critical()).alias("critical_hours"),
             ratio(F.sum("total_load_mwh"), F.count("total_load_mwh")).alias("avg_load_mwh"),
-            ENERGY_MODEL.metrics["renewable_share_pct"].over().alias("renewable_share_pct"),
+            ENERGY_MODEL.metrics["renewable_share_pct"].aggregate().alias("renewable_share_pct"),
         )
     )

@@ -1,11 +1,13 @@
 """The command line: one command per job that a scheduler or an operator starts."""
 
 import logging
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wattshed").setLevel(logging.INFO)
-    rows = options.run(build_session(), options)
+    try:
+        rows = options.run(build_session(), options)
+    except (AnalysisException, FileNotFoundError, merge.RepeatedKeyError) as error:
+        sys.exit(f"wattshed: {error}")
     if rows is not None and options.out:
         rows.write.parquet(options.out)
     elif rows is not None:
@@ -139,7 +144,8 @@ def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer questions in plain English about one region, from the gold table."""
     asked = [{"region": options.region, "question": question} for question in options.questions]
     hours = Lake(spark, options.lake).read(GOLD).where(F.col("region") == options.region)
-    return answer_questions(literal_rows(spark, asked), hours, options.at)
+    answers = answer_questions(literal_rows(spark, asked), hours, options.at)
+    return answers.orderBy("question", "period_start", "grid_status")
 
 
 def _answer(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -30,9 +30,9 @@ class Metric:
     facts: tuple[str, ...]
     formula: Callable[..., Column]
 
-    def over(self, total: Callable[[str], Column] = F.sum) -> Column:
-        """The metric, with ``total`` giving the sum of a fact."""
-        return self.formula(*map(total, self.facts))
+    def aggregate(self) -> Column:
+        """The metric over the rows of a group."""
+        return self.formula(*map(F.sum, self.facts))
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ class SemanticModel:
         return selected.groupBy("region", *groups).agg(
             F.count("*").alias("hour_count"),
             *(F.expr(f"{aggregate}({fact})").alias(fact) for fact, aggregate in facts.items()),
-            *(self.metrics[name].over().alias(name) for name in metrics),
+            *(self.metrics[name].aggregate().alias(name) for name in metrics),
         )
 
 

@@ -40,7 +40,7 @@ def metrics_by_period(hours: DataFrame) -> DataFrame:
         .groupBy("region", "time_grain", "period_start")
         .agg(
             F.sum("hour_count").alias("hour_count"),
-            *(metric.over().alias(name) for name, metric in metrics.items()),
+            *(metric.aggregate().alias(name) for name, metric in metrics.items()),
         )
     )
 

@@ -7,8 +7,9 @@ then finds its cells by at most five equality lookups, however long its range is
 read once, and stay single only on days that some range cuts.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product, starmap
+from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,11 @@ OK = "ok"
 # The columns that decide which hours a request selects.
 SELECTION = ("region", "grid_status", "range_start", "range_end")
 
-# What a cell keeps of each fact, and how the figures of several cells combine.
-_STATISTICS = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
+# What a cell may keep of a fact, and how the figures of several cells combine.
+_COMBINED_BY = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
+
+# One of those statistics, and the fact that it is taken of.
+Figure = tuple[str, str]
 
 
 @dataclass(frozen=True)
@@ -56,15 +60,21 @@ def answer_requests(
         }
     ).withColumn("outcome", _outcome(model))
     is_ok = F.col("outcome") == OK
-    totals = _totals(checked.where(is_ok).select("selection").distinct(), hours, model)
+    accepted = checked.where(is_ok)
+
+    # At most one row for each pair that the model allows. Only what they need is aggregated.
+    asked = sorted(accepted.select("_measure", "_aggregate").distinct().collect())
+    figures = sorted({figure for pair in asked for figure in _figures(model, *pair)})
+    answer = F.coalesce(*(_answer(model, *pair) for pair in asked), F.lit(None).cast("double"))
+
     # Joining by the region too gives the totals a shuffle of their own, without which Spark could
     # not split a selection that very many requests share.
-    by_region = totals.withColumn("region", F.col("selection.region"))
-    answered = checked.join(by_region, ["region", "selection"], "left").select(
+    totals = _totals(accepted.select("selection").distinct(), hours, figures).select("selection.region", "*")
+    answered = checked.join(totals, ["region", "selection"], "left").select(
         *requests.columns,
         "outcome",
         F.when(is_ok, F.coalesce("hour_count", F.lit(0))).alias("hour_count"),
-        F.when(is_ok, _answer(model)).alias("answer"),
+        F.when(is_ok, answer).alias("answer"),
     )
     return answered.withColumn("answer", snap_to_zero(F.col("answer")))
 
@@ -76,32 +86,31 @@ def _outcome(model: SemanticModel) -> Column:
     return F.when(fits, OK).when(is_fact | is_metric, "bad_aggregate").otherwise("unknown_measure")
 
 
-def _answer(model: SemanticModel) -> Column:
-    """Pick a request's answer from the totals of its selection."""
+def _figures(model: SemanticModel, measure: str, aggregate: str | None) -> list[Figure]:
+    if aggregate is None:
+        return [("sum", fact) for fact in model.metrics[measure].facts]
+    return [("sum", measure), ("count", measure)] if aggregate == "avg" else [(aggregate, measure)]
 
-    def of_fact(statistic: str) -> Column:
-        cases = " ".join(
-            f"WHEN '{fact}' THEN CAST({statistic}_{fact} AS DOUBLE)" for fact in model.facts
-        )
-        return F.expr(f"CASE _measure {cases} END")
 
-    by_aggregate = {name: of_fact(name) for name in ("sum", "min", "max")}
-    by_aggregate["avg"] = ratio(of_fact("sum"), of_fact("count"))
-    facts = [F.when(F.col("_aggregate") == name, value) for name, value in by_aggregate.items()]
-    metrics = [
-        F.when(F.col("_measure") == name, metric.over(lambda fact: F.col(f"sum_{fact}")))
-        for name, metric in model.metrics.items()
-    ]
-    return F.coalesce(*facts, *(value.cast("double") for value in metrics))
+def _answer(model: SemanticModel, measure: str, aggregate: str | None) -> Column:
+    """The answer from a selection's figures, for the requests that ask for this; else null."""
+    figures = [F.expr(f"{statistic}_{fact}") for statistic, fact in _figures(model, measure, aggregate)]
+    is_asked = f"_measure = '{measure}'"
+    if aggregate is None:
+        value = model.metrics[measure].formula(*figures)
+    else:
+        value = ratio(*figures) if aggregate == "avg" else figures[0]
+        is_asked += f" AND _aggregate = '{aggregate}'"
+    return F.when(F.expr(is_asked), value.cast("double"))
 
 
-def _totals(selections: DataFrame, hours: DataFrame, model: SemanticModel) -> DataFrame:
-    """Per selection that has hours, their number and each fact's sum, count, min and max."""
+def _totals(selections: DataFrame, hours: DataFrame, figures: Sequence[Figure]) -> DataFrame:
+    """Per selection that has hours, their number and the figures. Sums stay exact."""
     of_hours, of_cells = ["count(*) AS hour_count"], ["sum(hour_count) AS hour_count"]
-    for fact, (statistic, combine) in product(model.facts, _STATISTICS.items()):
+    for statistic, fact in figures:
         value = fact if statistic == "sum" else f"CAST({fact} AS DOUBLE)"
         of_hours.append(f"{statistic}({value}) AS {statistic}_{fact}")
-        of_cells.append(f"{combine}({statistic}_{fact}) AS {statistic}_{fact}")
+        of_cells.append(f"{_COMBINED_BY[statistic]}({statistic}_{fact}) AS {statistic}_{fact}")
     combined = [F.expr(rule) for rule in of_cells]
 
     lookups = _lookups(selections)

@@ -25,8 +25,6 @@ DEFAULT_SETTINGS = {
     # Readings compress to about three bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # A task writes to a few dozen months at most, which needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Every table and batch runs the same plans again, so keep their generated code, and share it
     # with the sessions that streams and caches clone.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -40,7 +38,10 @@ _settings_lock = Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
+    """Start or join a session with :data:`DEFAULT_SETTINGS`, as far as ``settings`` names no others.
+
+    Without ``master``, the choice is left to ``spark-submit``. The jobs also run on any other session.
+    """
     builder = SparkSession.builder.appName("wattshed")
     if master:
         builder = builder.master(master)
