@@ -65,24 +65,22 @@ def upsert_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES)
     staged = read_table(spark, data_dir, GRID_STAGE.name)
-    states = {"rows_before": stored_grid_rows(lake)}
+    before = stored_grid_rows(lake)
     merge_staged(lake, GRID_STAGE, staged)
-    states["rows_after_first"] = stored_grid_rows(lake)
-    first = {table: lake.table(table.name) for table in GRID_TABLES}
+    after_first, first = stored_grid_rows(lake), {table: lake.table(table.name) for table in GRID_TABLES}
     merge_staged(lake, GRID_STAGE, staged)
-    states["rows_after_second"] = stored_grid_rows(lake)
-
-    is_keyed = "timestamp_utc IS NOT NULL"
-    altered = {table: altered_rows(first[table], lake.table(table.name)) for table in GRID_TABLES}
-    states["keyed_rows_changed"] = by_category(altered).where(is_keyed)
-    compared = (
-        stack("state", states)
-        .groupBy("category", "filter_id")
-        .agg(
-            *(F.expr(f"count_if(state = '{name}') AS {name}") for name in states),
-            sum_readings(f"state = 'rows_after_second' AND {is_keyed}").alias("total_mwh"),
-        )
-    )
+    altered = by_category({table: altered_rows(first[table], lake.table(table.name)) for table in first})
+
+    key, is_keyed = ["category", "filter_id"], "timestamp_utc IS NOT NULL"
+    size, energy = F.count("*").alias("size"), sum_readings(is_keyed).alias("total_mwh")
+    states = {
+        "rows_before": before.groupBy(key).agg(size),
+        "rows_after_first": after_first.groupBy(key).agg(size),
+        "rows_after_second": stored_grid_rows(lake).groupBy(key).agg(size, energy),
+        "keyed_rows_changed": altered.where(is_keyed).groupBy(key).agg(size),
+    }
+    side_by_side = [F.expr(f"sum(IF(state = '{name}', size, 0)) AS {name}") for name in states]
+    compared = stack("state", states).groupBy(key).agg(*side_by_side, F.sum("total_mwh").alias("total_mwh"))
     return decimals_to_doubles(compared)
 
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.frames import union_all
-from wattshed.functions.months import MonthSizes, narrow_to
+from wattshed.functions.months import count_by_month, narrow_to
 from wattshed.operators import gold, silver
 from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, RAW_TABLES, WEATHER, RawTable
-from wattshed.session import run_together
+from wattshed.session import cached, run_together
 from wattshed.storage.lake import GOLD, Lake
 from wattshed.storage.table import CHANGE, DELETE, UPDATE, Commit, Notes, Table, changed_sizes
 
@@ -92,11 +92,12 @@ def _refresh_clean(lake: Lake, chain: SilverChain, full: bool) -> None:
     if trail is None:
         target.replace(chain.clean(raw.read()), _built_from(inputs), rebalance=False)
     elif trail:
-        changed = raw.read_changes(trail[chain.raw.name])
+        commits = trail[chain.raw.name]
+        changed = raw.read_changes(commits)
         survives = (F.col(CHANGE) != DELETE) & silver.is_valid(chain.raw)
         dropped = changed.where(~survives).withColumn(CHANGE, F.lit(DELETE))
         changes = union_all([chain.clean(changed.where(survives)), dropped])
-        target.apply(changes, _sizes(trail), _built_from(inputs))
+        target.apply(changes, changed_sizes(commits), _built_from(inputs))
 
 
 def _refresh_hours(
@@ -122,11 +123,12 @@ def _refresh_hours(
             regional(source, inputs[source].read_changes(commits)).select(*HOUR_KEY)
             for source, commits in trail.items()
         )
-        hours, sizes = changed.dropna().distinct(), _sizes(trail)
-        affected = [narrow_to(partial(read, source), hours, sizes) for source in sources]
-        rebuilt = build(*affected).withColumn(CHANGE, F.lit(UPDATE))
-        changes = gold.join_hours(hours, rebuilt).fillna({CHANGE: DELETE})
-        target.apply(changes, sizes, _built_from(inputs))
+        with cached(changed.dropna().distinct()) as hours:
+            sizes = count_by_month(hours)
+            affected = [narrow_to(partial(read, source), hours, sizes) for source in sources]
+            rebuilt = build(*affected).withColumn(CHANGE, F.lit(UPDATE))
+            changes = gold.join_hours(hours, rebuilt).fillna({CHANGE: DELETE})
+            target.apply(changes, sizes, _built_from(inputs))
 
 
 def _built_from(inputs: Mapping[str, Table]) -> Notes:
@@ -142,8 +144,3 @@ def _trail(target: Table, inputs: Mapping[str, Table]) -> Trail | None:
     if None in trail.values():
         return None
     return {name: commits for name, commits in trail.items() if commits}
-
-
-def _sizes(trail: Trail) -> MonthSizes:
-    """A changed row touches one derived row at most, so its counts bound those of the refresh."""
-    return changed_sizes(commit for commits in trail.values() for commit in commits)
