@@ -4,9 +4,10 @@ import json
 
 import pytest
 
-from tests.support import assert_same_rows, epoch_ms, frame, hour, reading, tuples, write_inputs
+from tests.support import assert_same_rows, epoch_ms, frame, hour, reading, run, tuples, write_inputs
 from wattshed.catalog import QUERIES
 from wattshed.cli import main
+from wattshed.sources.landing import land_replies
 from wattshed.storage.lake import GOLD
 from wattshed.streaming.feed import Feed
 
@@ -54,6 +55,37 @@ def test_typed_rows_are_previewed_merged_and_streamed(spark, lake, tmp_path, cap
     assert tuples(lake.read(GOLD), "total_generation_mwh") == [(2,), (3,)]
 
 
+def test_replies_are_loaded_from_json_lines_and_from_a_feed(spark, lake, tmp_path, capsys):
+    def replies(number: int, job_kind: str) -> dict:
+        chunk, request = epoch_ms(hour(0)), {"run_at": run(number), "job_kind": job_kind}
+        bodies = {
+            "index_payloads": {"timestamps": [chunk]},
+            "series_payloads": {"series": [[epoch_ms(hour(number)), 10**number]]},
+            "weather_payloads": {"hourly": {"time": []}},
+        }
+        rows = {name: request | {"payload": json.dumps(body)} for name, body in bodies.items()}
+        return {name: frame(spark, name, [row]) for name, row in rows.items()}
+
+    total = {"measure_name": "gas_mwh", "agg_name": "sum"}
+    data = write_inputs(tmp_path / "data", filter_ref=[{}], semantic_requests=[total])
+    main(["setup", lake.root])
+    main(["register", lake.root, data, "filter_ref"])
+    for number, (command, job_kind) in enumerate([("backfill", "backfill"), ("ingest", "hourly")]):
+        for name, rows in replies(number, job_kind).items():
+            land_replies(rows, f"{tmp_path}/landing/{name}")
+        main([command, lake.root, f"{tmp_path}/landing", "--layout", "lines"])
+    for name, rows in replies(2, "hourly").items():
+        Feed(spark, f"{tmp_path}/feeds/{name}", name).deliver(rows)
+    main(["stream", lake.root, f"{tmp_path}/feeds", "series_ingest"])
+    main(["refresh", lake.root, "--full"])
+
+    capsys.readouterr()
+    main(["answer", lake.root, data])
+    assert "111.0" in capsys.readouterr().out
+    main(["monitor", lake.root])
+    assert ("row_count", 3) in tuples(lake.read("quality_history"), "metric", "metric_value")
+
+
 def test_reports_on_a_lake_equal_those_on_its_inputs(spark, lake, awkward_dir, tmp_path):
     main(["setup", lake.root, "--data", awkward_dir])
     main(["refresh", lake.root])

@@ -74,6 +74,20 @@ def test_a_model_beats_its_baseline_and_cannot_see_a_shock_early(
     assert_same_rows(*early)
 
 
+@pytest.mark.parametrize(("generation_mwh", "chance"), [(9000, 0.0), (0, 1.0)])
+def test_a_grid_that_never_changes_and_has_no_weather_still_gets_probabilities(
+    spark, tmp_path, generation_mwh, chance
+):
+    times = [{"timestamp_utc": HOLDOUT_START + timedelta(hours=number)} for number in (*range(-100, 2), 90)]
+    data_dir = write_inputs(
+        tmp_path,
+        grid_generation_raw=[reading(0, generation_mwh) | time for time in times],
+        grid_load_raw=[reading(0, 5000, TOTAL_LOAD) | time for time in times],
+    )
+    warned = QUERIES["critical_hour_warning"](spark, data_dir).collect()
+    assert [row.probability for row in warned] == pytest.approx([chance] * 3, abs=0.01)
+
+
 @pytest.mark.parametrize("days_by_peak", [{6: 3}, {6: 2, 18: 1}, {0: 60, 6: 1, 12: 1, 18: 1}])
 def test_each_of_up_to_four_shapes_gets_its_own_cluster(spark, tmp_path, days_by_peak):
     peaks = [peak for peak, days in days_by_peak.items() for _ in range(days)]

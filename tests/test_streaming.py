@@ -87,6 +87,18 @@ def test_a_late_correction_moves_the_lag_but_not_the_newest_reading(lake, catch_
     assert tuples(latest.read_changes(latest.changes_since(1)), "filter_id") == [(1,)]
 
 
+def test_a_job_with_an_interval_picks_up_drops_while_it_runs(spark, lake, tmp_path):
+    feed = Feed(spark, str(tmp_path / "feed"), "grid_stage")
+    query = jobs.start_grid_upsert(fill(lake), feed.stream(), interval="100 milliseconds")
+    try:
+        for number in range(2):
+            feed.deliver(frame(spark, "grid_stage", [reading(0, number, run_at=run(number))]))
+            query.processAllAvailable()
+            assert tuples(lake.read(GENERATION.name), "value_mwh") == [(number,)]
+    finally:
+        query.stop()
+
+
 def test_a_backlog_of_one_run_is_cut_by_arrival_unless_runs_must_stay_whole(spark):
     backlog = frame(spark, "grid_stage", [reading(0, 1)] * 3)
     assert [tuples(drop, "arrival_id") for drop in split_backlog(backlog)] == [[(1,), (2,)], [(3,)]]
