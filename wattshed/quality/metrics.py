@@ -51,23 +51,21 @@ def measure_raw_tables(raw: Mapping[RawTable, DataFrame], measured_at: datetime)
     return stack("table_name", counts).withColumn("measured_at", instant(measured_at))
 
 
+def last_writes(rows: DataFrame, key: str, as_of: datetime) -> DataFrame:
+    """Per key, the largest ``ingested_at`` and ``timestamp_utc`` of the rows written by ``as_of``."""
+    written = rows.where(F.col("ingested_at") <= instant(as_of))
+    return written.groupBy(key).agg(*(F.max(name).alias(name) for name in ("ingested_at", "timestamp_utc")))
+
+
 def freshness(rows: DataFrame, as_of: datetime, target: timedelta = FRESHNESS_TARGET) -> DataFrame:
     """Per region, how long before ``as_of`` it was last written, and whether that is in time."""
-    newest = (
-        rows.where(F.col("ingested_at") <= instant(as_of))
-        .groupBy("region")
-        .agg(
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.max("timestamp_utc").alias("newest_timestamp"),
-        )
-    )
-    lag = F.floor(seconds_between("last_ingested_at", instant(as_of))).cast("long")
-    return newest.select(
+    lag = F.floor(seconds_between("ingested_at", instant(as_of))).cast("long")
+    return last_writes(rows, "region", as_of).select(
         "region",
-        "last_ingested_at",
+        F.col("ingested_at").alias("last_ingested_at"),
         lag.alias("lag_seconds"),
         (lag <= target.total_seconds()).alias("is_fresh"),
-        "newest_timestamp",
+        F.col("timestamp_utc").alias("newest_timestamp"),
     )
 
 

@@ -37,7 +37,8 @@ def freshness_check(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_
     """Whether each raw table was written for each region within the hour before ``as_of``."""
     views = open_views(spark, data_dir)
     raw = views.raw()
-    raw[WEATHER] = with_region(raw[WEATHER], views.table("weather_locations"))
+    by_location = metrics.last_writes(raw[WEATHER], WEATHER.series, as_of)
+    raw[WEATHER] = with_region(by_location, views.table("weather_locations"))
     return stack(
         "table_name", {table.name: metrics.freshness(rows, as_of) for table, rows in raw.items()}
     )

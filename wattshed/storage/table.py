@@ -111,7 +111,7 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. Others matter only to readers that lag."""
+        """The folders that hold the current rows. Others matter only to readers and refreshes that lag."""
         return [self._path(name) for name in self._head.folders]
 
     def previous(self) -> "Table":
