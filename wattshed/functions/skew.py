@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.session import shuffle_partitions
+
 # A key is hot if it has this share of the rows, so there are at most 100.
 HOT_SHARE = 0.01
 
@@ -29,3 +31,17 @@ def salted_join(many: DataFrame, one: DataFrame, on: Sequence[str], row_id: str)
     each_share = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     partners = one.withColumn("_salt", each_share).hint("merge")
     return many.withColumn("_salt", share).join(partners, [*on, "_salt"]).drop("_salt")
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup table with few rows per key, however many of the rows share a key.
+
+    Rows are salted by a hash of the column ``spread_by``. A lookup row is copied only for the salts
+    that occur with its key: once for a rare key, and once per shuffle partition for a hot one.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("join_salt", salt)
+    copies = salted.select(*on, "join_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "join_salt"], how).drop("join_salt")

@@ -48,6 +48,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle can be spread over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
