@@ -159,3 +159,18 @@ def test_a_plain_download_tells_each_request_by_its_path(spark, tmp_path):
     assert tuples(replies["index_payloads"], "filter_id", "region", "payload") == [(410, "DE", "index")]
     assert tuples(replies["series_payloads"], "chunk_ms", "payload") == [(START, "series")]
     assert tuples(replies["weather_payloads"], "run_at", "location_name") == [(run(0), "Bad Tölz")]
+
+
+@pytest.mark.parametrize(
+    ("name", "body"),
+    [
+        ("index_payloads", '{"timestamps":[1]}'),
+        ("series_payloads", '{"series":[[0,1]]}'),
+        ("weather_payloads", '{"hourly":{"time":[]}}'),
+    ],
+)
+def test_a_body_cannot_hide_trailing_text_by_closing_its_envelope(spark, name, body):
+    tails = ['],"x":[', '],"x":[1', '],"closed":true} junk', '],"found":[' + body, ",{}]} junk", ',{"a":[1', ",1"]
+    replies = frame(spark, name, [{"payload": body + tail} for tail in ("", *tails)])
+    reasons = tuples(parse_replies(replies, FORMATS[name]), "fetch_id", "reason")
+    assert [reason for _, reason in reasons] == [None] + ["not_json"] * len(tails)

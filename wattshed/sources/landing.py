@@ -39,13 +39,14 @@ def read_landed(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """The replies in a landing folder, with the columns of the payload table ``table_name``.
 
     A damaged line doesn't stop the read. It becomes a bad reply: one without a status, whose
-    payload is the line.
+    payload is the line and whose ``fetch_id`` is a hash of it.
     """
     schema = StructType(list(SCHEMAS[table_name])).add(_BROKEN_LINE, "string")
     lines = spark.read.schema(schema).options(**_JSON_LINES).json(folder)
     broken = F.col(_BROKEN_LINE)
     return lines.withColumns(
         {
+            "fetch_id": F.when(broken.isNull(), F.col("fetch_id")).otherwise(F.xxhash64(broken)),
             "http_status": F.when(broken.isNull(), F.col("http_status")),
             "payload": F.coalesce(broken, "payload"),
         }

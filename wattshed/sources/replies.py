@@ -9,6 +9,7 @@ filtered and joined first, and parsed in the same stage that flattens them.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ REQUEST_COLUMNS = {
     "location_name": "string",
 }
 
+# What tells replies apart. Rows that agree in these are copies.
+REPLY_ID = ("source_table", "run_at", "fetch_id")
+REPLY_COLUMNS = {"source_table": "string", "fetch_id": "bigint", **REQUEST_COLUMNS}
+
+# A JSON key that no body can know.
+_SEAL = f"seal_{uuid4().hex}"
+
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -58,14 +66,16 @@ def _let(name: str, value: str, result: str) -> str:
 def _json_object(fields: str) -> str:
     """``payload`` as a struct; null unless it is exactly one object that fits ``fields``.
 
-    On its own, ``from_json`` stops after the first value and ignores what follows. Inside an
-    envelope, trailing text is a syntax error and a second value shows as a second element.
+    On its own, ``from_json`` stops after the first value and ignores what follows. So the body is
+    parsed as the first element of a list whose second is a seal. Trailing text is then a syntax
+    error, and a body that adds a value or closes the list itself pushes the seal out of its place.
     """
-    wrapped = """concat('{"found":[', payload, '],"closed":true}')"""
-    schema = f"found array<struct<{fields}>>, closed boolean, unreadable string"
-    is_whole = "envelope.unreadable IS NULL AND envelope.closed AND size(envelope.found) = 1"
-    parsed = f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
-    return _let("envelope", parsed, f"IF({is_whole}, envelope.found[0], NULL)")
+    wrapped = f"""concat('{{"{_SEAL}":[', payload, ',{{"{_SEAL}":true}}]}}')"""
+    members = ", ".join(filter(None, [fields, f"{_SEAL} boolean"]))
+    parsed = f"from_json({wrapped}, '{_SEAL} array<struct<{members}>>, unreadable string', {_STRICT_JSON})"
+    found = f"envelope.{_SEAL}"
+    is_whole = f"envelope.unreadable IS NULL AND get({found}, 1).{_SEAL}"
+    return _let("envelope", parsed, f"IF({is_whole}, {found}[0], NULL)")
 
 
 INDEX = ReplyFormat(
@@ -134,12 +144,5 @@ def is_good() -> Column:
 def unusable_replies(parsed: Mapping[str, DataFrame]) -> DataFrame:
     """The bad replies of each payload table in one layout, with all it takes to ask again."""
     bad = {name: rows.where(~is_good()).drop("body") for name, rows in parsed.items()}
-    columns = {
-        "source_table": "string",
-        "fetch_id": "bigint",
-        **REQUEST_COLUMNS,
-        "http_status": "int",
-        "reason": "string",
-        "payload": "string",
-    }
+    columns = {**REPLY_COLUMNS, "http_status": "int", "reason": "string", "payload": "string"}
     return conform(stack("source_table", bad), columns)
