@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import write_inputs
-from wattshed.functions import months
+from tests.support import settings, write_inputs
 from wattshed.session import build_session
 from wattshed.storage.lake import Lake
 
@@ -32,6 +31,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic input tables for a dozen regions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -54,8 +55,7 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
-def join_path(request, monkeypatch) -> str:
-    """Run a test as for a small load, and again as for one too large to broadcast."""
-    if request.param == "shuffle":
-        monkeypatch.setattr(months, "BROADCAST_ROWS", 2)
-    return request.param
+def join_path(request, spark) -> Iterator[None]:
+    """Run a test as for a small load, and again as for one too large for Spark to broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} if request.param == "shuffle" else {}):
+        yield

@@ -38,6 +38,7 @@ _DEFAULTS = {
     "wind_speed_10m": 4.0,
     "ingested_at": datetime(2024, 6, 1),
     "run_at": datetime(2024, 7, 1),
+    "asked_at": datetime(2026, 3, 11, 9),
     "job_kind": "hourly",
     "chunk_ms": 1_704_067_200_000,
     "attempt": 1,
@@ -71,7 +72,7 @@ def arrow_table(name: str, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
     schema = to_arrow_schema(SCHEMAS[name])
     filled = []
     for number, row in enumerate(rows, 1):
-        ids = dict.fromkeys(("record_id", "arrival_id", "fetch_id", "request_id"), number)
+        ids = dict.fromkeys(("record_id", "arrival_id", "fetch_id", "request_id", "question_id"), number)
         values = {**_DEFAULTS, **ids, **row}
         if values.get("value_mwh") is not None:
             values["value_mwh"] = Decimal(str(values["value_mwh"]))

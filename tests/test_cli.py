@@ -35,6 +35,13 @@ def test_from_an_empty_lake_to_an_answer(spark, lake, tmp_path, capsys):
     assert lake.read("quality_history").count() == 12
 
     main(["compact", lake.root])
+    assert len(lake.table("quality_history").folders) == 1
+    main(["trend", lake.root])
+    assert "stalled" in capsys.readouterr().out
+    main(["unused", lake.root])
+    unused = capsys.readouterr().out.splitlines()
+    assert unused and not set(unused) & {folder for table in lake.tables() for folder in table.folders}
+
     main(["ask", lake.root, "DE", "Renewable generation last week?", "--at", "2024-01-09"])
     assert "1250.5" in capsys.readouterr().out
 
@@ -55,6 +62,24 @@ def test_typed_rows_are_previewed_merged_and_streamed(spark, lake, tmp_path, cap
     assert tuples(lake.read(GOLD), "total_generation_mwh") == [(2,), (3,)]
 
 
+def test_old_corrections_wait_for_their_own_job_without_undoing_newer_ones(spark, lake, tmp_path):
+    stored, january = [reading(0, 1), reading(1, 1), reading(4300, 1)], [202401]
+    staged = [reading(0, 2), reading(1, 2), reading(4300, 2), reading(None, 2)]
+    data = write_inputs(tmp_path / "data", grid_generation_raw=stored, grid_stage=staged)
+    main(["setup", lake.root, "--data", data])
+    files = lake.read("grid_generation_raw", january).inputFiles()
+
+    main(["merge", lake.root, data, "grid_stage", "--max-age", "14"])
+    assert tuples(lake.read("grid_generation_raw"), "value_mwh") == [(1,), (1,), (2,), (2,)]
+    assert lake.read("grid_generation_raw", january).inputFiles() == files
+
+    later = write_inputs(tmp_path / "later", grid_stage=[reading(1, 3, run_at=run(1))])
+    main(["merge", lake.root, later, "grid_stage"])
+    main(["release", lake.root])
+    assert tuples(lake.read("grid_generation_raw"), "value_mwh") == [(2,), (2,), (2,), (3,)]
+    assert lake.held("grid_stage").read().isEmpty()
+
+
 def test_replies_are_loaded_from_json_lines_and_from_a_feed(spark, lake, tmp_path, capsys):
     def replies(number: int, job_kind: str) -> dict:
         chunk, request = epoch_ms(hour(0)), {"run_at": run(number), "job_kind": job_kind}
@@ -73,7 +98,10 @@ def test_replies_are_loaded_from_json_lines_and_from_a_feed(spark, lake, tmp_pat
     for number, (command, job_kind) in enumerate([("backfill", "backfill"), ("ingest", "hourly")]):
         for name, rows in replies(number, job_kind).items():
             land_replies(rows, f"{tmp_path}/landing/{name}")
+        # A line that is cut off, made up for the test.
+        (tmp_path / "landing/index_payloads/damaged.json").write_text('{"fetch_id": 7, "run_')
         main([command, lake.root, f"{tmp_path}/landing", "--layout", "lines"])
+    assert tuples(lake.read("quarantine"), "payload") == [('{"fetch_id": 7, "run_',)]
     for name, rows in replies(2, "hourly").items():
         Feed(spark, f"{tmp_path}/feeds/{name}", name).deliver(rows)
     main(["stream", lake.root, f"{tmp_path}/feeds", "series_ingest"])

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import adopt_inputs, epoch_ms, fail_commits, fill, frame, hour, run, tuples
 from wattshed.plans import ingest
-from wattshed.plans.merge import MergeCounts
+from wattshed.plans.merge import MergeCounts, last_load
 from wattshed.schemas import GENERATION, RAW_NAMES, WEATHER
 from wattshed.sources.tables import read_payload_tables
 from wattshed.storage.lake import Lake
@@ -45,7 +45,7 @@ def test_a_load_that_failed_halfway_is_finished_along_with_the_runs_that_landed_
     adopt_inputs(lake, awkward_dir)
     with fail_commits(GENERATION.name):
         ingest.ingest_hourly(lake, early)
-    assert (lake.table(GENERATION.name).version, lake.table(WEATHER.name).version) == (1, 2)
+    assert (last_load(lake.table(GENERATION.name)), last_load(lake.table(WEATHER.name))) == (0, 1)
 
     ingest.ingest_hourly(lake, replies)
     assert raw_rows(lake) == undisturbed
@@ -54,6 +54,39 @@ def test_a_load_that_failed_halfway_is_finished_along_with_the_runs_that_landed_
     assert quarantined and len(set(quarantined)) == len(quarantined)
 
 
+def test_late_runs_and_late_replies_end_as_one_combined_load(spark, lake, awkward_dir, undisturbed):
+    replies = read_payload_tables(spark, awkward_dir)
+    punctual = {name: rows.where("hour(run_at) >= 20") for name, rows in replies.items()}
+    punctual["series_payloads"] = punctual["series_payloads"].where("fetch_id % 2 = 0")
+    punctual["index_payloads"] = punctual["index_payloads"].where("filter_id % 3 != 0")
+    ingest.ingest_hourly(adopt_inputs(lake, awkward_dir), punctual)
+    assert raw_rows(lake) != undisturbed
+
+    ingest.ingest_hourly(lake, {name: rows.union(punctual[name]) for name, rows in replies.items()})
+    assert raw_rows(lake) == undisturbed
+
+
+def test_each_kind_of_straggler_is_loaded_and_none_undoes_a_newer_value(spark, lake):
+    def request(filter_id: int, run_no: int, value: int) -> tuple[dict, dict]:
+        columns = {"filter_id": filter_id, "run_at": run(run_no), "fetch_id": 10 * filter_id + run_no}
+        return index(WEEKS[0], **columns), series(WEEKS[0], [WEEKS[0], value], **columns)
+
+    def load(*requests: tuple[dict | None, dict | None]) -> list[tuple]:
+        indexes, chunks = (list(filter(None, replies)) for replies in zip(*requests))
+        ingest.ingest_hourly(lake, landed(spark, index_payloads=indexes, series_payloads=chunks))
+        return tuples(lake.read(GENERATION.name), "filter_id", "value_mwh", "ingested_at")
+
+    fill(lake, filter_ref=[{"filter_id": number} for number in range(1, 5)])
+    punctual, ahead_of_index = request(1, 1, 11), request(4, 1, 41)
+    assert load(punctual, (None, ahead_of_index[1])) == [(1, 11, run(1))]
+
+    late_run, late_reply = [request(1, 0, 10), request(2, 0, 20)], request(3, 1, 31)
+    expected = [(1, 11, run(1)), (2, 20, run(0)), (3, 31, run(1)), (4, 41, run(1))]
+    assert load(punctual, *late_run, late_reply, ahead_of_index) == expected
+    assert load(*late_run) == expected
+    assert last_load(lake.table(GENERATION.name)) == 2
+
+
 def test_the_hourly_loader_reports_what_it_skipped_and_loads_the_rest(spark, lake):
     week = WEEKS[1]
     fill(lake, filter_ref=[{"filter_id": number} for number in range(1, 6)], weather_locations=[{}])
@@ -102,11 +135,11 @@ def test_a_backfill_can_be_extended_to_an_earlier_cutoff(lake, six_weeks):
 
 
 def test_a_resumed_backfill_neither_parses_nor_merges_a_finished_batch_again(lake, six_weeks):
-    first_batch, _ = ingest.stage_runs(lake, six_weeks, ["backfill"]).batches(2)
-    ingest.merge_runs(lake, first_batch)
-    stored_first = tuples(lake.read(GENERATION.name))
+    first_batch, _ = ingest.stage_load(lake, six_weeks, ["backfill"], batches=2)
+    ingest.merge_batch(lake, first_batch)
+    stored_first, staged = tuples(lake.read(GENERATION.name)), lake.table("grid_points").folders
 
     counts = ingest.backfill_history(lake, six_weeks, batches=2)
     assert (len(stored_first), sum(count.rows_fetched for count in counts)) == (9, 2)
     assert set(stored_first) < set(tuples(lake.read(GENERATION.name)))
-    assert lake.table("grid_points").version == 1
+    assert lake.table("grid_points").folders == staged

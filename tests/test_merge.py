@@ -9,7 +9,7 @@ from tests.support import adopt_inputs, fill, frame, hour, reading, run, tuples
 from wattshed.operators.staging import GRID_STAGE
 from wattshed.plans.bronze import bronze_inventory, set_up_bronze
 from wattshed.plans.delivery import Delivery
-from wattshed.plans.merge import MergeCounts, RepeatedKeyError, altered_rows, merge_staged
+from wattshed.plans.merge import MergeCounts, RepeatedKeyError, last_load, merge_staged, merged_rows
 from wattshed.plans.upkeep import deduplicate_raw, record_quality
 from wattshed.quality.keys import key_repeats
 from wattshed.schemas import GENERATION, LOAD, RAW_TABLES, TEXT_LIMITS
@@ -36,11 +36,12 @@ def merged_one_by_one(stored: list[dict], staged: list[dict]) -> list[dict]:
     return stored
 
 
-def test_merging_in_two_loads_equals_merging_row_by_row(spark, lake, awkward_dir, join_path):
+@pytest.mark.parametrize("first", ["hour(run_at) < 20", "hour(run_at) >= 20 AND arrival_id % 2 = 0"])
+def test_merging_two_loads_in_any_order_equals_merging_row_by_row(spark, lake, awkward_dir, join_path, first):
     staged = read_table(spark, awkward_dir, "grid_stage")
     before = adopt_inputs(lake, awkward_dir).read(GENERATION.name).toArrow().to_pylist()
     old_ids = {row["record_id"] for row in before}
-    for half in ("hour(run_at) < 20", "hour(run_at) >= 20"):
+    for half in (first, f"NOT ({first})"):
         merge_staged(lake, GRID_STAGE, staged.where(half))
 
     def comparable(rows: list[dict]) -> Counter:
@@ -71,7 +72,7 @@ def test_a_known_key_keeps_its_attributes_and_a_new_one_takes_those_of_its_first
         ("stored", None, run(1)),
         ("stored again", None, run(1)),
     ]
-    assert lake.table(LOAD.name).version == 1
+    assert last_load(lake.table(LOAD.name)) == 0
 
 
 def test_refused_rows_are_set_aside_and_touch_no_table(lake):
@@ -82,7 +83,7 @@ def test_refused_rows_are_set_aside_and_touch_no_table(lake):
         (2, "unknown_category"),
         (3, "unknown_category"),
     ]
-    assert lake.table(GENERATION.name).version == lake.table(LOAD.name).version == 1
+    assert last_load(lake.table(GENERATION.name)) == last_load(lake.table(LOAD.name)) == 0
 
 
 def test_a_load_that_is_delivered_again_is_taken_once_but_a_new_load_is_not(lake):
@@ -90,19 +91,20 @@ def test_a_load_that_is_delivered_again_is_taken_once_but_a_new_load_is_not(lake
     fill(lake)
     for _ in range(2):
         merge(lake, rows, delivery=Delivery({"feed": 7}))
-    once = lake.table(GENERATION.name)
-    assert (once.read().count(), lake.refused("grid_stage").read().count()) == (3, 1)
+    once = lake.read(GENERATION.name)
+    assert (once.count(), lake.refused("grid_stage").read().count()) == (3, 1)
 
     merge(lake, rows)
-    assert tuples(altered_rows(once, lake.table(GENERATION.name)), "timestamp_utc") == [(None,)] * 2
-    merge(lake, [reading(0, 2)])
-    assert (hour(0),) in tuples(altered_rows(once, lake.table(GENERATION.name)), "timestamp_utc")
+    assert tuples(lake.read(GENERATION.name).exceptAll(once), "timestamp_utc") == [(None,)] * 2
+    merge(lake, [reading(0, 2, run_at=run(1))])
+    written_last = merged_rows(lake.table(GENERATION.name), after_load=2)
+    assert tuples(written_last, "timestamp_utc", "value_mwh") == [(hour(0), 2)]
 
 
 def test_a_strict_merge_refuses_a_key_that_is_repeated_within_a_run(lake):
     with pytest.raises(RepeatedKeyError):
         merge(fill(lake), [reading(0, 1), reading(0, 2)], strict=True)
-    assert lake.table(GENERATION.name).version == 1
+    assert last_load(lake.table(GENERATION.name)) == 0
     merge(lake, [reading(0, 1), reading(0, 2, run_at=run(1))], strict=True)
     assert tuples(lake.read(GENERATION.name), "value_mwh") == [(2,)]
 
@@ -132,6 +134,12 @@ def test_a_repair_leaves_unique_keys_and_a_second_one_removes_nothing(lake, awkw
     assert deduplicate_raw(lake).isEmpty()
 
 
+def test_a_repair_writes_even_the_tables_without_repeats(lake):
+    deduplicate_raw(fill(lake, grid_load_raw=[reading(0, 1)]))
+    (file,) = lake.read(LOAD.name).inputFiles()
+    assert f"{lake.root}/bronze" in file
+
+
 def test_the_quality_history_keeps_one_measurement_per_moment(lake):
     morning, noon = datetime(2024, 7, 1, 6), datetime(2024, 7, 1, 12)
     record_quality(fill(lake), morning)

@@ -1,4 +1,4 @@
-"""Joins that broadcast a load's quiet months and shuffle its busy ones."""
+"""Reading only some months of a history."""
 
 from datetime import datetime, timedelta
 from functools import partial
@@ -7,46 +7,29 @@ import pytest
 
 from tests.support import frame, reading, tuples
 from wattshed.functions import months
-from wattshed.functions.months import BROADCAST_ROWS, NO_MONTH
+from wattshed.functions.months import NO_MONTH
 from wattshed.schemas import GENERATION
 
 KEY = GENERATION.merge_key
 
 
-@pytest.mark.parametrize(
-    ("sizes", "busy"),
-    [
-        ({}, []),
-        ({1: BROADCAST_ROWS - 1, 2: 1}, []),
-        ({1: BROADCAST_ROWS, 2: 1}, [1]),
-        ({1: BROADCAST_ROWS + 1}, [1]),
-        ({1: BROADCAST_ROWS // 2, 2: 10**12, 3: BROADCAST_ROWS // 2 + 1}, [2, 3]),
-    ],
-)
-def test_the_quiet_months_together_never_exceed_the_broadcast_limit(sizes, busy):
-    assert sorted(months.busy_months(sizes)) == busy
-
-
 @pytest.mark.parametrize(
     "chosen",
     [[], [NO_MONTH], [202312, 202401, 202403], [NO_MONTH, *range(196912, 202500, 100)]],
     ids=["none", "untimed", "ranges", "scattered"],
 )
-def test_a_row_falls_either_in_the_months_or_outside_them(spark, chosen):
+def test_exactly_the_rows_of_the_chosen_months_are_read(spark, chosen):
     starts = [datetime(year, month, 1) for year in (1970, 2024) for month in (1, 2, 3, 4)]
     times = [None, *starts, *(start - timedelta(microseconds=1) for start in starts)]
     rows = frame(spark, GENERATION.name, [{"timestamp_utc": time} for time in times])
-    assert dict(rows.select("timestamp_utc", months.falls_in(chosen)).collect()) == {
-        time: (time.year * 100 + time.month if time else NO_MONTH) in chosen for time in times
+    assert {row.timestamp_utc for row in months.in_months(rows, chosen).collect()} == {
+        time for time in times if (time.year * 100 + time.month if time else NO_MONTH) in chosen
     }
 
 
-def test_joining_by_month_gives_the_rows_of_a_plain_join(spark, join_path):
+def test_narrowing_gives_exactly_the_matching_rows_whichever_way_spark_joins(spark, join_path):
     stored_at = [0, 0, 1, 800, 801, 802, 803, 2000, None]
     history = frame(spark, GENERATION.name, [reading(at, 1) for at in stored_at])
     load = frame(spark, "grid_stage", [reading(at, 1) for at in (0, 800, 801, 802, 900, None)]).select(KEY)
-    read, sizes = partial(months.in_months, history), months.count_by_month(load)
-
-    assert tuples(months.join_by_month(read, load, sizes, KEY)) == tuples(history.join(load, KEY))
-    found = [number for (number,) in tuples(months.narrow_to(read, load), "record_id")]
-    assert found == {"broadcast": [1, 2, 4, 5, 6], "shuffle": [1, 2, 4, 5, 6, 7]}[join_path]
+    found = months.narrow_to(partial(months.in_months, history), load)
+    assert tuples(found, "record_id") == [(1,), (2,), (4,), (5,), (6,)]

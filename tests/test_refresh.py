@@ -1,5 +1,7 @@
 """However silver and gold are brought up to date, they equal a rebuild from the raw tables."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.support import (
@@ -13,38 +15,33 @@ from tests.support import (
     reading,
     tuples,
 )
+from wattshed.catalog import QUERIES
 from wattshed.operators import upsert
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
+from wattshed.plans import refresh
 from wattshed.plans.bronze import load_table
 from wattshed.plans.merge import merge_staged
 from wattshed.plans.refresh import refresh_gold, refresh_layers
-from wattshed.plans.upkeep import compact_tables, deduplicate_raw
+from wattshed.plans.upkeep import deduplicate_raw
 from wattshed.sources.tables import read_table
 from wattshed.storage.lake import GOLD, Lake
-from wattshed.views import StoredViews, Views
-
-
-class Rebuilt(Views):
-    """A lake's layers, computed afresh from its raw tables."""
-
-    table = StoredViews.table
+from wattshed.views import LakeViews
 
 
-def test_refreshes_catch_up_over_failures_repairs_and_compaction(spark, lake, awkward_dir, join_path):
+def test_refreshes_catch_up_over_failures_without_rebuilding(spark, lake, awkward_dir, join_path):
     def merge(stage, runs):
         merge_staged(lake, stage, read_table(spark, awkward_dir, stage.name).where(runs))
 
     refresh_layers(adopt_inputs(lake, awkward_dir))
+    origins = {table.origin for table in lake.tables()}
     merge(GRID_STAGE, "hour(run_at) < 20")
     with fail_commits("load_hourly"):
         refresh_layers(lake)
     merge(GRID_STAGE, "hour(run_at) >= 20")
-    compact_tables(lake)
     merge(WEATHER_STAGE, "true")
-    deduplicate_raw(lake)
     refresh_layers(lake)
 
-    rebuilt = Rebuilt(spark, lake.root)
+    rebuilt = LakeViews(spark, lake.root)
     expected = {
         "generation_clean": rebuilt.clean_generation(),
         "load_clean": rebuilt.clean_load(),
@@ -55,7 +52,7 @@ def test_refreshes_catch_up_over_failures_repairs_and_compaction(spark, lake, aw
         GOLD: rebuilt.gold(),
     }
     for name, rows in expected.items():
-        assert lake.table(name).changes_since(1), f"{name} was rebuilt"
+        assert lake.table(name).origin in origins, f"{name} was rebuilt"
         assert_same_rows(lake.read(name).toArrow(), rows.toArrow())
 
 
@@ -71,7 +68,23 @@ def four_hours(lake) -> Lake:
     return lake
 
 
-def test_only_touched_hours_are_written_and_they_keep_their_stored_region(spark, four_hours, join_path):
+@pytest.fixture
+def aggregated(monkeypatch) -> list[tuple]:
+    """The region and time of every row that a refresh hands to an hourly aggregate."""
+    seen = []
+
+    def watched(chain: refresh.SilverChain) -> refresh.SilverChain:
+        def hourly(rows):
+            seen.extend(tuples(rows, "region", "timestamp_utc"))
+            return chain.hourly(rows)
+
+        return replace(chain, hourly=hourly)
+
+    monkeypatch.setattr(refresh, "SILVER_CHAINS", tuple(map(watched, refresh.SILVER_CHAINS)))
+    return seen
+
+
+def test_only_touched_hours_are_aggregated_and_they_keep_their_stored_region(spark, four_hours, aggregated, join_path):
     corrections = [
         reading(0, 30, region="Nroth"),
         reading(1, -1),
@@ -81,13 +94,8 @@ def test_only_touched_hours_are_written_and_they_keep_their_stored_region(spark,
     merge_staged(four_hours, GRID_STAGE, frame(spark, "grid_stage", corrections))
     refresh_gold(four_hours)
 
-    gold = four_hours.table(GOLD)
-    assert tuples(gold.read_changes(gold.changes_since(1)), "timestamp_utc", "change") == [
-        (hour(0), "update"),
-        (hour(1), "delete"),
-        (hour(2), "update"),
-    ]
-    assert tuples(gold.read(), "region", "timestamp_utc", "grid_status") == [
+    assert sorted(aggregated) == [("North", hour(at)) for at in (0, 0, 1, 2)]
+    assert tuples(four_hours.read(GOLD), "region", "timestamp_utc", "grid_status") == [
         ("North", hour(0), "Balanced"),
         ("North", hour(2), "Surplus"),
         ("North", hour(3), "Tight"),
@@ -105,9 +113,16 @@ def test_the_id_of_a_deleted_row_is_not_given_to_a_new_one(spark, lake, monkeypa
 
 
 def test_nothing_is_written_until_an_input_changes_and_a_new_registry_counts(spark, four_hours):
+    folders = four_hours.table(GOLD).folders
     refresh_gold(four_hours)
-    assert four_hours.table(GOLD).version == 1
+    assert four_hours.table(GOLD).folders == folders
 
     load_table(four_hours, "weather_locations", frame(spark, "weather_locations", [{}]))
     refresh_gold(four_hours)
     assert tuples(four_hours.read(GOLD), "avg_wind_speed") == [(4.0,), (None,), (None,), (None,)]
+
+
+def test_a_rebuild_on_a_lake_shows_a_correction_that_no_refresh_has_seen(spark, four_hours):
+    merge_staged(four_hours, GRID_STAGE, frame(spark, "grid_stage", [reading(0, 99)]))
+    for name in ("gold_full_refresh", "gold_hourly"):
+        assert (hour(0), 99) in tuples(QUERIES[name](spark, four_hours.root), "timestamp_utc", "total_generation_mwh")

@@ -1,11 +1,13 @@
 """Streams lose and double nothing, wherever their batches are cut and whenever they fail."""
 
+import json
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tests.support import TOTAL_LOAD, fail_commits, fill, frame, hour, reading, run, tuples
-from wattshed.schemas import GENERATION, LOAD
+from tests.support import TOTAL_LOAD, epoch_ms, fail_commits, fill, frame, hour, reading, run, tuples
+from wattshed.schemas import GENERATION, LOAD, WEATHER
 from wattshed.storage.lake import GOLD
 from wattshed.streaming import jobs
 from wattshed.streaming.feed import Feed, split_backlog
@@ -13,12 +15,12 @@ from wattshed.streaming.feed import Feed, split_backlog
 
 @pytest.fixture
 def catch_up(spark, lake, tmp_path):
-    """Deliver grid rows, if any are given, and run a job until it has caught up."""
-    feed = Feed(spark, str(tmp_path / "feed"), "grid_stage")
+    """Deliver rows, if any are given, and run a job until it has caught up."""
 
-    def deliver_and_run(start, *rows):
+    def deliver_and_run(start, *rows, table="grid_stage"):
+        feed = Feed(spark, str(tmp_path / "feed"), table)
         if rows:
-            feed.deliver(frame(spark, "grid_stage", rows))
+            feed.deliver(frame(spark, table, rows))
         start(lake, feed.stream()).awaitTermination()
 
     return deliver_and_run
@@ -68,6 +70,57 @@ def test_alerts_alternate_wherever_batches_are_cut_or_fail(lake, catch_up, first
     ]
 
 
+@pytest.mark.parametrize("batch_runs", [100, 34])
+def test_a_hundred_runs_give_the_same_alerts_in_one_batch_as_in_several(lake, catch_up, batch_runs):
+    fill(
+        lake,
+        grid_generation_raw=[reading(0, 1000), reading(0, 500, filter_id=9)],
+        grid_load_raw=[reading(0, 3000, TOTAL_LOAD, filter_id=2), reading(0, 2600, TOTAL_LOAD, filter_id=3)],
+    )
+    runs, expected, generation, load, was_critical = [], [], 1000, 3000, False
+    for number in range(100):
+        if number % 3:
+            generation = number * 700 % 2500
+            runs.append(reading(0, generation, run_at=run(number)))
+        else:
+            load = number * 1100 % 5000
+            runs.append(reading(0, load, filter_id=2, category="Load", run_at=run(number)))
+        delta = generation + 500 - max(load, 2600)
+        if was_critical != (was_critical := delta < -2000):
+            expected.append((run(number), "raised" if was_critical else "cleared", delta))
+
+    for start in range(0, 100, batch_runs):
+        catch_up(jobs.start_critical_alerts, *runs[start : start + batch_runs])
+    assert len(expected) > 20
+    assert tuples(lake.read("critical_alerts"), "run_at", "alert_kind", "delta_mwh") == expected
+
+
+def test_a_weather_reply_that_lands_again_in_a_later_batch_changes_nothing(lake, catch_up):
+    def forecast(number: int, degrees: int) -> dict:
+        body = {"hourly": {"time": ["2024-01-01T00:00", "soon"], "temperature_2m": [degrees]}}
+        return {"fetch_id": number, "run_at": run(number), "payload": json.dumps(body)}
+
+    fill(lake, weather_locations=[{}])
+    old, new, bad = forecast(1, 10), forecast(2, 20), {"fetch_id": 3, "http_status": 500}
+    for batch in ([old, new, bad], [old, bad]):
+        catch_up(jobs.start_weather_ingest, *batch, table="weather_payloads")
+        assert tuples(lake.read(WEATHER.name), "temperature_2m", "ingested_at") == [(20, run(2))]
+        assert (lake.read("untimed_weather").count(), lake.read("quarantine").count()) == (2, 1)
+
+
+def test_a_series_reply_waits_for_its_index(spark, lake, catch_up):
+    chunk, indexes = epoch_ms(hour(0)), []
+    start = partial(jobs.start_series_ingest, read_indexes=lambda: frame(spark, "index_payloads", indexes))
+    fill(lake, filter_ref=[{}])
+    catch_up(start, {"payload": json.dumps({"series": [[chunk, 7]]})}, table="series_payloads")
+    assert (lake.read(GENERATION.name).count(), lake.read("waiting_replies").count()) == (0, 1)
+
+    indexes.append({"payload": json.dumps({"timestamps": [chunk]})})
+    catch_up(start, table="series_payloads")
+    assert tuples(lake.read(GENERATION.name), "value_mwh") == [(7,)]
+    assert lake.read("waiting_replies").isEmpty()
+
+
 def test_running_counts_are_published_after_each_batch_and_not_doubled_by_a_replay(lake, catch_up):
     catch_up(jobs.start_run_quality, reading(0, None))
     assert tuples(lake.read("run_quality"), "row_count", "null_values") == [(1, 1)]
@@ -82,9 +135,7 @@ def test_a_late_correction_moves_the_lag_but_not_the_newest_reading(lake, catch_
     catch_up(jobs.start_latest_readings, reading(5, 1, **early), reading(6, 7, filter_id=2, **early))
     catch_up(jobs.start_latest_readings, reading(4, 2, run_at=hour(7)))
 
-    latest = lake.table("latest_readings")
-    assert tuples(latest.read(), "filter_id", "value_mwh", "lag_minutes") == [(1, 1, 120), (2, 7, -30)]
-    assert tuples(latest.read_changes(latest.changes_since(1)), "filter_id") == [(1,)]
+    assert tuples(lake.read("latest_readings"), "filter_id", "value_mwh", "lag_minutes") == [(1, 1, 120), (2, 7, -30)]
 
 
 def test_a_job_with_an_interval_picks_up_drops_while_it_runs(spark, lake, tmp_path):

@@ -1,4 +1,4 @@
-"""Stored tables: commits, changes laid over a base, and reads by month."""
+"""Stored tables: whole writes, replaced months and logs."""
 
 import shutil
 from datetime import datetime
@@ -9,8 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from wattshed.functions.months import NO_MONTH, count_by_month
-from wattshed.storage import table as storage
+from wattshed.functions.months import NO_MONTH
 from wattshed.storage.table import Table
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
@@ -35,72 +34,59 @@ def table(request, spark, path, tmp_path) -> Table:
 
 
 def reopen(spark, path) -> Table:
-    return Table(spark, path, ["id"], by_month=True)
+    return Table(spark, path, by_month=True)
 
 
-def change(table: Table, *rows: tuple) -> None:
-    changes = table.spark.createDataFrame(rows, f"{COLUMNS}, change string")
-    table.apply(changes, count_by_month(changes))
-
-
-def test_the_newest_change_of_each_row_counts(spark, table, path, join_path):
+def test_months_are_replaced_added_and_emptied_without_touching_earlier_files(spark, table, path):
     base_files = {file: file.stat().st_mtime_ns for file in Path(path).parent.rglob("*.parquet")}
-    change(table, (2, FEBRUARY, "b2", "update"), (3, FEBRUARY, "", "delete"), (5, MARCH, "e", "insert"))
-    change(table, (3, FEBRUARY, "c2", "update"), (5, MARCH, "", "delete"), (4, None, "d2", "update"))
+    table.replace_months(spark.createDataFrame([(2, FEBRUARY, "b2"), (5, MARCH, "e")], COLUMNS), [202402, 202403])
+    table.replace_months(spark.createDataFrame([(4, None, "d2")], COLUMNS), [NO_MONTH, 202403], {"load": 2})
 
-    expected = [(1, JANUARY, "a"), (2, FEBRUARY, "b2"), (3, FEBRUARY, "c2"), (4, None, "d2")]
+    expected = [(1, JANUARY, "a"), (2, FEBRUARY, "b2"), (4, None, "d2")]
     reopened = reopen(spark, path)
-    assert tuples(reopened.read()) == expected
-    assert tuples(reopened.read([202402, 202403])) == expected[1:3]
-    assert tuples(reopened.read([202401, NO_MONTH])) == [expected[0], expected[3]]
+    assert (tuples(reopened.read()), reopened.notes) == (expected, {"load": 2})
+    assert tuples(reopened.read([202402, 202403])) == expected[1:2]
+    assert tuples(reopened.read([202401, NO_MONTH])) == [expected[0], expected[2]]
     assert tuples(reopened.read([])) == []
     assert all(file.stat().st_mtime_ns == written for file, written in base_files.items())
-
-
-def test_compaction_keeps_the_rows_and_the_trail_of_changes(table, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
-    change(table, (1, JANUARY, "", "delete"))
-    change(table, (5, MARCH, "e", "insert"))
-    assert len(table.folders) == 1
-    assert tuples(table.read(), "id") == [(2,), (3,), (4,), (5,)]
-    trail = table.read_changes(table.changes_since(1))
-    assert tuples(trail, "id", "change") == [(1, "delete"), (5, "insert")]
+    assert any(folder.endswith("202403") for folder in reopened.unused_folders())
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table, path):
     failing = table.read().withColumn("text", F.when(F.col("id") == 3, F.raise_error("lost")).otherwise(""))
     with pytest.raises(SparkRuntimeException, match="lost"):
-        table.replace(failing, rebalance=False)
+        table.replace(failing)
     assert tuples(reopen(spark, path).read()) == BASE
 
 
-def test_a_reader_keeps_its_version_and_a_second_writer_is_refused(spark, path):
+def test_a_reader_keeps_its_rows_and_a_second_writer_is_refused(spark, path):
     first = reopen(spark, path)
     first.replace(spark.createDataFrame(BASE, COLUMNS))
     second = reopen(spark, path)
     first.replace(first.read().where("id = 1"))
 
     assert tuples(second.read()) == BASE
-    assert first.changes_since(second.version) is None
+    assert first.origin != second.origin
     with pytest.raises(FileExistsError):
-        change(second, (2, FEBRUARY, "late", "update"))
+        second.replace_months(second.read([202402]), [202402])
 
 
-def test_two_jobs_may_append_to_one_log_and_the_log_may_be_moved(spark, path, tmp_path):
+def test_two_jobs_may_append_to_one_log_and_the_log_may_be_copied(spark, path, tmp_path):
     first, second = Table(spark, path), Table(spark, path)
     first.append(spark.range(0, 1), {"first": 1})
     second.append(spark.range(1, 2), {"second": 1})
 
-    moved = Table(spark, shutil.move(path, str(tmp_path / "moved")))
-    assert tuples(moved.read()) == [(0,), (1,)]
-    assert moved.notes == {"first": 1, "second": 1}
+    copy = Table(spark, shutil.copytree(path, str(tmp_path / "copy")))
+    assert tuples(copy.read()) == [(0,), (1,)]
+    assert copy.notes == {"first": 1, "second": 1}
+    assert all("/copy/" in folder for folder in copy.folders)
 
 
 def test_misuse_is_reported(spark, path):
-    keyed, rows = reopen(spark, path), spark.createDataFrame(BASE, COLUMNS)
+    monthly, rows = reopen(spark, path), spark.createDataFrame(BASE, COLUMNS)
     with pytest.raises(FileNotFoundError):
-        keyed.read()
+        monthly.read()
     with pytest.raises(ValueError, match="not appended rows"):
-        keyed.append(rows)
-    with pytest.raises(ValueError, match="needs a key and a base"):
-        keyed.apply(rows)
+        monthly.append(rows)
+    with pytest.raises(ValueError, match="months to replace"):
+        monthly.replace_months(rows, [202401])

@@ -4,7 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed import catalog
+from wattshed.functions.clock import instant
 from wattshed.functions.frames import literal_rows
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
 from wattshed.plans import bronze, ingest, merge, refresh, upkeep
+from wattshed.quality import trend
 from wattshed.schemas import RAW_NAMES, REGISTRY_NAMES
 from wattshed.semantic.questions import answer_questions
 from wattshed.semantic.requests import answer_requests
 from wattshed.session import build_session
 from wattshed.sources import landing, registry
 from wattshed.sources.chunks import BACKFILL, BACKFILL_START, HOURLY
-from wattshed.sources.replies import FORMATS, GRID_PAYLOADS
+from wattshed.sources.replies import FORMATS, GRID_PAYLOADS, parse_replies
 from wattshed.sources.tables import read_table
 from wattshed.storage.lake import GOLD, Lake
 from wattshed.streaming import jobs
@@ -99,8 +101,15 @@ def _cycle(spark: SparkSession, options: Namespace) -> None:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a table of typed rows into the raw tables."""
-    rows = read_table(spark, options.data, options.table)
-    merge.merge_staged(Lake(spark, options.lake), _STAGES[options.table], rows, strict=options.strict)
+    lake, stage = Lake(spark, options.lake), _STAGES[options.table]
+    rows = merge.hold_old_rows(lake, stage, read_table(spark, options.data, stage.name), options.max_age)
+    merge.merge_staged(lake, stage, rows, strict=options.strict)
+
+
+def _release(spark: SparkSession, options: Namespace) -> None:
+    """Merge the old corrections that were held back, month by month."""
+    for stage in _STAGES.values():
+        merge.merge_held(Lake(spark, options.lake), stage)
 
 
 def _preview(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -125,9 +134,22 @@ def _deduplicate(spark: SparkSession, options: Namespace) -> DataFrame:
     return upkeep.deduplicate_raw(Lake(spark, options.lake))
 
 
+def _trend(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the quality history, newest first, with each metric's change."""
+    history = trend.with_changes(Lake(spark, options.lake).read("quality_history"))
+    return history.orderBy(F.desc("measured_at"), "table_name", "metric")
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold each table's changes into its base, so that it reads faster."""
-    upkeep.compact_tables(Lake(spark, options.lake))
+    """Rewrite each log as one folder, so that it reads faster."""
+    upkeep.compact_logs(Lake(spark, options.lake))
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that hold no current rows, for a retention job to remove."""
+    for table in Lake(spark, options.lake).tables():
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -136,15 +158,19 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     if start is jobs.start_series_ingest:
         indexes = Feed(spark, f"{options.feeds}/index_payloads", "index_payloads")
         start = partial(start, read_indexes=indexes.read)
+    if options.max_age is not None:
+        if start not in (jobs.start_grid_upsert, jobs.start_gold_refresh):
+            sys.exit("wattshed: only grid_upsert and gold_refresh can hold rows back")
+        start = partial(start, max_age=options.max_age)
     stream = Feed(spark, f"{options.feeds}/{table_name}", table_name).stream()
     start(Lake(spark, options.lake), stream, interval=options.interval).awaitTermination()
 
 
 def _ask(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer questions in plain English about one region, from the gold table."""
-    asked = [{"region": options.region, "question": question} for question in options.questions]
+    asked = literal_rows(spark, ({"region": options.region, "question": text} for text in options.questions))
     hours = Lake(spark, options.lake).read(GOLD).where(F.col("region") == options.region)
-    answers = answer_questions(literal_rows(spark, asked), hours, options.at)
+    answers = answer_questions(asked.withColumn("asked_at", instant(options.at)), hours)
     return answers.orderBy("question", "period_start", "grid_status")
 
 
@@ -164,7 +190,11 @@ def _replies(spark: SparkSession, options: Namespace, job_kind: str) -> ingest.R
     if options.layout == "mirror":
         return landing.read_mirror(spark, folder, options.at, job_kind, names)
     if options.layout == "lines":
-        return {name: landing.read_landed(spark, f"{folder}/{name}", name) for name in names}
+        landed = {name: landing.read_landed(spark, f"{folder}/{name}", name) for name in names}
+        # A damaged line may belong to no run, so that no loader would ever look at it.
+        lost = {name: parse_replies(rows.where("http_status IS NULL"), FORMATS[name]) for name, rows in landed.items()}
+        ingest.quarantine(Lake(spark, options.lake), lost)
+        return landed
     return {name: read_table(spark, folder, name) for name in names}
 
 
@@ -181,6 +211,11 @@ def _parser() -> ArgumentParser:
         },
         "--at": {"type": time, "default": datetime.now(timezone.utc), "help": "UTC; default: now"},
         "--cutoff": {"type": time, "default": BACKFILL_START, "help": "first time to backfill"},
+        "--max-age": {
+            "type": lambda days: timedelta(days=float(days)),
+            "metavar": "DAYS",
+            "help": "hold back rows that are older than this at their run, until `release`",
+        },
         "--out": {"help": "write the rows to this new Parquet folder instead of printing them"},
     }
     parser = ArgumentParser("wattshed", description="Hourly electricity and weather analytics.")
@@ -203,18 +238,21 @@ def _parser() -> ArgumentParser:
     option("--batches", type=int, default=1, help="how many commits to split the load into")
     command(_cycle, "lake", "replies", "--layout", "--at", "--cutoff")
 
-    option = command(_merge, "lake", "data")
+    option = command(_merge, "lake", "data", "--max-age")
     option("table", choices=_STAGES)
     option("--strict", action="store_true", help="fail on a key that is repeated within a run")
+    command(_release, "lake")
     command(_preview, "lake", "data", "--out")
     option = command(_refresh, "lake")
     option("--full", action="store_true", help="rebuild everything, not only what changed")
 
     command(_monitor, "lake", "--at", "--out")
+    command(_trend, "lake", "--out")
     command(_deduplicate, "lake", "--out")
     command(_compact, "lake")
+    command(_unused, "lake")
 
-    option = command(_stream, "lake")
+    option = command(_stream, "lake", "--max-age")
     option("feeds", help="folder with a feed for each input table")
     option("job", choices=_STREAMS)
     option("--interval", help="keep running, with a batch every so often, such as '5 minutes'")

@@ -1,110 +1,51 @@
-"""Join a long history to the rows of one load, shuffling only the months the load is about.
+"""Months, the unit in which history is stored, skipped and rewritten. They are numbers such as 202603."""
 
-A load brings the current week of every series, and a few corrections for nearly every older
-month. A plain join would shuffle the whole history for the sake of those few. So the load is
-counted per month first. Its quiet months are broadcast, as far as they fit a fixed number of
-rows, and only the busy ones are joined by a shuffle.
-"""
-
-from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.skew import salted_join
-
-# Months are numbers such as 202603; this one holds the rows without a timestamp.
+# The month of rows without a timestamp.
 NO_MONTH = 0
 
-# The most rows that one join broadcasts. They are keys or single readings: some 50 MB at most.
-BROADCAST_ROWS = 500_000
-
-# Per month, a number of rows that is exact or too high, but never too low.
-MonthSizes = Mapping[int, int]
-
-# Gives the rows that a table has in the named months.
-MonthReader = Callable[[Collection[int]], DataFrame]
+# Gives the rows that a table has in the named months, or all its rows for None.
+MonthReader = Callable[[Collection[int] | None], DataFrame]
 
 _MONTH = f"coalesce(year(timestamp_utc) * 100 + month(timestamp_utc), {NO_MONTH})"
 
-# Up to here, comparing a timestamp with each range is cheaper than working out its month.
-_MAX_RANGES = 32
-
 
 def month_number() -> Column:
     """The month of ``timestamp_utc``."""
     return F.expr(_MONTH)
 
 
-def is_listed(month: str, months: Collection[int]) -> Column:
-    """Whether the month number in the column ``month`` is one of ``months``."""
-    return F.expr(f"{month} IN ({', '.join(map(str, months))})" if months else "false")
-
-
-def falls_in(months: Collection[int]) -> Column:
-    """Whether ``timestamp_utc`` lies in one of the months, as ranges that Parquet can skip by."""
-    serials = {month // 100 * 12 + month % 100 - 1 for month in months if month != NO_MONTH}
-    starts = sorted(serial for serial in serials if serial - 1 not in serials)
-    ends = sorted(serial + 1 for serial in serials if serial + 1 not in serials)
-    if len(starts) > _MAX_RANGES:
-        return is_listed(_MONTH, months)
+def is_listed(months: Collection[int | str]) -> Column:
+    """Whether ``timestamp_utc`` lies in one of the months."""
+    return F.expr(f"{_MONTH} IN ({', '.join(map(str, months))})" if months else "false")
 
-    def first_instant(serial: int) -> str:
-        return f"make_timestamp_ntz({serial // 12}, {serial % 12 + 1}, 1, 0, 0, 0)"
 
-    ranges = " OR ".join(
-        f"timestamp_utc >= {first_instant(start)} AND timestamp_utc < {first_instant(end)}"
-        for start, end in zip(starts, ends, strict=True)
-    )
-    untimed = "IS NULL OR" if NO_MONTH in months else "IS NOT NULL AND"
-    return F.expr(f"timestamp_utc {untimed} ({ranges or 'false'})")
-
-
-def in_months(rows: DataFrame, months: Collection[int]) -> DataFrame:
-    """The rows of some months. With ``rows`` bound, this is a :data:`MonthReader`."""
-    return rows.where(falls_in(months))
-
-
-def count_by_month(rows: DataFrame) -> Counter[int]:
-    """The exact sizes of ``rows``. This runs a job, and fetches one number per month."""
-    return Counter(dict(rows.groupBy(month_number()).count().collect()))
+def in_months(rows: DataFrame, months: Collection[int] | None) -> DataFrame:
+    """The rows of some months, from files that aren't kept by month.
 
+    The span of the months is stated as a range too, which Parquet can skip by. With ``rows`` bound,
+    this is a :data:`MonthReader`.
+    """
+    if months is None:
+        return rows
+    timed = [month for month in months if month != NO_MONTH]
+    spans = ["timestamp_utc IS NULL" if NO_MONTH in months else "false"]
+    if timed:
+        first, last = (f"make_timestamp_ntz({m // 100}, {m % 100}, 1, 0, 0, 0)" for m in (min(timed), max(timed)))
+        spans.append(f"timestamp_utc >= {first} AND timestamp_utc < {last} + INTERVAL 1 MONTH")
+    return rows.where(" OR ".join(spans)).where(is_listed(months))
 
-def busy_months(sizes: MonthSizes) -> list[int]:
-    """The largest months, as few as it takes for all others together to fit a broadcast."""
-    smallest_first = sorted(sizes, key=sizes.get)
-    running = accumulate(sizes[month] for month in smallest_first)
-    return [month for month, rows in zip(smallest_first, running) if rows > BROADCAST_ROWS]
 
+def months_of(rows: DataFrame) -> list[int]:
+    """The months that have rows. This runs a job."""
+    return sorted(month for (month,) in rows.select(month_number()).distinct().collect())
 
-def narrow_to(history: MonthReader, keys: DataFrame, sizes: MonthSizes | None = None) -> DataFrame:
-    """At least the rows of ``history`` that match ``keys``, found without shuffling it.
 
-    Quiet months give only their matches. Busy months come whole, as they are cheaper to aggregate
-    first and join afterwards. ``keys`` needs a ``timestamp_utc``; without ``sizes`` it is counted.
-    """
-    quiet, busy = _split(count_by_month(keys) if sizes is None else sizes)
-    stored, few = history(quiet + busy), in_months(keys, quiet)
-    if busy:
-        marks = F.broadcast(few.distinct().withColumn("_is_match", F.lit(True)))
-        found = stored.join(marks, keys.columns, "left").where(F.col("_is_match") | falls_in(busy))
-    else:
-        found = stored.join(F.broadcast(few), keys.columns, "left_semi")
-    return found.selectExpr(*stored.columns)
-
-
-def join_by_month(raw: MonthReader, load: DataFrame, sizes: MonthSizes, on: Sequence[str]) -> DataFrame:
-    """The inner join of a raw table and a ``load`` with one row per key ``on``, timestamp included."""
-    quiet, busy = _split(sizes)
-    if busy:
-        return salted_join(narrow_to(raw, load.select(*on), sizes), load, on, "record_id")
-    return raw(quiet).join(F.broadcast(in_months(load, quiet)), list(on))
-
-
-def _split(sizes: MonthSizes) -> tuple[list[int], list[int]]:
-    """The quiet and the busy months. Rows without a timestamp match nothing, so they are in neither."""
-    timed = {month: rows for month, rows in sizes.items() if month != NO_MONTH}
-    busy = busy_months(timed)
-    return sorted(timed.keys() - set(busy)), busy
+def narrow_to(history: MonthReader, keys: DataFrame, months: Collection[int] | None = None) -> DataFrame:
+    """Exactly the rows of ``history`` that match a row of ``keys``. Only the keys' months are read."""
+    stored = history(months_of(keys) if months is None else months)
+    return stored.join(keys, keys.columns, "left_semi").selectExpr(*stored.columns)

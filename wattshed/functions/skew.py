@@ -1,7 +1,7 @@
-"""A shuffle join that spreads the rows of a hot key over many tasks.
+"""Joins that spread the rows of a hot key over many tasks.
 
 Spark can split a skewed join by itself, but not where the other side arrives grouped by the key,
-and only by compressed size, of which copies of one reading have very little.
+and only by compressed size, of which copies of one row have very little.
 """
 
 from collections.abc import Sequence
@@ -11,35 +11,44 @@ from pyspark.sql import functions as F
 
 from wattshed.session import shuffle_partitions
 
-# A key is hot if it has this share of the rows, so there are at most 100.
-HOT_SHARE = 0.01
-
-_SAMPLE_SHARE = 0.01
+# A key that isn't among so many has too few rows to hold up even a very wide shuffle.
+_MAX_HOT_KEYS = 20_000
+_SAMPLED_PER_HOT_KEY = 100
 _SALTS = 1024
 
 
-def salted_join(many: DataFrame, one: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
-    """The inner join of ``many``, which may repeat a key, and ``one``, which doesn't.
+def hot_keys(rows: DataFrame, on: Sequence[str], min_rows: int = 100_000) -> list[int]:
+    """The hashes of the keys that have about ``min_rows`` or more, as judged from a sample."""
+    sample = rows.select(F.xxhash64(*on).alias("key")).sample(min(_SAMPLED_PER_HOT_KEY / min_rows, 1.0), seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") >= min(_SAMPLED_PER_HOT_KEY, min_rows))
+    return [row.key for row in frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+
+
+def salted_join(
+    many: DataFrame, few: DataFrame, on: Sequence[str], hot: Sequence[int], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which the rows of :func:`hot_keys` are dealt out by ``spread_by``.
 
-    The rows of a hot key are dealt out by their ``row_id``, and its one partner is copied to each
-    share. A sample finds the hot keys; it decides only where rows meet, never which.
+    Their partners in ``few`` are copied to each share. That decides only where rows meet, never
+    which. It costs nothing for the other keys, so it suits tables of any size.
     """
-    key = F.xxhash64(*on)
-    sample = many.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
-    is_hot = key.isin(sample.freqItems(["key"], HOT_SHARE).first()[0])
-    share = F.when(is_hot, F.pmod(F.hash(row_id), F.lit(_SALTS))).otherwise(0)
+    if not hot:
+        return many.join(few, list(on), how)
+    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(map(str, hot))})")
+    share = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(_SALTS))).otherwise(0)
     each_share = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    partners = one.withColumn("_salt", each_share).hint("merge")
-    return many.withColumn("_salt", share).join(partners, [*on, "_salt"]).drop("_salt")
+    partners = few.withColumn("join_salt", each_share)
+    return many.withColumn("join_salt", share).join(partners, [*on, "join_salt"], how).drop("join_salt")
 
 
 def spread_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a lookup table with few rows per key, however many of the rows share a key.
+    """Join rows to a lookup table with few rows per key, without having to know which keys are hot.
 
     Rows are salted by a hash of the column ``spread_by``. A lookup row is copied only for the salts
     that occur with its key: once for a rare key, and once per shuffle partition for a hot one.
+    Finding those takes two more shuffles of the keys.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
     salted = rows.withColumn("join_salt", salt)

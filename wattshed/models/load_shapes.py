@@ -68,4 +68,6 @@ def _assign(days: DataFrame, most: int) -> DataFrame:
             model = means.setSeed(seed).fit(points)
             if all(model.summary.clusterSizes):
                 break
+        else:
+            raise RuntimeError(f"k-means left one of {count} clusters empty in each of {_STARTS} starts")
     return model.transform(days.select("*", features)).drop("features")

@@ -7,7 +7,7 @@ from wattshed.functions.numbers import decimals_to_doubles
 from wattshed.operators import gold, staging, upsert
 from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE
 from wattshed.sources.tables import read_table
-from wattshed.views import open_views
+from wattshed.views import fresh_views, open_views
 
 
 def generation_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def weather_hourly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unified hourly table, computed from the raw tables without being stored."""
-    return decimals_to_doubles(open_views(spark, data_dir).gold())
+    return decimals_to_doubles(fresh_views(spark, data_dir).gold())
 
 
 def gold_unmatched_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,24 +3,21 @@
 ``stored`` stands for the rows of both raw grid tables with their table's ``category``.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import datetime
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import instant
 from wattshed.functions.energy import CRITICAL, TOTAL_LOAD, grid_status
-from wattshed.functions.months import MonthReader, narrow_to
+from wattshed.functions.frames import union_all
+from wattshed.functions.months import MonthReader, months_of, narrow_to
 from wattshed.functions.numbers import sum_readings
 from wattshed.operators.silver import validity
 from wattshed.operators.staging import ARRIVAL_ORDER, GRID_STAGE, READING_KEY
 from wattshed.schemas import ENERGY_SUM, GENERATION, HOUR_KEY, LOAD
-from wattshed.session import cached
+from wattshed.session import settled
 
 _IS_GENERATION = f"category = '{GENERATION.target}' AND {validity(GENERATION)}"
-_IS_LOAD = f"category = '{LOAD.target}' AND is_total AND {validity(LOAD)}"
+_IS_LOAD = f"category = '{LOAD.target}' AND {validity(LOAD)}"
+_IS_TOTAL = f"filter_name = '{TOTAL_LOAD}'"
 
 
 def value_history(stored: MonthReader, staged: DataFrame) -> DataFrame:
@@ -34,7 +31,7 @@ def value_history(stored: MonthReader, staged: DataFrame) -> DataFrame:
         F.expr("max_by(value_mwh, arrival_id) AS value_mwh"), F.expr("true AS is_staged")
     )
     before = (
-        narrow_to(stored, arrivals.select(*READING_KEY))
+        narrow_to(stored, arrivals.select(*READING_KEY).distinct())
         .groupBy(*READING_KEY)
         .agg(F.expr("max(struct(ingested_at AS valid_from, record_id, value_mwh)) AS newest"))
         .selectExpr(*READING_KEY, "newest.valid_from", "newest.value_mwh", "false AS is_staged")
@@ -42,12 +39,7 @@ def value_history(stored: MonthReader, staged: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*READING_KEY).orderBy("is_staged", "valid_from")
     is_first = F.lag("is_staged").over(in_order).isNull()
     is_changed = ~F.col("value_mwh").eqNullSafe(F.lag("value_mwh").over(in_order))
-    has_arrivals = F.col("is_staged") | F.lead("is_staged").over(in_order)
-    versions = (
-        before.unionByName(per_run)
-        .withColumn("is_version", has_arrivals & (is_first | is_changed))
-        .where("is_version")
-    )
+    versions = before.unionByName(per_run).withColumn("is_version", is_first | is_changed).where("is_version")
     return versions.select(
         *READING_KEY,
         F.row_number().over(in_order).alias("version_no"),
@@ -57,30 +49,16 @@ def value_history(stored: MonthReader, staged: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def touched_hours(stored: MonthReader, staged: DataFrame) -> Iterator[DataFrame]:
-    """All stored rows of at least the hours that the staged rows would change."""
-    arrivals = _mergeable(staged)
-    # An update lands in the region of the stored row, which may not be the staged one.
-    matched = narrow_to(stored, arrivals.select(*READING_KEY))
-    with cached(matched.select(*HOUR_KEY).union(arrivals.select(*HOUR_KEY)).distinct()) as hours:
-        yield narrow_to(stored, hours)
-
-
-def restated_hours(nearby: DataFrame, staged: DataFrame) -> DataFrame:
-    """The hours that merging all staged rows would add, remove or restate.
-
-    ``nearby`` is all stored rows, or those of :func:`touched_hours`.
-    """
-    steps = _hours_by_step(nearby, _mergeable(staged).withColumn("step", F.lit(1)), last_step=1)
+def restated_hours(stored: MonthReader, staged: DataFrame) -> DataFrame:
+    """The hours that merging all staged rows would add, remove or restate."""
     change_kind = F.expr(
-        """CASE WHEN old.generation IS NULL AND new.generation IS NULL THEN NULL
-                WHEN old.generation IS NULL THEN 'added'
-                WHEN new.generation IS NULL THEN 'removed'
-                WHEN NOT old <=> new THEN 'restated' END"""
+        """CASE WHEN old <=> new THEN NULL
+                WHEN old IS NULL THEN 'added'
+                WHEN new IS NULL THEN 'removed'
+                ELSE 'restated' END"""
     )
-    changed = steps.withColumn("change_kind", change_kind).where("change_kind IS NOT NULL")
-    return changed.selectExpr(
+    changed = _hours_by_step(stored, staged, F.lit(1)).withColumn("change_kind", change_kind)
+    return changed.where("change_kind IS NOT NULL").selectExpr(
         *HOUR_KEY,
         "change_kind",
         "old.generation AS old_generation_mwh",
@@ -92,21 +70,13 @@ def restated_hours(nearby: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def critical_alerts(nearby: DataFrame, staged: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """One row per run and hour that the run makes Critical, or that stops being so.
-
-    ``nearby`` is as in :func:`restated_hours`, and ``runs`` are the distinct ``run_at`` values of
-    ``staged``. All are evaluated in one plan.
-    """
-    run_list = F.array(*map(instant, sorted(runs))).cast("array<timestamp_ntz>")
-    arrivals = _mergeable(staged).withColumn(
-        "step", F.array_position(run_list, F.col("run_at")).cast("int")
-    )
+def critical_alerts(stored: MonthReader, staged: DataFrame) -> DataFrame:
+    """One row per run and hour that the run makes Critical, or that stops being so."""
     was_critical = F.col("old.status").eqNullSafe(CRITICAL)
     is_critical = F.col("new.status").eqNullSafe(CRITICAL)
-    flips = _hours_by_step(nearby, arrivals, len(runs)).where(was_critical != is_critical)
+    flips = _hours_by_step(stored, staged, F.col("run_at")).where(was_critical != is_critical)
     return flips.select(
-        F.element_at(run_list, F.col("step")).alias("run_at"),
+        F.col("step").alias("run_at"),
         *HOUR_KEY,
         F.when(is_critical, "raised").otherwise("cleared").alias("alert_kind"),
         F.expr("new.generation - new.load AS delta_mwh"),
@@ -117,71 +87,99 @@ def _mergeable(staged: DataFrame) -> DataFrame:
     return GRID_STAGE.accepted(staged).where("timestamp_utc IS NOT NULL")
 
 
-def _hours_by_step(nearby: DataFrame, arrivals: DataFrame, last_step: int) -> DataFrame:
-    """Each hour before (``old``) and after (``new``) each step from 1 to ``last_step``.
+def _hours_by_step(stored: MonthReader, staged: DataFrame, step: Column) -> DataFrame:
+    """Each hour before (``old``) and after (``new``) each ``step`` of the merge that changes it.
 
-    A side is a struct of generation, load and status, all null while the hour doesn't exist.
+    A side is a struct of generation, load and status, or null while the hour doesn't exist. Stored
+    readings are summed once per hour, as the null step, and each later step adds its differences.
+    A maximum has no differences, so changed total loads come as the spans of steps that they hold for.
     """
-    hours = (
-        _readings_by_step(nearby, arrivals, last_step)
+    arrivals = _mergeable(staged).withColumn("step", step)
+    months = months_of(arrivals)
+    changes = settled(_changes(narrow_to(stored, arrivals.select(*READING_KEY).distinct(), months), arrivals))
+
+    nearby = narrow_to(stored, changes.select(*HOUR_KEY).distinct(), months)
+    generation = nearby.where(_IS_GENERATION).selectExpr(*HOUR_KEY, "value_mwh AS energy", "1L AS readings")
+    loads = nearby.where(f"{_IS_LOAD} AND {_IS_TOTAL}").join(changes, READING_KEY, "left_anti")
+    steps = (
+        union_all([generation, loads.selectExpr(*HOUR_KEY, "value_mwh AS steady_load"), changes])
         .groupBy(*HOUR_KEY, "step")
-        .agg(F.sum("generation").cast(ENERGY_SUM).alias("generation"), F.max("load").alias("load"))
+        .agg(
+            F.sum("energy").alias("energy"),
+            F.sum("readings").alias("readings"),
+            F.max("steady_load").alias("steady_load"),
+            F.flatten(F.collect_set("load_spans")).alias("load_spans"),
+        )
     )
+
+    hour = Window.partitionBy(*HOUR_KEY)
+    so_far = hour.orderBy(F.asc_nulls_first("step"))
+    running = steps.select(
+        *HOUR_KEY,
+        "step",
+        F.when(F.sum("readings").over(so_far) > 0, F.sum("energy").over(so_far)).cast(ENERGY_SUM).alias("generation"),
+        F.max("steady_load").over(so_far).alias("steady_load"),
+        F.flatten(F.collect_list("load_spans").over(hour)).alias("load_spans"),
+    )
+    holds = "(span.start IS NULL OR span.start <= step) AND (span.end <= step) IS NOT TRUE"
+    changed_load = F.expr(f"array_max(filter(load_spans, span -> {holds}).load)")
+    loaded = running.withColumn("load", F.greatest("steady_load", changed_load))
     status = grid_status("generation - load").alias("status")
     state = F.when(F.col("generation").isNotNull(), F.struct("generation", "load", status))
-    in_order = Window.partitionBy(*HOUR_KEY).orderBy("step")
-    return (
-        hours.select(*HOUR_KEY, "step", state.alias("new"))
-        .withColumn("old", F.lag("new").over(in_order))
-        .where("step > 0")
-    )
+    sides = loaded.select(*HOUR_KEY, "step", state.alias("new")).withColumn("old", F.lag("new").over(so_far))
+    return sides.where("step IS NOT NULL")
 
 
-def _readings_by_step(nearby: DataFrame, arrivals: DataFrame, last_step: int) -> DataFrame:
-    """What each key adds to its hour's generation or load at each step; step 0 is what is stored.
+def _changes(matched: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """What each revision of a key does to its hour; those that do nothing are left out.
 
-    Both sides are reduced per key before they meet, so a hot key travels as one row.
+    Generation gives the ``energy`` and the valid ``readings`` that it adds, total load its
+    ``load_spans``. An update hits every stored copy, in that copy's region and under its name.
     """
-    held = (
-        nearby.withColumn("is_total", F.col("filter_name") == TOTAL_LOAD)
-        .groupBy(*READING_KEY, "region")
-        .agg(
-            F.expr("count(*) AS copies"),
-            F.expr("count_if(is_total) > 0 AS has_total"),
-            sum_readings(_IS_GENERATION).alias("held_generation"),
-            F.expr(f"max(IF({_IS_LOAD}, value_mwh, NULL)) AS held_load"),
-        )
+    held = matched.groupBy(*READING_KEY, "region").agg(
+        F.expr("count(*) AS copies"),
+        F.expr(f"count_if({_IS_TOTAL}) > 0 AS has_total"),
+        F.expr(f"count_if({_IS_GENERATION}) AS held_readings"),
+        sum_readings(_IS_GENERATION).alias("held_energy"),
+        F.expr(f"max(IF({_IS_LOAD} AND {_IS_TOTAL}, value_mwh, NULL)) AS held_load"),
     )
-    pending = (
-        arrivals.groupBy(*READING_KEY, "step")
-        .agg(
-            F.min(F.struct(*ARRIVAL_ORDER, "region", "filter_name")).alias("oldest"),
-            F.max(F.struct(*ARRIVAL_ORDER, "value_mwh"))["value_mwh"].alias("value_mwh"),
-        )
-        .groupBy(*READING_KEY)
-        .agg(
-            F.min("oldest").alias("oldest"),
-            F.sort_array(F.collect_list(F.struct("step", "value_mwh"))).alias("revisions"),
-        )
+
+    def energy(value: str) -> str:
+        return f"CAST(coalesce({value}, 0) * coalesce(copies, 1) AS {ENERGY_SUM.simpleString()})"
+
+    def readings(value: str) -> str:
+        return f"IF({value} IS NULL, 0, coalesce(copies, 1))"
+
+    is_total = f"category = '{LOAD.target}' AND coalesce(has_total, oldest.{_IS_TOTAL})"
+    own_span = "named_struct('start', step, 'end', next_step, 'load', load)"
+    held_span = "named_struct('start', NULL, 'end', step, 'load', IF(is_first, held_load, NULL))"
+    stays = "is_first AND next_step IS NULL AND load <=> held_load"
+    effects = _revisions(arrivals).join(held, READING_KEY, "left").selectExpr(
+        *READING_KEY,
+        "step",
+        "IF(copies IS NULL, oldest.region, region) AS region",
+        f"{energy('generation')} - IF(is_first, coalesce(held_energy, 0), {energy('earlier')}) AS energy",
+        f"{readings('generation')} - IF(is_first, coalesce(held_readings, 0), {readings('earlier')}) AS readings",
+        f"IF({is_total} AND NOT ({stays}), array({held_span}, {own_span}), NULL) AS load_spans",
     )
-    as_stored = "struct(0 AS step, NULL AS value_mwh)"
-    versions = (
-        held.join(pending, READING_KEY, "full")
-        .withColumns(
-            {
-                "region": F.expr("IF(copies IS NULL, oldest.region, region)"),
-                "is_total": F.expr(f"coalesce(has_total, oldest.filter_name = '{TOTAL_LOAD}')"),
-                "timeline": F.expr(f"array({as_stored}) || coalesce(revisions, array())"),
-            }
-        )
-        .selectExpr("*", "posexplode(timeline) AS (place, version)")
-        .select("*", "version.value_mwh")
+    return effects.where("energy != 0 OR readings != 0 OR load_spans IS NOT NULL")
+
+
+def _revisions(arrivals: DataFrame) -> DataFrame:
+    """The steps at which a key first arrives or gets another value, as valid ``generation`` or ``load``."""
+    in_order = Window.partitionBy(*READING_KEY).orderBy("step")
+    per_step = arrivals.groupBy(*READING_KEY, "step").agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "region", "filter_name")).alias("oldest"),
+        F.max(F.struct(*ARRIVAL_ORDER, "value_mwh"))["value_mwh"].alias("value_mwh"),
     )
-    all_copies = f"CAST(value_mwh * coalesce(copies, 1) AS {ENERGY_SUM.simpleString()})"
-    until = f"coalesce(get(timeline, place + 1).step - 1, {last_step})"
-    return versions.selectExpr(
-        *HOUR_KEY,
-        f"IF(place = 0, held_generation, IF({_IS_GENERATION}, {all_copies}, NULL)) AS generation",
-        f"IF(place = 0, held_load, IF({_IS_LOAD}, value_mwh, NULL)) AS load",
-        f"sequence(version.step, {until}) AS steps",
-    ).withColumn("step", F.explode("steps"))
+    marked = per_step.withColumns(
+        {
+            "oldest": F.first("oldest").over(in_order),
+            "is_first": F.row_number().over(in_order) == 1,
+            "is_repeat": F.col("value_mwh").eqNullSafe(F.lag("value_mwh").over(in_order)),
+            "generation": F.expr(f"IF({_IS_GENERATION}, value_mwh, NULL)"),
+            "load": F.expr(f"IF({_IS_LOAD}, value_mwh, NULL)"),
+        }
+    )
+    neighbours = {"earlier": F.lag("generation").over(in_order), "next_step": F.lead("step").over(in_order)}
+    return marked.where("is_first OR NOT is_repeat").withColumns(neighbours)

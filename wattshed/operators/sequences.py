@@ -30,11 +30,13 @@ def look_back(
     keys: Sequence[str],
     hours: int,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
+    reverse: bool = False,
 ) -> DataFrame:
     """Add window columns that look at most ``hours`` into the past.
 
     ``columns`` gets a window over one key in time order. Rows older than ``hours`` may or may
     not be in it, so frames must be bounded by :func:`hours_ago` or checked like :func:`previous`.
+    With ``reverse``, time runs backwards, so that the columns look ahead.
     """
     block_micros, reach = BLOCK_HOURS * MICROS_PER_HOUR, hours * MICROS_PER_HOUR
 
@@ -42,7 +44,7 @@ def look_back(
         return f"({micros} - pmod({micros}, {block_micros})) div {block_micros}"
 
     own, furthest = block_of("_micros"), block_of(f"(_micros + {reach})")
-    blocks = rows.withColumn("_micros", epoch_micros()).withColumn(
+    blocks = rows.withColumn("_micros", -epoch_micros() if reverse else epoch_micros()).withColumn(
         "_block", F.expr(f"explode(sequence({own}, {furthest}))")
     )
     window = Window.partitionBy(*keys, "_block").orderBy("_micros")

@@ -1,8 +1,11 @@
-"""The upsert, as the rows it changes: updates for known keys and inserts for the rest.
+"""The upsert: new measures for known keys, and new rows for the rest.
 
 Arrivals are reduced to one row per merge key before they meet the stored rows, so a key that is
-hot on both sides never multiplies. Updates come from an inner join, which can be broadcast or
-salted; a full outer join would allow neither.
+hot on both sides never multiplies. Updates come from a left join, which can be broadcast or salted;
+a full outer join would allow neither.
+
+A merged row remembers the arrivals that gave it its attributes and its measures. So a load that
+comes late, or comes again, leaves the same keyed rows as one load of all arrivals would.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,63 +15,88 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattshed.functions.frames import stack, union_all
-from wattshed.functions.months import MonthReader, MonthSizes, in_months, join_by_month, narrow_to
+from wattshed.functions.months import in_months, narrow_to
+from wattshed.functions.skew import salted_join
 from wattshed.operators.staging import Stage
-from wattshed.schemas import RawTable
+from wattshed.schemas import ARRIVAL, AUDIT_COLUMNS, RawTable
 
 # New rows are numbered in this many independent sequences, so no task numbers them all.
 ID_LANES = 16_384
 
 
 def collapse_arrivals(arrivals: DataFrame, table: RawTable, order: Sequence[str]) -> DataFrame:
-    """One row per merge key: attributes of its first arrival, measures and run of its last.
+    """One row per merge key: attributes of its ``first_arrival``, measures and run of its ``last_arrival``.
 
-    ``arrivals`` counts the rows behind each. A row without a timestamp has no key, so it stays
-    apart, told from the others by its place in the ``untimed_order``.
+    ``arrivals`` counts the rows behind each. A row without a timestamp has no key, so it stays apart.
     """
+
+    def arrival(end: str) -> str:
+        run_at, number, point, *_ = *(f"{end}.{name}" for name in order), 0
+        return f"CAST(struct({run_at}, {number}, {point}) AS {ARRIVAL})"
+
     untimed_order = F.when(F.col("timestamp_utc").isNull(), F.struct(*order))
-    ends = arrivals.groupBy(*table.merge_key, untimed_order.alias("untimed_order")).agg(
+    ends = arrivals.groupBy(*table.merge_key, untimed_order).agg(
         F.expr("count(*) AS arrivals"),
         F.expr(f"min(struct({', '.join([*order, *table.attributes])})) AS oldest"),
         F.expr(f"max(struct({', '.join([*order, *table.measures])})) AS newest"),
     )
     return ends.selectExpr(
         *table.merge_key,
-        "untimed_order",
         "arrivals",
         *(f"oldest.{name}" for name in table.attributes),
         *(f"newest.{name}" for name in table.measures),
         "newest.run_at AS ingested_at",
+        f"{arrival('oldest')} AS first_arrival",
+        f"{arrival('newest')} AS last_arrival",
     )
 
 
-def updated_rows(
-    stored: MonthReader, collapsed: DataFrame, sizes: MonthSizes, table: RawTable
+def merge_rows(
+    stored: DataFrame, collapsed: DataFrame, table: RawTable, load_no: int, first_id: int, hot: Sequence[int] = ()
 ) -> DataFrame:
-    """Every stored row whose key arrived, with the new measures; its other columns stay."""
-    overwritten = [*table.measures, "ingested_at"]
-    return join_by_month(
-        lambda months: stored(months).drop(*overwritten),
-        collapsed.select(*table.merge_key, *overwritten),
-        sizes,
-        table.merge_key,
-    )
+    """All rows after merging :func:`collapse_arrivals` into ``stored``. Those it writes get ``load_no``.
 
+    New ids start at ``first_id`` and depend on the rows alone, so a retried task gives the same ones.
+    ``hot`` are the keys that very many stored rows share.
+    """
+    load = collapsed.withColumn("load_no", F.lit(load_no))
+    updated = _updated(with_audit_columns(stored), load, table, hot)
+    return updated.unionByName(_inserted(stored, load, table, first_id))
+
+
+def with_audit_columns(stored: DataFrame) -> DataFrame:
+    """Raw rows with the audit columns, which a table lacks until its first merge."""
+    absent = [name for name in AUDIT_COLUMNS if name not in stored.columns]
+    return stored.withColumns({name: F.lit(None).cast(AUDIT_COLUMNS[name]) for name in absent})
+
+
+def _updated(stored: DataFrame, load: DataFrame, table: RawTable, hot: Sequence[int]) -> DataFrame:
+    """Every stored row. Any arrival overwrites the measures that a table was set up with, but no attribute."""
+    is_later = "new.last_arrival >= coalesce(last_arrival, new.last_arrival)"
+    is_earlier = "new.first_arrival < first_arrival"
+    taken_if = {
+        **dict.fromkeys([*table.measures, "ingested_at", "last_arrival"], is_later),
+        **dict.fromkeys([*table.attributes, "first_arrival"], is_earlier),
+        "load_no": f"{is_later} OR {is_earlier}",
+    }
+    offers = load.select(*table.merge_key, F.struct(*taken_if).alias("new"))
+    return salted_join(stored, offers, table.merge_key, hot, "record_id", "left").selectExpr(
+        *(
+            f"IF({taken_if[name]}, new.{name}, {name}) AS {name}" if name in taken_if else name
+            for name in (*table.columns, *AUDIT_COLUMNS)
+        )
+    )
 
-def inserted_rows(
-    collapsed: DataFrame, updated: DataFrame, table: RawTable, first_id: int
-) -> DataFrame:
-    """The keys that matched nothing, and every arrival without a timestamp, with new ids.
 
-    Ids start at ``first_id`` and depend on the rows alone, so a retried task gives the same ones.
-    """
-    matched = updated.select(*table.merge_key).distinct().hint("merge")
-    new_rows = collapsed.join(matched, table.merge_key, "left_anti")
-    identity = [*table.merge_key, "untimed_order"]
-    laned = new_rows.withColumn("lane", F.pmod(F.xxhash64(*identity), F.lit(ID_LANES)))
+def _inserted(stored: DataFrame, load: DataFrame, table: RawTable, first_id: int) -> DataFrame:
+    """The keys that match nothing, and every arrival without a timestamp."""
+    key = table.merge_key
+    matched = stored.select(*key).join(load, key, "left_semi").distinct().hint("merge")
+    identity = [*key, "first_arrival"]
+    laned = load.join(matched, key, "left_anti").withColumn("lane", F.pmod(F.xxhash64(*identity), F.lit(ID_LANES)))
     place = F.row_number().over(Window.partitionBy("lane").orderBy(*identity)).cast("long") - 1
     record_id = place * ID_LANES + F.col("lane") + first_id
-    return laned.withColumn("record_id", record_id).selectExpr(*table.columns)
+    return laned.withColumn("record_id", record_id).selectExpr(*table.columns, *AUDIT_COLUMNS)
 
 
 def counts_by_run(staged: DataFrame, stage: Stage, stored: Mapping[RawTable, DataFrame]) -> DataFrame:
@@ -95,7 +123,7 @@ def counts_by_run(staged: DataFrame, stage: Stage, stored: Mapping[RawTable, Dat
 
     arrivals = rows.where(is_keyed).select(*key, "run_at")
     history = stack("target", {table.target: stored[table] for table in stage.tables})
-    known = narrow_to(partial(in_months, history.select(*key)), arrivals.drop("run_at"))
+    known = narrow_to(partial(in_months, history.select(*key)), arrivals.drop("run_at").distinct())
     new_keys = (
         union_all([arrivals, known])
         .groupBy(*key)

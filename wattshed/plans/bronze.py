@@ -12,7 +12,6 @@ from wattshed.schemas import ID, SCHEMAS
 from wattshed.session import run_together
 from wattshed.sources.tables import table_path
 from wattshed.storage.lake import Lake
-from wattshed.storage.table import FULL
 
 
 def set_up_bronze(lake: Lake, inputs: Mapping[str, DataFrame]) -> None:
@@ -29,18 +28,12 @@ def set_up_bronze(lake: Lake, inputs: Mapping[str, DataFrame]) -> None:
 def load_table(lake: Lake, name: str, rows: DataFrame) -> None:
     """Make ``rows`` the content of a bronze table, with its declared schema.
 
-    A row with text over the limit is set aside whole, never cut. Nothing is shuffled: each task
-    writes its own rows to their months, and the table's first compaction evens the files out.
+    A row with text over the limit is set aside whole, never cut.
     """
     typed = rows.to(SCHEMAS[name])
     too_long = is_too_long(typed.columns)
-    table = lake.table(name)
-    draft, _ = run_together(
-        lake.spark,
-        lambda: table.write(typed.where(~too_long), FULL, rebalance=False),
-        lambda: lake.refused(name).replace(typed.where(too_long)),
-    )
-    table.commit(draft)
+    lake.refused(name).replace(typed.where(too_long))
+    lake.table(name).replace(typed.where(~too_long))
 
 
 def bronze_inventory(lake: Lake, names: Sequence[str]) -> DataFrame:

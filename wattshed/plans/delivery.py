@@ -1,20 +1,15 @@
 """Take each load at most once, however often its job is started.
 
-A table notes in each commit how far it has come in every feed. As the note and the rows become
-visible together, a restarted job can tell from the table alone what is still to be done.
+A table notes how far it has come in every feed. As the note and the rows become visible together, a
+restarted job can tell from the table alone what is still to be done.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import instant
-from wattshed.functions.frames import union_all
 from wattshed.storage.table import Table
 
 
@@ -23,74 +18,23 @@ class Delivery:
     """A load that tables take whole or not at all.
 
     Attributes:
-        marks: per feed, the position that it reaches with this load, such as a stream's batch
-            number. A load without marks is new every time.
+        marks: per feed, the number of this load, such as a stream's batch number. A load without
+            marks is new every time.
     """
 
-    marks: Mapping[str, int | str] = field(default_factory=dict)
+    marks: Mapping[str, int] = field(default_factory=dict)
 
     def is_in(self, table: Table) -> bool:
-        """Whether the table has taken all of this load already."""
-        notes = table.notes
-        reached = [feed in notes and notes[feed] >= mark for feed, mark in self.marks.items()]
-        return bool(reached) and all(reached)
-
-    def state_before(self, table: Table) -> Table:
-        """The table as it stood before it took this load."""
-        while self.is_in(table):
-            table = table.previous()
-        return table
-
-    def new_rows(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows of this load that the table has not taken yet."""
-        return rows
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a log table, unless an earlier attempt did."""
-        if not self.is_in(table):
-            table.append(self.new_rows(table, rows), self.marks)
+        """Whether the table has taken this load already."""
+        return bool(self.marks) and all(table.notes.get(feed, -1) >= mark for feed, mark in self.marks.items())
 
 
 NEW_LOAD = Delivery()
 
 
-@dataclass(frozen=True)
-class RunDelivery(Delivery):
-    """Whole loader runs, marked by the newest ``run_at``. A table skips the runs it already has.
-
-    Attributes:
-        feeds: for each ``job_kind`` that is loaded, the feed under which tables note it.
-    """
-
-    feeds: Mapping[str, str] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, replies: Iterable[DataFrame], feeds: Mapping[str, str]) -> "RunDelivery":
-        """The delivery that reaches the newest landed run of each job kind."""
-        runs = union_all(rows.select("job_kind", "run_at") for rows in replies)
-        newest = runs.agg(
-            *(F.max(F.when(F.col("job_kind") == kind, F.col("run_at"))) for kind in feeds)
-        ).first()
-        marks = {
-            feed: run_at.isoformat(timespec="microseconds")
-            for feed, run_at in zip(feeds.values(), newest, strict=True)
-            if run_at is not None
-        }
-        return cls(marks, feeds)
-
-    def part(self, name: str) -> "RunDelivery":
-        """A named share of these runs, which tables note apart from the whole."""
-        marks = {f"{feed}, {name}": mark for feed, mark in self.marks.items()}
-        return RunDelivery(marks, {kind: f"{feed}, {name}" for kind, feed in self.feeds.items()})
-
-    def new_rows(self, table: Table, rows: DataFrame) -> DataFrame:
-        def is_reached(mark: str | None) -> Column:
-            return F.col("run_at") <= instant(datetime.fromisoformat(mark)) if mark else F.lit(False)
-
-        wanted = [
-            (F.col("job_kind") == kind)
-            & is_reached(self.marks.get(feed))
-            & ~is_reached(table.notes.get(feed))
-            for kind, feed in self.feeds.items()
-        ]
-        return rows.where(reduce(or_, wanted))
+def log_once(log: Table, rows: DataFrame, identity: Sequence[str] | None = None) -> None:
+    """Add the rows that a log doesn't have yet, as told by the columns ``identity`` or by all."""
+    if log.exists:
+        entry = F.struct(*(identity or rows.columns))
+        rows = rows.join(log.read().select(entry.alias("logged")), entry == F.col("logged"), "left_anti")
+    log.append(rows)

@@ -1,9 +1,14 @@
 """The loaders: from landed replies to merged raw tables.
 
-The hourly loader takes each filter's latest chunk and each location's weather. The backfill
-takes every listed chunk from a cutoff on. Both skip what is unusable and say so, and both can be
-started again at any point: they load only the runs that a table doesn't have yet. Runs must land
-in order, and each must have finished landing before it is loaded.
+The hourly loader takes each filter's latest chunk and each location's weather. The backfill takes
+every listed chunk from a cutoff on. Both skip what is unusable and say so.
+
+``taken_replies`` lists every reply that a loader has seen. Any other one is new, however late it
+lands, and the request that it answers is worked out again with all its replies. As merges don't
+depend on their order, the raw tables end as if everything had been loaded together.
+
+A load has three steps: stage its rows and note its replies as taken, merge them, and enter it in
+``load_log``. A loader that was stopped in between finishes that load before it starts the next.
 """
 
 import logging
@@ -18,15 +23,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import as_utc, instant
-from wattshed.functions.frames import literal_rows
+from wattshed.functions.frames import conform, literal_rows, stack
+from wattshed.functions.months import month_number
 from wattshed.operators.staging import GRID_POINTS, WEATHER_POINTS, Stage
-from wattshed.plans.delivery import RunDelivery
+from wattshed.plans.delivery import Delivery, log_once
 from wattshed.plans.merge import MergeCounts, merge_staged
 from wattshed.session import cached, run_together
 from wattshed.sources import chunks, points, skipped
-from wattshed.sources.chunks import BACKFILL, BACKFILL_START, HOURLY
+from wattshed.sources.chunks import BACKFILL, BACKFILL_START, HOURLY, INDEX_REQUEST
 from wattshed.sources.landing import read_landed
-from wattshed.sources.replies import FORMATS, GRID_PAYLOADS, SERIES, parse_replies, unusable_replies
+from wattshed.sources.replies import (
+    FORMATS,
+    GRID_PAYLOADS,
+    REPLY_COLUMNS,
+    REPLY_ID,
+    SERIES,
+    parse_replies,
+    unusable_replies,
+)
 from wattshed.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -34,88 +48,83 @@ log = logging.getLogger(__name__)
 # Landed replies by payload table. ``weather_payloads`` may be left out.
 Replies = Mapping[str, DataFrame]
 
+_LOAD = "load"
+
 
 @dataclass(frozen=True)
-class StagedRuns:
-    """The typed rows of the runs that are still to be merged, read from the staging tables."""
+class Batch:
+    """Staged rows that each raw table takes in one piece."""
 
-    delivery: RunDelivery
+    delivery: Delivery
     rows: Mapping[Stage, DataFrame]
 
-    def batches(self, count: int) -> list["StagedRuns"]:
-        """The rows dealt out by month: batches share no key, and none reads another's history."""
-        if count == 1:
-            return [self]
-        dealt_to = F.expr(f"pmod(year(timestamp_utc) * 12 + month(timestamp_utc) - 1, {count})")
-        return [
-            StagedRuns(
-                self.delivery.part(f"batch {batch + 1} of {count}"),
-                {stage: rows.where(dealt_to == batch) for stage, rows in self.rows.items()},
-            )
-            for batch in range(count)
-        ]
-
 
 def ingest_hourly(lake: Lake, replies: Replies) -> list[MergeCounts]:
-    """Load the new hourly runs into the generation, load and weather tables."""
-    return _load(lake, stage_runs(lake, replies, [HOURLY]))
+    """Load the new replies of hourly runs into the generation, load and weather tables."""
+    return _load(lake, replies, [HOURLY])
 
 
-def ingest_all(
-    lake: Lake, replies: Replies, cutoff: datetime = BACKFILL_START
-) -> list[MergeCounts]:
-    """Load the new runs of both kinds as one sequence, so that the later run wins."""
-    return _load(lake, stage_runs(lake, replies, [HOURLY, BACKFILL], cutoff))
+def ingest_all(lake: Lake, replies: Replies, cutoff: datetime = BACKFILL_START) -> list[MergeCounts]:
+    """Load the new replies of both kinds of run. The later run wins, whatever its kind."""
+    return _load(lake, replies, [HOURLY, BACKFILL], cutoff)
 
 
 def backfill_history(
     lake: Lake, replies: Replies, cutoff: datetime = BACKFILL_START, batches: int = 1
 ) -> list[MergeCounts]:
-    """Load the new backfill runs from ``cutoff`` on.
+    """Load the new replies of backfill runs from ``cutoff`` on. With another cutoff, all are new again.
 
-    Each of the ``batches`` is committed on its own, which bounds what a failure costs.
+    Each of the ``batches`` is stored on its own, which bounds what a failure costs.
     """
     if batches < 1:
         raise ValueError("a backfill needs at least one batch")
-    grid = {name: replies[name] for name in GRID_PAYLOADS}
-    return _load(lake, stage_runs(lake, grid, [BACKFILL], cutoff), batches)
+    return _load(lake, {name: replies[name] for name in GRID_PAYLOADS}, [BACKFILL], cutoff, batches)
 
 
-def stage_runs(
-    lake: Lake, replies: Replies, job_kinds: Iterable[str], cutoff: datetime = BACKFILL_START
-) -> StagedRuns:
-    """Parse the runs that the load log doesn't have, and write their rows to staging tables.
+def stage_load(
+    lake: Lake, replies: Replies, job_kinds: Iterable[str], cutoff: datetime = BACKFILL_START, batches: int = 1
+) -> list[Batch]:
+    """The batches of the unfinished load, if there is one. Otherwise stage the new replies as a load.
 
-    Only the chunks that an index asks for are parsed, and each once; a restart finds them staged.
-    Bad replies go to ``quarantine``, and requests that gave nothing to ``skipped_requests``.
+    Only the chunks that an index asks for are parsed. Bad replies go to ``quarantine``, and requests
+    that gave nothing to ``skipped_requests``.
     """
-    feeds = {HOURLY: "hourly runs", BACKFILL: f"backfill runs from {as_utc(cutoff)}"}
+    if unfinished := _unfinished_batches(lake):
+        return unfinished
     landed = {
         name: rows if "job_kind" in rows.columns else rows.withColumn("job_kind", F.lit(HOURLY))
         for name, rows in replies.items()
     }
-    delivery = RunDelivery.of(landed.values(), {kind: feeds[kind] for kind in job_kinds})
-    load_log = lake.table("load_log")
-    if not delivery.marks or delivery.is_in(load_log):
-        return StagedRuns(delivery, {})
-
-    stages = [GRID_POINTS, WEATHER_POINTS] if "weather_payloads" in landed else [GRID_POINTS]
-    outputs = [*(stage.name for stage in stages), "quarantine", "skipped_requests"]
-    if not all(delivery.is_in(lake.table(name)) for name in outputs):
-        new = {name: delivery.new_rows(load_log, rows) for name, rows in landed.items()}
-        _write_stages(lake, new, delivery, cutoff)
-    return StagedRuns(delivery, {stage: lake.read(stage.name) for stage in stages})
-
-
-def merge_runs(lake: Lake, staged: StagedRuns) -> list[MergeCounts]:
-    """Merge staged runs into the raw tables that don't have them yet."""
-    merges = [
-        partial(merge_staged, lake, stage, rows, staged.delivery)
-        for stage, rows in staged.rows.items()
-    ]
+    taken = lake.table("taken_replies")
+    new = conform(stack("source_table", landed), REPLY_COLUMNS).where(F.col("job_kind").isin(*job_kinds))
+    new = new.withColumn("scope", F.when(F.col("job_kind") == BACKFILL, f"from {as_utc(cutoff)}").otherwise("latest"))
+    if taken.exists:
+        new = new.join(taken.read(), [*REPLY_ID, "scope"], "left_anti")
+    (first_run, last_run), noted = run_together(
+        lake.spark, new.agg(F.min("run_at"), F.max("run_at")).first, partial(taken.write, new)
+    )
+    if last_run is None:
+        log.info("no new replies to load")
+        return []
+
+    is_recent = F.col("run_at") >= instant(first_run)
+    stages = _write_stages(lake, {name: rows.where(is_recent) for name, rows in landed.items()}, noted.rows, cutoff)
+    load = {_LOAD: taken.notes.get(_LOAD, 0) + 1, "batches": batches, "last_run_at": last_run.isoformat()}
+    taken.append(noted, {**load, "stages": [stage.name for stage in stages]})
+    return _unfinished_batches(lake)
+
+
+def merge_batch(lake: Lake, batch: Batch) -> list[MergeCounts]:
+    """Merge a batch into the raw tables that don't have it yet."""
+    merges = [partial(merge_staged, lake, stage, rows, batch.delivery) for stage, rows in batch.rows.items()]
     return list(chain.from_iterable(run_together(lake.spark, *merges)))
 
 
+def quarantine(lake: Lake, parsed: Replies) -> None:
+    """Keep the bad ones among parsed replies, each once however often it lands."""
+    log_once(lake.table("quarantine"), unusable_replies(parsed), REPLY_ID)
+
+
 def load_landing_folder(lake: Lake, folder: str) -> None:
     """Read a landing folder of series replies into typed tables, whichever filters they are for.
 
@@ -129,11 +138,45 @@ def load_landing_folder(lake: Lake, folder: str) -> None:
             lake.spark,
             lambda: lake.table("landed_points").replace(values, rebalance=False),
             lambda: lake.table("landed_replies").replace(series.drop("body", "payload")),
-            lambda: lake.table("quarantine").append(unusable_replies({name: series})),
+            lambda: quarantine(lake, {name: series}),
+        )
+
+
+def _load(
+    lake: Lake, replies: Replies, job_kinds: Iterable[str], cutoff: datetime = BACKFILL_START, batches: int = 1
+) -> list[MergeCounts]:
+    resumed = _finish(lake, _unfinished_batches(lake))
+    return resumed + _finish(lake, stage_load(lake, replies, job_kinds, cutoff, batches))
+
+
+def _unfinished_batches(lake: Lake) -> list[Batch]:
+    """The staged rows, dealt out by month: batches share no key, and none rewrites another's history."""
+    load = lake.table("taken_replies").notes
+    if load.get(_LOAD) == lake.table("load_log").notes.get(_LOAD):
+        return []
+    staged = {stage: lake.read(stage.name) for stage in (GRID_POINTS, WEATHER_POINTS) if stage.name in load["stages"]}
+    dealt_to = F.pmod(F.floor(month_number() / 100) * 12 + month_number() % 100 - 1, F.lit(load["batches"]))
+    return [
+        Batch(
+            Delivery({f"loader batch {number + 1}": load[_LOAD]}),
+            {stage: rows.where(dealt_to == number) for stage, rows in staged.items()},
         )
+        for number in range(load["batches"])
+    ]
+
+
+def _finish(lake: Lake, batches: list[Batch]) -> list[MergeCounts]:
+    counts = [count for batch in batches for count in merge_batch(lake, batch)]
+    if batches:
+        load = lake.table("taken_replies").notes
+        entry = {_LOAD: load[_LOAD], "last_run_at": instant(datetime.fromisoformat(load["last_run_at"]))}
+        report = literal_rows(lake.spark, (entry | asdict(count) for count in counts))
+        lake.table("load_log").append(report, {_LOAD: load[_LOAD]})
+    return counts
 
 
-def _write_stages(lake: Lake, landed: Replies, delivery: RunDelivery, cutoff: datetime) -> None:
+def _write_stages(lake: Lake, landed: Replies, new: DataFrame, cutoff: datetime) -> list[Stage]:
+    """Stage the rows of the requests that have a ``new`` reply."""
     with ExitStack() as caches:
         parsed = {}
 
@@ -141,43 +184,25 @@ def _write_stages(lake: Lake, landed: Replies, delivery: RunDelivery, cutoff: da
             parsed[name] = caches.enter_context(cached(parse_replies(rows, FORMATS[name])))
             return parsed[name]
 
-        indexes = parse("index_payloads", landed["index_payloads"].distinct())
-        wanted = chunks.wanted_chunks(indexes, lake.read("filter_ref"), cutoff)
-        caches.enter_context(cached(wanted))
+        indexes = parse("index_payloads", landed["index_payloads"].join(new, INDEX_REQUEST, "left_semi").distinct())
+        wanted = caches.enter_context(cached(chunks.wanted_chunks(indexes, lake.read("filter_ref"), cutoff)))
         series = parse("series_payloads", chunks.replies_for(wanted, landed["series_payloads"]))
         in_scope = (F.col("job_kind") != BACKFILL) | (F.col("timestamp_utc") >= instant(cutoff))
         staged = {GRID_POINTS: points.grid_points(series).where(in_scope)}
         skips = [skipped.filters(indexes, wanted), skipped.chunks(wanted, series)]
 
         if "weather_payloads" in landed:
-            locations = lake.read("weather_locations")
-            forecasts = parse("weather_payloads", landed["weather_payloads"].distinct())
-            weather = points.forecast_points(points.last_good_forecasts(forecasts), locations)
-            staged[WEATHER_POINTS] = weather.withColumn("job_kind", F.lit(HOURLY))
+            locations, request = lake.read("weather_locations"), ["run_at", "location_name"]
+            forecasts = parse("weather_payloads", landed["weather_payloads"].join(new, request, "left_semi").distinct())
+            # A forecast that was merged before would store its rows without a time once more.
+            unseen = points.last_good_forecasts(forecasts).join(new, [*request, "fetch_id"], "left_semi")
+            staged[WEATHER_POINTS] = points.forecast_points(unseen, locations)
             skips.append(skipped.locations(forecasts, locations))
 
         run_together(
             lake.spark,
-            *(
-                partial(lake.table(stage.name).replace, rows, delivery.marks, rebalance=False)
-                for stage, rows in staged.items()
-            ),
-            lambda: delivery.append(lake.table("quarantine"), unusable_replies(parsed)),
-            lambda: delivery.append(lake.table("skipped_requests"), skipped.report(*skips)),
+            *(partial(lake.table(stage.name).replace, rows, rebalance=False) for stage, rows in staged.items()),
+            lambda: quarantine(lake, parsed),
+            lambda: log_once(lake.table("skipped_requests"), skipped.report(*skips)),
         )
-
-
-def _load(lake: Lake, staged: StagedRuns, batches: int = 1) -> list[MergeCounts]:
-    """Merge staged runs, then enter them in ``load_log``, which marks the load as finished."""
-    if not staged.rows:
-        log.info("no new runs to load")
-        return []
-    counts = [count for batch in staged.batches(batches) for count in merge_runs(lake, batch)]
-    marks = staged.delivery.marks
-    entry = {
-        "feeds": ", ".join(marks),
-        "last_run_at": instant(datetime.fromisoformat(max(marks.values()))),
-    }
-    report = literal_rows(lake.spark, (entry | asdict(count) for count in counts))
-    lake.table("load_log").append(report, marks, rebalance=False)
-    return counts
+    return list(staged)

@@ -54,9 +54,8 @@ def hourly_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES, *REGISTRY_NAMES)
     replies = read_payload_tables(spark, data_dir)
-    staged = ingest.stage_runs(lake, replies, [HOURLY])
-    if staged.rows:
-        merge_into(lake, GENERATION, GRID_POINTS, staged.rows[GRID_POINTS], staged.delivery)
+    for batch in ingest.stage_load(lake, replies, [HOURLY]):
+        merge_into(lake, GENERATION, GRID_POINTS, batch.rows[GRID_POINTS], batch.delivery)
 
     ingest.ingest_hourly(lake, replies)
     return stack("table_name", {table.name: _series_summary(lake, table) for table in RAW_TABLES})
@@ -80,8 +79,8 @@ def backfill_resume(
     """
     lake = clone_to_scratch_lake(spark, data_dir, *GRID_NAMES, "filter_ref")
     replies = read_payload_tables(spark, data_dir, *GRID_PAYLOADS)
-    first_batch, _ = ingest.stage_runs(lake, replies, [BACKFILL], cutoff).batches(2)
-    ingest.merge_runs(lake, first_batch)
+    for batch in ingest.stage_load(lake, replies, [BACKFILL], cutoff, batches=2)[:1]:
+        ingest.merge_batch(lake, batch)
 
     ingest.backfill_history(lake, replies, cutoff, batches=2)
     timed = stored_grid_rows(lake).where("timestamp_utc IS NOT NULL").select("*", month_start())

@@ -1,26 +1,32 @@
-"""Merge staged rows into the stored raw tables."""
+"""Merge staged rows into the stored raw tables.
+
+A merge rewrites the months that it has rows for. Where a few corrections for old months come with
+every run, hold them back with :func:`hold_old_rows`, and let :func:`merge_held` take many at once.
+"""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.months import MonthSizes, month_number, narrow_to
+from wattshed.functions.months import in_months, month_number, months_of
+from wattshed.functions.skew import hot_keys
 from wattshed.operators import revisions, upsert
 from wattshed.operators.staging import Stage, by_category, key_conflicts
-from wattshed.plans.delivery import NEW_LOAD, Delivery
-from wattshed.schemas import GRID_TABLES, RawTable
+from wattshed.plans.delivery import NEW_LOAD, Delivery, log_once
+from wattshed.schemas import AUDIT_COLUMNS, GRID_TABLES, RawTable
 from wattshed.session import cached, run_together
 from wattshed.storage.lake import Lake
-from wattshed.storage.table import CHANGE, CHANGED, DELETE, INSERT, UPDATE, Draft, Table, changed_sizes
+from wattshed.storage.table import Notes, Table
 
 log = logging.getLogger(__name__)
 
-# Notes on a raw table: the ids given by its latest merge lie from the first to below the second.
-_FIRST_ID, _NEXT_ID = "first_record_id", "next_record_id"
+# What merges note on a raw table.
+_LOAD_NO, _NEXT_ID, HOT_KEYS = "load_no", "next_record_id", "hot_keys"
 
 
 class RepeatedKeyError(ValueError):
@@ -42,7 +48,7 @@ def store_stage(lake: Lake, stage: Stage, rows: DataFrame) -> None:
     run_together(
         lake.spark,
         lambda: lake.table(stage.name).replace(stage.accepted(rows), rebalance=False),
-        lambda: lake.refused(stage.name).append(stage.refused(rows)),
+        lambda: log_once(lake.refused(stage.name), stage.refused(rows)),
     )
 
 
@@ -51,9 +57,10 @@ def merge_staged(
 ) -> list[MergeCounts]:
     """Update the measures of known keys, insert the rest, and set refused rows aside.
 
-    Each raw table is committed on its own, and one that gets no rows isn't touched. Where a key
-    arrives several times the last arrival wins; with ``strict``, a key that is repeated within
-    one run raises :class:`RepeatedKeyError` before anything is written.
+    Each raw table is switched on its own, and one that gets no rows isn't touched. Where a key
+    arrives several times the last arrival wins, in whichever order the loads are merged. With
+    ``strict``, a key that is repeated within one run raises :class:`RepeatedKeyError` before
+    anything is written.
     """
     stage.check_schema(rows)
     if strict and (conflict := key_conflicts(stage.accepted(rows), stage).first()):
@@ -63,7 +70,7 @@ def merge_staged(
         refused = stage.refused(rows)
         if count := refused.count():
             log.warning("%s: %d rows refused", stage.name, count)
-            delivery.append(lake.refused(stage.name), refused)
+            log_once(lake.refused(stage.name), refused)
 
     merges = [partial(merge_into, lake, table, stage, rows, delivery) for table in stage.tables]
     *counts, _ = run_together(lake.spark, *merges, set_refused_aside)
@@ -73,20 +80,78 @@ def merge_staged(
 def merge_into(
     lake: Lake, table: RawTable, stage: Stage, rows: DataFrame, delivery: Delivery = NEW_LOAD
 ) -> MergeCounts:
-    """Merge the accepted rows that are meant for one raw table, in one commit."""
+    """Merge the accepted rows that are meant for one raw table, all or nothing."""
     stored = lake.table(table.name)
     if delivery.is_in(stored):
         return MergeCounts(table.name)
+
     arrivals = stage.accepted(rows).where(stage.target() == table.target)
-    counts = _upsert(stored, table, delivery.new_rows(stored, arrivals), stage.order, delivery)
+    with cached(upsert.collapse_arrivals(arrivals, table, stage.order)) as collapsed:
+        by_month = collapsed.groupBy(month_number()).agg(F.sum("arrivals"))
+        sizes, notes = run_together(lake.spark, by_month.collect, partial(merge_notes, stored, table))
+        if not sizes:
+            return MergeCounts(table.name)
+        fetched, load_no, first_id = dict(sizes), last_load(stored) + 1, notes[_NEXT_ID]
+        merged = upsert.merge_rows(stored.read(fetched), collapsed, table, load_no, first_id, notes[HOT_KEYS])
+        written = stored.write(merged)
+
+    is_new = F.col("record_id") >= first_id
+    own = written.rows.where(F.col("load_no") == load_no)
+    inserted, updated, last_id = own.agg(F.count_if(is_new), F.count_if(~is_new), F.max("record_id")).first()
+    progress = {_LOAD_NO: load_no, _NEXT_ID: last_id + 1 if inserted else first_id}
+    stored.replace_months(written, fetched, {**notes, **progress, **delivery.marks})
+
+    counts = MergeCounts(table.name, sum(fetched.values()), inserted, updated)
     log.info("%s", counts)
     return counts
 
 
+def hold_old_rows(lake: Lake, stage: Stage, rows: DataFrame, max_age: timedelta | None) -> DataFrame:
+    """Keep the rows that lie more than ``max_age`` before their run for later, and return the others."""
+    if max_age is None:
+        return rows
+    is_old = (F.col("timestamp_utc") < F.col("run_at") - max_age).eqNullSafe(True)
+    lake.held(stage.name).append(rows.where(is_old))
+    return rows.where(~is_old)
+
+
+def merge_held(lake: Lake, stage: Stage) -> list[MergeCounts]:
+    """Merge the held rows month by month. The tables end as if none had been held back.
+
+    All of them have a key, so it does no harm if some are held or merged twice after a failure.
+    """
+    held = lake.held(stage.name)
+    if not held.exists:
+        return []
+    rows = held.read()
+    counts = [count for month in months_of(rows) for count in merge_staged(lake, stage, in_months(rows, [month]))]
+    held.replace(rows.limit(0))
+    return counts
+
+
+def merge_notes(stored: Table, table: RawTable) -> Notes:
+    """A raw table's notes, with its first free id and its hot keys.
+
+    Only the first merge has to scan the table for these. Merges keep the id up to date, and never
+    add a repeat of a key.
+    """
+    if _NEXT_ID in stored.notes:
+        return stored.notes
+    rows = stored.read()
+    largest, hot = run_together(
+        stored.spark, rows.agg(F.max("record_id")).first, partial(hot_keys, rows, table.merge_key)
+    )
+    return {**stored.notes, _NEXT_ID: (largest[0] or 0) + 1, HOT_KEYS: hot}
+
+
+def last_load(stored: Table) -> int:
+    """The ``load_no`` of the latest merge into a table; 0 before the first."""
+    return stored.notes.get(_LOAD_NO, 0)
+
+
 def preview_merge(lake: Lake, staged: DataFrame) -> None:
     """Replace ``merge_preview`` with the hours that merging the staged grid rows would change."""
-    with revisions.touched_hours(partial(stored_grid_rows, lake), staged) as nearby:
-        lake.table("merge_preview").replace(revisions.restated_hours(nearby, staged))
+    lake.table("merge_preview").replace(revisions.restated_hours(partial(stored_grid_rows, lake), staged))
 
 
 def record_value_history(lake: Lake, staged: DataFrame) -> None:
@@ -97,7 +162,7 @@ def record_value_history(lake: Lake, staged: DataFrame) -> None:
 
 def stored_grid_rows(lake: Lake, months: Collection[int] | None = None) -> DataFrame:
     """The rows of both raw grid tables, with their table's ``category``."""
-    return by_category({table: lake.table(table.name).read(months) for table in GRID_TABLES})
+    return by_category({table: lake.read(table.name, months) for table in GRID_TABLES})
 
 
 def merged_grid_rows(lake: Lake) -> DataFrame:
@@ -105,72 +170,7 @@ def merged_grid_rows(lake: Lake) -> DataFrame:
     return by_category({table: merged_rows(lake.table(table.name)) for table in GRID_TABLES})
 
 
-def merged_rows(table: Table, since: int = 1) -> DataFrame:
-    """The stored rows that merges wrote after version ``since``, with ``is_new`` for inserts."""
-    commits = table.changes_since(since)
-    if commits is None:
-        raise ValueError(f"the table was rewritten after version {since}")
-    first_ids = [commit.notes[_FIRST_ID] for commit in commits if _FIRST_ID in commit.notes]
-    written = table.read_changes(commits).where(F.col(CHANGE) != DELETE).drop(CHANGE)
-    return written.withColumn("is_new", F.col("record_id") >= min(first_ids, default=0))
-
-
-def altered_rows(before: Table, after: Table) -> DataFrame:
-    """The rows of a table's later state that its earlier state lacks, in any column."""
-    commits = after.changes_since(before.version)
-    if commits is None:
-        return after.read().exceptAll(before.read())
-    written = after.read_changes(commits).where(F.col(CHANGE) != DELETE).drop(CHANGE)
-    keys = written.select(*after.key, "timestamp_utc")
-    return written.exceptAll(narrow_to(before.read, keys, changed_sizes(commits)))
-
-
-def delete_rows(stored: Table, rows: DataFrame, sizes: MonthSizes) -> None:
-    """Delete rows from a raw table. Their ids stay taken, as derived tables know rows by them."""
-    stored.apply(rows.withColumn(CHANGE, F.lit(DELETE)), sizes, {_NEXT_ID: _first_free_id(stored)})
-
-
-def _upsert(
-    stored: Table, table: RawTable, arrivals: DataFrame, order: Sequence[str], delivery: Delivery
-) -> MergeCounts:
-    with cached(upsert.collapse_arrivals(arrivals, table, order)) as collapsed:
-        by_month = collapsed.groupBy(month_number()).agg(F.count("*"), F.sum("arrivals"))
-        months, first_id = run_together(
-            stored.spark, by_month.collect, partial(_first_free_id, stored)
-        )
-        if not months:
-            return MergeCounts(table.name)
-        sizes = {month: keys for month, keys, _ in months}
-        with cached(upsert.updated_rows(stored.read, collapsed, sizes, table)) as updated:
-            inserted = upsert.inserted_rows(collapsed, updated, table, first_id)
-            # Inserts come out of a shuffle; updates lie scattered over the tasks of a long scan.
-            updates = updated.withColumn(CHANGE, F.lit(UPDATE)).hint("rebalance", "record_id")
-            changes = updates.unionByName(inserted.withColumn(CHANGE, F.lit(INSERT)))
-            draft = stored.write(changes, CHANGED, rebalance=False)
-    fetched = sum(rows for _, _, rows in months)
-    return MergeCounts(table.name, fetched, *_commit(stored, draft, first_id, delivery))
-
-
-def _commit(stored: Table, draft: Draft, first_id: int, delivery: Delivery) -> tuple[int, int]:
-    """Count what was written and commit it. Returns the rows inserted and updated."""
-    months = (
-        stored.read_draft(draft)
-        .groupBy(month_number().alias("month"))
-        .agg(
-            F.expr(f"count_if({CHANGE} = '{INSERT}') AS inserts"),
-            F.expr(f"count_if({CHANGE} = '{UPDATE}') AS updates"),
-            F.expr("max(record_id) AS last_id"),
-        )
-        .collect()
-    )
-    next_id = max(first_id, *(row.last_id + 1 for row in months))
-    notes = {**delivery.marks, _FIRST_ID: first_id, _NEXT_ID: next_id}
-    stored.commit(draft, notes, {row.month: row.inserts + row.updates for row in months})
-    return sum(row.inserts for row in months), sum(row.updates for row in months)
-
-
-def _first_free_id(stored: Table) -> int:
-    """Only a table's first merge has to scan its ids; later ones find the next one noted."""
-    if _NEXT_ID in stored.notes:
-        return stored.notes[_NEXT_ID]
-    return (stored.read().agg(F.max("record_id")).first()[0] or 0) + 1
+def merged_rows(stored: Table, after_load: int = 0) -> DataFrame:
+    """The rows that merges wrote after a load, with ``is_new`` unless the table was set up with them."""
+    written = upsert.with_audit_columns(stored.read()).where(F.col("load_no") > after_load)
+    return written.withColumn("is_new", F.col("first_arrival").isNotNull()).drop(*AUDIT_COLUMNS)

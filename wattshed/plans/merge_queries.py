@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.frames import stack
 from wattshed.functions.numbers import decimals_to_doubles, sum_readings
-from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE, by_category, staged_problems
+from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE, staged_problems
 from wattshed.plans.bronze import bronze_inventory, clone_to_scratch_lake, set_up_bronze
 from wattshed.plans.merge import (
-    altered_rows,
     merge_staged,
+    merged_grid_rows,
     preview_merge,
     record_value_history,
     store_stage,
     stored_grid_rows,
 )
-from wattshed.schemas import GRID_NAMES, GRID_TABLES, RAW_NAMES, WEATHER
+from wattshed.schemas import GRID_NAMES, RAW_NAMES, WEATHER
 from wattshed.session import run_together
 from wattshed.sources.tables import read_table
 from wattshed.storage.lake import Lake
@@ -67,9 +67,9 @@ def upsert_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = read_table(spark, data_dir, GRID_STAGE.name)
     before = stored_grid_rows(lake)
     merge_staged(lake, GRID_STAGE, staged)
-    after_first, first = stored_grid_rows(lake), {table: lake.table(table.name) for table in GRID_TABLES}
+    after_first, written_first = stored_grid_rows(lake), merged_grid_rows(lake)
     merge_staged(lake, GRID_STAGE, staged)
-    altered = by_category({table: altered_rows(first[table], lake.table(table.name)) for table in first})
+    altered = merged_grid_rows(lake).exceptAll(written_first)
 
     key, is_keyed = ["category", "filter_id"], "timestamp_utc IS NOT NULL"
     size, energy = F.count("*").alias("size"), sum_readings(is_keyed).alias("total_mwh")

@@ -1,33 +1,29 @@
 """Bring the stored silver and gold tables up to date with the raw tables.
 
-A derived table notes the version of each input that it was built from. A refresh reads what the
-inputs changed since, and recomputes only those rows or hours. It rebuilds the table when there is
-no such trail: on the first run, or after an input was rewritten. A refresh that was interrupted
-needs no repair; the next one picks up wherever each table stands.
+A merge stamps the rows that it writes with its ``load_no``, and a derived table notes the loads that
+it has seen. A refresh takes the rows of later loads, recomputes exactly their hours, and writes those
+back into their months. It rebuilds a table only on the first run, or after an input was replaced as
+a whole. An interrupted refresh needs no repair; the next one picks up wherever each table stands.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wattshed.functions.frames import union_all
-from wattshed.functions.months import count_by_month, narrow_to
+from wattshed.functions.months import MonthReader, months_of, narrow_to
 from wattshed.operators import gold, silver
-from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, RAW_TABLES, WEATHER, RawTable
+from wattshed.plans.merge import last_load, merged_rows
+from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, RAW_NAMES, RAW_TABLES, WEATHER, RawTable
 from wattshed.session import cached, run_together
 from wattshed.storage.lake import GOLD, Lake
-from wattshed.storage.table import CHANGE, DELETE, UPDATE, Commit, Notes, Table, changed_sizes
+from wattshed.storage.table import Notes, Table
 
 LOCATIONS = "weather_locations"
 
-_BUILT_FROM = "built_from"
-
-# The commits of each input that changed rows since a table was built from it.
-Trail = Mapping[str, Sequence[Commit]]
-
 
 @dataclass(frozen=True)
 class SilverChain:
@@ -41,37 +37,24 @@ class SilverChain:
 
 
 SILVER_CHAINS = (
-    SilverChain(
-        GENERATION,
-        "generation_clean",
-        silver.clean_generation,
-        "generation_hourly",
-        silver.hourly_generation,
-    ),
+    SilverChain(GENERATION, "generation_clean", silver.clean_generation, "generation_hourly", silver.hourly_generation),
     SilverChain(LOAD, "load_clean", silver.clean_load, "load_hourly", silver.hourly_load),
-    SilverChain(
-        WEATHER, "weather_clean", silver.clean_weather, "weather_hourly_avg", silver.hourly_weather
-    ),
+    SilverChain(WEATHER, "weather_clean", silver.clean_weather, "weather_hourly_avg", silver.hourly_weather),
 )
 
-# Tables whose rows get their region from the list of locations.
-_BY_LOCATION = (WEATHER.name, "weather_clean")
-
 
 def refresh_layers(lake: Lake, full: bool = False) -> None:
     """Refresh the six silver tables, then the gold table from the hourly ones."""
-    refresh_silver(lake, full)
-    _refresh_hours(lake, GOLD, [chain.hourly_name for chain in SILVER_CHAINS], gold.gold_hours, full)
+    with _Refresh(lake, full) as refresh:
+        refresh.silver_tables()
+        hourly = [partial(lake.read, chain.hourly_name) for chain in SILVER_CHAINS]
+        refresh.hourly_table(GOLD, RAW_TABLES, hourly, gold.gold_hours)
 
 
 def refresh_silver(lake: Lake, full: bool = False) -> None:
     """Refresh each source's clean table and then its hourly one, the sources side by side."""
-
-    def refresh(chain: SilverChain) -> None:
-        _refresh_clean(lake, chain, full)
-        _refresh_hours(lake, chain.hourly_name, [chain.clean_name], chain.hourly, full)
-
-    run_together(lake.spark, *(partial(refresh, chain) for chain in SILVER_CHAINS))
+    with _Refresh(lake, full) as refresh:
+        refresh.silver_tables()
 
 
 def refresh_gold(lake: Lake, full: bool = False) -> None:
@@ -81,66 +64,87 @@ def refresh_gold(lake: Lake, full: bool = False) -> None:
         chains = zip(SILVER_CHAINS, raw, strict=True)
         return gold.gold_hours(*(chain.hourly(chain.clean(rows)) for chain, rows in chains))
 
-    _refresh_hours(lake, GOLD, [table.name for table in RAW_TABLES], build, full)
-
-
-def _refresh_clean(lake: Lake, chain: SilverChain, full: bool) -> None:
-    """Cleaning goes row by row: it needs no shuffle, and only the changed raw rows are read."""
-    target, raw = lake.table(chain.clean_name), lake.table(chain.raw.name)
-    inputs = {chain.raw.name: raw}
-    trail = None if full else _trail(target, inputs)
-    if trail is None:
-        target.replace(chain.clean(raw.read()), _built_from(inputs), rebalance=False)
-    elif trail:
-        commits = trail[chain.raw.name]
-        changed = raw.read_changes(commits)
-        survives = (F.col(CHANGE) != DELETE) & silver.is_valid(chain.raw)
-        dropped = changed.where(~survives).withColumn(CHANGE, F.lit(DELETE))
-        changes = union_all([chain.clean(changed.where(survives)), dropped])
-        target.apply(changes, changed_sizes(commits), _built_from(inputs))
-
-
-def _refresh_hours(
-    lake: Lake, name: str, sources: Sequence[str], build: Callable[..., DataFrame], full: bool
-) -> None:
-    """Recompute the hours in which a source changed, and delete those that no longer exist."""
-    target = lake.table(name)
-    inputs = {source: lake.table(source) for source in sources}
-    if any(source in _BY_LOCATION for source in sources):
-        inputs[LOCATIONS] = lake.table(LOCATIONS)
-
-    def regional(source: str, rows: DataFrame) -> DataFrame:
-        return silver.with_region(rows, inputs[LOCATIONS].read()) if source in _BY_LOCATION else rows
-
-    def read(source: str, months: Collection[int] | None = None) -> DataFrame:
-        return regional(source, inputs[source].read(months))
-
-    trail = None if full else _trail(target, inputs)
-    if trail is None:
-        target.replace(build(*map(read, sources)), _built_from(inputs))
-    elif trail:
-        changed = union_all(
-            regional(source, inputs[source].read_changes(commits)).select(*HOUR_KEY)
-            for source, commits in trail.items()
-        )
-        with cached(changed.dropna().distinct()) as hours:
-            sizes = count_by_month(hours)
-            affected = [narrow_to(partial(read, source), hours, sizes) for source in sources]
-            rebuilt = build(*affected).withColumn(CHANGE, F.lit(UPDATE))
-            changes = gold.join_hours(hours, rebuilt).fillna({CHANGE: DELETE})
-            target.apply(changes, sizes, _built_from(inputs))
-
-
-def _built_from(inputs: Mapping[str, Table]) -> Notes:
-    return {_BUILT_FROM: {name: table.version for name, table in inputs.items()}}
-
-
-def _trail(target: Table, inputs: Mapping[str, Table]) -> Trail | None:
-    """What changed since the target was built; None if it must be rebuilt."""
-    seen = target.notes.get(_BUILT_FROM, {})
-    if seen.keys() != inputs.keys():
-        return None
-    trail = {name: table.changes_since(seen[name]) for name, table in inputs.items()}
-    if None in trail.values():
-        return None
-    return {name: commits for name, commits in trail.items() if commits}
+    with _Refresh(lake, full) as refresh:
+        refresh.hourly_table(GOLD, RAW_TABLES, [refresh.by_region(raw, raw.name) for raw in RAW_TABLES], build)
+
+
+@dataclass(frozen=True)
+class _Merged:
+    """The rows that some loads wrote to a raw table, and their months."""
+
+    raw: RawTable
+    rows: DataFrame
+    months: Collection[int]
+
+
+class _Refresh(ExitStack):
+    """One refresh. It finds the merged rows once, and keeps them for all tables until it ends."""
+
+    def __init__(self, lake: Lake, full: bool):
+        super().__init__()
+        self._lake, self._full = lake, full
+        self._inputs = {name: lake.table(name) for name in (*RAW_NAMES, LOCATIONS)}
+        self._merged: dict[tuple[RawTable, int], _Merged] = {}
+
+    def silver_tables(self) -> None:
+        def refresh(chain: SilverChain) -> None:
+            self.clean_table(chain)
+            clean = self.by_region(chain.raw, chain.clean_name)
+            self.hourly_table(chain.hourly_name, [chain.raw], [clean], chain.hourly)
+
+        run_together(self._lake.spark, *(partial(refresh, chain) for chain in SILVER_CHAINS))
+
+    def clean_table(self, chain: SilverChain) -> None:
+        """Clean the merged rows, and put those that are valid in the place of their earlier versions."""
+        target, notes = self._lake.table(chain.clean_name), self._notes([chain.raw])
+        if self._is_outdated(target, notes):
+            target.replace(chain.clean(self._lake.read(chain.raw.name)), notes)
+        for merged in self._unseen(target, [chain.raw]):
+            _swap_rows(target, merged.rows.select("record_id"), chain.clean(merged.rows), merged.months, notes)
+
+    def hourly_table(
+        self, name: str, raws: Sequence[RawTable], sources: Sequence[MonthReader], build: Callable[..., DataFrame]
+    ) -> None:
+        """Recompute the hours of the merged rows from ``sources``. Hours that no longer exist go."""
+        target, notes = self._lake.table(name), self._notes(raws)
+        if self._is_outdated(target, notes):
+            target.replace(build(*(source(None) for source in sources)), notes)
+        if unseen := self._unseen(target, raws):
+            months = {month for merged in unseen for month in merged.months}
+            touched = union_all(self._with_region(merged.raw, merged.rows).select(*HOUR_KEY) for merged in unseen)
+            hours = touched.dropna().distinct()
+            rebuilt = build(*(narrow_to(source, hours, months) for source in sources))
+            _swap_rows(target, hours, rebuilt, months, notes)
+
+    def by_region(self, raw: RawTable, name: str) -> MonthReader:
+        """A reader of the table ``name``, which has rows like those of ``raw``, that gives each its region."""
+        return lambda months: self._with_region(raw, self._lake.read(name, months))
+
+    def _with_region(self, raw: RawTable, rows: DataFrame) -> DataFrame:
+        return silver.with_region(rows, self._inputs[LOCATIONS].read()) if raw is WEATHER else rows
+
+    def _notes(self, raws: Sequence[RawTable]) -> Notes:
+        names = [raw.name for raw in raws] + ([LOCATIONS] if WEATHER in raws else [])
+        return {
+            "origins": {name: self._inputs[name].origin for name in names},
+            "loads": {raw.name: last_load(self._inputs[raw.name]) for raw in raws},
+        }
+
+    def _is_outdated(self, target: Table, notes: Notes) -> bool:
+        return self._full or target.notes.get("origins") != notes["origins"]
+
+    def _unseen(self, target: Table, raws: Sequence[RawTable]) -> list[_Merged]:
+        behind = [(raw, target.notes["loads"][raw.name]) for raw in raws]
+        return [self._merged_after(raw, seen) for raw, seen in behind if seen < last_load(self._inputs[raw.name])]
+
+    def _merged_after(self, raw: RawTable, load_no: int) -> _Merged:
+        if (raw, load_no) not in self._merged:
+            rows = self.enter_context(cached(merged_rows(self._inputs[raw.name], load_no).drop("is_new")))
+            self._merged[raw, load_no] = _Merged(raw, rows, months_of(rows))
+        return self._merged[raw, load_no]
+
+
+def _swap_rows(target: Table, keys: DataFrame, rows: DataFrame, months: Collection[int], notes: Notes) -> None:
+    """Within ``months``, drop the stored rows that match ``keys`` and add ``rows``."""
+    others = target.read(months).join(keys, keys.columns, "left_anti")
+    target.replace_months(rows.unionByName(others), months, notes)

@@ -1,7 +1,7 @@
 """Silver and gold refreshes, run for a data folder in a scratch lake. The inputs are never altered."""
 
 import logging
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,13 @@ from wattshed.schemas import RAW_NAMES, REGISTRY_NAMES
 from wattshed.session import run_together
 from wattshed.sources.tables import read_payload_tables, read_table
 from wattshed.storage.lake import GOLD, Lake
-from wattshed.views import open_views
+from wattshed.views import fresh_views, open_views
 
 log = logging.getLogger(__name__)
 
+# A cycle takes its time as a parameter and never reads the clock, so that it can be repeated.
+CYCLE_TIME = datetime(2026, 3, 9, 11)
+
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the six silver tables, and summarise each by month."""
@@ -60,7 +63,7 @@ def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the unified hourly table, and return its stored rows."""
     table = Lake.scratch(spark).table(GOLD)
-    table.replace(open_views(spark, data_dir).gold())
+    table.replace(fresh_views(spark, data_dir).gold())
     return decimals_to_doubles(table.read())
 
 
@@ -69,7 +72,7 @@ def gold_matched_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
     How many generation hours that costs is logged, and stored in ``lost_hours``.
     """
-    views, lake = open_views(spark, data_dir), Lake.scratch(spark)
+    views, lake = fresh_views(spark, data_dir), Lake.scratch(spark)
     matched = gold.gold_hours(
         views.hourly_generation(), views.hourly_load(), views.hourly_weather(), how="inner"
     )
@@ -95,8 +98,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(lake.read(GOLD))
 
 
-def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_to_gold(spark: SparkSession, data_dir: str, measured_at: datetime = CYCLE_TIME) -> DataFrame:
     """Run a whole cycle, from landed replies through all three layers, and return gold."""
     lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES, *REGISTRY_NAMES)
-    run_cycle(lake, read_payload_tables(spark, data_dir), measured_at=datetime.now(timezone.utc))
+    run_cycle(lake, read_payload_tables(spark, data_dir), measured_at)
     return decimals_to_doubles(lake.read(GOLD))

@@ -1,5 +1,6 @@
 """Jobs that watch and repair a lake, and the one that runs a whole cycle."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -8,27 +9,26 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import instant
 from wattshed.functions.frames import stack
-from wattshed.functions.months import count_by_month
+from wattshed.operators.staging import Stage
+from wattshed.plans.delivery import log_once
 from wattshed.plans.ingest import Replies, ingest_all
-from wattshed.plans.merge import MergeCounts, delete_rows
+from wattshed.plans.merge import HOT_KEYS, MergeCounts, merge_notes
 from wattshed.plans.refresh import refresh_layers
-from wattshed.quality.keys import repeated_keys, surplus_rows
+from wattshed.quality import trend
+from wattshed.quality.keys import surplus_rows
 from wattshed.quality.metrics import measure_raw_tables
 from wattshed.schemas import RAW_NAMES, RAW_TABLES, RawTable
-from wattshed.session import cached, run_together
+from wattshed.session import run_together
 from wattshed.sources.chunks import BACKFILL_START
-from wattshed.storage.lake import LAYOUTS, Lake
-from wattshed.storage.table import APPENDED
+from wattshed.storage.lake import Lake
 
 
 def run_cycle(
     lake: Lake, replies: Replies, measured_at: datetime, cutoff: datetime = BACKFILL_START
 ) -> list[MergeCounts]:
-    """From landed replies to gold: load new runs, measure the raw tables, refresh both layers."""
+    """From landed replies to gold: load new replies, measure the raw tables, refresh both layers."""
     counts = ingest_all(lake, replies, cutoff)
-    run_together(
-        lake.spark, partial(refresh_layers, lake), partial(record_quality, lake, measured_at)
-    )
+    run_together(lake.spark, partial(refresh_layers, lake), partial(record_quality, lake, measured_at))
     return counts
 
 
@@ -45,29 +45,33 @@ def record_quality(lake: Lake, measured_at: datetime) -> DataFrame:
     return history.read().where(is_this_one)
 
 
+def record_quality_by_run(lake: Lake, staged: Mapping[Stage, DataFrame], measured_at: datetime) -> None:
+    """Add to ``quality_by_run`` the metrics as they are now, and as each staged run will leave them."""
+    stored = {table: partial(lake.read, table.name) for table in RAW_TABLES}
+    log_once(lake.table("quality_by_run"), trend.measurements_by_run(stored, staged, measured_at))
+
+
 def deduplicate_raw(lake: Lake) -> DataFrame:
     """Rewrite the raw tables with only the newest row of each merge key; return the other rows.
 
-    Those are first kept whole in the lake's log of removed rows, and then recorded as deleted, so
-    that the next refresh has to recompute only their hours.
+    Those are first kept whole in the lake's log of removed rows, and their ids stay taken. The next
+    refresh rebuilds silver and gold.
     """
 
     def repair(table: RawTable) -> DataFrame:
         stored, archive = lake.table(table.name), lake.removed(table.name)
-        with cached(repeated_keys(stored.read(), table)) as repeated:
-            draft = archive.write(surplus_rows(stored.read, repeated, table), APPENDED)
-        removed = archive.read_draft(draft)
-        if sizes := count_by_month(removed):
-            archive.commit(draft)
-            delete_rows(stored, removed.select(table.columns), sizes)
-            stored.compact(rebalance=False)
-        return removed
+        notes = merge_notes(stored, table)
+        removed = archive.write(surplus_rows(stored.read(), table, notes[HOT_KEYS]))
+        archive.append(removed)
+        stored.replace(stored.read().join(removed.rows, "record_id", "left_anti"), {**notes, HOT_KEYS: []})
+        return removed.rows
 
     repairs = run_together(lake.spark, *(partial(repair, table) for table in RAW_TABLES))
     return stack("table_name", dict(zip(RAW_NAMES, repairs, strict=True)))
 
 
-def compact_tables(lake: Lake) -> None:
-    """Fold every table's changes into its base, so that reads need no join."""
-    for name in LAYOUTS:
-        lake.table(name).compact()
+def compact_logs(lake: Lake) -> None:
+    """Rewrite each log, which gains a small folder with every entry, as one folder."""
+    for table in lake.tables():
+        if not table.by_month and len(table.folders) > 1:
+            table.replace(table.read(), table.notes)

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import hour_number, month_start, on_whole_hours
-from wattshed.functions.numbers import percent
+from wattshed.functions.clock import from_hour_number, hour_number, month_start, on_whole_hours
+from wattshed.functions.energy import grid_status
+from wattshed.functions.numbers import percent, sum_readings
 from wattshed.operators import sequences
 from wattshed.operators.distinct import count_timestamps
-from wattshed.schemas import HOUR_KEY
+from wattshed.operators.gold import join_hours
+from wattshed.schemas import ENERGY_SUM, GENERATION, HOUR_KEY
+
+# For so many hours after its last reading, a filter is still expected to report.
+EXPECTED_FOR_HOURS = 24
 
 
 def rows_per_month(hours: DataFrame) -> DataFrame:
@@ -78,3 +83,47 @@ def coverage_by_filter(filters: DataFrame, stored: DataFrame) -> DataFrame:
         "last_hour",
         percent(F.col("hours_present"), span_hours).alias("coverage_pct"),
     )
+
+
+def partial_hours(
+    generation: DataFrame, load: DataFrame, filters: DataFrame, within: int = EXPECTED_FOR_HOURS
+) -> DataFrame:
+    """The hours that lack a listed generation filter which reported up to ``within`` hours earlier.
+
+    Its last value stands in for it in ``missing_mwh`` and in the ``estimated_status``. Each reading
+    emits the silent hours that follow it, so there is no join of filters to a calendar.
+
+    Args:
+        generation: clean generation rows.
+        load: the total load per region and hour.
+    """
+    reports = on_whole_hours(generation).groupBy(*HOUR_KEY, "filter_id").agg(sum_readings().alias("reported"))
+    energy = F.sum("reported").cast(ENERGY_SUM)
+    present = reports.groupBy(*HOUR_KEY).agg(
+        F.count("*").alias("reporting_filters"), energy.alias("total_generation_mwh")
+    )
+
+    linked = sequences.look_back(
+        reports.withColumn("hour", hour_number()),
+        ["region", "filter_id"],
+        within,
+        lambda window: {"next_hour": sequences.previous("hour", window, within)},
+        reverse=True,
+    )
+    absent = (
+        linked.withColumn("last_silent", F.expr(f"coalesce(next_hour - 1, hour + {within})"))
+        .where("last_silent > hour")
+        .join(filters.where(F.col("category") == GENERATION.target).select("filter_id"), "filter_id")
+        .withColumn("silent", F.expr("explode(sequence(hour + 1, last_silent))"))
+        .groupBy("region", from_hour_number("silent").alias("timestamp_utc"))
+        .agg(F.count("*").alias("absent_filters"), energy.alias("missing_mwh"))
+    )
+    return join_hours(join_hours(present, absent, "inner"), load).select(
+        *HOUR_KEY,
+        "reporting_filters",
+        "absent_filters",
+        "total_generation_mwh",
+        "missing_mwh",
+        grid_status("total_generation_mwh - total_load_mwh").alias("grid_status"),
+        grid_status("total_generation_mwh + missing_mwh - total_load_mwh").alias("estimated_status"),
+    )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.months import MonthReader, count_by_month, join_by_month, narrow_to
+from wattshed.functions.skew import salted_join
 from wattshed.schemas import RawTable
 
 
@@ -22,26 +22,17 @@ def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.withColumn("is_unique", F.col("repeated_keys") == 0)
 
 
-def repeated_keys(raw: DataFrame, table: RawTable) -> DataFrame:
-    """The merge keys that more than one row has."""
-    sizes = raw.where("timestamp_utc IS NOT NULL").groupBy(*table.merge_key).count()
-    return sizes.where("count > 1").drop("count")
-
-
-def surplus_rows(raw: MonthReader, repeated: DataFrame, table: RawTable) -> DataFrame:
+def surplus_rows(raw: DataFrame, table: RawTable, hot: Sequence[int] = ()) -> DataFrame:
     """The rows that a newer row of the same merge key makes redundant.
 
-    Each comes whole, with the ``kept_record_id`` and whether the two rows' measures differ. Only
-    the ``repeated`` keys are ranked, and by an aggregate, so a hot key needs no hot task.
+    Each comes whole, with the ``kept_record_id`` and whether the two rows' measures differ. One
+    aggregate finds the winners of the repeated keys, and the join to them is salted for ``hot`` keys.
     """
-    sizes, reading = count_by_month(repeated), f"struct({', '.join(table.measures)})"
-    kept = (
-        narrow_to(raw, repeated, sizes)
-        .groupBy(*table.merge_key)
-        .agg(F.expr(f"max(struct(ingested_at, record_id, {reading} AS reading)) AS kept"))
-    )
+    keyed, reading = raw.where("timestamp_utc IS NOT NULL"), f"struct({', '.join(table.measures)})"
+    newest = F.expr(f"max(struct(ingested_at, record_id, {reading} AS reading)) AS kept")
+    winners = keyed.groupBy(*table.merge_key).agg(newest, F.count("*").alias("copies")).where("copies > 1")
     return (
-        join_by_month(raw, kept, sizes, table.merge_key)
+        salted_join(keyed, winners, table.merge_key, hot, "record_id")
         .where("record_id != kept.record_id")
         .selectExpr(
             *table.columns,

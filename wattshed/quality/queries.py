@@ -1,18 +1,21 @@
 """Quality checks and repairs, for a data folder. The inputs are never altered."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.frames import stack
+from wattshed.functions.months import in_months
 from wattshed.functions.numbers import decimals_to_doubles
 from wattshed.operators.silver import with_region
-from wattshed.operators.staging import by_category
+from wattshed.operators.staging import GRID_STAGE, WEATHER_STAGE, by_category
 from wattshed.plans.bronze import clone_to_scratch_lake
-from wattshed.plans.upkeep import deduplicate_raw, record_quality
-from wattshed.quality import coverage, keys, metrics, readings
+from wattshed.plans.upkeep import deduplicate_raw, record_quality, record_quality_by_run
+from wattshed.quality import coverage, keys, metrics, readings, refetch, trend
 from wattshed.schemas import GRID_TABLES, RAW_NAMES, WEATHER
-from wattshed.sources.tables import read_grid_points, read_table
+from wattshed.sources.chunks import BACKFILL_START, listed_chunks
+from wattshed.sources.tables import read_grid_points, read_replies, read_table
 from wattshed.storage.lake import Lake
 from wattshed.views import open_views
 
@@ -33,6 +36,14 @@ def quality_monitor(
     return record_quality(lake, measured_at)
 
 
+def quality_trend(spark: SparkSession, data_dir: str, measured_at: datetime = CHECK_TIME) -> DataFrame:
+    """Row and null counts of the raw tables after each staged run, with stalls and jumps in nulls marked."""
+    lake = clone_to_scratch_lake(spark, data_dir, *RAW_NAMES)
+    staged = {stage: read_table(spark, data_dir, stage.name) for stage in (GRID_STAGE, WEATHER_STAGE)}
+    record_quality_by_run(lake, staged, measured_at)
+    return trend.with_changes(lake.read("quality_by_run"), order="measurement_no")
+
+
 def freshness_check(spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME) -> DataFrame:
     """Whether each raw table was written for each region within the hour before ``as_of``."""
     views = open_views(spark, data_dir)
@@ -94,6 +105,23 @@ def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.completeness_by_month(open_views(spark, data_dir).hourly_generation())
 
 
+def partial_hour_audit(spark: SparkSession, data_dir: str, within: int = coverage.EXPECTED_FOR_HOURS) -> DataFrame:
+    """The hours whose generation is understated because a source was silent, and their likely status."""
+    views = open_views(spark, data_dir)
+    audit = coverage.partial_hours(views.clean_generation(), views.total_load(), views.table("filter_ref"), within)
+    return decimals_to_doubles(audit)
+
+
+def gap_refetch_plan(
+    spark: SparkSession, data_dir: str, as_of: datetime = CHECK_TIME, cutoff: datetime = BACKFILL_START
+) -> DataFrame:
+    """The offered chunks whose hours aren't all stored, and whether landed replies can fill them."""
+    views = open_views(spark, data_dir)
+    listed = listed_chunks(read_replies(spark, data_dir, "index_payloads"))
+    stored, landed = by_category(views.raw(GRID_TABLES)), read_grid_points(spark, data_dir)
+    return refetch.chunks_with_gaps(listed, views.table("filter_ref"), stored, landed, cutoff, as_of)
+
+
 def filter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered filter with the span and density of its readings."""
     views = open_views(spark, data_dir)
@@ -127,4 +155,4 @@ def frozen_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the raw grid tables against the newest values that the source has delivered."""
     stored = by_category(open_views(spark, data_dir).raw(GRID_TABLES))
-    return readings.reconcile_with_source(read_grid_points(spark, data_dir), stored)
+    return readings.reconcile_with_source(read_grid_points(spark, data_dir), partial(in_months, stored))

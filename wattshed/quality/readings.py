@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattshed.functions.clock import on_whole_hours
+from wattshed.functions.months import MonthReader, month_number, months_of
 from wattshed.functions.numbers import sum_readings
 from wattshed.operators import sequences
 from wattshed.operators.staging import READING_KEY
 from wattshed.schemas import GRID_TABLES, RawTable
+from wattshed.session import settled
 from wattshed.sources.points import POINT_ORDER
 
 FROZEN_HOURS = 6
@@ -78,19 +80,28 @@ def frozen_stretches(raw: DataFrame, min_hours: int = FROZEN_HOURS) -> DataFrame
     return runs.select("filter_id", "first_hour", "last_hour", "hour_count", "value_mwh")
 
 
-def reconcile_with_source(points: DataFrame, stored: DataFrame) -> DataFrame:
+def reconcile_with_source(points: DataFrame, stored: MonthReader) -> DataFrame:
     """Per filter, how many of the source's newest points are stored as delivered.
 
-    ``stored`` holds the rows of both raw grid tables with their table's ``category``.
+    ``stored`` gives the rows of both raw grid tables with their table's ``category``. Only the
+    delivered months are read, and of those only each filter's delivered span is aggregated.
     """
-    source = (
+    source = settled(
         points.where(F.col("category").isin([table.target for table in GRID_TABLES]))
         .groupBy(*READING_KEY)
         .agg(F.max(F.struct(*POINT_ORDER, "value_mwh"))["value_mwh"].alias("delivered_mwh"))
     )
+    series = F.struct("category", "filter_id", month_number().alias("month"))
+    spans = settled(
+        source.groupBy(series.alias("series")).agg(
+            F.min("timestamp_utc").alias("first_point"), F.max("timestamp_utc").alias("last_point")
+        )
+    )
+    is_delivered = (series == F.col("series")) & F.expr("timestamp_utc BETWEEN first_point AND last_point")
+    nearby = stored(months_of(source)).join(spans, is_delivered, "left_semi")
     # The value that all stored rows of a key hold; null if they disagree or one is null.
     agreed = F.expr("count(value_mwh) = count(*) AND min(value_mwh) = max(value_mwh)")
-    held = stored.groupBy(*READING_KEY).agg(
+    held = nearby.groupBy(*READING_KEY).agg(
         F.when(agreed, F.min("value_mwh")).alias("stored_mwh"), F.lit(True).alias("is_stored")
     )
     return (

@@ -42,6 +42,11 @@ TEXT_LIMITS = {
     "unit": 20,
 }
 
+# What merges add to raw rows: the load that last wrote each, and the places in the order of arrival
+# that gave it its attributes and its measures. They are null in rows that a table was set up with.
+ARRIVAL = "struct<run_at: timestamp_ntz, number: bigint, point: int>"
+AUDIT_COLUMNS = {"load_no": "int", "first_arrival": ARRIVAL, "last_arrival": ARRIVAL}
+
 
 def _struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
@@ -87,6 +92,7 @@ SCHEMAS = {
         range_start=TIME,
         range_end=TIME,
     ),
+    "analyst_questions": _struct(question_id=ID, region=TEXT, question=TEXT, asked_at=TIME),
 }
 
 

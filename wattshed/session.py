@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
-from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +24,8 @@ DEFAULT_SETTINGS = {
     # Readings compress to about three bytes a row, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Otherwise a cache keeps every shuffle partition, however small.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Every table and batch runs the same plans again, so keep their generated code, and share it
     # with the sessions that streams and caches clone.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -33,9 +34,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_settings_lock = Lock()
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session with :data:`DEFAULT_SETTINGS`, as far as ``settings`` names no others.
@@ -93,20 +91,8 @@ def settled(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for reuse inside a block. Blocks lost with an executor are recomputed.
-
-    By default a cache keeps every shuffle partition, however small, so that a small load would
-    write as many files. Where they outnumber the cores, Spark may merge them for this one plan.
-    """
-    settings, context = rows.sparkSession.conf, rows.sparkSession.sparkContext
-    may_merge = int(settings.get("spark.sql.shuffle.partitions")) > context.defaultParallelism
-    with _settings_lock:
-        before = settings.get(_COALESCE_CACHES)
-        settings.set(_COALESCE_CACHES, may_merge)
-        try:
-            rows.persist()
-        finally:
-            settings.set(_COALESCE_CACHES, before)
+    """Keep rows for reuse inside a block. Blocks lost with an executor are recomputed."""
+    rows.persist()
     try:
         yield rows
     finally:

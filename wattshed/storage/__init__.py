@@ -1 +1 @@
-"""Where tables are kept: Parquet folders that become visible by whole commits."""
+"""Where tables are kept: Parquet folders that become visible by the switch of a pointer."""

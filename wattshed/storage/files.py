@@ -28,6 +28,12 @@ class Folder:
         """How many entries match a glob pattern."""
         return len(self._fs.globStatus(self._child(pattern)) or ())
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as paths within this folder."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._child(pattern)) or ()
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")

@@ -1,10 +1,11 @@
 """The lake: three layers of tables under one root folder."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.schemas import HOUR_KEY
+from wattshed.schemas import AUDIT_COLUMNS
 from wattshed.session import scratch_folder
 from wattshed.storage.files import Folder
 from wattshed.storage.table import Table
@@ -15,17 +16,13 @@ GOLD = "energy_weather_hourly"
 
 @dataclass(frozen=True)
 class Layout:
-    """Which folder of the lake a table lives in, what identifies a row, and its partitioning."""
+    """Which folder of the lake a table lives in, and whether it is kept by month."""
 
     folder: str
-    key: tuple[str, ...] = ()
     by_month: bool = False
 
 
-_RAW = Layout("bronze", ("record_id",), by_month=True)
-_CLEAN = Layout("silver", ("record_id",), by_month=True)
-_HOURLY = Layout("silver", tuple(HOUR_KEY), by_month=True)
-_UNIFIED = Layout("gold", tuple(HOUR_KEY), by_month=True)
+_RAW, _REFINED, _UNIFIED = (Layout(layer, by_month=True) for layer in LAYERS)
 
 LAYOUTS = {
     "filter_ref": Layout("bronze"),
@@ -34,15 +31,15 @@ LAYOUTS = {
     "grid_load_raw": _RAW,
     "weather_raw": _RAW,
     "value_history": Layout("bronze"),
-    "generation_clean": _CLEAN,
-    "load_clean": _CLEAN,
-    "weather_clean": _CLEAN,
-    "generation_hourly": _HOURLY,
-    "load_hourly": _HOURLY,
-    "weather_hourly_avg": _HOURLY,
+    "generation_clean": _REFINED,
+    "load_clean": _REFINED,
+    "weather_clean": _REFINED,
+    "generation_hourly": _REFINED,
+    "load_hourly": _REFINED,
+    "weather_hourly_avg": _REFINED,
     GOLD: _UNIFIED,
     "matched_hours": _UNIFIED,
-    "latest_readings": Layout("gold", ("filter_id",)),
+    "latest_readings": Layout("gold"),
     "critical_alerts": Layout("gold"),
     "grid_stage": Layout("staging"),
     "weather_stage": Layout("staging"),
@@ -51,6 +48,8 @@ LAYOUTS = {
     "landed_points": Layout("staging"),
     "landed_replies": Layout("staging"),
     "merge_preview": Layout("staging"),
+    "waiting_replies": Layout("staging"),
+    "taken_replies": Layout("monitoring"),
     "load_log": Layout("monitoring"),
     "quarantine": Layout("monitoring"),
     "skipped_requests": Layout("monitoring"),
@@ -58,7 +57,8 @@ LAYOUTS = {
     "rejected_rows": Layout("monitoring"),
     "lost_hours": Layout("monitoring"),
     "quality_history": Layout("monitoring"),
-    "run_quality": Layout("monitoring", ("run_at", "category")),
+    "quality_by_run": Layout("monitoring"),
+    "run_quality": Layout("monitoring"),
 }
 
 
@@ -85,13 +85,22 @@ class Lake:
             folder.make(layer)
 
     def table(self, name: str) -> Table:
-        """Open a table at its newest commit."""
+        """Open a table as it is now."""
         layout = LAYOUTS[name]
-        return Table(self.spark, f"{self.root}/{layout.folder}/{name}", layout.key, layout.by_month)
+        return Table(self.spark, f"{self.root}/{layout.folder}/{name}", layout.by_month)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self.table(name).read()
+    def tables(self) -> list[Table]:
+        """Open every table and log that has been written."""
+        opened = (kind(name) for name in LAYOUTS for kind in (self.table, self.held, self.refused, self.removed))
+        return [table for table in opened if table.exists]
+
+    def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
+        """The current rows of a table or of some of its months, without the audit columns of merges."""
+        return self.table(name).read(months).drop(*AUDIT_COLUMNS)
+
+    def held(self, name: str) -> Table:
+        """Open the old rows of the staging table ``name`` that wait for a merge of their own."""
+        return Table(self.spark, f"{self.root}/held/{name}")
 
     def refused(self, name: str) -> Table:
         """Open the log of rows that were refused on their way into the table ``name``."""

@@ -1,289 +1,165 @@
-"""A Parquet table that is kept as a base folder plus folders of changed rows.
+"""A table: plain Parquet folders, and a pointer that says which of them are current.
 
-Plain Parquet has no ``MERGE``, and overwriting partitions doesn't help here: every run brings a
-few corrections for old months, so it would rewrite nearly the whole table each hour. A load
-therefore writes only the rows it changes, and reads lay them over the base with an anti join.
-Once enough folders have piled up, they are folded into a new base.
+Rows are always written to a new folder. Switching the pointer makes them visible, together with the
+writing job's notes, such as the last load that it has taken. So a job that dies leaves the table as
+it was. A table that is kept by month has one folder per month, and reading it is a plain scan.
 
-Every write goes to a new folder, which counts only once a small JSON commit names it. A job that
-dies leaves the table as it was, and readers never see half a load.
+Nothing is overwritten or deleted. Even the pointer gets a new name each time, and the last one counts.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from copy import copy
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wattshed.functions.months import MonthSizes, busy_months, falls_in, is_listed, month_number
+from wattshed.functions.frames import union_all
+from wattshed.functions.months import in_months, is_listed, month_number
 from wattshed.storage.files import Folder
 
-# Kinds of commit.
-FULL, COMPACTED, APPENDED, CHANGED = "full", "compacted", "appended", "changed"
+Notes = Mapping[str, Any]
 
-# The column that says what a changed row does, and its values. An insert promises a new key.
-CHANGE = "change"
-INSERT, UPDATE, DELETE = "insert", "update", "delete"
+_MONTH = "stored_month"
 
-# A week of hourly loads.
-MAX_FOLDERS = 168
 
-_MONTH = "stored_month"
-_VERSION = "stored_version"
+@dataclass(frozen=True)
+class Written:
+    """Rows in a folder that the pointer doesn't name yet."""
 
-Notes = Mapping[str, Any]
+    folder: str
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
-class Commit:
-    """The state of a table after one write.
+class _Pointer:
+    """What a table consists of.
 
     Attributes:
-        folders: the base first, then what was appended or changed since, oldest first.
-        sizes: the rows that this write changed, per month.
-        pending: the rows that were changed since the base was written, per month.
-        notes: bookkeeping of the writing job, which becomes visible together with the rows.
+        origin: the folder of the last write that replaced the whole table.
+        folders: those that aren't split by month.
+        months: each month's own folder, which takes the place of its rows in ``folders``; null if empty.
     """
 
-    version: int = 0
-    kind: str = FULL
-    schema: dict[str, Any] = field(default_factory=dict)
+    schema: Mapping[str, Any] = field(default_factory=dict)
+    origin: str = ""
     folders: Sequence[str] = ()
-    sizes: Counter[int] = field(default_factory=Counter)
-    pending: Counter[int] = field(default_factory=Counter)
+    months: Mapping[str, str | None] = field(default_factory=dict)
     notes: Notes = field(default_factory=dict)
 
-    @classmethod
-    def from_json(cls, text: str) -> "Commit":
-        fields = json.loads(text)
-        for name in ("sizes", "pending"):
-            fields[name] = Counter({int(month): rows for month, rows in fields[name].items()})
-        return cls(**fields)
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that are written but not yet part of the table."""
-
-    kind: str
-    folder: str
-    schema: dict[str, Any]
-
 
 class Table:
-    """A table as of the moment it was opened, plus the commits made through this object.
-
-    Several jobs may append to a table. Any other commit fails if one was made since it was opened.
+    """A table as it was when opened, plus the writes made through this object.
 
     Args:
-        key: columns that identify a row. Only a table with a key takes changes.
-        by_month: whether the base is partitioned by the month of ``timestamp_utc``.
+        by_month: whether its rows are kept apart by the month of ``timestamp_utc``.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), by_month: bool = False
-    ):
+    def __init__(self, spark: SparkSession, path: str, by_month: bool = False):
         self.spark = spark
-        self.key = list(key)
         self.by_month = by_month
         self._folder = Folder(spark, path)
-        self._head = self._newest_commit()
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far; 0 for a table that doesn't exist yet."""
-        return self._head.version
+        self._open()
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return self._switches > 0
 
     @property
     def notes(self) -> Notes:
-        return self._head.notes
+        return self._pointer.notes
+
+    @property
+    def origin(self) -> str:
+        """A name that changes whenever the table is replaced as a whole."""
+        return self._pointer.origin
 
     @property
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. Others matter only to readers and refreshes that lag."""
-        return [self._path(name) for name in self._head.folders]
+        """The folders that hold the current rows."""
+        return [self._path(name) for name in (*self._pointer.folders, *self._pointer.months.values()) if name]
 
-    def previous(self) -> "Table":
-        """The table as it stood before its last commit."""
-        earlier = copy(self)
-        earlier._head = self._commit_at(self.version - 1)
-        return earlier
+    def unused_folders(self) -> list[str]:
+        """The folders that were superseded or never finished. They can go once no job is using them."""
+        pattern = f"rows-*/{_MONTH}=*" if self.by_month else "rows-*"
+        return sorted(set(map(self._path, self._folder.names(pattern))) - set(self.folders))
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of ``months``, given as numbers such as 202603."""
         if not self.exists:
             raise FileNotFoundError(f"{self._folder.path} has not been written yet")
-        schema, folders = self._head.schema, self._head.folders
-        if not self.key or len(folders) == 1:
-            return self._scan(folders, schema, months)
-        changes = self._scan(folders[1:], schema, months, changed=True)
-        current = self._newest(changes, len(folders) - 1).where(F.col(CHANGE) != DELETE)
-        replaced = changes.where(F.col(CHANGE) != INSERT)
-        return current.drop(CHANGE).unionByName(self._base_without(replaced, months))
-
-    def changes_since(self, version: int) -> list[Commit] | None:
-        """The commits that changed rows after ``version``; None if the table was rewritten."""
-        commits = [self._commit_at(later) for later in range(version + 1, self.version + 1)]
-        if any(commit.kind in (FULL, APPENDED) for commit in commits):
-            return None
-        return [commit for commit in commits if commit.kind == CHANGED]
-
-    def read_changes(self, commits: Sequence[Commit]) -> DataFrame:
-        """Each row that the commits touched, as they left it, with its ``change``."""
-        folders = [commit.folders[-1] for commit in commits]
-        if not folders:
-            return self.read().limit(0).withColumn(CHANGE, F.lit(UPDATE))
-        return self._newest(self._scan(folders, self._head.schema, changed=True), len(folders))
-
-    def adopt(self, path: str, schema: StructType) -> None:
-        """Take the Parquet files at ``path`` as the base, without copying or ever altering them."""
-        self.commit(Draft(FULL, Folder(self.spark, path).absolute_path(), schema.jsonValue()))
-
-    def replace(self, rows: DataFrame, notes: Notes | None = None, rebalance: bool = True) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self.commit(self.write(rows, FULL, rebalance), notes)
-
-    def append(self, rows: DataFrame, notes: Notes | None = None, rebalance: bool = True) -> None:
-        """Add rows to a table without a key, creating it if need be."""
-        if self.key or self.by_month:
-            raise ValueError(f"{self._folder.path} takes changes, not appended rows")
-        self.commit(self.write(rows, APPENDED, rebalance), notes)
-
-    def apply(
-        self, changes: DataFrame, sizes: MonthSizes | None = None, notes: Notes | None = None
-    ) -> None:
-        """Insert, update or delete one row per key, as the ``change`` column says."""
-        self.commit(self.write(changes, CHANGED), notes, sizes)
-
-    def compact(self, rebalance: bool = True) -> None:
-        """Fold all folders into a new base. The rows stay the same."""
-        if len(self._head.folders) > 1:
-            self.commit(self.write(self.read(), COMPACTED, rebalance))
-
-    def write(self, rows: DataFrame, kind: str, rebalance: bool = True) -> Draft:
+        schema, own = StructType.fromJson(self._pointer.schema), self._pointer.months
+        wanted = own.values() if months is None else (own.get(str(month)) for month in set(months))
+        split = [folder for folder in wanted if folder]
+        others = None if months is None else [month for month in months if str(month) not in own]
+        if not self._pointer.folders or others == []:
+            return self._scan(split, schema)
+        unsplit = in_months(self._scan(self._pointer.folders, schema), others).where(~is_listed(own))
+        return union_all([unsplit, self._scan(split, schema)]) if split else unsplit
+
+    def write(self, rows: DataFrame, rebalance: bool = True) -> Written:
         """Write rows to a new folder, without changing the table.
 
-        Rebalancing gives files of even size however skewed the months are. Turn it off for rows
-        that come in well-sized partitions already.
+        Rebalancing gives few files of even size, however skewed the months are. Turn it off only for
+        rows that come in well-sized partitions and aren't kept by month.
         """
-        if kind == CHANGED and not (self.key and self.exists):
-            raise ValueError(f"{self._folder.path} needs a key and a base to take changes")
-        schema = self._head.schema if kind == CHANGED else rows.schema.jsonValue()
-        draft = Draft(kind, f"{self.version + 1:06d}-{kind}-{uuid.uuid4().hex[:8]}", schema)
-        partitions = []
-        if kind == CHANGED:
-            rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
-        elif self.by_month:
-            rows, partitions = rows.withColumn(_MONTH, month_number()), [_MONTH]
+        folder, partitions = f"rows-{uuid.uuid4().hex[:12]}", [_MONTH] if self.by_month else []
+        arranged = rows.withColumn(_MONTH, month_number()) if self.by_month else rows
         if rebalance:
-            rows = rows.hint("rebalance", *(partitions or self.key))
-        rows.write.parquet(self._path(draft.folder), partitionBy=partitions)
-        return draft
-
-    def read_draft(self, draft: Draft) -> DataFrame:
-        return self._scan([draft.folder], draft.schema, changed=draft.kind == CHANGED)
+            arranged = arranged.hint("rebalance", *partitions)
+        arranged.write.parquet(self._path(folder), partitionBy=partitions)
+        return Written(folder, self._scan([folder], rows.schema).drop(_MONTH))
 
-    def commit(
-        self, draft: Draft, notes: Notes | None = None, sizes: MonthSizes | None = None
-    ) -> None:
-        """Make a draft part of the table. Earlier notes are kept, unless it replaces all rows.
+    def adopt(self, path: str, schema: StructType) -> None:
+        """Start from the Parquet files at ``path``, without copying or ever altering them."""
+        folder = Folder(self.spark, path).absolute_path()
+        self._switch(_Pointer(schema.jsonValue(), folder, [folder]))
 
-        Changes to a table that is kept by month need their ``sizes``, as reads choose by them
-        what to broadcast.
-        """
-        if draft.kind == CHANGED and self.by_month and sizes is None:
-            raise ValueError(f"changes to {self._folder.path} need their sizes")
-        head = self._newest_commit() if draft.kind == APPENDED else self._head
-        kept = Commit() if draft.kind in (FULL, COMPACTED) else head
-        commit = Commit(
-            version=head.version + 1,
-            kind=draft.kind,
-            schema=draft.schema,
-            folders=[*kept.folders, draft.folder],
-            sizes=Counter(sizes),
-            pending=kept.pending + Counter(sizes),
-            notes={**({} if draft.kind == FULL else head.notes), **(notes or {})},
-        )
-        unpublished = f"commits/{uuid.uuid4().hex}.draft"
-        self._folder.write_text(unpublished, json.dumps(vars(commit)))
-        self._folder.publish(unpublished, _commit_file(commit.version))
-        self._head = commit
-        if len(commit.folders) > MAX_FOLDERS:
-            self.compact()
-
-    def _newest_commit(self) -> Commit:
-        return self._commit_at(self._folder.count("commits/*.json"))
-
-    def _commit_at(self, version: int) -> Commit:
-        return Commit.from_json(self._folder.read_text(_commit_file(version))) if version else Commit()
+    def replace(self, rows: DataFrame, notes: Notes | None = None, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole content of the table, and ``notes`` all its notes."""
+        folder = self.write(rows, rebalance).folder
+        folders, months = ([], self._months_in(folder)) if self.by_month else ([folder], {})
+        self._switch(_Pointer(rows.schema.jsonValue(), folder, folders, months, notes or {}))
+
+    def replace_months(self, rows: DataFrame | Written, months: Collection[int], notes: Notes | None = None) -> None:
+        """Make ``rows`` the whole content of ``months``. The other months and notes stay as they are."""
+        written = rows if isinstance(rows, Written) else self.write(rows)
+        emptied, filled = dict.fromkeys(map(str, months)), self._months_in(written.folder)
+        if not self.by_month or not filled.keys() <= emptied.keys():
+            raise ValueError(f"{self._folder.path} can only be given the rows of the months to replace")
+        self._amend(written, notes, months={**self._pointer.months, **emptied, **filled})
+
+    def append(self, rows: DataFrame | Written, notes: Notes | None = None) -> None:
+        """Add rows to a log, creating it if need be. Other jobs may have added theirs meanwhile."""
+        if self.by_month:
+            raise ValueError(f"{self._folder.path} takes whole months, not appended rows")
+        written = rows if isinstance(rows, Written) else self.write(rows)
+        self._open()
+        self._amend(written, notes, folders=[*self._pointer.folders, written.folder])
+
+    def _open(self) -> None:
+        self._switches = self._folder.count("pointer/*.json")
+        text = self._folder.read_text(f"pointer/{self._switches:08d}.json") if self._switches else "{}"
+        self._pointer = _Pointer(**json.loads(text))
+
+    def _amend(self, written: Written, notes: Notes | None, **parts: Any) -> None:
+        schema = written.rows.schema.jsonValue()
+        self._switch(replace(self._pointer, schema=schema, notes={**self.notes, **(notes or {})}, **parts))
+
+    def _switch(self, pointer: _Pointer) -> None:
+        draft = f"pointer/{uuid.uuid4().hex}.draft"
+        self._folder.write_text(draft, json.dumps(asdict(pointer)))
+        self._folder.publish(draft, f"pointer/{self._switches + 1:08d}.json")
+        self._switches, self._pointer = self._switches + 1, pointer
+
+    def _months_in(self, folder: str) -> dict[str, str]:
+        return {name.rpartition("=")[2]: name for name in self._folder.names(f"{folder}/{_MONTH}=*")}
 
     def _path(self, folder: str) -> str:
-        return folder if _is_adopted(folder) else f"{self._folder.path}/{folder}"
-
-    def _scan(
-        self,
-        folders: Sequence[str],
-        schema: dict[str, Any],
-        months: Collection[int] | None = None,
-        without: Collection[int] = (),
-        changed: bool = False,
-    ) -> DataFrame:
-        stored = StructType.fromJson(schema)
-        if changed:
-            stored.add(CHANGE, "string").add(_VERSION, "integer")
-        is_in = falls_in
-        if self.by_month and not changed and not _is_adopted(folders[0]):
-            stored.add(_MONTH, "integer")
-            is_in = partial(is_listed, _MONTH)
-        rows = self.spark.read.schema(stored).parquet(*map(self._path, folders))
-        if months is not None:
-            rows = rows.where(is_in(months))
-        if without:
-            rows = rows.where(~is_in(without))
-        return rows.drop(_MONTH)
-
-    def _base_without(self, replaced: DataFrame, months: Collection[int] | None) -> DataFrame:
-        """The base rows that no change replaces. Only months with many changes are shuffled."""
-        schema, base = self._head.schema, self._head.folders[:1]
-        if not self.by_month:
-            return self._scan(base, schema).join(replaced, self.key, "left_anti")
-        pending = self._head.pending
-        busy = busy_months(pending if months is None else {m: pending[m] for m in months})
-        few = F.broadcast(replaced.where(~falls_in(busy)))
-        kept = self._scan(base, schema, months, without=busy).join(few, self.key, "left_anti")
-        if not busy:
-            return kept
-        many = replaced.where(falls_in(busy)).hint("merge")
-        return kept.unionByName(self._scan(base, schema, busy).join(many, self.key, "left_anti"))
-
-    def _newest(self, changes: DataFrame, folder_count: int) -> DataFrame:
-        """The last change of each key. A key has at most one in each folder."""
-        if folder_count > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
-            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return changes.drop("age", _VERSION)
-
-
-def changed_sizes(commits: Iterable[Commit]) -> MonthSizes:
-    """At most how many rows the commits changed together, per month."""
-    return sum((commit.sizes for commit in commits), Counter())
-
-
-def _is_adopted(folder: str) -> bool:
-    """The table's own folders are recorded by name, so that a lake can be moved."""
-    return "/" in folder
-
-
-def _commit_file(version: int) -> str:
-    return f"commits/{version:08d}.json"
+        """The table's own folders are recorded by name, so that a lake can be moved."""
+        return f"{self._folder.path}/{folder}" if folder.startswith("rows-") else folder
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(self._path, folders))

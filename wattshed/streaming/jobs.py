@@ -4,45 +4,52 @@ None of them sets a watermark, because a correction of any age must land. The me
 state besides the tables; the two aggregations keep one small row per run or per filter.
 
 By default a job stops once it has caught up, which suits an hourly schedule. Pass an ``interval``
-such as ``"5 minutes"`` to keep it running.
+such as ``"5 minutes"`` to keep it running. With ``max_age``, older corrections are held back for
+:func:`~wattshed.plans.merge.merge_held`, so that a batch rewrites only the recent months.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattshed.functions.frames import union_all
 from wattshed.operators import revisions
-from wattshed.operators.staging import GRID_POINTS, GRID_STAGE, WEATHER_POINTS, Stage, by_category
-from wattshed.plans.delivery import Delivery
-from wattshed.plans.merge import merge_staged
+from wattshed.operators.staging import GRID_POINTS, GRID_STAGE, WEATHER_POINTS, Stage
+from wattshed.plans.delivery import Delivery, log_once
+from wattshed.plans.ingest import quarantine
+from wattshed.plans.merge import hold_old_rows, merge_staged, stored_grid_rows
 from wattshed.plans.refresh import refresh_gold
 from wattshed.quality import metrics
-from wattshed.schemas import GRID_TABLES
 from wattshed.session import cached, run_together
 from wattshed.sources import chunks, points
-from wattshed.sources.replies import FORMATS, INDEX, parse_replies, unusable_replies
+from wattshed.sources.replies import FORMATS, INDEX, is_good, parse_replies
 from wattshed.storage.files import Folder
 from wattshed.storage.lake import Lake
-from wattshed.storage.table import CHANGE, UPDATE
 
 
-def start_grid_upsert(lake: Lake, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_grid_upsert(
+    lake: Lake, staged: DataFrame, interval: str | None = None, max_age: timedelta | None = None
+) -> StreamingQuery:
     """Merge staged grid rows into the raw tables as they arrive."""
 
     def merge(batch: DataFrame, delivery: Delivery) -> None:
-        merge_staged(lake, GRID_STAGE, batch, delivery)
+        merge_staged(lake, GRID_STAGE, hold_old_rows(lake, GRID_STAGE, batch, max_age), delivery)
 
     return _start(lake, "grid_upsert", staged, merge, interval)
 
 
-def start_gold_refresh(lake: Lake, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_gold_refresh(
+    lake: Lake, staged: DataFrame, interval: str | None = None, max_age: timedelta | None = None
+) -> StreamingQuery:
     """Merge staged grid rows, and after each batch recompute the gold hours that it touched."""
 
     def merge_and_refresh(batch: DataFrame, delivery: Delivery) -> None:
-        merge_staged(lake, GRID_STAGE, batch, delivery)
+        merge_staged(lake, GRID_STAGE, hold_old_rows(lake, GRID_STAGE, batch, max_age), delivery)
         refresh_gold(lake)
 
     return _start(lake, "gold_refresh", staged, merge_and_refresh, interval)
@@ -53,26 +60,15 @@ def start_critical_alerts(
 ) -> StreamingQuery:
     """Merge whole runs of grid rows, and log each hour that a run makes Critical or clears.
 
-    Alerts are worked out from the tables as they stood before the batch, also when the batch comes
-    again and was merged already.
+    A batch's alerts are logged before it is merged. So whenever they have to be worked out, the
+    raw tables still stand as they did before the batch.
     """
 
-    def alert(batch: DataFrame, delivery: Delivery) -> None:
-        before = {table: delivery.state_before(lake.table(table.name)) for table in GRID_TABLES}
-
-        def stored(months: Collection[int]) -> DataFrame:
-            return by_category({table: before[table].read(months) for table in GRID_TABLES})
-
-        runs = batch.agg(F.collect_set("run_at")).first()[0]
-        with revisions.touched_hours(stored, batch) as nearby:
-            delivery.append(lake.table("critical_alerts"), revisions.critical_alerts(nearby, batch, runs))
-
     def alert_and_merge(batch: DataFrame, delivery: Delivery) -> None:
-        run_together(
-            lake.spark,
-            lambda: alert(batch, delivery),
-            lambda: merge_staged(lake, GRID_STAGE, batch, delivery),
-        )
+        alerts = lake.table("critical_alerts")
+        if not delivery.is_in(alerts):
+            alerts.append(revisions.critical_alerts(partial(stored_grid_rows, lake), batch), delivery.marks)
+        merge_staged(lake, GRID_STAGE, batch, delivery)
 
     return _start(lake, "critical_alerts", staged, alert_and_merge, interval)
 
@@ -85,18 +81,25 @@ def start_series_ingest(
 ) -> StreamingQuery:
     """Merge the points of each hourly run's latest chunks as their replies land.
 
-    ``read_indexes`` is called for every batch, so it sees index replies that landed since.
+    ``read_indexes`` is called for every batch, so it sees index replies that landed since. A reply
+    that comes before a good index is kept in ``waiting_replies``, and tried again with every batch
+    and every start. Every point has a key, so merging a reply twice changes nothing.
     """
 
-    def load(batch: DataFrame, delivery: Delivery) -> None:
-        hourly = batch.where(F.col("job_kind") == chunks.HOURLY)
-        indexes = read_indexes().join(hourly.select("run_at").distinct(), "run_at", "left_semi")
-        latest = chunks.wanted_chunks(parse_replies(indexes, INDEX), lake.read("filter_ref"))
-        replies = chunks.replies_for(latest, hourly)
-        rows = _stage_replies(lake, GRID_POINTS, "series_payloads", replies, points.grid_points, delivery)
-        merge_staged(lake, GRID_POINTS, rows, delivery)
+    def load(*arrived: DataFrame) -> None:
+        waiting = lake.table("waiting_replies")
+        replies = union_all([*arrived, waiting.read()] if waiting.exists else arrived)
+        hourly = replies.where(F.col("job_kind") == chunks.HOURLY)
+        asked = read_indexes().join(hourly, chunks.INDEX_REQUEST, "left_semi")
+        with cached(parse_replies(asked, INDEX)) as indexes:
+            wanted = chunks.replies_for(chunks.wanted_chunks(indexes, lake.read("filter_ref")), hourly)
+            rows = _stage_replies(lake, GRID_POINTS, "series_payloads", wanted, points.grid_points)
+            merge_staged(lake, GRID_POINTS, rows)
+            waiting.replace(hourly.join(indexes.where(is_good()), chunks.INDEX_REQUEST, "left_anti").distinct())
 
-    return _start(lake, "series_ingest", series, load, interval)
+    if lake.table("waiting_replies").exists and not lake.read("waiting_replies").isEmpty():
+        load()
+    return _start(lake, "series_ingest", series, lambda batch, _: load(batch), interval)
 
 
 def start_weather_ingest(
@@ -105,22 +108,16 @@ def start_weather_ingest(
     """Merge every good weather reply as it lands, so that newer runs replace forecasts.
 
     Rows with an unreadable time have no key and would pile up with each reply, so they go to
-    ``untimed_weather`` instead.
+    ``untimed_weather`` instead. A reply that lands late or again never replaces a newer value.
     """
 
     def load(batch: DataFrame, delivery: Delivery) -> None:
-        rows = _stage_replies(
-            lake,
-            WEATHER_POINTS,
-            "weather_payloads",
-            batch.distinct(),
-            lambda parsed: points.forecast_points(parsed, lake.read("weather_locations")),
-            delivery,
-        )
+        flatten = partial(points.forecast_points, locations=lake.read("weather_locations"))
+        rows = _stage_replies(lake, WEATHER_POINTS, "weather_payloads", batch.distinct(), flatten)
         is_timed = F.col("timestamp_utc").isNotNull()
         run_together(
             lake.spark,
-            lambda: delivery.append(lake.table("untimed_weather"), rows.where(~is_timed)),
+            lambda: log_once(lake.table("untimed_weather"), rows.where(~is_timed), points.POINT_ORDER),
             lambda: merge_staged(lake, WEATHER_POINTS, rows.where(is_timed), delivery),
         )
 
@@ -129,38 +126,33 @@ def start_weather_ingest(
 
 def start_run_quality(lake: Lake, staged: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``run_quality`` current: running row and fault counts per run and category."""
-    return _start_publishing(lake, "run_quality", metrics.run_quality(staged), interval)
+    return _start_publishing(lake, "run_quality", metrics.run_quality(staged), ["run_at", "category"], interval)
 
 
 def start_latest_readings(
     lake: Lake, staged: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``latest_readings`` current: each filter's newest reading and its lag."""
-    return _start_publishing(lake, "latest_readings", metrics.latest_readings(staged), interval)
+    return _start_publishing(lake, "latest_readings", metrics.latest_readings(staged), ["filter_id"], interval)
 
 
 def _stage_replies(
-    lake: Lake,
-    stage: Stage,
-    source: str,
-    replies: DataFrame,
-    flatten: Callable[[DataFrame], DataFrame],
-    delivery: Delivery,
+    lake: Lake, stage: Stage, source: str, replies: DataFrame, flatten: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Parse a batch once: bad replies go to quarantine, and the staged rows are returned."""
     with cached(parse_replies(replies, FORMATS[source])) as parsed:
         run_together(
             lake.spark,
             lambda: lake.table(stage.name).replace(flatten(parsed), rebalance=False),
-            lambda: delivery.append(lake.table("quarantine"), unusable_replies({source: parsed})),
+            lambda: quarantine(lake, {source: parsed}),
         )
     return lake.read(stage.name)
 
 
 def _start_publishing(
-    lake: Lake, name: str, aggregated: DataFrame, interval: str | None
+    lake: Lake, name: str, aggregated: DataFrame, key: Sequence[str], interval: str | None
 ) -> StreamingQuery:
-    """Write the groups that each batch changed to the keyed table ``name``.
+    """Put the groups that each batch changed in the place of their rows in the table ``name``.
 
     A batch that comes again is written again. That is harmless, since it carries whole values,
     and necessary, since Spark saves a batch's state only when the batch is read to its end.
@@ -168,10 +160,9 @@ def _start_publishing(
 
     def publish(changed: DataFrame, _: Delivery) -> None:
         table = lake.table(name)
-        if table.exists:
-            table.apply(changed.withColumn(CHANGE, F.lit(UPDATE)))
-        else:
-            table.replace(changed)
+        versions = [changed, table.read()] if table.exists else [changed]
+        aged = union_all(rows.withColumn("age", F.lit(age)) for age, rows in enumerate(versions))
+        table.replace(aged.groupBy(*key).agg(F.min_by(F.struct(*changed.columns), "age").alias("row")).select("row.*"))
 
     return _start(lake, name, aggregated, publish, interval, output_mode="update")
 

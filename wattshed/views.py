@@ -21,6 +21,11 @@ def open_views(spark: SparkSession, folder: str) -> "Views":
     return StoredViews(spark, folder) if Lake(spark, folder).exists else Views(spark, folder)
 
 
+def fresh_views(spark: SparkSession, folder: str) -> "Views":
+    """Like :func:`open_views`, but computed from the raw tables even where a lake has them stored."""
+    return LakeViews(spark, folder) if Lake(spark, folder).exists else Views(spark, folder)
+
+
 @dataclass(frozen=True)
 class Views:
     """Lazy silver and gold DataFrames over the input tables in ``folder``."""
@@ -83,12 +88,16 @@ class Views:
         )
 
 
-class StoredViews(Views):
-    """The views of a lake. Hourly and gold rows are those of its last refresh, if it had one."""
+class LakeViews(Views):
+    """The views computed from the raw tables of a lake."""
 
     def table(self, name: str) -> DataFrame:
         return Lake(self.spark, self.folder).read(name)
 
+
+class StoredViews(LakeViews):
+    """The views of a lake. Hourly and gold rows are those of its last refresh, if it had one."""
+
     def hourly_generation(self) -> DataFrame:
         return self._stored("generation_hourly", super().hourly_generation)
 
