@@ -32,6 +32,18 @@ _LOADS = (TOTAL_LOAD, TOTAL_LOAD, "Residuallast")
 _LOCATIONS = {"Harbour": "North", "Hill": "North", "München": "Süd", "Moor": "Nowhere"}
 _UNLISTED_LOCATIONS = ("harbour", "München")
 
+_QUESTIONS = (
+    None,
+    " ",
+    "How much wind power was generated last week?",
+    "  WHICH DAY had the peak load",
+    "Which week had the fewest Tight hours?",
+    "Temperature trend on 30 March 2025",
+    "Share of renewables by grid status since Dec 2024",
+    "Generation-load balance by year",
+    "Total load on 2025-02-30",
+)
+
 _BROKEN_BODIES = (None, "", " ", "null", "[]", "{}", '{"a":1}{"a":1}', "{} trailing", "<html>")
 _BROKEN_INDEXES = (
     '{"timestamps":[]}',
@@ -83,6 +95,11 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "series_payloads": maker.series_payloads(),
         "weather_payloads": maker.weather_payloads(),
         "semantic_requests": maker.semantic_requests(),
+        "analyst_questions": [
+            {"region": region, "question": question}
+            for region in (*_REGIONS, "Nowhere", "Huge")
+            for question in _QUESTIONS
+        ],
     }
 
 

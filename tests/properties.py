@@ -12,6 +12,8 @@ from duckdb import DuckDBPyConnection
 from tests.support import assert_same_rows
 from wattshed.duckdb_sql import statement
 
+_PERIOD_CODES = {"hour": "h", "day": "D", "week": "W", "month": "M", "year": "Y"}
+
 
 def merged_table(inputs: DuckDBPyConnection, expected_rows: str, id_scope: str) -> None:
     """The rows are exact. Stored ones keep their ids, and new ones get any that are unique."""
@@ -90,6 +92,45 @@ def warnings(inputs: DuckDBPyConnection) -> None:
     assert score <= 0.9 * baseline_score
 
 
+def answers(inputs: DuckDBPyConnection) -> None:
+    """Every question has an outcome, most are answered, and each answer is that of its stated reading."""
+    result, hours = inputs.table("result").df(), inputs.sql(statement("gold_hourly")).df()
+    assert set(result.question_id) == set(inputs.table("analyst_questions").df().question_id)
+    assert result[result.outcome != "ok"].answer.isna().all()
+    answered = result[result.outcome == "ok"]
+    assert answered.question_id.nunique() >= result.question_id.nunique() / 2
+
+    hours = hours.assign(wind_mwh=hours.wind_onshore_mwh + hours.wind_offshore_mwh)
+    regions = dict(list(hours.groupby("region")))
+    for asked in answered.groupby("question_id").nth([0, 2, -1]).itertuples():
+        own = regions[asked.region]
+        own = own[~(own.timestamp_utc < asked.range_start) & ~(own.timestamp_utc >= asked.range_end)]
+        if asked.split_by in _PERIOD_CODES:
+            starts = own.timestamp_utc.dt.to_period(_PERIOD_CODES[asked.split_by]).dt.start_time
+        else:
+            starts = pd.Series(pd.Timestamp(0), own.index)
+        values = _values_by_part(own, starts, asked)
+        expected = values.get(pd.Timestamp(0) if pd.isna(asked.period_start) else asked.period_start, np.nan)
+        if asked.ranking:
+            np.testing.assert_allclose(asked.answer, values.agg(asked.ranking), atol=1e-6, err_msg=asked.question)
+        if not (asked.ranking and pd.isna(asked.period_start)):
+            np.testing.assert_allclose(asked.answer, expected, atol=1e-6, err_msg=asked.question)
+
+
+def _values_by_part(hours: pd.DataFrame, parts: pd.Series, asked: tuple) -> pd.Series:
+    has_status = (hours.grid_status == asked.grid_status) | pd.isna(asked.grid_status)
+    if asked.measure_name == "hour_count":
+        return has_status.groupby(parts).sum()
+    groups = hours[has_status].groupby(parts)
+    if pd.notna(asked.agg_name):
+        fact = groups[asked.measure_name]
+        return fact.agg(asked.agg_name.replace("avg", "mean"))[fact.count() > 0]
+    sums = groups[["renewable_mwh", "total_generation_mwh", "total_load_mwh"]].sum(min_count=1)
+    if asked.measure_name == "renewable_share_pct":
+        return 100 * sums.renewable_mwh / sums.total_generation_mwh
+    return sums.total_generation_mwh - sums.total_load_mwh
+
+
 def _beside(inputs: DuckDBPyConnection, exact_part: str, key: list[str]) -> pd.DataFrame:
     """Compare the columns that the result shares with a statement, and return both side by side."""
     result, exact = inputs.table("result"), inputs.sql(statement(exact_part))
@@ -118,4 +159,5 @@ PROPERTIES = {
         predictions, held_out="held_out_loads", share_of_baseline_error=0.9
     ),
     "critical_hour_warning": warnings,
+    "natural_language_questions": answers,
 }

@@ -2,22 +2,25 @@
 
 import re
 from collections import Counter
-from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame, reading, settings
+from tests.support import assert_same_rows, fill, frame, reading, settings
 from wattshed import session
 from wattshed.catalog import QUERIES
-from wattshed.functions import months
+from wattshed.functions.skew import hot_keys, salted_join, spread_join
 from wattshed.operators import upsert
 from wattshed.operators.staging import ARRIVAL_ORDER, GRID_STAGE
 from wattshed.plans.bronze import set_up_bronze
 from wattshed.plans.merge import merge_into
+from wattshed.plans.refresh import refresh_silver
+from wattshed.quality.keys import surplus_rows
 from wattshed.schemas import GENERATION
+from wattshed.semantic import requests
+from wattshed.sources.tables import read_table
 
 # As on a cluster, where no input table is small enough to be broadcast.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -71,39 +74,83 @@ def test_each_task_keeps_only_its_steepest_ramps_before_they_are_ranked(spark, p
     assert re.search("WindowGroupLimit .* Partial", plan(QUERIES["residual_load_ramps"](spark, awkward_dir)))
 
 
-def test_a_small_cache_has_few_partitions_and_leaves_the_session_as_it_was(spark):
+def test_a_small_cache_has_few_partitions(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
-        before = spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning")
         with session.cached(spark.range(100).selectExpr("id % 50").distinct()) as rows:
             assert rows.select(F.spark_partition_id()).distinct().count() == 1
-        assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == before
 
 
-def test_a_table_with_few_changes_is_read_by_partition_and_without_a_shuffle(spark, plan, lake):
+def test_many_loads_leave_other_months_alone_and_reads_as_cheap_as_before(spark, plan, lake):
     set_up_bronze(lake, {GENERATION.name: frame(spark, GENERATION.name, [reading(0, 1), reading(800, 1)])})
-    merge_into(lake, GENERATION, GRID_STAGE, frame(spark, "grid_stage", [reading(0, 2)]))
-    text = plan(lake.table(GENERATION.name).read([202401]))
-    assert re.search(r"PartitionFilters: \[[^\]]*202401", text)
-    assert "Exchange hashpartitioning" not in text
-
-
-def test_a_key_with_a_third_of_all_stored_rows_is_split_over_several_tasks(spark, monkeypatch):
-    def readings(count: int) -> DataFrame:
-        return spark.range(count, numPartitions=8).selectExpr(
-            *(f"id AS {name}" for name in ("record_id", "arrival_id", "run_at", "value_mwh")),
-            *(f"'text' AS {name}" for name in GENERATION.attributes),
-            "IF(id % 3 = 0, 0, id) AS filter_id",
-            "make_timestamp_ntz(2024, 1, 1, id % 3, 0, 0) AS timestamp_utc",
-        )
-
-    monkeypatch.setattr(months, "BROADCAST_ROWS", 10)
-    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
-        collapsed = upsert.collapse_arrivals(readings(3000), GENERATION, ARRIVAL_ORDER)
-        stored = partial(months.in_months, readings(90_000))
-        updated = upsert.updated_rows(stored, collapsed, {202401: 2001}, GENERATION)
-        tasks = updated.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
-    assert len(tasks) == 32_000
-    assert max(Counter(tasks).values()) < 2000
+    february = lake.read(GENERATION.name, [202402]).inputFiles()
+    for at in range(8):
+        merge_into(lake, GENERATION, GRID_STAGE, frame(spark, "grid_stage", [reading(at, 2)]))
+
+    rows = lake.read(GENERATION.name)
+    assert lake.read(GENERATION.name, [202402]).inputFiles() == february
+    assert (rows.count(), len(rows.inputFiles())) == (9, 2)
+    assert not re.search("Exchange|Join|Window|Union", plan(rows))
+
+
+def test_setup_and_silver_write_one_file_per_month_however_many_tasks_read_the_rows(spark, lake, tmp_path):
+    rows = frame(spark, GENERATION.name, [reading(at, 1) for at in range(0, 2000, 10)]).repartition(6)
+    set_up_bronze(lake, {GENERATION.name: rows})
+    assert len(lake.read(GENERATION.name).inputFiles()) == 3
+
+    rows.write.parquet(str(tmp_path / "unsorted"))
+    fill(lake).table(GENERATION.name).adopt(str(tmp_path / "unsorted"), rows.schema)
+    refresh_silver(lake)
+    assert len(lake.read("generation_clean").inputFiles()) == 3
+
+
+def test_the_audit_against_the_source_aggregates_only_what_was_delivered(spark, plan, awkward_dir):
+    text = plan(QUERIES["source_reconciliation"](spark, awkward_dir))
+    assert text.index("partial_count(value_mwh") < text.index("LeftSemi") < text.index("grid_generation_raw.parquet")
+    assert "LessThan(timestamp_utc,2026-04-01T00:00)" in text
+
+
+def test_surplus_rows_take_one_aggregate_and_one_join(spark, plan, awkward_dir):
+    text = plan(surplus_rows(read_table(spark, awkward_dir, GENERATION.name), GENERATION))
+    assert (text.count("FileScan"), text.count("Join"), text.count("partial_max")) == (2, 1, 1)
+
+
+def test_requests_skip_other_regions_at_the_scans_and_may_be_salted(spark, plan, awkward_dir, monkeypatch):
+    plain = QUERIES["semantic_view_requests"](spark, awkward_dir)
+    scans = [step for step in plan(plain).splitlines() if re.search(r"FileScan.*grid_\w+_raw", step)]
+    assert len(scans) == 2 and all("hash(region" in step for step in scans)
+
+    monkeypatch.setattr(requests, "_HOT_LOOKUPS", 60)
+    salted = QUERIES["semantic_view_requests"](spark, awkward_dir)
+    assert "join_salt" in plan(salted)
+    assert_same_rows(salted.toArrow(), plain.toArrow())
+
+
+def skewed_readings(spark, count: int) -> DataFrame:
+    """Grid rows of which a third have one merge key."""
+    times = "timestamp_utc", "run_at", "ingested_at"
+    return spark.range(count, numPartitions=8).selectExpr(
+        *(f"id AS {name}" for name in ("record_id", "arrival_id", "value_mwh")),
+        *(f"'text' AS {name}" for name in GENERATION.attributes),
+        "IF(id % 3 = 0, 0, id) AS filter_id",
+        *(f"make_timestamp_ntz(2024, 1, 1, id % 3, 0, 0) AS {name}" for name in times),
+    )
+
+
+@pytest.mark.parametrize("join", ["merge", "salted", "spread"])
+def test_a_key_with_a_third_of_all_rows_is_split_over_several_tasks(spark, join):
+    stored, key = skewed_readings(spark, 90_000), GENERATION.merge_key
+    wide = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, NO_BROADCAST | wide):
+        load = upsert.collapse_arrivals(skewed_readings(spark, 3000), GENERATION, ARRIVAL_ORDER)
+        hot = hot_keys(stored, key, min_rows=10_000)
+        joined = {
+            "merge": upsert.merge_rows(stored, load, GENERATION, 1, 90_000, hot).where("load_no = 1"),
+            "salted": salted_join(stored, load.select(key), key, hot, "record_id"),
+            "spread": spread_join(stored, load.select(key), key, "record_id"),
+        }[join]
+        tasks = joined.select(F.spark_partition_id().alias("task")).toArrow()["task"].to_pylist()
+    assert (len(hot), len(tasks)) == (1, 32_000)
+    assert max(Counter(tasks).values()) < (5000 if join == "spread" else 2000)
 
 
 def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():

@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, tuples
-from wattshed.functions.frames import literal_rows
+from tests.support import TOTAL_LOAD, assert_same_rows, frame, reading, tuples, write_inputs
 from wattshed.semantic import reports
-from wattshed.semantic.questions import answer_questions, read_questions
+from wattshed.semantic.queries import natural_language_questions
+from wattshed.semantic.questions import answer_questions
+from wattshed.semantic.wording import read_questions
 from wattshed.session import settled
 from wattshed.views import Views
 
@@ -27,6 +28,14 @@ MEASURES = {
     "Which week had the most tight hours?": ("hour_count", "sum", "Tight", "week"),
     "Peak load per day": ("total_load_mwh", "max", None, "day"),
     "Grid status distribution across all hours": ("hour_count", "sum", None, "grid_status"),
+    "Grid status distribution": ("hour_count", "sum", None, "grid_status"),
+    "How many MWh of wind were generated when the grid was Tight?": ("wind_mwh", "sum", "Tight", None),
+    "Generation from offshore wind": ("wind_offshore_mwh", "sum", None, None),
+    "Which day had the highest total load?": ("total_load_mwh", "sum", None, "day"),
+    "Which day had the highest temperature?": ("avg_temperature", "max", None, "day"),
+    "Which day had the lowest average temperature?": ("avg_temperature", "avg", None, "day"),
+    "Gas generation trend last month": ("gas_mwh", "sum", None, "day"),
+    "Show the wind speed trend yesterday": ("avg_wind_speed", "avg", None, "hour"),
 }
 
 PERIODS = {
@@ -41,6 +50,12 @@ PERIODS = {
     "on 2024-02-29": ("2024-02-29", "2024-03-01"),
     "between 2025-03-30 and 2025-04-02": ("2025-03-30", "2025-04-03"),
     "since 2025-10-26": ("2025-10-26", None),
+    "since Sep 2025": ("2025-09-01", None),
+    "from May 2025 on": ("2025-05-01", None),
+    "Feb 2025 to Jan 2026": ("2025-02-01", "2026-02-01"),
+    "from 2024 to 2025": ("2024-01-01", "2026-01-01"),
+    "on 4 March 2026": ("2026-03-04", "2026-03-05"),
+    "from March 21st, 2025 until yesterday": ("2025-03-21", "2026-03-11"),
 }
 
 DECLINED = {
@@ -53,6 +68,18 @@ DECLINED = {
     "Which day had the highest load per month?": "not_understood",
     "Critical hours by status": "not_understood",
     "When was the peak load?": "not_understood",
+    "Which hour had the peak load?": "not_understood",
+    "Total generation in hours over 2000": "not_understood",
+    "Total generation in hours > 2000": "not_understood",
+    "Total load from March 2025": "not_understood",
+    "Load on 31 April 2025": "not_understood",
+    "Load from March 2025 to January 2025": "not_understood",
+    "Hourly load yesterday": "not_understood",
+    "Average wind": "not_understood",
+    "How many MWh of sunshine?": "not_understood",
+    "How many sources are there?": "not_understood",
+    "Average load when the temperature was below 0": "not_understood",
+    "How much biomass power was generated?": "not_understood",
     "Lowest renewable share per month": "bad_aggregate",
     "Highest renewable share": "bad_aggregate",
     "What was the total?": "unknown_measure",
@@ -62,7 +89,7 @@ DECLINED = {
 
 def asked(spark, questions, regions=("North",)):
     rows = [{"region": region, "question": text} for region in regions for text in questions]
-    return literal_rows(spark, rows)
+    return frame(spark, "analyst_questions", [row | {"asked_at": AS_OF} for row in rows])
 
 
 @pytest.fixture(scope="module")
@@ -71,19 +98,19 @@ def hours(spark, awkward_dir):
 
 
 def test_measures_aggregates_and_statuses_are_recognised(spark):
-    read = read_questions(asked(spark, MEASURES), AS_OF)
+    read = read_questions(asked(spark, MEASURES))
     found = tuples(read, "question", "measure_name", "agg_name", "grid_status", "split_by")
     assert {row[0]: row[1:] for row in found} == MEASURES
 
 
 def test_periods_are_read_as_half_open_ranges(spark):
-    read = read_questions(asked(spark, [f"load {period}" for period in PERIODS]), AS_OF)
+    read = read_questions(asked(spark, [f"load {period}" for period in PERIODS]))
     days = read.selectExpr("substr(question, 6)", "string(date(range_start))", "string(date(range_end))")
     assert {row[0]: row[1:] for row in tuples(days)} == PERIODS
 
 
 def test_a_question_that_is_not_wholly_understood_gets_no_answer(spark, hours):
-    answers = answer_questions(asked(spark, DECLINED), hours, AS_OF)
+    answers = answer_questions(asked(spark, DECLINED), hours)
     assert tuples(answers, "question", "outcome") == sorted(DECLINED.items())
     assert answers.where("answer IS NOT NULL").isEmpty()
 
@@ -102,7 +129,7 @@ def test_answers_agree_with_the_standing_reports(spark, hours):
         ),
     }
     regions = ("North", "north ", "Süd", "Huge", "Nowhere")
-    answers = settled(answer_questions(asked(spark, expected, regions), hours, AS_OF))
+    answers = settled(answer_questions(asked(spark, expected, regions), hours))
     assert answers.count() == len(expected) * len(regions)
 
     columns = ("region", "period_start", "hour_count", "answer")
@@ -114,7 +141,7 @@ def test_answers_agree_with_the_standing_reports(spark, hours):
 
 def test_a_breakdown_gives_a_row_per_month_or_status(spark, hours):
     questions = ("Show the renewable generation trend by month", "How many hours per grid status?")
-    answers = settled(answer_questions(asked(spark, questions), hours, AS_OF)).where("hour_count > 0")
+    answers = settled(answer_questions(asked(spark, questions), hours)).where("hour_count > 0")
     north = hours.where("region = 'North'")
     assert tuples(answers.where("split_by = 'month'"), "period_start", "answer") == tuples(
         reports.renewable_trend(north).selectExpr("month_start", "double(renewable_mwh)")
@@ -122,3 +149,40 @@ def test_a_breakdown_gives_a_row_per_month_or_status(spark, hours):
     assert tuples(answers.where("split_by = 'grid_status'"), "grid_status", "answer") == tuples(
         reports.hours_by_status(north), "grid_status", "hour_count"
     )
+
+
+def test_everyday_questions_against_values_worked_by_hand(spark, tmp_path):
+    def at(*moment: int, value: float, name: str) -> dict:
+        return reading(None, value, name) | {"timestamp_utc": datetime(*moment)}
+
+    # The day with the most load is not the day with the peak.
+    loads = {(2025, 2, 28): 1, (2025, 3, 1): 10, (2026, 1, 7, 0): 60, (2026, 1, 7, 1): 60, (2026, 2, 1): 100}
+    generation = [at(*moment, value=2, name="Photovoltaik") for moment in loads]
+    for name in ("Wind Onshore", "Wind Offshore"):
+        generation += [at(2026, 3, day, value=day, name=name) for day in (1, 2, 8, 9)]
+    months = {(2025, 2): 2, (2025, 3): 2, (2026, 1): 4, (2026, 2): 2, (2026, 3): 40}
+    trend = [(datetime(*month, 1), value) for month, value in months.items()]
+    expected = {
+        "Which day had the peak load in 2026?": [(datetime(2026, 2, 1), 100)],
+        "Which day had the highest total load in 2026?": [(datetime(2026, 1, 7), 120)],
+        "Total load from March 2025 on": [(None, 230)],
+        "Show the renewable generation trend": trend,
+        "Renewable generation trend Jan 2024 to Mar 2026": trend,
+        "Renewable generation trend Mar 2025 to Jan 2026": trend[1:3],
+        "How much wind power was generated last week?": [(None, 20)],
+        "How many MWh of solar were generated in 2025?": [(None, 4)],
+        "Which month had the fewest Tight hours since March 2025?": [(datetime(2026, 3, 1), 0)],
+        "Which month had the most Critical hours?": [(None, 0)],
+    }
+    questions = [{"question": question} for question in expected]
+    questions += [{"question": "Load last year", "asked_at": datetime(2027, 1, 1)}, {"question": "Load", "region": "?"}]
+    data = write_inputs(
+        tmp_path,
+        grid_generation_raw=generation,
+        grid_load_raw=[at(*moment, value=value, name=TOTAL_LOAD) for moment, value in loads.items()],
+        analyst_questions=questions,
+    )
+    rows = tuples(natural_language_questions(spark, data), "question", "period_start", "answer", "outcome")
+    for question, parts in (expected | {"Load last year": [(None, 220)]}).items():
+        assert [row[1:3] for row in rows if row[0] == question and row[2] is not None] == parts, question
+    assert ("Load", None, None, "unknown_region") in rows

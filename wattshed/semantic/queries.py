@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.functions.numbers import decimals_to_doubles
 from wattshed.semantic import reports
+from wattshed.semantic.questions import answer_questions
 from wattshed.semantic.requests import answer_requests
 from wattshed.views import open_views
 
@@ -21,6 +22,12 @@ def semantic_view_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select("request_id", "outcome", "hour_count", "answer")
 
 
+def natural_language_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each analyst's free-text question from the gold rows, or say why it is declined."""
+    views = open_views(spark, data_dir)
+    return answer_questions(views.table("analyst_questions"), views.gold())
+
+
 def semantic_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewable share and balance per region and grid status."""
     return decimals_to_doubles(reports.metrics_by_status(open_views(spark, data_dir).balance()))

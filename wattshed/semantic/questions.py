@@ -1,223 +1,76 @@
-"""Answer free-text questions by matching their phrases to the names of the semantic model.
+"""Answer free-text questions through the semantic model, or decline them. Nothing is guessed.
 
-Matching is a handful of column expressions, so a log of questions is answered in one job like any
-other table of requests. A question with words left over is declined instead of guessed at: to
-drop an "except" or a "weekends" would give a confident answer to a different question.
+Questions that were read alike are answered once. Each becomes one request per part of its answer,
+and all requests are answered in one job.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from datetime import datetime
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import instant, period_start
-from wattshed.functions.energy import GRID_STATUSES
-from wattshed.operators.silver import WEATHER_MEANS
-from wattshed.semantic import vocabulary
+from wattshed.functions.clock import period_start
+from wattshed.functions.energy import GRID_STATUSES, wind_mwh
+from wattshed.functions.skew import spread_join
 from wattshed.semantic.model import ENERGY_MODEL, GRAINS
+from wattshed.semantic.periods import length_of
 from wattshed.semantic.requests import OK, answer_requests
+from wattshed.semantic.wording import HOUR_COUNT, READING, read_questions
 from wattshed.session import settled
 
-HOUR_COUNT = "hour_count"
-
-# What a question was understood to ask. Questions that agree in these are answered once.
-READING = (
-    "region",
-    "measure_name",
-    "agg_name",
-    "grid_status",
-    "range_start",
-    "range_end",
-    "split_by",
-    "ranking",
-)
-
-_DATE = r"(\d{4} \d{2} \d{2})"
-_GRAIN = f"({'|'.join(GRAINS)})"
-_SPAN = rf"(?:between|from) {_DATE} (?:and|to) {_DATE}"
-_SINCE = rf"since {_DATE}"
-_TRAILING = r"(?:last|past) (\d{1,4}) days"
-_RELATIVE = rf"(last|this) {_GRAIN}"
-_MONTH = rf"({'|'.join(vocabulary.MONTH_NAMES)}) (\d{{4}})"
-_YEAR = r"((?:19|20)\d\d)"
-_PERIODS = (_SPAN, _SINCE, _DATE, _TRAILING, _RELATIVE, _MONTH, _YEAR)
-
-
-def answer_questions(questions: DataFrame, hours: DataFrame, as_of: datetime) -> DataFrame:
-    """Answer each ``question`` about its ``region``, and show how it was understood.
-
-    ``outcome`` is ``ok``, ``not_understood``, ``unknown_measure`` or ``bad_aggregate``. "Per month"
-    or "by status" gives a row for each ``period_start`` or ``grid_status``, and "which month had
-    the highest ..." the winning one. ``as_of`` fixes the meaning of "last week" and the like.
+
+def answer_questions(questions: DataFrame, hours: DataFrame) -> DataFrame:
+    """Answer each ``question`` about its ``region`` as of ``asked_at``, and show how it was understood.
+
+    ``outcome`` is ``ok``, ``not_understood``, ``unknown_measure``, ``bad_aggregate`` or
+    ``unknown_region``. A trend, "per month" or "by status" gives a row for each ``period_start`` or
+    ``grid_status``. "Which month had the highest ..." gives the winner, the earliest on a tie.
     """
     understood = F.col("unread_words").isNull()
-    read = settled(read_questions(questions, as_of))
-    read = read.withColumn("reading", F.when(understood, F.struct(*READING)))
+    read = settled(read_questions(questions).withColumn("row_no", F.monotonically_increasing_id()))
+    read = read.withColumn("reading", F.when(understood, F.struct("region", *READING)))
     answers = _answer_readings(read.where(understood).select("reading").distinct(), hours)
-    return read.join(answers, "reading", "left").selectExpr(
+    return spread_join(read, answers, ["reading"], spread_by="row_no", how="left").selectExpr(
         *(f"`{name}`" for name in questions.columns),
         "coalesce(part.outcome, 'not_understood') AS outcome",
         "unread_words",
-        *(name for name in READING if name not in ("region", "grid_status")),
+        *(name for name in READING if name != "grid_status"),
         *(f"part.{name}" for name in ("grid_status", "period_start", HOUR_COUNT, "answer")),
     )
 
 
-def read_questions(questions: DataFrame, as_of: datetime) -> DataFrame:
-    """Add the columns of :data:`READING`, and the ``unread_words`` that matched nothing."""
-    words = F.regexp_replace(F.lower(F.coalesce("question", F.lit(""))), r"[^\p{L}\p{N}]+", " ")
-    for word, phrase in {"yesterday": "last day", "today": "this day"}.items():
-        words = F.regexp_replace(words, _whole(word), phrase)
-
-    rows = questions.withColumn("rest", words)
-    rows = _take(rows, "period", _PERIODS)
-    rows = _take(rows, "breakdown", vocabulary.BREAKDOWNS.values())
-    rows = _take(rows, "measure", [vocabulary.HOUR_COUNT, *vocabulary.MEASURES.values()])
-    rows = _take(rows, "generation", [vocabulary.GENERATION])
-    rows = _take(rows, "status", [status.lower() for status in GRID_STATUSES])
-    rows = _take(rows, "extreme", vocabulary.EXTREMES.values())
-    rows = _take(rows, "mean", [vocabulary.TOTALS["avg"]])
-    rows = _take(rows, "total", [vocabulary.TOTALS["sum"]])
-    rows = _take(rows, "grain", GRAINS)
-
-    breakdown = _meaning("breakdown", vocabulary.BREAKDOWNS)
-    extreme = _meaning("extreme", vocabulary.EXTREMES)
-    is_about_status = (F.col("status") != "") | (breakdown == "grid_status")
-    measure = F.coalesce(
-        _meaning("measure", {HOUR_COUNT: vocabulary.HOUR_COUNT, **vocabulary.MEASURES}),
-        F.when(F.col("generation") != "", "total_generation_mwh"),
-        F.when(is_about_status & F.col("rest").rlike(_whole("hours")), HOUR_COUNT),
-    )
-    is_ranking = (F.col("grain") != "") & (F.col("extreme") != "") & (F.col("breakdown") == "")
-    named = rows.withColumns(
-        {
-            "measure_name": measure,
-            "grid_status": F.nullif(F.initcap("status"), F.lit("")),
-            "range": _range(F.col("period"), as_of),
-            "split_by": F.when(is_ranking, F.col("grain")).otherwise(breakdown),
-            "ranking": F.when(is_ranking, extreme),
-            "hourly_extreme": F.when(~is_ranking, extreme),
-        }
-    )
-    return named.select(
-        *questions.columns,
-        "measure_name",
-        _aggregate().alias("agg_name"),
-        "grid_status",
-        "range.range_start",
-        "range.range_end",
-        "split_by",
-        "ranking",
-        _unread_words().alias("unread_words"),
-    )
+def _everyday_facts() -> dict[str, Column]:
+    """Facts that questions may ask for beyond the model's own: all wind, and hours to be counted."""
+    by_status = {f"hours_{name.lower()}": (F.col("grid_status") == name).cast("int") for name in GRID_STATUSES}
+    return {"wind_mwh": wind_mwh(), "hours": F.lit(1), **by_status}
 
 
 def _answer_readings(readings: DataFrame, hours: DataFrame) -> DataFrame:
     """Each ``reading`` with an answered ``part``: all its parts, or the best one of a ranking."""
-    counts_hours = F.col("reading.measure_name") == HOUR_COUNT
-    # Any valid request counts its hours, so one for total generation stands in for the count.
-    measure = F.when(counts_hours, "total_generation_mwh").otherwise(F.col("measure_name"))
-    requests = settled(_one_per_part(readings, hours).withColumn("measure_name", measure))
-    answered = answer_requests(requests, hours).withColumn(
-        "answer", F.when(counts_hours, F.col(HOUR_COUNT)).otherwise(F.col("answer"))
-    )
-    is_listed = f"ranking IS NULL AND outcome = '{OK}'"
-    period = f"IF({is_listed} OR answer IS NOT NULL, period_start, NULL) AS period_start"
-    part = f"struct(outcome, grid_status, {period}, {HOUR_COUNT}, answer)"
-    rank = "struct(answer IS NULL, IF(ranking = 'max', -answer, answer), period_start, grid_status)"
-    kept_apart = F.expr(f"IF({is_listed}, struct(period_start, grid_status), NULL)")
-    return answered.groupBy("reading", kept_apart).agg(F.expr(f"min_by({part}, {rank}) AS part"))
-
-
-def _whole(pattern: str) -> str:
-    return rf"\b(?:{pattern})\b"
-
-
-def _take(rows: DataFrame, name: str, patterns: Iterable[str]) -> DataFrame:
-    """Move the first phrase that matches any pattern from ``rest`` to the column ``name``."""
-    phrase = _whole("|".join(patterns))
-    without = F.array_join(F.split("rest", phrase, 2), " ")
-    taken = F.struct(F.regexp_extract("rest", phrase, 0).alias(name), without.alias("rest"))
-    # Generated rather than projected, or Catalyst would nest a copy of each step in the next.
-    return rows.select(*(c for c in rows.columns if c != "rest"), F.inline(F.array(taken)))
-
-
-def _meaning(phrase: str, patterns: Mapping[str, str]) -> Column:
-    """The first name whose pattern matches the whole phrase."""
-    matches = [F.when(F.col(phrase).rlike(f"^(?:{p})$"), name) for name, p in patterns.items()]
-    return F.coalesce(*matches)
-
-
-def _aggregate() -> Column:
-    """The aggregate that was named. Otherwise energy is summed and weather averaged."""
-    measure = F.col("measure_name")
-    return (
-        F.when(F.col("hourly_extreme").isNotNull(), F.col("hourly_extreme"))
-        .when((F.col("mean") != "") & (measure != "renewable_share_pct"), "avg")
-        .when(measure.isin(*ENERGY_MODEL.metrics), None)
-        .when(measure.isin(*WEATHER_MEANS) & (F.col("total") == ""), "avg")
-        .otherwise("sum")
-    )
-
-
-def _unread_words() -> Column:
-    """Words that matched nothing, and phrases that matched but make no sense together."""
+    facts = _everyday_facts()
+    model = replace(ENERGY_MODEL, facts=(*ENERGY_MODEL.facts, *facts))
+    # Hours of a status are counted among all hours, so that none of them differs from no data.
     counts_hours = F.col("measure_name") == HOUR_COUNT
-    has_hourly_extreme = F.col("hourly_extreme").isNotNull()
-    unread = F.concat_ws(
-        " ",
-        F.regexp_replace("rest", _whole(vocabulary.FILLER), ""),
-        F.when(F.col("range").isNull(), F.col("period")),
-        F.when(F.col("ranking").isNull(), F.col("grain")),
-        F.when(F.col("split_by") == "grid_status", F.col("status")),
-        F.when(counts_hours | (F.col("measure_name") == "total_load_mwh"), F.col("generation")),
-        F.when(counts_hours | has_hourly_extreme, F.col("mean")),
-        F.when(counts_hours & has_hourly_extreme, F.col("extreme")),
-    )
-    return F.nullif(F.trim(F.regexp_replace(unread, " +", " ")), F.lit(""))
-
-
-def _range(period: Column, as_of: datetime) -> Column:
-    """The start and the excluded end of a phrase for a period; null if it names no real dates."""
-
-    def part(pattern: str, group: int = 1) -> Column:
-        return F.regexp_extract(period, f"^{pattern}$", group)
-
-    def day(text: Column) -> Column:
-        return F.translate(text, " ", "-").try_cast("timestamp_ntz")
-
-    def span(start: Column, end: Column | None) -> Column:
-        is_real = start.isNotNull() if end is None else start < end
-        open_end = F.lit(None).cast("timestamp_ntz")
-        bounds = F.struct(
-            start.alias("range_start"), (open_end if end is None else end).alias("range_end")
-        )
-        return F.when(is_real, bounds)
-
-    def one(grain: str, start: Column) -> Column:
-        return span(start, start + _length(grain))
-
-    def relative(grain: str) -> Column:
-        back = F.when(part(_RELATIVE) == "last", 1).otherwise(0)
-        start = period_start(grain, instant(as_of)) - _length(grain) * back
-        return F.when(part(_RELATIVE, 2) == grain, one(grain, start))
-
-    today = period_start("day", instant(as_of))
-    month = F.array_position(F.lit(list(vocabulary.MONTH_NAMES)), part(_MONTH))
-    return F.coalesce(
-        span(day(part(_SPAN)), day(part(_SPAN, 2)) + _length("day")),
-        span(day(part(_SINCE)), None),
-        one("day", day(part(_DATE))),
-        span(today - _length("day") * part(_TRAILING).try_cast("int"), today),
-        *map(relative, GRAINS),
-        one("month", day(F.concat_ws(" ", part(_MONTH, 2), month))),
-        one("year", day(part(_YEAR))),
+    counted = F.concat_ws("_", F.lit("hours"), F.lower("grid_status"))
+    as_request = {
+        "part_status": F.col("grid_status"),
+        "measure_name": F.when(counts_hours, counted).otherwise(F.col("measure_name")),
+        "grid_status": F.when(~counts_hours, F.col("grid_status")),
+    }
+    requests = settled(_one_per_part(readings, hours).withColumns(as_request))
+    answered = answer_requests(requests, hours.withColumns(facts), model).withColumn(
+        "outcome", F.expr(f"IF(outcome = '{OK}' AND first_hour IS NULL, 'unknown_region', outcome)")
     )
 
-
-def _length(grain: str) -> Column:
-    return F.expr(f"INTERVAL 1 {grain}")
+    is_listed = f"ranking IS NULL AND outcome = '{OK}'"
+    can_win = f"answer IS NOT NULL AND NOT (reading.measure_name = '{HOUR_COUNT}' AND ranking = 'max' AND answer = 0)"
+    period = f"IF({is_listed} OR {can_win}, period_start, NULL) AS period_start"
+    status = f"IF(outcome = '{OK}', part_status, reading.grid_status) AS grid_status"
+    part = f"struct(outcome, {status}, {period}, {HOUR_COUNT}, answer)"
+    rank = "struct(answer IS NULL, IF(ranking = 'max', -answer, answer), period_start, part_status)"
+    kept_apart = F.expr(f"IF({is_listed}, struct(period_start, part_status), NULL)")
+    return answered.groupBy("reading", kept_apart).agg(F.expr(f"min_by({part}, {rank}) AS part"))
 
 
 def _one_per_part(readings: DataFrame, hours: DataFrame) -> DataFrame:
@@ -225,16 +78,17 @@ def _one_per_part(readings: DataFrame, hours: DataFrame) -> DataFrame:
     spans = hours.groupBy("region").agg(
         F.min("timestamp_utc").alias("first_hour"), F.max("timestamp_utc").alias("last_hour")
     )
-    asked = readings.select("reading", "reading.*").join(spans, "region", "left")
+    asked = spread_join(readings.select("reading", "reading.*"), spans, ["region"], spread_by="reading", how="left")
     first = F.greatest("range_start", "first_hour")
     last = F.least(F.expr("range_end - INTERVAL 1 MICROSECOND"), "last_hour")
     has_hours = F.col("first_hour").isNotNull() & (first <= last)
 
-    def per_grain(value: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("split_by") == grain, value(grain)) for grain in GRAINS))
+    def per_step(value: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("split_by") == step, value(step)) for step in ("hour", *GRAINS)))
 
-    starts = per_grain(lambda grain: F.sequence(period_start(grain, first), last, _length(grain)))
-    period_end = per_grain(lambda grain: F.col("period_start") + _length(grain))
+    first_start = per_step(lambda step: period_start(step if step in GRAINS else "day", first))
+    starts = per_step(lambda step: F.sequence(first_start, last, length_of(step)))
+    period_end = per_step(lambda step: F.col("period_start") + length_of(step))
     statuses = F.when(F.col("split_by") == "grid_status", F.lit(list(GRID_STATUSES)))
     parts = asked.withColumn("grid_status", F.explode(statuses.otherwise(F.array("grid_status"))))
     return parts.withColumn("period_start", F.explode_outer(F.when(has_hours, starts))).withColumns(

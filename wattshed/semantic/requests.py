@@ -4,11 +4,12 @@ Joining requests to hours by region would pair every request with its region's e
 Instead the hours are summarised per day and per month, and a request's range is covered by the
 fewest such cells: whole months in the middle, days and single hours at its two ends. Each request
 then finds its cells by at most five equality lookups, however long its range is. The hours are
-read once, and stay single only on days that some range cuts.
+read once, only for regions like those asked about, and stay single only on days that some range cuts.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase
 
@@ -17,13 +18,22 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import period_start
 from wattshed.functions.numbers import ratio, snap_to_zero
+from wattshed.functions.skew import hot_keys, salted_join
 from wattshed.semantic.model import AGGREGATES, ENERGY_MODEL, SemanticModel
+from wattshed.session import run_together
 
 OK = "ok"
 
 # The columns that decide which hours a request selects.
 SELECTION = ("region", "grid_status", "range_start", "range_end")
 
+# Regions are skipped by so many hash groups, which keeps the filter small however many are asked about.
+_REGION_GROUP = "pmod(hash(region), 16384)"
+
+_PLACE = ["region", "level", "parent"]
+# A lookup meets about a hundred cells, so this many of them in one place are worth salting.
+_HOT_LOOKUPS = 10_000
+
 # What a cell may keep of a fact, and how the figures of several cells combine.
 _COMBINED_BY = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
 
@@ -62,14 +72,19 @@ def answer_requests(
     is_ok = F.col("outcome") == OK
     accepted = checked.where(is_ok)
 
-    # At most one row for each pair that the model allows. Only what they need is aggregated.
-    asked = sorted(accepted.select("_measure", "_aggregate").distinct().collect())
+    # Only the figures and the regions that are asked for are aggregated. Both lists are bounded.
+    lookups = _lookups(accepted.select("selection").distinct())
+    wanted = accepted.selectExpr("collect_set(struct(_measure, _aggregate))", f"collect_set({_REGION_GROUP})")
+    hot_places = partial(hot_keys, lookups, _PLACE, _HOT_LOOKUPS)
+    (pairs, groups), hot = run_together(requests.sparkSession, wanted.first, hot_places)
+    asked = sorted(pairs)
+    hours = hours.where(f"{_REGION_GROUP} IN ({', '.join(map(str, sorted(groups)))})" if groups else "false")
     figures = sorted({figure for pair in asked for figure in _figures(model, *pair)})
     answer = F.coalesce(*(_answer(model, *pair) for pair in asked), F.lit(None).cast("double"))
 
     # Joining by the region too gives the totals a shuffle of their own, without which Spark could
     # not split a selection that very many requests share.
-    totals = _totals(accepted.select("selection").distinct(), hours, figures).select("selection.region", "*")
+    totals = _totals(lookups, hot, hours, figures).select("selection.region", "*")
     answered = checked.join(totals, ["region", "selection"], "left").select(
         *requests.columns,
         "outcome",
@@ -104,7 +119,7 @@ def _answer(model: SemanticModel, measure: str, aggregate: str | None) -> Column
     return F.when(F.expr(is_asked), value.cast("double"))
 
 
-def _totals(selections: DataFrame, hours: DataFrame, figures: Sequence[Figure]) -> DataFrame:
+def _totals(lookups: DataFrame, hot: Sequence[int], hours: DataFrame, figures: Sequence[Figure]) -> DataFrame:
     """Per selection that has hours, their number and the figures. Sums stay exact."""
     of_hours, of_cells = ["count(*) AS hour_count"], ["sum(hour_count) AS hour_count"]
     for statistic, fact in figures:
@@ -113,7 +128,6 @@ def _totals(selections: DataFrame, hours: DataFrame, figures: Sequence[Figure])
         of_cells.append(f"{_COMBINED_BY[statistic]}({statistic}_{fact}) AS {statistic}_{fact}")
     combined = [F.expr(rule) for rule in of_cells]
 
-    lookups = _lookups(selections)
     cut_days = lookups.where(F.col("level") == _HOURS.name).selectExpr(
         "region", "parent AS day", "true AS is_cut"
     )
@@ -133,7 +147,7 @@ def _totals(selections: DataFrame, hours: DataFrame, figures: Sequence[Figure])
 
     wanted_status = F.col("selection.grid_status")
     return (
-        lookups.join(cells, ["region", "level", "parent"])
+        salted_join(lookups, cells, _PLACE, hot, "selection")
         .where(_covers(F.col("start"), F.col("last_instant")))
         .where(wanted_status.isNull() | (wanted_status == F.col("grid_status")))
         .groupBy("selection")

@@ -3,58 +3,55 @@
 Within each table the first entry that matches wins, so narrower phrases come first.
 """
 
+from wattshed.functions.energy import GRID_STATUSES
 from wattshed.semantic.model import GRAINS
 
 MEASURES = {
-    "renewable_share_pct": r"renewables? (?:share|percentage)|(?:share|percentage) of renewables?",
+    "renewable_share_pct": r"renewables? (?:energy )?(?:share|percentage)|(?:share|percentage) of renewables?",
     "generation_load_delta_mwh": r"generation minus load|(?:generation load )?(?:balance|delta)",
     "avg_wind_speed": r"wind speeds?",
     "avg_solar_radiation": r"(?:solar )?(?:radiation|irradiance)|sunshine",
     "avg_temperature": r"temperatures?",
-    "wind_offshore_mwh": r"offshore wind|wind offshore|offshore",
-    "wind_onshore_mwh": r"onshore wind|wind onshore|onshore",
-    "solar_mwh": r"solar|photovoltaics?|pv",
-    "lignite_mwh": r"lignite|brown coal",
-    "gas_mwh": r"(?:natural )?gas",
-    "conventional_mwh": r"conventional|non renewables?",
-    "renewable_mwh": r"renewables?|green",
+    "wind_offshore_mwh": r"(?:from )?(?:offshore wind|wind offshore|offshore)",
+    "wind_onshore_mwh": r"(?:from )?(?:onshore wind|wind onshore|onshore)",
+    # On its own, "wind" could as well mean its speed.
+    "wind_mwh": r"(?:from |(?<=mwh of ))wind|wind(?= (?:power|energy|output|production|generation|was generated))",
+    "solar_mwh": r"(?:from )?(?:solar|photovoltaics?|pv)",
+    "lignite_mwh": r"(?:from )?(?:lignite|brown coal)",
+    "gas_mwh": r"(?:from )?(?:natural )?gas",
+    "conventional_mwh": r"(?:from )?(?:conventional|non renewables?)",
+    "renewable_mwh": r"(?:from )?(?:renewables?|green)",
     "total_load_mwh": r"load|demand|consumption|consumed",
 }
 
 # These mean total generation, unless a source is named as in "solar generation".
 GENERATION = r"generation|generated|production|produced|output"
 
-HOUR_COUNT = r"how many|number of"
+HOUR_COUNT = r"how many(?! mwh)|number of"
+UNIT = r"(?:how many )?mwh"
+STATUS = rf"(?:when (?:the grid|it) (?:was|is) )?(?:{'|'.join(GRID_STATUSES).lower()})"
 
 TOTALS = {"avg": r"average|mean|avg|typical", "sum": r"total|sum|how much"}
 EXTREMES = {
     "max": r"highest|maximum|max|peak|most|largest|strongest",
     "min": r"lowest|minimum|min|least|fewest|smallest|weakest",
 }
+# Extremes that mean a single hour even in a ranking: the day with the peak load, not with the most.
+HOURLY_EXTREMES = r"peak|maximum|max|minimum|min"
 
 BREAKDOWNS = {
     **{grain: rf"(?:per|by|each|every) {grain}" for grain in GRAINS},
     "grid_status": r"(?:per|by|each|every) (?:grid )?status|status distribution",
 }
+TREND = r"trends?|over time"
 
-MONTH_NAMES = (
-    "january",
-    "february",
-    "march",
-    "april",
-    "may",
-    "june",
-    "july",
-    "august",
-    "september",
-    "october",
-    "november",
-    "december",
-)
+# Words that make sense only beside a mean or an extreme, or only in a ranking.
+HOURLY = r"hourly"
+CHOICE = r"which|what(?= (?:hours?|sources?|(?:grid )?status)\b)"
 
 # Words that carry no meaning of their own in a question.
 FILLER = (
-    "a|an|the|what|which|was|were|is|are|s|had|has|have|did|saw|show|give|tell|me|us|we|our|"
-    "there|of|in|on|for|from|during|over|at|with|so far|ever|overall|hours?|hourly|grid|status|"
-    "energy|power|electricity|sources?|across|all|trend|please"
+    "a|an|the|what|was|were|is|are|s|had|has|have|did|saw|show|give|tell|me|us|we|our|"
+    "there|of|in|on|for|during|at|with|so far|ever|overall|hours?|grid|status|"
+    "energy|power|electricity|sources?|across|all|please"
 )
