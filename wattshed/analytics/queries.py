@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattshed.analytics import balance, generation, load, quantiles, weather
+from wattshed.analytics import balance, forecasts, generation, load, quantiles, weather
 from wattshed.functions.numbers import decimals_to_doubles
+from wattshed.operators.silver import clean_weather
 from wattshed.views import open_views
 
 
@@ -60,6 +61,13 @@ def wind_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_to_doubles(weather.power_curve(open_views(spark, data_dir).generation_with_weather()))
 
 
+def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far loaded forecasts lay from the values that replaced them, by region, measure and lead time."""
+    views = open_views(spark, data_dir)
+    staged = clean_weather(views.table("weather_stage"))
+    return forecasts.forecast_errors(views.clean_weather(), staged, views.table("weather_locations"))
+
+
 def approx_source_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated monthly distribution of each source's readings across all regions."""
     return quantiles.source_quantiles(open_views(spark, data_dir).clean_generation())
