@@ -4,6 +4,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 the last return rows with the columns they were given. Odd rows are treated as :mod:`wattshed.llm` says.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from wattshed.llm.exact_dedup import drop_exact_copies
 from wattshed.llm.mixing import mix_documents
 from wattshed.llm.quality_rules import drop_rejected
 from wattshed.llm.simhash import drop_near_copies
-from wattshed.session import settled
+from wattshed.session import build_session, settled
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new Parquet folder for the place of every piece")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
