@@ -45,6 +45,8 @@ LAYOUTS = {
     "weather_stage": Layout("staging"),
     "grid_points": Layout("staging"),
     "weather_points": Layout("staging"),
+    "streamed_grid_points": Layout("staging"),
+    "streamed_weather_points": Layout("staging"),
     "landed_points": Layout("staging"),
     "landed_replies": Layout("staging"),
     "merge_preview": Layout("staging"),

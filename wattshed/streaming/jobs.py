@@ -139,14 +139,18 @@ def start_latest_readings(
 def _stage_replies(
     lake: Lake, stage: Stage, source: str, replies: DataFrame, flatten: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Parse a batch once: bad replies go to quarantine, and the staged rows are returned."""
+    """Parse a batch once: bad replies go to quarantine, and the staged rows are returned.
+
+    Streams stage apart from the loaders, which need their rows again after a failure.
+    """
+    staged = lake.table(f"streamed_{stage.name}")
     with cached(parse_replies(replies, FORMATS[source])) as parsed:
         run_together(
             lake.spark,
-            lambda: lake.table(stage.name).replace(flatten(parsed), rebalance=False),
+            lambda: staged.replace(flatten(parsed), rebalance=False),
             lambda: quarantine(lake, {source: parsed}),
         )
-    return lake.read(stage.name)
+    return staged.read()
 
 
 def _start_publishing(
