@@ -18,8 +18,8 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def without_shared_lines(docs: Sequence[tuple[int | None, str | None]], min_chars: int, min_docs: int) -> list[list[str]]:
-    """The lines that each document keeps."""
+def without_shared_lines(docs: Sequence[tuple], min_chars: int, min_docs: int) -> list[list[str]]:
+    """The lines that each pair of id and text keeps."""
 
     def key(line: str) -> str:
         return lower(line.strip(" \t\n\x0b\x0c\r"))

@@ -11,7 +11,8 @@ def odd_corpus(tmp_path_factory) -> str:
     """Nulls in every column, empty and very long texts, ties, repeated rows and ids, and clashing columns."""
     footer = "\n  All Rights Reserved by the Made-Up Publishing House of Nowhere\r"
     # The address, numbers and credentials are made up for the test.
-    private = "mail a.b@example.org or +1 (555) 010-9999 at 10.0.0.1, 4111 1111 1111 1111, Token: 'abcdef0123456789abcdef01'"
+    private = "mail a.b@example.org or +1 (555) 010-9999 at 10.0.0.1, 4111 1111 1111 1111"
+    private += ", Token: 'abcdef0123456789abcdef01'"
     rows = [(number, junk(number) if number % 4 == 0 else prose(number)) for number in range(80)]
     rows += [(100 + number, text) for number, text in enumerate(ODD_TEXTS)]
     rows += [(200 + number, prose(200 + number) + footer) for number in range(6)]
@@ -24,7 +25,8 @@ def odd_corpus(tmp_path_factory) -> str:
     docs = pa.concat_tables([docs, docs.slice(9, 2), docs.slice(9, 1)])
     for name in CLASHING:
         docs = docs.append_column(name, pa.array([name] * len(docs)))
-    labels = [(number, int(number % 4 != 0)) for number in range(80)] + [(None, 0), (101, None), (100, 0), (999, 1), (1, 1)]
+    labels = [(number, int(number % 4 != 0)) for number in range(80)]
+    labels += [(None, 0), (101, None), (100, 0), (999, 1), (1, 1)]
     return write_corpus(tmp_path_factory.mktemp("odd_corpus"), docs, labels)
 
 

@@ -35,7 +35,8 @@ def test_exactly_one_row_of_each_text_stays(spark):
     docs = documents(spark, texts, ids=[1, 1, 2, 2, None, 3, 4, None, None, 2])
     kept = drop_exact_copies(docs.withColumn("tags", F.create_map(F.lit("k"), F.lit(1))))
     assert kept.columns == [*docs.columns, "tags"]
-    assert tuples(kept.select("doc_id", F.lower("text"))) == [(1, "é"), (1, "é"), (2, "a"), (2, "c"), (4, ""), (None, "b")]
+    expected = [(1, "é"), (1, "é"), (2, "a"), (2, "c"), (4, ""), (None, "b")]
+    assert tuples(kept.select("doc_id", F.lower("text"))) == expected
 
 
 def test_the_fan_in_must_be_a_power_of_two(spark):

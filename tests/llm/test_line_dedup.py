@@ -31,7 +31,12 @@ def test_a_worked_example(spark, max_broadcast_bytes):
     texts = ["Shared\nrare!\nshort\nÉÉÉÉ", " SHARED\r\nshared\nrare!\nrare!", "own\nshared\nshared\nÉÉÉÉ\n", "ÉÉÉÉ"]
     docs = documents(spark, texts)
     cleaned = drop_shared_lines(docs, build_line_index(docs, min_chars=5), 3, max_broadcast_bytes)
-    assert tuples(cleaned) == [(0, "rare!\nshort\nÉÉÉÉ", 4, 1), (1, "rare!\nrare!", 4, 2), (2, texts[2], 5, 0), (3, "ÉÉÉÉ", 1, 0)]
+    assert tuples(cleaned) == [
+        (0, "rare!\nshort\nÉÉÉÉ", 4, 1),
+        (1, "rare!\nrare!", 4, 2),
+        (2, texts[2], 5, 0),
+        (3, "ÉÉÉÉ", 1, 0),
+    ]
 
 
 @WAYS

@@ -22,7 +22,8 @@ def test_weights_are_dealt_by_code_point_with_null_last(spark):
 def test_the_excess_of_a_capped_source_can_cap_the_next(spark):
     docs = documents(spark, ["w " * 10, "w " * 40, "w " * 150, ""], sources=["a", "b", None, "silent"])
     recipe = Recipe(weights(spark, {"a": 5, "b": 2, None: 1, "silent": 1}), scale=1.5, max_epochs=2)
-    assert tuples(plan_mix(docs, recipe), "doc_id", "target", "taken") == [(0, 20, 20), (1, 80, 80), (2, 200, 200), (3, 0, 0)]
+    plan = tuples(plan_mix(docs, recipe), "doc_id", "target", "taken")
+    assert plan == [(0, 20, 20), (1, 80, 80), (2, 200, 200), (3, 0, 0)]
 
 
 def test_an_unweighted_source_gets_nothing_even_if_the_mix_stays_short(spark):

@@ -45,7 +45,8 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
 def test_documents_can_be_read_back_from_their_sequences(spark, name, by_word):
     dice = random.Random(4)
     alphabet = [*"aZ9'sΣİß.😀́̈가 \t\n\x0b\x1c\x85  ", "<|endoftext|>"]
-    texts = [*ODD_TEXTS, *(prose(n, 7 * n) for n in range(20)), *("".join(dice.choices(alphabet, k=40)) for _ in range(200))]
+    texts = [*ODD_TEXTS, *(prose(n, 7 * n) for n in range(20))]
+    texts += ["".join(dice.choices(alphabet, k=40)) for _ in range(200)]
     tokenizer = load_tokenizer(name)
     placed = pack_pieces(token_pieces(documents(spark, texts), tokenizer, 64, end_id=1, by_word=by_word), 64)
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in join_sequences(placed).collect()}

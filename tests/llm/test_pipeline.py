@@ -1,12 +1,14 @@
 """The stages one after the other, and the whole run."""
 
 from collections import Counter
+from functools import partial
 
 import corpus_pipeline
+from tests.llm import brute_force
 from tests.llm.corpus import lower, words
 from tests.llm.test_queries import best_fit_packing
 from wattshed.llm.documents import read_documents
-from wattshed.session import settled
+from wattshed.session import run_together, settled
 
 
 def test_each_stage_takes_effect_and_hands_the_columns_on(spark, odd_corpus):
@@ -32,6 +34,26 @@ def test_each_stage_takes_effect_and_hands_the_columns_on(spark, odd_corpus):
     best_fit_packing(packed, mixed)
 
 
+def test_every_filtering_stage_copes_with_odd_rows_on_its_own(spark, odd_corpus):
+    def rows_after(stage) -> list[dict]:
+        result = stage(spark, docs, odd_corpus)
+        assert result.dtypes == docs.dtypes
+        return result.toArrow().to_pylist()
+
+    docs = read_documents(spark, odd_corpus)
+    given = docs.toArrow().to_pylist()
+    exact, near, mixed = run_together(spark, *(partial(rows_after, stage) for _, stage in corpus_pipeline.STAGES[1:4]))
+    assert all(row in given for row in exact + near)
+    assert sorted(lower(row["text"]) for row in exact) == sorted({lower(row["text"]) for row in given})
+
+    prints = {row["text"]: brute_force.simhash(row["text"]) for row in given}
+    roots = brute_force.components(prints.values(), brute_force.close_pairs(list(prints.values()), 2))
+    assert sorted(roots[prints[row["text"]]] for row in near) == sorted(set(roots.values()))
+
+    before, after = (sum(len(words(row["text"])) for row in rows) for rows in (given, mixed))
+    assert abs(after - 1.5 * before) <= 3 and all(words(row["text"]) for row in mixed)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     packed = corpus_pipeline.run(spark, empty_corpus)
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]

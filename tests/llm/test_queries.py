@@ -118,7 +118,8 @@ def quality_rules(result: Rows, docs: Rows) -> None:
         assert row["base_failed"] == (row["n_words"] < 20 or 100 * row["n_repeat_words"] > 30 * row["n_words"])
         assert row["kept"] == (row["rejected_by"] is None) and not (row["kept"] and row["base_failed"])
     labels = {doc["doc_id"]: doc["quality"] for doc in docs if doc["quality"] is not None}
-    right = [row["kept"] == labels[row["doc_id"]] for row in result if not row["base_failed"] and row["doc_id"] in labels]
+    judged = [row for row in result if not row["base_failed"] and row["doc_id"] in labels]
+    right = [row["kept"] == labels[row["doc_id"]] for row in judged]
     assert sum(right) >= 0.99 * len(right)
 
 

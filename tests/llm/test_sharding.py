@@ -24,7 +24,8 @@ def test_a_huge_group_is_subdivided_and_small_ones_stay_together(spark):
 def test_places_are_gapless_and_do_not_depend_on_partitioning(spark):
     docs = documents(spark, [None] * 500 + [prose(number) for number in range(200)])
     balance = Balance(3, tasks=20, min_task_rows=10)
-    places = [tuples(assign_shards(docs.repartition(parts), balance), "shard", "slot", "row.doc_id") for parts in (1, 4)]
+    sharded = [assign_shards(docs.repartition(parts), balance) for parts in (1, 4)]
+    places = [tuples(rows, "shard", "slot", "row.doc_id") for rows in sharded]
     assert places[0] == places[1]
     counts = Counter(shard for shard, _, _ in places[0])
     assert [place[:2] for place in places[0]] == [(shard, slot) for shard in range(3) for slot in range(counts[shard])]

@@ -109,7 +109,7 @@ def _allot(sized: DataFrame, recipe: Recipe) -> DataFrame:
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Raise the words per unit of weight until the sources, each stopping at its cap, fill the mix.
 
-    Every pass shares what the capped sources leave among the rest. Only sums reach the driver.
+    Every pass shares what the capped sources leave among the rest. Only sums are collected.
     """
     weights = recipe.weights.where("weight > 0").groupBy(_origin())
     weights = weights.agg(F.sum(F.col("weight").cast("double")).alias("weight"))

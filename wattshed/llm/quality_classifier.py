@@ -78,7 +78,7 @@ class QualityModel:
 def train_quality_model(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> QualityModel:
     """Learn from the texts that have a ``label`` of 0 or 1. The same rows always give the same model.
 
-    Without any, every score is 0.5. Only the weights come back to the driver.
+    Without any, every score is 0.5. Only the weights are collected.
     """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

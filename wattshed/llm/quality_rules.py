@@ -40,7 +40,7 @@ def learn_quality_rules(
     """Learn rules that reject documents with ``label`` 0. Unless both labels occur, there are none.
 
     Args:
-        max_documents: the bound on the labelled sample. Only its statistics reach the driver.
+        max_documents: the bound on the labelled sample. Only its statistics are collected.
         min_precision: the least share of junk among the documents that a rule rejects.
         max_conditions: the most thresholds in one rule.
     """

@@ -6,7 +6,7 @@ the order into ranges much smaller than a shard. The ranges are then measured ex
 are overfull are sampled and subdivided in turn. A shard is a stretch of consecutive ranges.
 
 Tasks work on ranges, not shards, so even a few shards are numbered and written by a whole cluster.
-The driver sees a row per range and a few samples for each, however large the corpus is.
+Only a row per range and a few samples for each are collected, however large the corpus is.
 """
 
 import json
