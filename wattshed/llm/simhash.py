@@ -93,13 +93,13 @@ def hamming_links(prints: DataFrame, max_distance: int, shard_size: int) -> Data
 
     Args:
         prints: rows with distinct fingerprints.
-        shard_size: about how many fingerprints a shard holds. Shards grow beyond it once there
-            are 16,384 of them, which bounds the sample and the tree that every task is sent.
+        shard_size: about how many fingerprints a shard may hold. Shards grow beyond it once there are
+            some 20,000 of them, which bounds the sample and the tree that every task is sent.
     """
     points = prints.select("fingerprint")
     total = points.count()
     samples = min(total // shard_size, _MAX_SHARDS) * _SAMPLES_PER_SHARD
-    drawn = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(total, 1))) < samples)
+    drawn = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(total, 1))) < samples).limit(2 * samples)
     top = grow(_unsigned(drawn.toArrow()["fingerprint"]), _SAMPLES_PER_SHARD, keep_points=False)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

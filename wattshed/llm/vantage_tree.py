@@ -75,9 +75,11 @@ def close_pairs(
         queries = np.concatenate(arrivals)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = queries[start : start + _QUERIES_AT_ONCE]
-            rows, columns = np.nonzero(np.bitwise_count(some[:, None] ^ leaf.points) <= reach)
-            pairs = np.column_stack((some[rows], leaf.points[columns]))
-            yield pairs[pairs[:, 0] != pairs[:, 1]]
+            hits = np.flatnonzero(np.bitwise_count(some[:, None] ^ leaf.points) <= reach)
+            if len(hits):
+                rows, columns = np.divmod(hits, len(leaf.points))
+                pairs = np.column_stack((some[rows], leaf.points[columns]))
+                yield pairs[pairs[:, 0] != pairs[:, 1]]
 
 
 def _best_vantage(points: np.ndarray) -> np.uint64:
