@@ -2,7 +2,7 @@
 
 Every operator takes a DataFrame with ``doc_id`` and ``text``, and they all treat odd input alike:
 
-* A null text counts as empty. No text is ever shortened to save work.
+* A null text counts as empty, and bytes that aren't UTF-8 as U+FFFD. No text is ever shortened to save work.
 * A null ``doc_id`` is carried through. It never wins against a real id.
 * Every row is a document, so repeated rows get repeated results.
 * Other columns are not looked at, so their names can't clash with an operator's own.

@@ -27,8 +27,8 @@ def doc_id() -> Column:
 
 
 def whole_text() -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The text, with null read as empty and bytes that aren't UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def document_key() -> Column:
