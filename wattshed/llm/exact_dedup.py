@@ -101,7 +101,8 @@ def _merge_tree(digests: DataFrame, rounds_per_shuffle: int, segment_entries: in
         rounds = min(rounds_left, rounds_per_shuffle)
         bits += rounds
         runs = _retain_smallest(_exchange(runs, rounds, bits))
-    return runs.select(F.inline("entries"))
+    # From a plain ``inline`` Catalyst infers a filter that repeats the last merge for every entry.
+    return runs.select(F.inline_outer("entries")).where("key IS NOT NULL")
 
 
 def _segment_of(key: Column, bits: int) -> Column:
