@@ -25,8 +25,8 @@ from wattshed.storage.table import Notes, Table
 
 log = logging.getLogger(__name__)
 
-# What merges note on a raw table.
-_LOAD_NO, _NEXT_ID, HOT_KEYS = "load_no", "next_record_id", "hot_keys"
+# What merges note on a raw table: each month's last ``load_no``, the first free id, and the hot keys.
+_LOADS, _NEXT_ID, HOT_KEYS = "month_loads", "next_record_id", "hot_keys"
 
 
 class RepeatedKeyError(ValueError):
@@ -98,7 +98,8 @@ def merge_into(
     is_new = F.col("record_id") >= first_id
     own = written.rows.where(F.col("load_no") == load_no)
     inserted, updated, last_id = own.agg(F.count_if(is_new), F.count_if(~is_new), F.max("record_id")).first()
-    progress = {_LOAD_NO: load_no, _NEXT_ID: last_id + 1 if inserted else first_id}
+    loads = notes.get(_LOADS, {}) | dict.fromkeys(map(str, fetched), load_no)
+    progress = {_LOADS: loads, _NEXT_ID: last_id + 1 if inserted else first_id}
     stored.replace_months(written, fetched, {**notes, **progress, **delivery.marks})
 
     counts = MergeCounts(table.name, sum(fetched.values()), inserted, updated)
@@ -146,7 +147,7 @@ def merge_notes(stored: Table, table: RawTable) -> Notes:
 
 def last_load(stored: Table) -> int:
     """The ``load_no`` of the latest merge into a table; 0 before the first."""
-    return stored.notes.get(_LOAD_NO, 0)
+    return max(stored.notes.get(_LOADS, {}).values(), default=0)
 
 
 def preview_merge(lake: Lake, staged: DataFrame) -> None:
@@ -172,5 +173,6 @@ def merged_grid_rows(lake: Lake) -> DataFrame:
 
 def merged_rows(stored: Table, after_load: int = 0) -> DataFrame:
     """The rows that merges wrote after a load, with ``is_new`` unless the table was set up with them."""
-    written = upsert.with_audit_columns(stored.read()).where(F.col("load_no") > after_load)
+    months = [int(month) for month, load_no in stored.notes.get(_LOADS, {}).items() if load_no > after_load]
+    written = upsert.with_audit_columns(stored.read(months)).where(F.col("load_no") > after_load)
     return written.withColumn("is_new", F.col("first_arrival").isNotNull()).drop(*AUDIT_COLUMNS)

@@ -97,7 +97,9 @@ def partial_hours(
         generation: clean generation rows.
         load: the total load per region and hour.
     """
-    reports = on_whole_hours(generation).groupBy(*HOUR_KEY, "filter_id").agg(sum_readings().alias("reported"))
+    # The join below would add this filter to one of the two uses, which could then not share their shuffle.
+    identified = on_whole_hours(generation).where("filter_id IS NOT NULL AND region IS NOT NULL")
+    reports = identified.groupBy(*HOUR_KEY, "filter_id").agg(sum_readings().alias("reported"))
     energy = F.sum("reported").cast(ENERGY_SUM)
     present = reports.groupBy(*HOUR_KEY).agg(
         F.count("*").alias("reporting_filters"), energy.alias("total_generation_mwh")
