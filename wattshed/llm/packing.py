@@ -47,7 +47,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
-    numbered = with_prefix_sums(stored, starts, ["length"], ["key", "tie_break"], one)
+    # The ranges grow with the corpus, but pack so tightly in Parquet that Spark would broadcast them.
+    numbered = with_prefix_sums(stored, starts.hint("shuffle_hash"), ["length"], ["key", "tie_break"], one)
     place = _place(minimum_slack_bins(histogram, capacity), F.col("length"), F.col("before"))
     return numbered.select("row", place.alias("place")).select("row.*", "place.*")
 
