@@ -49,8 +49,10 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     are thinned out before the one shuffle, which the join then reuses.
     """
     repeats = Window.partitionBy("document").orderBy(F.col("row").dropFields("text").cast("string"))
+    # If the keys' types differed even in nullability, the join would cast them and shuffle again.
+    key = document_key().cast(keys.schema["document"].dataType).alias("document")
     return (
-        docs.select(document_key(), F.struct("*").alias("row"))
+        docs.select(key, F.struct("*").alias("row"))
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
         .join(keys.select("document"), "document")
