@@ -17,10 +17,10 @@ from wattshed.llm.words import CHUNK_BYTES, Words, bounds_of, chunks, flat_bytes
 _ID = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-# A Python worker remembers about a million words with their ids. Looking words up costs a pass
+# A Python worker remembers about half a million words with their ids. Looking words up costs a pass
 # over all of those, so it is done for much text at once.
-_REMEMBERED_BYTES = 36 << 20
-_LOOKUP_BYTES = 8 << 20
+_REMEMBERED_BYTES = 17 << 20
+_LOOKUP_BYTES = 4 << 20
 _ENCODED_BYTES = 2048
 
 # The ids of some texts end to end, and the bounds of each text among them.
@@ -62,6 +62,7 @@ def token_pieces(
                 encoded = _encode_by_word(encoder, texts, known) if by_word else _encode(encoder, texts)
                 yield _pieces(doc_ids, *encoded, max_length, end_id)
                 doc_ids = doc_ids[len(texts) :]
+                pa.default_memory_pool().release_unused()
 
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, _PIECES)
 
