@@ -1,32 +1,60 @@
 """A small lexer for the assignments in source code and configuration, wherever they stand in a text.
 
-It reads ``name = value``, ``name := value``, ``name += value``, ``"name": value``, ``name => value``,
-``table["name"] = value``, ``name: Type = value``, ``a = b = value`` and ``<name>value</name>``. A value
-is a quoted or bare literal, a reference such as ``other`` or ``${other}``, or a sum of these.
+It pairs names with values in these forms:
+
+* operators: ``name = value``, also with ``:=``, ``?=``, ``+=``, ``=>`` or ``:``, and ``a = b = value``
+* declarations: ``name: Type = value``, ``var name type = value``, ``#define name value``, ``ENV name value``
+* arguments: ``--name value``, ``setName(value)``, ``lookup("name", value)``, ``table["name"] = value``
+* records: ``key="name" value="value"``, in XML, JSON or YAML
+* enclosed values: ``<name>value</name>``, ``scheme://user:value@host`` and PEM blocks
+
+A value is a quoted or bare literal, an indented YAML block, a reference such as ``other`` or
+``${other}``, or a sum of these. Brackets and plain conversions around it are looked through.
 """
 
 import re
 from dataclasses import dataclass, field
 
+# Every form has one of these, so most prose needn't be lexed.
+_MARKS = ("=", ":", "(", "</", "--", "#define", "ENV", "setenv")
+
+_NAME = r"[A-Za-z_]\w*+ (?:[.-]\w++)*+"
+_USER, _PASSWORD = r":// [^\s:/@]*+ :", r"[^\s/@]++"
 _TARGET = re.compile(
-    r"""
-      (?<![\w.]) (?<!\w-) (?P<name>[A-Za-z_]\w*+ (?:[.-]\w++)*+) ["']? \]? [ \t]*+
-      (?P<operator> := | => | \+= | =(?!=) | :(?![:/=]) ) [ \t]*+ (?=[^\s,;])
+    rf"""
+      (?<![\w.]) (?<!\w-) (?P<name>{_NAME}) (?: \[\d*+\] | ["']? \]? ) [ \t]*+
+      (?P<operator> [:?+]= | => | =(?!=) | :(?![:/=]) ) [ \t]*+ (?=[^\s,;])
+    | \b (?:var|const) [ \t]++ (?P<typed>\w++) [ \t]++ \w++ [ \t]*+ =(?!=) [ \t]*+
+    | (?: \#define | \bENV | \bsetenv ) [ \t]++ (?P<declared>\w++) [ \t]++ (?=[^\s=])
+    | (?<![\w-]) -- (?P<option>{_NAME}) [ \t]++ (?=[^\s=:-])
+    | \b (?:set|with) (?P<setter>[A-Z_]\w*+) \( (?!["'][\w.-]*+["'],)
+    | (?<=\w) \( ["'] (?P<argument>{_NAME}) ["'] , \s*+
     | <(?P<tag>[A-Za-z_][\w.-]*+)> (?P<content>[^<\n]++) </(?P=tag)>
+    | -----BEGIN\ (?P<label>[A-Z ]++)----- \s*+ (?P<body> [\w+/=]++ (?:\s++[\w+/=]++)*+ )
+    | {_USER} (?P<password>{_PASSWORD}) @
     """,
     re.VERBOSE,
 )
+# The groups that hold a name, a name in a call, and a value that the target encloses.
+_NAMES = ("name", "typed", "declared", "option", "setter", "argument", "tag", "label")
+_CALLS = ("setter", "argument")
+_ENCLOSED = ("content", "body", "password")
+
+_CONVERSION = re.compile(r"(?:(?:new )?String(?:::from)?|str|bytes|SecretStr|atob|(?:base64\.)?b64decode)?\(\s*+")
+_INDENTED = re.compile(r"[|>][+-]?[ \t\r]*+\n(?P<indent>[ \t]++)(?P<lines>[^\n]*+(?:\n(?P=indent)[^\n]*+)*+)")
 _OPERAND = re.compile(
-    r"""
-      [rbuf]{0,2} (?P<fence>\"{3}|'{3}) (?P<block> (?: (?!(?P=fence)) (?s:.) )*+ ) (?P=fence)
-    | [rbuf]{0,2} (?P<quote>["'`]) (?P<string> (?: \\. | (?!(?P=quote)) [^\\\n] )*+ ) (?P=quote)
-    | (?P<call> [A-Za-z_][\w.]*+ [(\[] | [(\[{] )
-    | (?P<bare> \$\{\w+\} | [^\s"'`,;)}]++ )
+    rf"""
+      [rbuf]{{0,2}} (?P<fence>\"{{3}}|'{{3}}) (?P<block> (?: (?!(?P=fence)) (?s:.) )*+ ) (?P=fence)
+    | [rbuf]{{0,2}} (?P<quote>["'`]) (?P<string> (?: \\. | (?!(?P=quote)) [^\\\n] )*+ ) (?P=quote)
+    | (?P<call> [A-Za-z_][\w.]*+ [(\[] | [(\[{{] )
+    | (?: (?:Bearer|Basic) [ \t]++ )? (?P<bare> \$\{{\w+\}} | (?: (?!{_USER}{_PASSWORD}@) [^\s"'`,;)}}] )++ )
     """,
     re.VERBOSE,
 )
 _PLUS = re.compile(r"[ \t]*+(?:\+\s*+|\.[ \t]++|(?<=[\"'][ \t])(?=[\"']))")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Za-z_]\w*+)")
+# What may stand between a record's name and its field ``value``: markup, but no words or blank lines.
+_WITHIN_RECORD = re.compile(r"(?:</\w++>)?[\"', \t\r]*+\n?[\"' \t]*+")
 
 
 @dataclass(frozen=True)
@@ -46,46 +74,83 @@ class Assignment:
 
 
 def lex_assignments(text: str) -> list[Assignment]:
-    """The assignments in order. A reference means the last one to that name before it.
+    """The assignments in order, in linear time. A reference means the last one to that name before it.
 
-    Quoted values are searched too, as they may hold assignments of their own.
+    Quoted values and blocks are searched too, as they may hold assignments of their own.
     """
-    assignments: list[Assignment] = []
-    latest: dict[str, int] = {}
-    position = 0
-    while target := _TARGET.search(text, position):
-        assignment = Assignment([target["name"] or target["tag"]])
-        position = target.end()
-        if target["tag"]:
-            assignment.literals.append(Literal(*target.span("content"), quoted=True))
-        else:
-            if target["operator"] == "+=" and target["name"] in latest:
-                assignment.uses.append(latest[target["name"]])
-            while text[position - 1] in " \t" and (chained := _TARGET.match(text, position)) and chained["name"]:
-                assignment.names.append(chained["name"])
-                position = chained.end()
-            position = _lex_value(text, position, latest, assignment)
-        latest.update(dict.fromkeys(assignment.names, len(assignments)))
-        assignments.append(assignment)
-    return assignments
-
-
-def _lex_value(text: str, position: int, latest: dict[str, int], assignment: Assignment) -> int:
-    """Add the operands at ``position`` to the assignment, and tell where to look for the next one."""
-    resume = position
-    while (operand := _OPERAND.match(text, position)) and not operand["call"]:
-        form = next(name for name in ("bare", "string", "block") if operand[name] is not None)
-        value = operand[form]
-        if form == "bare" and value in latest:
-            assignment.uses.append(latest[value])
-        else:
-            names = (braced or plain for braced, plain in _INTERPOLATION.findall(value))
-            assignment.uses += [latest[name] for name in names if name in latest]
-            if _INTERPOLATION.sub("", value):
-                assignment.literals.append(Literal(*operand.span(form), quoted=form != "bare"))
-        plus = _PLUS.match(text, operand.end())
-        resume = operand.end() if plus or form == "bare" else operand.start(form)
-        if not plus:
-            break
-        position = plus.end()
-    return resume
+    return _Lexer(text).run() if any(mark in text for mark in _MARKS) else []
+
+
+class _Lexer:
+    """One pass over a text. Each step returns the position at which to look for the next assignment."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._assignments: list[Assignment] = []
+        self._latest: dict[str, int] = {}
+        self._indented_until = 0
+
+    def run(self) -> list[Assignment]:
+        position = 0
+        while target := _TARGET.search(self._text, position):
+            assignment = Assignment([next(filter(None, target.group(*_NAMES)), target.lastgroup)])
+            self._name_record_value(target, assignment)
+            position = self._assignment(target, assignment)
+            self._latest.update(dict.fromkeys(assignment.names, len(self._assignments)))
+            self._assignments.append(assignment)
+        return self._assignments
+
+    def _name_record_value(self, target: re.Match, assignment: Assignment) -> None:
+        """A field ``value`` is named by the literal of the field ``name`` or ``key`` just before it."""
+        if assignment.names[0].lower() != "value" or not self._assignments:
+            return
+        before = self._assignments[-1]
+        if before.names[-1].lower() in ("name", "key") and len(before.literals) == 1:
+            if _WITHIN_RECORD.fullmatch(self._text, before.literals[0].end, target.start()):
+                name = before.literals.pop()
+                assignment.names.append(self._text[name.start : name.end])
+
+    def _assignment(self, target: re.Match, assignment: Assignment) -> int:
+        text, position = self._text, target.end()
+        if target.lastgroup in _ENCLOSED:
+            self._add(Literal(*target.span(target.lastgroup), quoted=True), assignment)
+            return position
+        if target.lastgroup in _CALLS:
+            return self._sum(position, assignment, is_code=True)
+
+        if target["operator"] == "+=" and target["name"] in self._latest:
+            assignment.uses.append(self._latest[target["name"]])
+        while text[position - 1] in " \t" and (chained := _TARGET.match(text, position)) and chained["name"]:
+            assignment.names.append(chained["name"])
+            position = chained.end()
+        if position >= self._indented_until and (block := _INDENTED.match(text, position)):
+            self._indented_until = block.end()
+            self._add(Literal(*block.span("lines"), quoted=True), assignment)
+            return block.start("lines")
+        if conversion := _CONVERSION.match(text, position):
+            return self._sum(conversion.end(), assignment, is_code=True)
+        return self._sum(position, assignment, is_code=False)
+
+    def _sum(self, position: int, assignment: Assignment, is_code: bool) -> int:
+        """Add the operands at ``position``. In what can only be code, a bare word is never a literal."""
+        resume = position
+        while (operand := _OPERAND.match(self._text, position)) and not operand["call"]:
+            form = operand.lastgroup
+            if form == "bare" and operand[form] in self._latest:
+                assignment.uses.append(self._latest[operand[form]])
+            elif form != "bare" or not is_code:
+                self._add(Literal(*operand.span(form), quoted=form != "bare"), assignment)
+            plus = _PLUS.match(self._text, operand.end())
+            resume = operand.end() if plus or form == "bare" else operand.start(form)
+            if not plus:
+                break
+            position = plus.end()
+        return resume
+
+    def _add(self, literal: Literal, assignment: Assignment) -> None:
+        """Add the references inside a literal, and the literal itself if there is more to it."""
+        value = self._text[literal.start : literal.end]
+        names = (braced or plain for braced, plain in _INTERPOLATION.findall(value))
+        assignment.uses += [self._latest[name] for name in names if name in self._latest]
+        if _INTERPOLATION.sub("", value):
+            assignment.literals.append(literal)

@@ -32,9 +32,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # How sensitive a name is, by the first pattern found in its words, lower-cased and joined by spaces.
-# The first is for names that describe a secret instead of holding one.
+# The first two are for names that describe a secret instead of holding one, or hold what is published.
 _SENSITIVITIES = (
     (re.compile(r" (name|file|path|dir|url|uri|type|id|length|size|count|limit|env|field|label|prompt|hint)$"), 0.0),
+    (re.compile(r"\bpub(lic)? ?key\b"), 0.0),
     (re.compile(r"(password|passwd|pwd|passphrase|secret|token|credentials?|authorization)\b"), 1.0),
     (re.compile(r"\b(api|access|private|auth|signing|encryption|master|license) ?key\b"), 1.0),
     (re.compile(r"\b(key|pass|auth|salt|signature|cookie|session|dsn)\b"), 0.55),
@@ -99,10 +100,9 @@ def _scan(text: Column) -> Column:
     def describe(text: str) -> tuple[list[tuple], list[tuple]]:
         matches = [("access", *match.span()) for match in _ACCESS.finditer(text)]
         matches += [("hex", *match.span()) for match in _HEX.finditer(text)]
-        if not any(mark in text for mark in ("=", ":", "</")):
-            return matches, []
-        assigned = (match for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED_CHARS)
-        matches += [("assign", *match.span()) for match in assigned]
+        if "=" in text or ":" in text:
+            assigned = (match for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED_CHARS)
+            matches += [("assign", *match.span()) for match in assigned]
         covered = bytearray(len(text))
         for _, start, end in matches:
             covered[start:end] = b"\1" * (end - start)
