@@ -3,10 +3,14 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from tests.llm.corpus import by_id, documents, prose, words
 from tests.support import settings, tuples
 from wattshed.llm.mixing import Recipe, cycled_weights, mix_documents, plan_mix
+from wattshed.session import settled
+
+WAYS = pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, -1], ids=["broadcast", "salted"])
 
 
 def weights(spark, values: dict):
@@ -31,14 +35,15 @@ def test_an_unweighted_source_gets_nothing_even_if_the_mix_stays_short(spark):
     assert by_id(plan_mix(docs, Recipe(weights(spark, {"listed": 1}))), "taken") == {0: 2, 1: 0}
 
 
-def test_the_documents_follow_the_plan_whatever_the_partitioning(spark):
+@WAYS
+def test_the_documents_follow_the_plan_whatever_the_partitioning(spark, max_broadcast_bytes):
     texts = [" " + prose(number, 5 + number % 40) for number in range(200)] + [prose(0, 30_000), None]
     sources = [("hot", "small", "hot", None)[number % 4] for number in range(200)] + ["long", "hot"]
     docs = documents(spark, texts, sources=sources)
     recipe = Recipe(weights(spark, {"hot": 1, "small": 1, None: 0.3, "long": 9}), scale=0.5, max_epochs=3)
     plan = by_id(plan_mix(docs, recipe), "taken")
     with settings(spark, {"spark.sql.shuffle.partitions": "13"}):
-        mixed = mix_documents(docs.repartition(5), recipe).collect()
+        mixed = mix_documents(docs.repartition(5), recipe, max_broadcast_bytes).collect()
 
     taken = Counter()
     for row in mixed:
@@ -47,3 +52,22 @@ def test_the_documents_follow_the_plan_whatever_the_partitioning(spark):
     assert taken == +Counter(plan)
     assert Counter(row.source for row in mixed if row.text != texts[row.doc_id]).most_common(1)[0][1] == 1
     assert max(Counter(row.doc_id for row in mixed).values()) == 2
+
+
+@WAYS
+def test_a_budget_may_end_among_repeated_rows_between_documents_or_with_an_epoch(spark, max_broadcast_bytes):
+    texts = ["a b c"] * 4 + ["d e", "f g"] + ["h i j k", " "]
+    docs = documents(spark, texts, ids=[None] * 4 + [1, 2, 3, 4], sources=[None] * 4 + ["x", "x", "y", "y"])
+    recipe = Recipe(weights(spark, {None: 16, "x": 6, "y": 8}), scale=1.5, max_epochs=2)
+    uses = Counter(row.text for row in mix_documents(docs, recipe, max_broadcast_bytes).collect())
+    assert sorted([uses.pop("d e"), uses.pop("f g")]) == [1, 2]
+    assert uses == {"a b c": 5, "a": 1, "h i j k": 2}
+
+
+def test_texts_are_scanned_once_and_not_shuffled_after_the_cuts_are_known(spark, capsys):
+    docs = settled(documents(spark, [prose(number) for number in range(9)]))
+    mixed = mix_documents(docs, Recipe(weights(spark, {"web": 1}), scale=0.5))
+    assert len(mixed.collect()) == 5
+    mixed.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "Exchange hashpartitioning" not in executed and executed.count("FileScan parquet [doc_id") == 1

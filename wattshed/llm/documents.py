@@ -42,6 +42,14 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def with_text(docs: DataFrame, row: Column, text: Column) -> Column:
+    """A row of ``docs``, held as a struct, with another text. Its ``n_chars``, if it has that, follows suit."""
+    row = row.withField("text", text)
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    return row
+
+
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of the distinct ``document`` keys.
 

@@ -3,18 +3,25 @@
 Each document gets a hash-random key, which shuffles its source. A source's budget is so many whole
 epochs plus a remainder. The remainder goes to the documents in key order: distributed prefix sums of
 their sizes say where each one starts, and the document in which the budget ends is cut there.
+
+Only keys and sizes are sorted. Once a source's cut is known, each text can tell from its own key
+whether it lies before or after it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattshed.llm.documents import WORD, document_key, whole_text
+from wattshed.functions.skew import spread_join
+from wattshed.llm.documents import WORD, document_key, whole_text, with_text
 from wattshed.llm.prefix_sums import range_starts, with_hash_ranges, with_prefix_sums
 from wattshed.session import settled
 
+# What a source's cut takes in memory at most, besides the source's name.
+_CUT_BYTES = 256
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -56,27 +63,43 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         A row per document: ``doc_id``, ``size`` in words, its source's ``source_size`` and
         ``target``, ``taken`` with repeats counted, and ``source``.
     """
-    return _allot(settled(_sized(docs, recipe.seed).drop("row")), recipe).select(
-        "document.doc_id", "size", "source_size", "target", "taken", "origin.source"
-    )
+    return _allot(docs, recipe).select("document.doc_id", "size", "source_size", "target", "taken", "origin.source")
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def mix_documents(docs: DataFrame, recipe: Recipe, max_broadcast_bytes: int = 16 << 20) -> DataFrame:
     """The mix of :func:`plan_mix` as rows of ``docs``: one for each use, all under the same id.
 
-    The use in which a budget ends stops after its last word, and ``n_chars`` follows suit.
+    The use in which a budget ends stops after its last word, and ``n_chars`` follows suit. Of rows
+    that agree in id, text and source, the one whose other columns sort first is taken first.
+
+    Args:
+        max_broadcast_bytes: while the cuts of all sources measure no more, they travel to the texts,
+            which aren't shuffled. Beyond that, both meet in a salted join, with the same result.
     """
-    allotted = _allot(_sized(docs, recipe.seed), recipe).where("taken > 0")
-    words_left = F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("words_left")
-    uses = allotted.select("row", "size", words_left)
+    cuts = settled(_cuts(_allot(docs, recipe)))
+    (cut_bytes,) = cuts.agg(F.sum(F.zeroifnull(F.octet_length("origin.source")) + _CUT_BYTES)).first()
+    keyed = _keyed(docs.where(whole_text().rlike(WORD)), recipe.seed, F.struct("*").alias("row"))
+
+    def beside(cuts: DataFrame) -> DataFrame:
+        if (cut_bytes or 0) <= max_broadcast_bytes:
+            return keyed.join(F.broadcast(cuts), "origin")
+        return spread_join(keyed, cuts, ["origin"], spread_by="key")
+
+    # Only repeated rows at a cut must be numbered. Where there are none, Spark skips their scan.
+    row, size, is_tied = F.col("row"), F.col("cut.size"), F.col("cut.repeats") > 1
+    at_cut = _place().eqNullSafe(F.col("cut.place"))
+    repeats = Window.partitionBy("origin").orderBy(row.dropFields("text").cast("string"))
+    tied = beside(cuts.where(is_tied)).where(at_cut).withColumn("earlier", F.row_number().over(repeats) - 1)
+    placed = beside(cuts).where(~(at_cut & is_tied)).withColumn("earlier", F.lit(0)).unionByName(tied)
+
+    left = F.when(at_cut, F.col("cut.words") - F.col("earlier") * size)
+    whole_uses = F.col("epochs") + F.when((_place() < F.col("cut.place")) | (left >= size), 1).otherwise(0)
+    unlimited = F.array_repeat(F.lit(None).cast("int"), whole_uses.cast("int"))
+    limits = F.when(left.between(1, size - 1), F.array_append(unlimited, left.cast("int"))).otherwise(unlimited)
+    uses = placed.select("row", F.explode(limits).alias("limit"))
 
-    row = F.col("row")
-    text = _first_words(row["text"], F.col("words_left").cast("int"))
-    shortened = row.withField("text", text)
-    if "n_chars" in docs.columns:
-        shortened = shortened.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    is_cut = F.col("words_left") < F.col("size")
-    return uses.select(F.when(is_cut, shortened).otherwise(row).alias("row")).select("row.*")
+    shortened = with_text(docs, row, _first_words(row["text"], F.col("limit")))
+    return uses.select(F.when(F.isnull("limit"), row).otherwise(shortened).alias("row")).select("row.*")
 
 
 def _source() -> Column:
@@ -88,13 +111,19 @@ def _origin() -> Column:
     return F.struct(_source()).alias("origin")
 
 
-def _sized(docs: DataFrame, seed: int) -> DataFrame:
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sized = docs.select(document_key(), _origin(), size.alias("size"), F.struct("*").alias("row"))
-    return with_hash_ranges(sized.withColumn("key", F.xxhash64(F.lit(seed), "document")), "key")
+def _place() -> Column:
+    """Where a document stands in the order of its source."""
+    return F.struct("key", "document")
 
 
-def _allot(sized: DataFrame, recipe: Recipe) -> DataFrame:
+def _keyed(docs: DataFrame, seed: int, payload: Column) -> DataFrame:
+    return docs.select(document_key(), _origin(), payload).withColumn("key", F.xxhash64(F.lit(seed), "document"))
+
+
+def _allot(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each document's whole ``epochs``, the ``extra`` words that the remainder takes, and all that is ``taken``."""
+    words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    sized = settled(with_hash_ranges(_keyed(docs, recipe.seed, words.alias("size")), "key"))
     size, source_size = F.col("size"), F.col("source_size")
     starts = settled(range_starts(sized, ["origin"], size).withColumnRenamed("group_total", "source_size"))
     targets = _targets(starts.select("origin", "source_size").distinct(), recipe)
@@ -103,7 +132,20 @@ def _allot(sized: DataFrame, recipe: Recipe) -> DataFrame:
     budget = F.round("target").cast("long")
     epochs = F.call_function("div", budget, F.greatest(source_size, F.lit(1)))
     remainder_left = budget - epochs * source_size - F.col("before")
-    return ordered.withColumn("taken", epochs * size + F.least(size, F.greatest(remainder_left, F.lit(0))))
+    extra = F.least(size, F.greatest(remainder_left, F.lit(0)))
+    return ordered.withColumns({"epochs": epochs, "extra": extra, "taken": epochs * size + extra})
+
+
+def _cuts(allotted: DataFrame) -> DataFrame:
+    """Each source's ``epochs``, and the ``cut`` at which its remainder ends; null if it has none.
+
+    A cut has the ``place`` and ``size`` of that document, its ``repeats``, and the ``words`` they all give.
+    """
+    documents = allotted.groupBy("origin", "key_range", "key", "document", "size", "epochs").agg(
+        F.count("*").alias("repeats"), F.sum("extra").alias("words")
+    )
+    reached = F.when(F.col("words") > 0, F.struct(_place().alias("place"), "size", "repeats", "words"))
+    return documents.groupBy("origin", "epochs").agg(F.max(reached).alias("cut"))
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
