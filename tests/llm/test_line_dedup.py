@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents
 from tests.support import tuples
 from wattshed.llm import line_dedup
-from wattshed.llm.line_dedup import drop_shared_lines
+from wattshed.llm.line_dedup import drop_shared_lines, strip_shared_lines
 from wattshed.llm.line_index import build_line_index
 from wattshed.llm.perfect_hash import PerfectHash
 
@@ -59,3 +59,11 @@ def test_many_shards_and_a_hot_line(spark, monkeypatch, max_broadcast_bytes):
 def test_an_empty_index_drops_nothing(spark, max_broadcast_bytes):
     index = build_line_index(documents(spark, []), min_chars=1)
     assert tuples(drop_shared_lines(documents(spark, ["a\nb"]), index, 2, max_broadcast_bytes)) == [(0, "a\nb", 2, 0)]
+
+
+@WAYS
+def test_stripped_documents_keep_their_other_columns(spark, max_broadcast_bytes):
+    docs = documents(spark, ["é\nshared", "shared", None]).withColumnsRenamed({"lang": "lines", "source": "dropped"})
+    stripped = strip_shared_lines(docs, build_line_index(docs, min_chars=2), 2, max_broadcast_bytes)
+    assert stripped.dtypes == docs.dtypes
+    assert tuples(stripped) == [(0, "é", None, "web", 1), (1, "shared", "xx", "web", 6), (2, "", "xx", "web", 0)]

@@ -62,3 +62,9 @@ def test_masking_covers_overlapping_spans_once(spark):
     docs = documents(spark, ["😀 a@b.co and +1 10.20.30.40!", "nothing", None])
     masked = mask_spans(docs, find_personal_data(docs), "#")
     assert by_id(masked, "text") == {0: "😀 # and #!", 1: "nothing", 2: ""}
+
+
+def test_a_long_text_that_is_all_identifiers_is_masked_whole(spark):
+    docs = documents(spark, ["é a@b.co\n" * 40_000])
+    (masked,) = mask_spans(docs, find_personal_data(docs), "#").collect()
+    assert (masked.text, masked.n_chars, masked.source) == ("é #\n" * 40_000, 160_000, "web")

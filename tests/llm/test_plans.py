@@ -10,6 +10,7 @@ from tests.support import settings
 from wattshed.llm import queries
 from wattshed.llm.documents import document_key, keep_documents
 from wattshed.llm.exact_dedup import find_exact_copies
+from wattshed.llm.secret_scan import mask_secrets
 from wattshed.session import settled
 
 
@@ -36,6 +37,11 @@ def test_texts_are_judged_where_they_lie_and_in_one_pass(spark, plan, odd_corpus
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in text
 
 
+def test_secrets_are_scanned_once_and_masked_where_they_lie(spark, plan):
+    text = plan(mask_secrets(documents(spark, [prose(1)])))
+    assert (text.count("Exchange"), text.count("scan("), text.count("covered(")) == (0, 1, 1)
+
+
 def test_dropping_copies_shuffles_texts_and_verdicts_once_each(spark, plan):
     docs = documents(spark, [prose(1), prose(2)])
     assert plan(keep_documents(docs, settled(docs.select(document_key())))).count("Exchange") == 2

@@ -12,17 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.documents import doc_id, document_key, whole_text
+from wattshed.llm.documents import doc_id, document_key, whole_text, with_text
 from wattshed.llm.line_index import LineHashes, LineIndex, Shard, holder
 from wattshed.llm.words import bounds_of, chunks
 from wattshed.session import settled
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 _PROBES_PER_TASK = 500_000
 _DOCUMENT = "document struct<doc_id: long, text_hash: long>"
 
 
 def drop_shared_lines(
-    docs: DataFrame, index: LineIndex, min_documents: int, max_broadcast_bytes: int = 32 << 20
+    docs: DataFrame, index: LineIndex, min_documents: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Drop each indexed line of at least ``min_documents`` documents, except from the largest ``doc_id``.
 
@@ -32,19 +34,30 @@ def drop_shared_lines(
     Returns:
         A row per document: ``doc_id``, the ``text`` that is left, ``n_lines`` before, and ``n_dropped``.
     """
+    cleaned = _cleaned(docs.select(doc_id(), whole_text()), index, min_documents, max_broadcast_bytes)
+    counts = F.size("lines").cast("long").alias("n_lines"), F.size("dropped").cast("long").alias("n_dropped")
+    return cleaned.select("doc_id", "text", *counts)
+
+
+def strip_shared_lines(
+    docs: DataFrame, index: LineIndex, min_documents: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Every row with all its columns, and the text that :func:`drop_shared_lines` leaves. ``n_chars`` follows it."""
+    texts = docs.select(doc_id(), whole_text(), F.struct("*").alias("row"))
+    cleaned = _cleaned(texts, index, min_documents, max_broadcast_bytes)
+    return cleaned.select(with_text(docs, F.col("row"), F.col("text")).alias("row")).select("row.*")
+
+
+def _cleaned(texts: DataFrame, index: LineIndex, min_documents: int, max_broadcast_bytes: int) -> DataFrame:
+    """Add all ``lines`` and the numbers of the ``dropped`` ones, and leave only the others in ``text``."""
     if min_documents < 2:
         raise ValueError("a shared line is in at least 2 documents")
     probe = _probe_in_place if index.size <= max_broadcast_bytes else _probe_at_shards
-    probed = probe(docs.select(doc_id(), whole_text()), index, min_documents)
-
-    lines, dropped = F.col("lines"), F.col("dropped")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    return probed.withColumn("lines", F.split("text", "\n")).select(
-        "doc_id",
-        F.array_join(F.transform(staying, lambda number: lines[number]), "\n").alias("text"),
-        F.size(lines).cast("long").alias("n_lines"),
-        F.size(dropped).cast("long").alias("n_dropped"),
-    )
+    probed = probe(texts, index, min_documents).withColumn("lines", F.split("text", "\n"))
+
+    lines = F.col("lines")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    return probed.withColumn("text", F.array_join(F.transform(staying, lambda number: lines[number]), "\n"))
 
 
 def _probe_in_place(texts: DataFrame, index: LineIndex, min_documents: int) -> DataFrame:

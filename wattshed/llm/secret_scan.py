@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wattshed.llm.assignments import lex_assignments
-from wattshed.llm.documents import document_key, whole_text
-from wattshed.llm.spans import in_text_order
+from wattshed.llm.documents import document_key, whole_text, with_text
+from wattshed.llm.spans import MASK, in_text_order, masked
 from wattshed.llm.words import chunks
 
 KINDS = ("assign", "access", "hex")
 LITERAL = "literal"
+MIN_SCORE = 0.5
 
 _ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)""",
@@ -61,7 +62,7 @@ _FLOW = {
 }
 
 
-def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The matches of the three patterns, and the literals that score at least ``min_score``.
 
     Matches of different kinds may overlap. A literal that the matches cover already isn't added.
@@ -72,16 +73,29 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         span's ``kind`` is one of :data:`KINDS` or :data:`LITERAL`. It also has a ``score`` up to 1,
         and for a literal the name that it flows into, its ``target``.
     """
+    scanned = docs.select(document_key(), _scan(whole_text()).alias("scan"))
+    return scanned.select("document.doc_id", _spans(F.col("scan"), min_score).alias("spans"), "document")
+
 
+def mask_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = MASK) -> DataFrame:
+    """Every row with all its columns, and with the spans of :func:`find_secrets` masked where it lies.
+
+    A null text becomes empty, and ``n_chars`` follows the text.
+    """
+    scanned = docs.select(F.struct("*").alias("row"), whole_text(), _scan(whole_text()).alias("scan"))
+    text = masked(F.col("text"), _spans(F.col("scan"), min_score), mask)
+    return scanned.select(with_text(docs, F.col("row"), text).alias("row")).select("row.*")
+
+
+def _spans(scan: Column, min_score: float) -> Column:
     def span(kind: Column, found: Column, score: Column, target: Column) -> Column:
         columns = {"kind": kind, "start": found["start"], "end": found["end"], "score": score, "target": target}
         return F.struct(*(column.alias(name) for name, column in columns.items()))
 
-    matches = F.transform("scan.matches", lambda hit: span(hit["kind"], hit, F.lit(1.0), F.lit(None).cast("string")))
-    literals = F.transform("scan.flows", lambda flow: span(F.lit(LITERAL), flow, _score(flow), flow["target"]))
+    matches = F.transform(scan["matches"], lambda hit: span(hit["kind"], hit, F.lit(1.0), F.lit(None).cast("string")))
+    literals = F.transform(scan["flows"], lambda flow: span(F.lit(LITERAL), flow, _score(flow), flow["target"]))
     spans = F.concat(matches, F.filter(literals, lambda literal: literal["score"] >= min_score))
-    scanned = docs.select(document_key(), _scan(whole_text()).alias("scan"))
-    return scanned.select("document.doc_id", in_text_order(spans, (*KINDS, LITERAL)).alias("spans"), "document")
+    return in_text_order(spans, (*KINDS, LITERAL))
 
 
 def _score(flow: Column) -> Column:

@@ -5,10 +5,14 @@ Positions count code points from 0, and the end is not part of the span.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.llm.documents import document_key, whole_text
+from wattshed.llm.documents import document_key, whole_text, with_text
+from wattshed.llm.words import chunks
+
+MASK = "[REDACTED]"
 
 
 def in_text_order(spans: Column, kinds: Sequence[str]) -> Column:
@@ -31,20 +35,34 @@ def as_listing(spans: Column) -> Column:
     return F.array_join(entries, ",")
 
 
-def mask_spans(docs: DataFrame, found: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
-    """``doc_id`` and ``text`` of each row, with the spans of a scan masked. Overlapping ones share a mask."""
-    text, spans = F.col("text"), F.col("spans")
+def mask_spans(docs: DataFrame, found: DataFrame, mask: str = MASK) -> DataFrame:
+    """Every row of ``docs`` with all its columns, and with the spans that a scan ``found`` masked.
+
+    Overlapping spans share a mask. A null text becomes empty, and ``n_chars`` follows the text.
+    """
+    hits = found.where(F.size("spans") > 0).select("document", "spans").distinct()
+    joined = docs.select(document_key(), whole_text(), F.struct("*").alias("row")).join(hits, "document", "left")
+    text = masked(F.col("text"), F.col("spans"), mask)
+    return joined.select(with_text(docs, F.col("row"), text).alias("row")).select("row.*")
+
+
+def masked(text: Column, spans: Column, mask: str = MASK) -> Column:
+    """A text with ``mask`` in the place of its spans, which are in text order or null, in linear time."""
 
-    def step(done: Column, span: Column) -> Column:
-        reached = done["reached"]
-        gap = F.concat(F.substring(text, reached + 1, span["start"] - reached), F.lit(mask))
-        grown = F.when(span["start"] >= reached, F.concat(done["text"], gap)).otherwise(done["text"])
-        return F.struct(grown.alias("text"), F.greatest(reached, span["end"]).alias("reached"))
+    def cover(text: str, spans: list[dict] | None) -> str:
+        gaps, reached = [], 0
+        for span in spans or ():
+            if span["start"] >= reached:
+                gaps.append(text[reached : span["start"]])
+            reached = max(reached, span["end"])
+        return mask.join([*gaps, text[reached:]])
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["reached"] + 1))
+    @F.arrow_udf("string")
+    def covered(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        done = []
+        for some in chunks(texts):
+            done.append(pa.array(map(cover, some.to_pylist(), spans[: len(some)].to_pylist()), texts.type))
+            spans = spans[len(some) :]
+        return pa.concat_arrays(done)
 
-    masked = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("reached")), step, finish)
-    hits = found.where(F.size(spans) > 0).select("document", "spans").distinct()
-    joined = docs.select(document_key(), whole_text()).join(hits, "document", "left")
-    return joined.select("document.doc_id", F.coalesce(masked, text).alias("text"))
+    return covered(text, spans)
