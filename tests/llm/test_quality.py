@@ -7,10 +7,10 @@ import pandas as pd
 
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, junk, labelled, prose
-from wattshed.llm.decision_list import learn_rules
+from wattshed.llm.decision_list import Condition, Rule, learn_rules
 from wattshed.llm.documents import labelled_sample
-from wattshed.llm.quality_classifier import Settings, score_quality, train_quality_model
-from wattshed.llm.quality_rules import drop_rejected, judge_documents, learn_quality_rules
+from wattshed.llm.quality_classifier import Settings, load_model, save_model, score_quality, train_quality_model
+from wattshed.llm.quality_rules import drop_rejected, judge_documents, learn_quality_rules, load_rules, save_rules
 
 SMALL = Settings(buckets=1 << 14, updates=2000)
 
@@ -38,6 +38,22 @@ def test_without_labels_nothing_is_learned(spark):
     assert learn_quality_rules(docs, no_labels) == []
 
 
+def test_a_stored_model_scores_as_the_trained_one(spark, tmp_path):
+    docs, labels = rated(spark, range(20))
+    model = train_quality_model(docs, labels, SMALL)
+    save_model(spark, model, str(tmp_path / "model"))
+    loaded = load_model(spark, str(tmp_path / "model"))
+    assert loaded.settings == SMALL
+    assert by_id(score_quality(docs, loaded), "score") == by_id(score_quality(docs, model), "score")
+
+
+def test_stored_rules_keep_their_order_and_thresholds(spark, tmp_path):
+    rules = [Rule((Condition("n_words", False, 1 / n), Condition("digit_share", True, 1e-9))) for n in range(1, 13)]
+    for count in (0, 12):
+        save_rules(spark, rules[:count], str(tmp_path / f"first{count}"))
+        assert load_rules(spark, str(tmp_path / f"first{count}")) == rules[:count]
+
+
 def test_the_training_sample_is_bounded(spark):
     assert labelled_sample(*rated(spark, range(50)), max_rows=7).count() == 7
 

@@ -6,12 +6,13 @@ all hashed into one table of vectors. The mean of these vectors feeds a softmax
 stochastic gradient descent on a bounded sample. Scoring covers every whole text and shuffles nothing.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattshed.llm.documents import doc_id, labelled_sample, whole_text
@@ -88,10 +89,20 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: Settings =
     sample = labelled_sample(docs, labels, settings.max_documents)
     ordered = sample.repartition(1).sortWithinPartitions("draw", "text")
     learned = sorted(ordered.mapInArrow(train, "layer long, weights binary").collect())
-    layers = _initial_weights(settings)
-    for layer, row in zip(layers, learned):
-        layer[:] = np.frombuffer(row.weights, np.float32).reshape(layer.shape)
-    return QualityModel(settings, *layers)
+    return _model_of(settings, (row.weights for row in learned))
+
+
+def save_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write the settings and weights to a new Parquet folder, to score later corpora alike."""
+    layers = [layer.tobytes() for layer in (model.embeddings, model.output, model.bias)]
+    stored = pa.table({"settings": [json.dumps(asdict(model.settings))], "layers": [layers]})
+    spark.createDataFrame(stored).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> QualityModel:
+    """The model of :func:`save_model`, bit for bit."""
+    stored = spark.read.parquet(path).first()
+    return _model_of(Settings(**json.loads(stored.settings)), stored.layers)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -99,6 +110,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select(doc_id(), model.probability(whole_text()).alias("score"))
 
 
+def drop_low_scores(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
+    """The rows that :func:`score_quality` gives at least ``min_score``, with all their columns."""
+    return docs.where(model.probability(whole_text()) >= min_score)
+
+
+def _model_of(settings: Settings, weights: Iterable[bytes]) -> QualityModel:
+    layers = _initial_weights(settings)
+    for layer, values in zip(layers, weights):
+        layer[:] = np.frombuffer(values, np.float32).reshape(layer.shape)
+    return QualityModel(settings, *layers)
+
+
 @dataclass(frozen=True)
 class _Features:
     """The feature buckets of some texts.

@@ -5,11 +5,12 @@ rejects the document and is named in the result. Applying it shuffles nothing.
 """
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattshed.llm.decision_list import Rule, learn_rules
+from wattshed.llm.decision_list import Condition, Rule, learn_rules
 from wattshed.llm.documents import doc_id, labelled_sample, whole_text
 from wattshed.llm.text_statistics import text_statistics
 
@@ -28,6 +29,7 @@ _RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
 }
+_STORED_RULE = "place int, conditions array<struct<feature: string, above: boolean, threshold: double>>"
 
 
 def learn_quality_rules(
@@ -51,6 +53,18 @@ def learn_quality_rules(
     return learn_rules(table[list(features)], table["label"] == 0, min_precision, max_conditions)
 
 
+def save_rules(spark: SparkSession, rules: Sequence[Rule], path: str) -> None:
+    """Write the rules to a new folder as JSON lines, so that people can review and edit them."""
+    rows = [(place, list(map(astuple, rule.conditions))) for place, rule in enumerate(rules)]
+    spark.createDataFrame(rows, _STORED_RULE).coalesce(1).write.json(path)
+
+
+def load_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """The rules of :func:`save_rules`, in the order of their ``place``. A malformed line is an error."""
+    rows = spark.read.json(path, _STORED_RULE, mode="FAILFAST").orderBy("place").collect()
+    return [Rule(tuple(Condition(*condition) for condition in row.conditions)) for row in rows]
+
+
 def judge_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row's statistics and verdict. A null or empty text has all counts 0 and is too short.
 
