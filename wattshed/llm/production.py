@@ -43,8 +43,13 @@ def mix_recipe(docs: DataFrame) -> Recipe:
     return Recipe(cycled_weights(docs, SOURCE_WEIGHTS), MIX_SCALE, MAX_EPOCHS)
 
 
+def pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as token ids, cut to fit the training sequences."""
+    tokenizer = load_tokenizer(TOKENIZER_FILE, tokenizer_dir)
+    return token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT, by_word=True)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack the documents. Each piece carries the CRC-32 of its ids in their place."""
-    tokenizer = load_tokenizer(TOKENIZER_FILE, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT, by_word=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    checksummed = pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checksummed, SEQUENCE_LENGTH)
