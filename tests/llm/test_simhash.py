@@ -9,9 +9,12 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose
 from tests.support import tuples
+from wattshed.functions.frames import union_all
+from wattshed.llm import simhash
 from wattshed.llm.components import component_roots, spanning_stars
 from wattshed.llm.simhash import drop_near_copies, hamming_links
 from wattshed.llm.vantage_tree import NO_POINTS, close_pairs, grow, route
+from wattshed.session import settled
 
 
 def clustered_points(seed: int) -> list[int]:
@@ -51,6 +54,17 @@ def test_no_link_is_lost_between_shards(spark):
     assert len(links) < len(pairs)
 
 
+def test_links_do_not_depend_on_the_order_in_which_a_shard_gets_its_fingerprints(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_BLOCK", 64)
+    points = np.random.default_rng(0).permutation(np.array(clustered_points(6), np.uint64).view(np.int64))
+    parts = [spark.createDataFrame(pa.table({"fingerprint": some})).coalesce(1) for some in np.array_split(points, 4)]
+    forwards, backwards = (
+        tuples(hamming_links(union_all(map(settled, order)), max_distance=2, shard_size=400))
+        for order in (parts, parts[::-1])
+    )
+    assert forwards == backwards
+
+
 def test_components_of_a_long_path_a_hub_and_scattered_links(spark):
     dice = random.Random(3)
     path = dice.sample(range(-100, 100), 200)

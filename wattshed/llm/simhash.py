@@ -116,7 +116,9 @@ def hamming_links(prints: DataFrame, max_distance: int, shard_size: int) -> Data
                 yield pa.record_batch({"a": a, "b": b})
 
     dealt = points.mapInArrow(deal, "shard long, visiting boolean, points binary")
-    residents_first = dealt.repartition("shard").sortWithinPartitions("shard", "visiting")
+    # Which links span a dense group depends on the order of its parcels. A retried task must give the
+    # same ones, or a step that read a part of each attempt would see the group fall apart.
+    residents_first = dealt.repartition("shard").sortWithinPartitions("shard", "visiting", "points")
     return residents_first.mapInArrow(search, "a long, b long")
 
 
