@@ -14,14 +14,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     The roots themselves get no row. In each round, every node takes its smallest neighbour as parent.
     The link to the parent moves on to the grandparent, and any other link moves to the parents of
     both its ends (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components").
-    Paths halve, and links never multiply. Each round is stored in the shared folder, so a lost
-    executor costs a part of one round.
+    Paths halve, and links never multiply. Both ends are looked up by salted joins, as either may be a
+    hub. Each round is stored in the shared folder, so a lost executor costs a part of one round.
     """
     edges = settled(_downward(links.withColumn("moved", F.lit(True))))
     while not edges.where("moved").isEmpty():
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        onward = parents.toDF("root", "onward")
-        ends = spread_join(edges.join(parents, "node"), onward, ["root"], spread_by="node", how="left")
+        parented = spread_join(edges, parents, ["node"], spread_by="root")
+        ends = spread_join(parented, parents.toDF("root", "onward"), ["root"], spread_by="node", how="left")
         to_parent = F.col("root") == F.col("parent")
         relinked = ends.select(
             F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("a"),
