@@ -47,6 +47,10 @@ def test_dropping_copies_shuffles_texts_and_verdicts_once_each(spark, plan):
     assert plan(keep_documents(docs, settled(docs.select(document_key())))).count("Exchange") == 2
 
 
+def test_sharding_shuffles_the_texts_once_and_straight_to_their_tasks(spark, plan, odd_corpus):
+    assert re.findall(r"Exchange (\w+)", plan(queries.sharding(spark, odd_corpus))) == ["shufflepartitionidpassthrough"]
+
+
 def test_no_filter_repeats_the_work_of_a_merge(spark, plan):
     text = plan(find_exact_copies(documents(spark, list("abcdefgh")).repartition(4), fan_in=2))
     assert text.count("partial_collect_list(entries") == 2

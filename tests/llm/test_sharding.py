@@ -2,10 +2,11 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import tuples
+from tests.support import settings, tuples
 from wattshed.llm.sharding import Balance, assign_shards, write_shards
 
 
@@ -36,3 +37,15 @@ def test_written_shards_hold_every_row_unchanged(spark, tmp_path):
     docs = documents(spark, texts, ids=[None, *range(8), *[9] * 30]).withColumn("shard", F.lit("mine"))
     write_shards(docs, str(tmp_path / "shards"), Balance(4))
     assert tuples(spark.read.parquet(str(tmp_path / "shards")), "row.*") == tuples(docs)
+
+
+def test_tasks_take_consecutive_ranges_so_that_a_shard_has_few_files_in_slot_order(spark, tmp_path):
+    docs = documents(spark, [prose(0 if number % 3 == 0 else number, 12) for number in range(3000)])
+    with settings(spark, {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}):
+        write_shards(docs, str(tmp_path / "shards"), Balance(4))
+
+    files = [sorted(folder.glob("*.parquet")) for folder in (tmp_path / "shards").glob("shard=*")]
+    assert len(files) == 4 and 12 <= sum(map(len, files)) < 12 + 4
+    for shard in files:
+        slots = [slot for file in shard for slot in pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()]
+        assert slots == list(range(len(slots)))

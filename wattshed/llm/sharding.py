@@ -5,8 +5,9 @@ equal texts side by side. A size-weighted sample of these keys gives quantile bo
 the order into ranges much smaller than a shard. The ranges are then measured exactly, and those that
 are overfull are sampled and subdivided in turn. A shard is a stretch of consecutive ranges.
 
-Tasks work on ranges, not shards, so even a few shards are numbered and written by a whole cluster.
-Only a row per range and a few samples for each are collected, however large the corpus is.
+A task takes a stretch of consecutive ranges too, so even a few shards are numbered and written by a
+whole cluster, into about one file per task. Only a row per range and a few samples for each are
+collected, however large the corpus is.
 """
 
 import json
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wattshed.llm.documents import doc_id, whole_text
-from wattshed.session import settled
+from wattshed.session import settled, shuffle_partitions
 
 Key = tuple[int, int]
 
@@ -79,8 +80,8 @@ def assign_shards(docs: DataFrame, balance: Balance) -> DataFrame:
     )
     splitters, ranges = _choose_splitters(settled(records.drop("row")), balance)
     place = F.get(_constant(_deal(ranges, len(splitters) + 1, balance.shards), "long"), "range")
-    in_range = Window.partitionBy("range").orderBy("key", F.col("row").dropFields("text").cast("string"))
-    return _with_range(records, splitters).select(
+    in_range = Window.partitionBy("task", "range").orderBy("key", F.col("row").dropFields("text").cast("string"))
+    return _range_partitioned(records, splitters).select(
         place[0].cast("int").alias("shard"),
         (place[1] + F.row_number().over(in_range) - 1).alias("slot"),
         "size",
@@ -89,7 +90,10 @@ def assign_shards(docs: DataFrame, balance: Balance) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, balance: Balance) -> None:
-    """Write the rows of :func:`assign_shards` to a new folder, as Parquet under ``shard=<number>``."""
+    """Write the rows of :func:`assign_shards` to a new folder, as Parquet under ``shard=<number>``.
+
+    Reading a shard's files in the order of their part numbers gives its rows in the order of their slots.
+    """
     assign_shards(docs, balance).sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
@@ -125,6 +129,17 @@ def _with_range(records: DataFrame, splitters: Sequence[Key]) -> DataFrame:
     return records.withColumn("range", F.aggregate(steps, F.lit(0), advance))
 
 
+def _range_partitioned(records: DataFrame, splitters: Sequence[Key]) -> DataFrame:
+    """Add ``range``, and shuffle equally many consecutive ranges to each ``task``.
+
+    Hashing would give some tasks several times the ranges of others, and each a bit of every shard.
+    """
+    count = len(splitters) + 1
+    tasks = min(shuffle_partitions(records.sparkSession), count)
+    task = F.expr(f"CAST(range * {tasks}L DIV {count} AS INT)")
+    return _with_range(records, splitters).withColumn("task", task).repartitionById(tasks, "task")
+
+
 def _measure(ranged: DataFrame) -> list[Row]:
     totals = ranged.groupBy("range").agg(
         F.count("*").alias("rows"),
