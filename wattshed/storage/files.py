@@ -20,6 +20,11 @@ class Folder:
         """The path with its scheme, which means the same from any working directory."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path; 0 if there is nothing."""
+        path = self._hadoop_path(self.path)
+        return self._fs.getContentSummary(path).getLength() if self._fs.exists(path) else 0
+
     def make(self, name: str) -> None:
         """Create a subfolder, if it isn't there."""
         self._fs.mkdirs(self._child(name))
