@@ -5,17 +5,17 @@ the last return rows with the columns they were given. Odd rows are treated as :
 """
 
 from argparse import ArgumentParser
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattshed.llm import production
-from wattshed.llm.documents import read_documents
 from wattshed.llm.exact_dedup import drop_exact_copies
 from wattshed.llm.mixing import mix_documents
 from wattshed.llm.quality_rules import drop_rejected
 from wattshed.llm.simhash import drop_near_copies
-from wattshed.session import build_session, settled
+from wattshed.llm.stages import Stage, run_stages, yield_by_source
+from wattshed.session import build_session, scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return production.packing_manifest(docs)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality_rules", quality_rules),
     ("exact_dedup", exact_dedup),
     ("simhash_near_dedup", simhash_near_dedup),
@@ -54,18 +54,25 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet in the shared scratch space."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
-    return docs
+    *_, packed = run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "pipeline")).values()
+    return packed
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline as a command, in ``spark`` or in a session of its own."""
     parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("out", help="new Parquet folder for the place of every piece")
-    options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.out)
+    parser.add_argument("--work", help="shared folder for the stages' results; name it again to resume a run")
+    parser.add_argument("--report", help="new Parquet folder for what each stage leaves of each source")
+    options = parser.parse_args(arguments)
+
+    spark = spark or build_session()
+    results = run_stages(spark, STAGES, options.data, options.work or scratch_folder(spark, "pipeline"))
+    _, packed = results.popitem()
+    packed.write.parquet(options.out)
+    if options.report:
+        yield_by_source(results).write.parquet(options.report)
 
 
 if __name__ == "__main__":
