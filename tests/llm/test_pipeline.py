@@ -7,6 +7,7 @@ import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpus import lower, words
 from tests.llm.test_queries import best_fit_packing
+from tests.support import tuples
 from wattshed.llm.documents import read_documents
 from wattshed.session import run_together, settled
 
@@ -58,3 +59,16 @@ def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     packed = corpus_pipeline.run(spark, empty_corpus)
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert packed.isEmpty()
+
+
+def test_the_command_reports_its_yield_and_resumes_without_working_again(spark, odd_corpus, tmp_path):
+    first, second, work, report = (str(tmp_path / name) for name in ("first", "second", "work", "report"))
+    corpus_pipeline.main([odd_corpus, first, "--work", work], spark)
+    stored = set(tmp_path.glob("work/**/*"))
+    corpus_pipeline.main([odd_corpus, second, "--work", work, "--report", report], spark)
+
+    packed = spark.read.parquet(second)
+    assert set(tmp_path.glob("work/**/*")) == stored and tuples(packed) == tuples(spark.read.parquet(first))
+    left = dict(spark.read.parquet(report).groupBy("stage").sum("documents").collect())
+    assert left["documents"] == read_documents(spark, odd_corpus).count() > left["quality_rules"] > left["exact_dedup"]
+    assert left["source_mixing"] == packed.where("piece = 0").count()
