@@ -1,12 +1,15 @@
 """The classifier and the decision list on texts they haven't seen, and the statistics behind the rules."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, documents, junk, labelled, prose
+from wattshed.llm import quality_classifier
 from wattshed.llm.decision_list import Condition, Rule, learn_rules
 from wattshed.llm.documents import labelled_sample
 from wattshed.llm.quality_classifier import Settings, load_model, save_model, score_quality, train_quality_model
@@ -32,6 +35,25 @@ def test_the_classifier_is_reproducible_and_tells_unseen_junk(spark):
     assert scores[0] == scores[3] > 0.9 and scores[1] < 0.1
 
 
+def test_neither_model_nor_scores_depend_on_the_blocks_in_which_words_are_hashed(spark, monkeypatch):
+    def scores() -> dict:
+        return by_id(score_quality(docs, train_quality_model(docs, labels, SMALL)), "score")
+
+    docs, labels = rated(spark, range(20))
+    in_one_block = scores()
+    monkeypatch.setattr(quality_classifier, "_BLOCK_CHARS", 7)
+    assert scores() == in_one_block
+
+
+def test_a_word_of_megabytes_is_scored_in_little_memory():
+    word = pa.array([random.Random(0).randbytes(2_000_000).hex()])
+    tracemalloc.start()
+    means = quality_classifier._Features(word, SMALL).means(np.ones(SMALL.buckets))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert means.tolist() == [1] and peak < 15 * word.nbytes
+
+
 def test_without_labels_nothing_is_learned(spark):
     docs, no_labels = documents(spark, [prose(1), junk(3), None]), labelled(spark, [(7, 0), (0, None)])
     assert set(by_id(score_quality(docs, train_quality_model(docs, no_labels, SMALL)), "score").values()) == {0.5}

@@ -21,6 +21,9 @@ from wattshed.llm.words import Words, chunks
 
 _LABELS = 2
 _SPACE = ord(" ")
+_BLOCK_CHARS = 1 << 17
+# Multiples of this add up exactly, so a score doesn't depend on where the blocks are cut.
+_MARGIN_STEP = 2.0**-24
 
 # A text's distinct feature buckets, and the share of its features that falls into each.
 Bag = tuple[np.ndarray, np.ndarray]
@@ -66,11 +69,11 @@ class QualityModel:
         The softmax layer is linear, so it is applied to the table once instead of to each mean.
         """
         settings, bias = self.settings, float(self.bias[1] - self.bias[0])
-        margins = self.embeddings @ (self.output[1] - self.output[0])
+        margins = np.round(self.embeddings @ (self.output[1] - self.output[0]) / _MARGIN_STEP) * _MARGIN_STEP
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
-            means = [_Features.of(some, settings).means(margins) for some in chunks(texts)]
+            means = [_Features(some, settings).means(margins) for some in chunks(texts)]
             return pa.array(np.exp(-np.logaddexp(0, -(np.concatenate(means) + bias))))
 
         return probabilities(text)
@@ -122,70 +125,77 @@ def _model_of(settings: Settings, weights: Iterable[bytes]) -> QualityModel:
     return QualityModel(settings, *layers)
 
 
-@dataclass(frozen=True)
 class _Features:
     """The feature buckets of some texts.
 
-    Attributes:
-        subwords, subword_of: the buckets of the distinct words and their n-grams, and whose each is.
-        pairs, pair_of: the buckets of adjacent words, and which text each is in.
+    Each distinct word is hashed once, and only a block of characters at a time, so that even a
+    word of many megabytes takes little memory.
     """
 
-    words: Words
-    subwords: np.ndarray
-    subword_of: np.ndarray
-    pairs: np.ndarray
-    pair_of: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, settings: Settings) -> "_Features":
-        words = Words.of(texts)
+    def __init__(self, texts: pa.Array, settings: Settings):
+        self._settings, self._words = settings, Words.of(texts)
         # The distinct words in one row of code points. A space marks both ends of each.
-        row = " ".join(["", *words.vocabulary.to_numpy(zero_copy_only=False), ""])
-        points = np.frombuffer(row.encode("utf-32-le"), "<u4").astype(np.uint64)
-        marks = np.flatnonzero(points == _SPACE)
-        word_at = np.repeat(np.arange(len(marks) - 1), np.diff(marks))
-        places = np.arange(len(word_at))
-
-        offsets = (places - marks[word_at]).astype(np.uint64)
-        whole = np.add.reduceat(mix(points[:-1] | offsets << 32), marks[:-1])
-        hashes, owners = [whole], [np.arange(len(whole))]
-        grams, room = points[:-1], marks[word_at + 1] - places + 1
-        for size in range(2, settings.max_chars + 1):
-            fits = room[places] >= size
-            places = places[fits]
-            grams = mix(grams[fits]) ^ points[places + size - 1]
-            if size >= settings.min_chars:
-                hashes.append(grams)
-                owners.append(word_at[places])
-
-        # A pair is hashed by the difference of its words, so that all doubled words, even unseen
-        # ones, share one vector.
-        text_of = words.owners
-        adjacent = text_of[1:] == text_of[:-1]
-        pairs = np.diff(whole[words.codes])[adjacent]
-
-        def buckets(values: np.ndarray) -> np.ndarray:
-            return (values % np.uint64(settings.buckets)).astype(np.int32)
-
-        subwords = buckets(np.concatenate(hashes))
-        return cls(words, subwords, np.concatenate(owners), buckets(pairs), text_of[1:][adjacent])
+        row = " ".join(["", *self._words.vocabulary.to_numpy(zero_copy_only=False), ""])
+        self._points = np.frombuffer(row.encode("utf-32-le"), "<u4")
+        self._marks = np.flatnonzero(self._points == _SPACE)
+        self._hashes = np.zeros(len(self._marks) - 1, np.uint64)
+        for places, word_at in self._blocks():
+            offsets = (places - self._marks[word_at]).astype(np.uint64)
+            np.add.at(self._hashes, word_at, mix(self._points[places] | offsets << 32))
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of the values of its features' buckets; 0 without features."""
-        return self._sums(values[self.subwords], values[self.pairs]) / np.maximum(self._sums(None, None), 1)
+        words, (pairs, pair_of) = self._words, self._pairs()
+        sums, counts = np.zeros((2, len(self._hashes)))
+        for buckets, word_of in self._subwords():
+            sums += np.bincount(word_of, values[buckets], len(sums))
+            counts += np.bincount(word_of, None, len(sums))
+
+        def per_text(of_words: np.ndarray, of_pairs: np.ndarray | None) -> np.ndarray:
+            texts = len(words.counts)
+            return np.bincount(words.owners, of_words[words.codes], texts) + np.bincount(pair_of, of_pairs, texts)
+
+        return per_text(sums, values[pairs]) / np.maximum(per_text(counts, None), 1)
 
     def bag(self) -> Bag:
         """The features of all texts as those of one."""
-        uses = np.bincount(self.words.codes)[self.subword_of]
-        buckets, places = np.unique(np.concatenate((self.subwords, self.pairs)), return_inverse=True)
-        counts = np.bincount(places, np.concatenate((uses, np.ones(len(self.pairs)))))
-        return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+        counts, uses = np.zeros(self._settings.buckets, np.uint32), np.bincount(self._words.codes).astype(np.uint32)
+        np.add.at(counts, self._pairs()[0], np.uint32(1))
+        for buckets, word_of in self._subwords():
+            np.add.at(counts, buckets, uses[word_of])
+        used = np.flatnonzero(counts > 0).astype(np.int32)
+        return used, (counts[used] / counts[used].sum()).astype(np.float32)
+
+    def _subwords(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Lots of the buckets of the distinct words and of their n-grams, with whose each is."""
+        yield self._buckets(self._hashes), np.arange(len(self._hashes))
+        for places, word_at in self._blocks():
+            grams = self._points[places].astype(np.uint64)
+            for size in range(2, self._settings.max_chars + 1):
+                fits = places + size - 1 <= self._marks[word_at + 1]
+                places, word_at = places[fits], word_at[fits]
+                grams = mix(grams[fits]) ^ self._points[places + size - 1]
+                if size >= self._settings.min_chars:
+                    yield self._buckets(grams), word_at
+
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of adjacent words, and which text each is in.
+
+        A pair is hashed by the difference of its words, so that all doubled words, even unseen ones,
+        share one vector.
+        """
+        text_of = self._words.owners
+        adjacent = text_of[1:] == text_of[:-1]
+        return self._buckets(np.diff(self._hashes[self._words.codes])[adjacent]), text_of[1:][adjacent]
+
+    def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of places in the row, with the word at each. A mark belongs to the word after it."""
+        for start in range(0, len(self._points) - 1, _BLOCK_CHARS):
+            places = np.arange(start, min(start + _BLOCK_CHARS, len(self._points) - 1))
+            yield places, np.searchsorted(self._marks, start) + np.cumsum(self._points[places] == _SPACE) - 1
 
-    def _sums(self, of_subwords: np.ndarray | None, of_pairs: np.ndarray | None) -> np.ndarray:
-        texts = len(self.words.counts)
-        per_word = np.bincount(self.subword_of, of_subwords)[self.words.codes]
-        return np.bincount(self.words.owners, per_word, texts) + np.bincount(self.pair_of, of_pairs, texts)
+    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(self._settings.buckets)).astype(np.intp)
 
 
 def _examples(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[tuple[Bag, int]]:
@@ -195,7 +205,7 @@ def _examples(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator
             if documents_left > 0 and bytes_left > 0:
                 text = batch["text"][row : row + 1]
                 documents_left, bytes_left = documents_left - 1, bytes_left - text[0].as_buffer().size
-                yield _Features.of(text, settings).bag(), label
+                yield _Features(text, settings).bag(), label
 
 
 def _initial_weights(settings: Settings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
