@@ -1,6 +1,7 @@
 """Tokenizing, the minimum-slack plan, and the round trip through packed sequences."""
 
 import random
+from base64 import b64encode
 from collections import Counter
 from itertools import combinations
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from wattshed.llm import tokens
 from wattshed.llm.packing import join_sequences, minimum_slack_bins, pack_pieces
 from wattshed.llm.tokens import load_tokenizer, token_pieces
 
@@ -59,6 +61,24 @@ def test_documents_can_be_read_back_from_their_sequences(spark, name, by_word):
     assert restored == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
 
 
+def test_words_that_are_encoded_in_stretches_keep_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "_STRETCH_CHARS", 3)
+    dice = random.Random(7)
+    alphabet = [*"aZ9'sl_Σİ½.+/語，😀\u0958\u0301\u1100\u1161", "'re", "<|endoftext|>", "\u0316" * 70 + "\u0301"]
+    texts = ["".join(dice.choices(alphabet, k=60)) for _ in range(200)]
+    tokenizer = load_tokenizer("word_bpe_49k.json")
+    pieces = token_pieces(documents(spark, texts), tokenizer, 10**6, end_id=1, by_word=True).orderBy("doc_id")
+    encoded = [np.frombuffer(row.ids, "<u4")[:-1].tolist() for row in pieces.collect()]
+    assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize("unit", [b64encode(bytes(range(90))).decode(), "没有空格的句子。"], ids=["base64", "Chinese"])
+def test_a_huge_text_without_white_space_is_cut_into_short_stretches(unit):
+    text = unit * (2_000_000 // len(unit))
+    cuts = tokens._harmless_cuts(load_tokenizer("word_bpe_49k.json"), text)
+    assert np.diff([0, *cuts, len(text)]).max() < 40_000
+
+
 def test_pieces_that_fit_no_sequence_are_refused(spark):
     pieces = pa.table({"doc_id": [1, 2, 3, 4], "piece": [0] * 4, "length": [5, 11, 0, None]})
     with pytest.raises(ValueError, match="3 pieces"):

@@ -1,8 +1,10 @@
 """Documents as token ids, cut into pieces that fit a sequence."""
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -23,6 +25,12 @@ _REMEMBERED_BYTES = 17 << 20
 _LOOKUP_BYTES = 4 << 20
 _ENCODED_BYTES = 2048
 
+# The tokenizer needs some 250 bytes per character, so a huge word is encoded in stretches. One can
+# end where letters or digits do.
+_STRETCH_CHARS = 1 << 15
+_CONTEXT_CHARS = 64
+_POSSIBLE_END = re.compile(r"(?<=[^\W_])[\W\d_]")
+
 # The ids of some texts end to end, and the bounds of each text among them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -94,13 +102,34 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Encoded:
     """Encode a few hundred words per call, and tell their ids apart by where they start."""
     ids, counts = [], []
     for some in chunks(words, _ENCODED_BYTES):
-        encoding = tokenizer.encode(" ".join(some.to_numpy(zero_copy_only=False)), add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-        ids.append(np.array(encoding.ids, _ID))
-        counts.append(np.diff(np.searchsorted(starts, bounds_of(pc.utf8_length(some).to_numpy() + 1))))
+        text, bounds = " ".join(some.to_numpy(zero_copy_only=False)), bounds_of(pc.utf8_length(some).to_numpy() + 1)
+        ids_before = np.zeros_like(bounds)
+        for start, end in pairwise([0, *_harmless_cuts(tokenizer, text), len(text)]):
+            encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
+            ids.append(np.array(encoding.ids, _ID))
+            ids_before += np.searchsorted(np.fromiter(map(itemgetter(0), encoding.offsets), np.int64), bounds - start)
+        counts.append(np.diff(ids_before))
     return np.concatenate(ids), bounds_of(np.concatenate(counts))
 
 
+def _harmless_cuts(tokenizer: Tokenizer, text: str) -> Iterator[int]:
+    """Places, a stretch or more apart, at which the tokenizer itself splits the text before it merges.
+
+    It is asked about each: a space there must change nothing. No cut comes before a combining mark,
+    as normalization can move those any distance.
+    """
+    position = _STRETCH_CHARS
+    while found := _POSSIBLE_END.search(text, position):
+        cut, position = found.span()
+        if unicodedata.category(found[0]).startswith("M"):
+            continue
+        sides = text[max(cut - _CONTEXT_CHARS, 0) : cut], text[cut : cut + _CONTEXT_CHARS]
+        joined, apart = (tokenizer.encode(gap.join(sides), add_special_tokens=False) for gap in ("", " "))
+        if (joined.ids, joined.word_ids) == (apart.ids, apart.word_ids):
+            yield cut
+            position = cut + _STRETCH_CHARS
+
+
 def _as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(bounds * _ID.itemsize), pa.py_buffer(ids)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
