@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from wattshed.functions.frames import union_all
 from wattshed.functions.months import MonthReader, months_of, narrow_to
+from wattshed.functions.nearby import split_near
 from wattshed.operators import gold, silver
 from wattshed.plans.merge import last_load, merged_rows
 from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, RAW_NAMES, RAW_TABLES, WEATHER, RawTable
@@ -98,9 +99,10 @@ class _Refresh(ExitStack):
         """Clean the merged rows, and put those that are valid in the place of their earlier versions."""
         target, notes = self._lake.table(chain.clean_name), self._notes([chain.raw])
         if self._is_outdated(target, notes):
-            target.replace(chain.clean(self._lake.read(chain.raw.name)), notes)
+            target.replace(chain.clean(self._lake.read(chain.raw.name)), notes, rebalance=self._are_small([chain.raw]))
         for merged in self._unseen(target, [chain.raw]):
-            _swap_rows(target, merged.rows.select("record_id"), chain.clean(merged.rows), merged.months, notes)
+            keys, ids = merged.rows.select(*chain.raw.merge_key), merged.rows.select("record_id")
+            _swap_rows(target, keys, ids, chain.clean(merged.rows), merged.months, notes)
 
     def hourly_table(
         self, name: str, raws: Sequence[RawTable], sources: Sequence[MonthReader], build: Callable[..., DataFrame]
@@ -108,13 +110,13 @@ class _Refresh(ExitStack):
         """Recompute the hours of the merged rows from ``sources``. Hours that no longer exist go."""
         target, notes = self._lake.table(name), self._notes(raws)
         if self._is_outdated(target, notes):
-            target.replace(build(*(source(None) for source in sources)), notes)
+            target.replace(build(*(source(None) for source in sources)), notes, rebalance=self._are_small(raws))
         if unseen := self._unseen(target, raws):
             months = {month for merged in unseen for month in merged.months}
             touched = union_all(self._with_region(merged.raw, merged.rows).select(*HOUR_KEY) for merged in unseen)
             hours = touched.dropna().distinct()
             rebuilt = build(*(narrow_to(source, hours, months) for source in sources))
-            _swap_rows(target, hours, rebuilt, months, notes)
+            _swap_rows(target, hours, hours, rebuilt, months, notes)
 
     def by_region(self, raw: RawTable, name: str) -> MonthReader:
         """A reader of the table ``name``, which has rows like those of ``raw``, that gives each its region."""
@@ -130,6 +132,9 @@ class _Refresh(ExitStack):
             "loads": {raw.name: last_load(self._inputs[raw.name]) for raw in raws},
         }
 
+    def _are_small(self, raws: Sequence[RawTable]) -> bool:
+        return all(self._inputs[raw.name].is_small for raw in raws)
+
     def _is_outdated(self, target: Table, notes: Notes) -> bool:
         return self._full or target.notes.get("origins") != notes["origins"]
 
@@ -144,7 +149,10 @@ class _Refresh(ExitStack):
         return self._merged[raw, load_no]
 
 
-def _swap_rows(target: Table, keys: DataFrame, rows: DataFrame, months: Collection[int], notes: Notes) -> None:
-    """Within ``months``, drop the stored rows that match ``keys`` and add ``rows``."""
-    others = target.read(months).join(keys, keys.columns, "left_anti")
-    target.replace_months(rows.unionByName(others), months, notes)
+def _swap_rows(
+    target: Table, keys: DataFrame, dropped: DataFrame, rows: DataFrame, months: Collection[int], notes: Notes
+) -> None:
+    """Within ``months``, drop the stored rows that match ``dropped``, all of which lie at ``keys``; add ``rows``."""
+    near, untouched = split_near(target.read(months), keys)
+    others = near.join(dropped, dropped.columns, "left_anti")
+    target.replace_months(target.write(rows.unionByName(others), carried=untouched), months, notes)
