@@ -125,6 +125,12 @@ def test_requests_skip_other_regions_at_the_scans_and_may_be_salted(spark, plan,
     assert_same_rows(salted.toArrow(), plain.toArrow())
 
 
+def test_questions_are_never_broadcast_however_small_their_files_are(spark, plan, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        text = plan(QUERIES["natural_language_questions"](spark, awkward_dir))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", text)) == {"location_name"}
+
+
 def skewed_readings(spark, count: int) -> DataFrame:
     """Grid rows of which a third have one merge key."""
     times = "timestamp_utc", "run_at", "ingested_at"

@@ -1,7 +1,7 @@
 """Answer free-text questions through the semantic model, or decline them. Nothing is guessed.
 
 Questions that were read alike are answered once. Each becomes one request per part of its answer,
-and all requests are answered in one job.
+and all requests are answered in one job. As there, every join is by sort and merge.
 """
 
 from collections.abc import Callable
@@ -31,7 +31,7 @@ def answer_questions(questions: DataFrame, hours: DataFrame) -> DataFrame:
     read = settled(read_questions(questions).withColumn("row_no", F.monotonically_increasing_id()))
     read = read.withColumn("reading", F.when(understood, F.struct("region", *READING)))
     answers = _answer_readings(read.where(understood).select("reading").distinct(), hours)
-    return spread_join(read, answers, ["reading"], spread_by="row_no", how="left").selectExpr(
+    return spread_join(read.hint("merge"), answers, ["reading"], spread_by="row_no", how="left").selectExpr(
         *(f"`{name}`" for name in questions.columns),
         "coalesce(part.outcome, 'not_understood') AS outcome",
         "unread_words",
@@ -78,7 +78,8 @@ def _one_per_part(readings: DataFrame, hours: DataFrame) -> DataFrame:
     spans = hours.groupBy("region").agg(
         F.min("timestamp_utc").alias("first_hour"), F.max("timestamp_utc").alias("last_hour")
     )
-    asked = spread_join(readings.select("reading", "reading.*"), spans, ["region"], spread_by="reading", how="left")
+    unpacked = readings.select("reading", "reading.*").hint("merge")
+    asked = spread_join(unpacked, spans, ["region"], spread_by="reading", how="left")
     first = F.greatest("range_start", "first_hour")
     last = F.least(F.expr("range_end - INTERVAL 1 MICROSECOND"), "last_hour")
     has_hours = F.col("first_hour").isNotNull() & (first <= last)

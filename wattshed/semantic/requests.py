@@ -5,9 +5,12 @@ Instead the hours are summarised per day and per month, and a request's range is
 fewest such cells: whole months in the middle, days and single hours at its two ends. Each request
 then finds its cells by at most five equality lookups, however long its range is. The hours are
 read once, only for regions like those asked about, and stay single only on days that some range cuts.
+
+Every join is by sort and merge. Requests pack so tightly in Parquet that Spark would take millions
+of them, and their lookups, for small enough to collect and broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import starmap
@@ -28,7 +31,8 @@ OK = "ok"
 SELECTION = ("region", "grid_status", "range_start", "range_end")
 
 # Regions are skipped by so many hash groups, which keeps the filter small however many are asked about.
-_REGION_GROUP = "pmod(hash(region), 16384)"
+_REGION_GROUPS = 16_384
+_REGION_GROUP = f"pmod(hash(region), {_REGION_GROUPS})"
 
 _PLACE = ["region", "level", "parent"]
 # A lookup meets about a hundred cells, so this many of them in one place are worth salting.
@@ -78,14 +82,14 @@ def answer_requests(
     hot_places = partial(hot_keys, lookups, _PLACE, _HOT_LOOKUPS)
     (pairs, groups), hot = run_together(requests.sparkSession, wanted.first, hot_places)
     asked = sorted(pairs)
-    hours = hours.where(f"{_REGION_GROUP} IN ({', '.join(map(str, sorted(groups)))})" if groups else "false")
+    hours = hours.where(_in_region_groups(groups))
     figures = sorted({figure for pair in asked for figure in _figures(model, *pair)})
     answer = F.coalesce(*(_answer(model, *pair) for pair in asked), F.lit(None).cast("double"))
 
     # Joining by the region too gives the totals a shuffle of their own, without which Spark could
     # not split a selection that very many requests share.
     totals = _totals(lookups, hot, hours, figures).select("selection.region", "*")
-    answered = checked.join(totals, ["region", "selection"], "left").select(
+    answered = checked.join(totals.hint("merge"), ["region", "selection"], "left").select(
         *requests.columns,
         "outcome",
         F.when(is_ok, F.coalesce("hour_count", F.lit(0))).alias("hour_count"),
@@ -94,6 +98,15 @@ def answer_requests(
     return answered.withColumn("answer", snap_to_zero(F.col("answer")))
 
 
+def _in_region_groups(groups: Iterable[int]) -> Column:
+    """Whether ``region`` is in one of the groups. They are stated as bits, so the plan doesn't grow with them."""
+    words = [0] * (_REGION_GROUPS // 32)
+    for group in groups:
+        words[group // 32] |= 1 << group % 32
+    bitmap = f"array({', '.join(f'{word}L' for word in words)})"
+    return F.expr(f"(shiftleft(1L, {_REGION_GROUP} % 32) & {bitmap}[{_REGION_GROUP} div 32]) != 0")
+
+
 def _outcome(model: SemanticModel) -> Column:
     measure, aggregate = F.col("_measure"), F.col("_aggregate")
     is_fact, is_metric = measure.isin(*model.facts), measure.isin(*model.metrics)
@@ -128,26 +141,30 @@ def _totals(lookups: DataFrame, hot: Sequence[int], hours: DataFrame, figures: S
         of_cells.append(f"{_COMBINED_BY[statistic]}({statistic}_{fact}) AS {statistic}_{fact}")
     combined = [F.expr(rule) for rule in of_cells]
 
-    cut_days = lookups.where(F.col("level") == _HOURS.name).selectExpr(
-        "region", "parent AS day", "true AS is_cut"
+    cut_days = (
+        lookups.where(F.col("level") == _HOURS.name)
+        .groupBy("region", period_start("month", "parent").alias("month"))
+        .agg(F.expr("bit_or(shiftleft(1L, day(parent))) AS cut_days"))
     )
+    single_hour = F.expr("IF(bit_get(cut_days, day(day)) = 1, timestamp_utc, NULL) AS hour")
+    # No cell spans two months, so this join's shuffle serves both aggregates too.
     smallest_cells = (
-        hours.withColumn("day", period_start("day"))
-        .join(cut_days.distinct(), ["region", "day"], "left")
-        .groupBy("region", "grid_status", "day", F.expr("IF(is_cut, timestamp_utc, NULL) AS hour"))
+        hours.withColumns({"month": period_start("month"), "day": period_start("day")})
+        .join(cut_days.hint("merge"), ["region", "month"], "left")
+        .groupBy("region", "month", "grid_status", "day", single_hour)
         .agg(*map(F.expr, of_hours))
     )
-    starts = {_HOURS: F.col("hour"), _DAYS: F.col("day"), _MONTHS: period_start("month", "day")}
+    starts = {_HOURS: F.col("hour"), _DAYS: F.col("day"), _MONTHS: F.col("month")}
     cells = (
         smallest_cells.select("*", F.inline(F.array(*starmap(_cell, starts.items()))))
         .where("start IS NOT NULL")
-        .groupBy("region", "grid_status", "level", "parent", "start", "last_instant")
+        .groupBy("region", "month", "grid_status", "level", "parent", "start", "last_instant")
         .agg(*combined)
     )
 
     wanted_status = F.col("selection.grid_status")
     return (
-        salted_join(lookups, cells, _PLACE, hot, "selection")
+        salted_join(lookups.hint("merge"), cells, _PLACE, hot, "selection")
         .where(_covers(F.col("start"), F.col("last_instant")))
         .where(wanted_status.isNull() | (wanted_status == F.col("grid_status")))
         .groupBy("selection")
