@@ -94,3 +94,7 @@ def shuffled_rows(spark, long_history, tmp_path, monkeypatch) -> Callable[[str],
 
 def test_building_and_refreshing_the_layers_shuffles_hours_and_not_readings(shuffled_rows):
     assert 0 < shuffled_rows("incremental_refresh") < HISTORY / 4
+
+
+def test_streamed_gold_shuffles_only_the_readings_around_each_batch(shuffled_rows):
+    assert 0 < shuffled_rows("stream_gold_refresh") < HISTORY / 4
