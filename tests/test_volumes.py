@@ -98,3 +98,7 @@ def test_building_and_refreshing_the_layers_shuffles_hours_and_not_readings(shuf
 
 def test_streamed_gold_shuffles_only_the_readings_around_each_batch(shuffled_rows):
     assert 0 < shuffled_rows("stream_gold_refresh") < HISTORY / 4
+
+
+def test_alerts_shuffle_only_the_readings_around_the_changed_hours(shuffled_rows):
+    assert 0 < shuffled_rows("stream_critical_alerts") < HISTORY / 10
