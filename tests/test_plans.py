@@ -20,6 +20,7 @@ from wattshed.plans.refresh import refresh_silver
 from wattshed.quality.keys import surplus_rows
 from wattshed.schemas import GENERATION
 from wattshed.semantic import requests
+from wattshed.sources import chunks
 from wattshed.sources.tables import read_table
 
 # As on a cluster, where no input table is small enough to be broadcast.
@@ -131,6 +132,12 @@ def test_questions_are_never_broadcast_however_small_their_files_are(spark, plan
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", text)) == {"location_name"}
 
 
+def test_the_bodies_of_wanted_replies_are_shuffled_once(spark, plan, awkward_dir):
+    series = read_table(spark, awkward_dir, "series_payloads")
+    text = plan(chunks.replies_for(series.select(*chunks.CHUNK_REQUEST), series))
+    assert text.count("Exchange") == 2
+
+
 def skewed_readings(spark, count: int) -> DataFrame:
     """Grid rows of which a third have one merge key."""
     times = "timestamp_utc", "run_at", "ingested_at"

@@ -102,3 +102,7 @@ def test_streamed_gold_shuffles_only_the_readings_around_each_batch(shuffled_row
 
 def test_alerts_shuffle_only_the_readings_around_the_changed_hours(shuffled_rows):
     assert 0 < shuffled_rows("stream_critical_alerts") < HISTORY / 10
+
+
+def test_a_whole_cycle_shuffles_hours_and_not_readings(shuffled_rows):
+    assert 0 < shuffled_rows("landing_to_gold") < HISTORY / 4
