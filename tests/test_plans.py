@@ -138,6 +138,11 @@ def test_the_bodies_of_wanted_replies_are_shuffled_once(spark, plan, awkward_dir
     assert text.count("Exchange") == 2
 
 
+def test_a_collapsed_load_is_partitioned_by_its_merge_key_alone(spark, plan, awkward_dir):
+    load = upsert.collapse_arrivals(read_table(spark, awkward_dir, "grid_stage"), GENERATION, ARRIVAL_ORDER)
+    assert plan(load.groupBy(GENERATION.merge_key).sum("arrivals")).count("Exchange") == 1
+
+
 def skewed_readings(spark, count: int) -> DataFrame:
     """Grid rows of which a third have one merge key."""
     times = "timestamp_utc", "run_at", "ingested_at"

@@ -106,3 +106,7 @@ def test_alerts_shuffle_only_the_readings_around_the_changed_hours(shuffled_rows
 
 def test_a_whole_cycle_shuffles_hours_and_not_readings(shuffled_rows):
     assert 0 < shuffled_rows("landing_to_gold") < HISTORY / 4
+
+
+def test_a_streamed_merge_leaves_the_history_out_of_its_shuffles(shuffled_rows):
+    assert 0 < shuffled_rows("stream_grid_upsert") < HISTORY / 10
