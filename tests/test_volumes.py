@@ -110,3 +110,7 @@ def test_a_whole_cycle_shuffles_hours_and_not_readings(shuffled_rows):
 
 def test_a_streamed_merge_leaves_the_history_out_of_its_shuffles(shuffled_rows):
     assert 0 < shuffled_rows("stream_grid_upsert") < HISTORY / 10
+
+
+def test_merging_twice_leaves_the_history_out_of_the_shuffles(shuffled_rows):
+    assert 0 < shuffled_rows("upsert_rerun") < HISTORY / 10
