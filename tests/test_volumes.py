@@ -118,3 +118,7 @@ def test_merging_twice_leaves_the_history_out_of_the_shuffles(shuffled_rows):
 
 def test_streamed_replies_leave_the_history_out_of_the_shuffles(shuffled_rows):
     assert 0 < shuffled_rows("stream_series_ingest") < HISTORY / 10
+
+
+def test_a_merge_leaves_the_history_out_of_its_shuffles(shuffled_rows):
+    assert 0 < shuffled_rows("upsert_grid") < HISTORY / 10
