@@ -130,3 +130,7 @@ def test_a_restarted_load_leaves_the_history_out_of_its_shuffles(shuffled_rows):
 
 def test_a_backfill_leaves_the_other_history_out_of_its_shuffles(shuffled_rows):
     assert 0 < shuffled_rows("history_backfill") < HISTORY / 10
+
+
+def test_a_resumed_backfill_leaves_the_other_history_out_of_its_shuffles(shuffled_rows):
+    assert 0 < shuffled_rows("backfill_resume") < HISTORY / 10
