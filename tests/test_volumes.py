@@ -134,3 +134,7 @@ def test_a_backfill_leaves_the_other_history_out_of_its_shuffles(shuffled_rows):
 
 def test_a_resumed_backfill_leaves_the_other_history_out_of_its_shuffles(shuffled_rows):
     assert 0 < shuffled_rows("backfill_resume") < HISTORY / 10
+
+
+def test_the_hourly_load_leaves_the_history_out_of_its_shuffles(shuffled_rows):
+    assert 0 < shuffled_rows("hourly_ingest") < HISTORY / 10
