@@ -138,3 +138,7 @@ def test_a_resumed_backfill_leaves_the_other_history_out_of_its_shuffles(shuffle
 
 def test_the_hourly_load_leaves_the_history_out_of_its_shuffles(shuffled_rows):
     assert 0 < shuffled_rows("hourly_ingest") < HISTORY / 10
+
+
+def test_a_repair_shuffles_only_the_readings_around_a_repeat(shuffled_rows):
+    assert 0 < shuffled_rows("raw_deduplicate") < HISTORY / 10

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from wattshed.functions.clock import instant
 from wattshed.functions.frames import stack
+from wattshed.functions.nearby import split_near
 from wattshed.operators.staging import Stage
 from wattshed.plans.delivery import log_once
 from wattshed.plans.ingest import Replies, ingest_all
 from wattshed.plans.merge import HOT_KEYS, MergeCounts, merge_notes
 from wattshed.plans.refresh import refresh_layers
 from wattshed.quality import trend
-from wattshed.quality.keys import surplus_rows
+from wattshed.quality.keys import surplus_rows, suspect_keys
 from wattshed.quality.metrics import measure_raw_tables
 from wattshed.schemas import RAW_NAMES, RAW_TABLES, RawTable
-from wattshed.session import run_together
+from wattshed.session import cached, run_together
 from wattshed.sources.chunks import BACKFILL_START
 from wattshed.storage.lake import Lake
 
@@ -61,9 +62,12 @@ def deduplicate_raw(lake: Lake) -> DataFrame:
     def repair(table: RawTable) -> DataFrame:
         stored, archive = lake.table(table.name), lake.removed(table.name)
         notes = merge_notes(stored, table)
-        removed = archive.write(surplus_rows(stored.read(), table, notes[HOT_KEYS]))
-        archive.append(removed)
-        stored.replace(stored.read().join(removed.rows, "record_id", "left_anti"), {**notes, HOT_KEYS: []})
+        with cached(suspect_keys(stored.read(), table)) as suspects:
+            near, untouched = split_near(stored.read(), suspects)
+            removed = archive.write(surplus_rows(near, table, notes[HOT_KEYS]))
+            archive.append(removed)
+            repaired = stored.write(near.join(removed.rows, "record_id", "left_anti"), carried=untouched)
+        stored.replace(repaired, {**notes, HOT_KEYS: []})
         return removed.rows
 
     repairs = run_together(lake.spark, *(partial(repair, table) for table in RAW_TABLES))

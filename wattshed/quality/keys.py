@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattshed.functions.clock import MICROS_PER_HOUR, epoch_micros
 from wattshed.functions.skew import salted_join
 from wattshed.schemas import RawTable
 
+# Repeats are looked for in blocks of so many hours, each of which takes a bit of one integer.
+_BLOCK_HOURS = 24
+
 
 def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says whether ``key`` is unique. A key with a null never counts as a repeat."""
@@ -22,6 +26,26 @@ def key_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counts.withColumn("is_unique", F.col("repeated_keys") == 0)
 
 
+def suspect_keys(raw: DataFrame, table: RawTable) -> DataFrame:
+    """Every merge key that is repeated, and the hours around it.
+
+    Nearly all keys are different, so grouping by them would shuffle every row. A series' day travels
+    as one row instead; it holds a repeat if it has more readings than hours with a reading.
+    """
+    hour = f"(micros div {MICROS_PER_HOUR})"
+    blocks = (
+        raw.where("timestamp_utc IS NOT NULL")
+        .withColumn("micros", epoch_micros())
+        .groupBy(table.series, F.expr(f"micros % {MICROS_PER_HOUR}"), F.expr(f"{hour} div {_BLOCK_HOURS}"))
+        .agg(
+            F.expr(f"count(*) > bit_count(bit_or(shiftleft(1L, int({hour} & 63)))) AS has_repeat"),
+            F.min("timestamp_utc").alias("first_time"),
+        )
+    )
+    hours = blocks.where("has_repeat").withColumn("later", F.expr(f"explode(sequence(0, {_BLOCK_HOURS - 1}))"))
+    return hours.selectExpr(table.series, "first_time + INTERVAL 1 HOUR * later AS timestamp_utc")
+
+
 def surplus_rows(raw: DataFrame, table: RawTable, hot: Sequence[int] = ()) -> DataFrame:
     """The rows that a newer row of the same merge key makes redundant.
 
