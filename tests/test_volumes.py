@@ -142,3 +142,7 @@ def test_the_hourly_load_leaves_the_history_out_of_its_shuffles(shuffled_rows):
 
 def test_a_repair_shuffles_only_the_readings_around_a_repeat(shuffled_rows):
     assert 0 < shuffled_rows("raw_deduplicate") < HISTORY / 10
+
+
+def test_frozen_readings_are_found_without_shuffling_every_reading(shuffled_rows):
+    assert 0 < shuffled_rows("frozen_readings") < HISTORY / 2

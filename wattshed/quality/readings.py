@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattshed.functions.clock import on_whole_hours
+from wattshed.functions.clock import from_hour_number, hour_number, on_whole_hours
 from wattshed.functions.months import MonthReader, month_number, months_of
+from wattshed.functions.nearby import rows_near
 from wattshed.functions.numbers import sum_readings
 from wattshed.operators import sequences
 from wattshed.operators.staging import READING_KEY
@@ -74,12 +75,34 @@ def current_hourly_values(raw: DataFrame) -> DataFrame:
 
 
 def frozen_stretches(raw: DataFrame, min_hours: int = FROZEN_HOURS) -> DataFrame:
-    """Runs of consecutive hours in which a filter repeats one positive value: a stuck meter."""
-    positive = current_hourly_values(raw).where("value_mwh > 0")
+    """Runs of consecutive hours in which a filter repeats one positive value: a stuck meter.
+
+    Only the readings that may belong to such a run are sorted.
+    """
+    positive = current_hourly_values(rows_near(raw, _maybe_frozen(raw, min_hours))).where("value_mwh > 0")
     runs = sequences.stretches(positive, ["filter_id", "value_mwh"], min_hours=min_hours)
     return runs.select("filter_id", "first_hour", "last_hour", "hour_count", "value_mwh")
 
 
+def _maybe_frozen(raw: DataFrame, min_hours: int) -> DataFrame:
+    """Filters and hours, among them every hour of a frozen stretch.
+
+    Time is cut into blocks of half the shortest stretch. So a stretch fills at least one block, and
+    ends within the blocks beside those that it fills. A block that is filled has one positive value
+    throughout, unless it also holds superseded readings.
+    """
+    length = max((min_hours + 1) // 2, 1)
+    blocks = (
+        on_whole_hours(raw.where("value_mwh > 0"))
+        .withColumn("hour", hour_number())
+        .groupBy("filter_id", F.expr(f"hour - pmod(hour, {length}) AS start"))
+        .agg(F.expr("count(*) AS readings"), F.expr("min(value_mwh) = max(value_mwh) AS is_flat"))
+        .where(f"readings > {length} OR (readings = {length} AND is_flat)")
+    )
+    hours = blocks.withColumn("hour", F.expr(f"explode(sequence(start - {length - 1}, start + {2 * length - 2}))"))
+    return hours.select("filter_id", from_hour_number("hour").alias("timestamp_utc"))
+
+
 def reconcile_with_source(points: DataFrame, stored: MonthReader) -> DataFrame:
     """Per filter, how many of the source's newest points are stored as delivered.
 
