@@ -146,3 +146,7 @@ def test_a_repair_shuffles_only_the_readings_around_a_repeat(shuffled_rows):
 
 def test_frozen_readings_are_found_without_shuffling_every_reading(shuffled_rows):
     assert 0 < shuffled_rows("frozen_readings") < HISTORY / 2
+
+
+def test_the_value_history_shuffles_only_the_readings_around_the_staged_keys(shuffled_rows):
+    assert 0 < shuffled_rows("value_revision_history") < HISTORY / 10
