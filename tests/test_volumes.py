@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,15 +15,21 @@ from tests.support import (
     assert_same_rows,
     duck,
     epoch_ms,
+    fill,
+    frame,
     hour,
     reading,
     run,
     settings,
+    tuples,
     write_inputs,
 )
 from wattshed import duckdb_sql
 from wattshed.catalog import QUERIES
+from wattshed.operators.staging import GRID_STAGE
+from wattshed.plans import merge, refresh
 from wattshed.storage import table
+from wattshed.storage.lake import GOLD
 
 FILTERS, HOURS = 50, 800
 HISTORY = FILTERS * HOURS
@@ -92,6 +99,32 @@ def shuffled_rows(spark, long_history, tmp_path, monkeypatch) -> Callable[[str],
     return measure
 
 
+class Volume(NamedTuple):
+    shuffled_rows: int
+    shuffled_bytes: int
+    written_rows: int
+
+
+@pytest.fixture
+def volume(spark, tmp_path_factory, monkeypatch) -> Callable[[Callable[[], object]], Volume]:
+    """Runs a job as on large tables, and sums what its tasks shuffle and write."""
+    monkeypatch.setattr(table, "SMALL_TABLE_BYTES", 0)
+
+    def measure(job: Callable[[], object]) -> Volume:
+        folder = tmp_path_factory.mktemp("events")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), event_log(spark, folder):
+            job()
+        events = map(json.loads, (folder / "events").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return Volume(
+            sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+            sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+            sum(task["Output Metrics"]["Records Written"] for task in tasks),
+        )
+
+    return measure
+
+
 def test_building_and_refreshing_the_layers_shuffles_hours_and_not_readings(shuffled_rows):
     assert 0 < shuffled_rows("incremental_refresh") < HISTORY / 4
 
@@ -150,3 +183,15 @@ def test_frozen_readings_are_found_without_shuffling_every_reading(shuffled_rows
 
 def test_the_value_history_shuffles_only_the_readings_around_the_staged_keys(shuffled_rows):
     assert 0 < shuffled_rows("value_revision_history") < HISTORY / 10
+
+
+def test_gold_is_built_and_refreshed_without_shuffling_the_weather_history(spark, lake, volume, monkeypatch):
+    places = [{"location_name": f"place {number}"} for number in range(20)]
+    weather = [{**place, "timestamp_utc": hour(at)} for place in places for at in range(300)]
+    fill(lake, grid_generation_raw=[reading(5, 1)], weather_raw=weather, weather_locations=places)
+    assert 0 < volume(lambda: refresh.refresh_gold(lake)).shuffled_rows < len(weather) / 4
+
+    monkeypatch.setattr(refresh, "SMALL_REGISTRY_BYTES", 0)
+    merge.merge_staged(lake, GRID_STAGE, frame(spark, "grid_stage", [reading(5, 2)]))
+    assert 0 < volume(lambda: refresh.refresh_gold(lake)).shuffled_rows < len(weather) / 4
+    assert tuples(lake.read(GOLD), "total_generation_mwh", "avg_wind_speed") == [(2, 4.0)]

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattshed.functions.frames import union_all
-from wattshed.functions.months import MonthReader, months_of, narrow_to
-from wattshed.functions.nearby import split_near
+from wattshed.functions.months import months_of, narrow_to
+from wattshed.functions.nearby import rows_near, split_near
 from wattshed.operators import gold, silver
 from wattshed.plans.merge import last_load, merged_rows
 from wattshed.schemas import GENERATION, HOUR_KEY, LOAD, RAW_NAMES, RAW_TABLES, WEATHER, RawTable
@@ -25,6 +26,9 @@ from wattshed.storage.table import Notes, Table
 
 LOCATIONS = "weather_locations"
 
+# A registry with smaller files is broadcast, as the other way to join it is to shuffle all weather rows.
+SMALL_REGISTRY_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class SilverChain:
@@ -48,8 +52,7 @@ def refresh_layers(lake: Lake, full: bool = False) -> None:
     """Refresh the six silver tables, then the gold table from the hourly ones."""
     with _Refresh(lake, full) as refresh:
         refresh.silver_tables()
-        hourly = [partial(lake.read, chain.hourly_name) for chain in SILVER_CHAINS]
-        refresh.hourly_table(GOLD, RAW_TABLES, hourly, gold.gold_hours)
+        refresh.hourly_table(GOLD, RAW_TABLES, [chain.hourly_name for chain in SILVER_CHAINS], gold.gold_hours)
 
 
 def refresh_silver(lake: Lake, full: bool = False) -> None:
@@ -66,14 +69,13 @@ def refresh_gold(lake: Lake, full: bool = False) -> None:
         return gold.gold_hours(*(chain.hourly(chain.clean(rows)) for chain, rows in chains))
 
     with _Refresh(lake, full) as refresh:
-        refresh.hourly_table(GOLD, RAW_TABLES, [refresh.by_region(raw, raw.name) for raw in RAW_TABLES], build)
+        refresh.hourly_table(GOLD, RAW_TABLES, RAW_NAMES, build)
 
 
 @dataclass(frozen=True)
 class _Merged:
     """The rows that some loads wrote to a raw table, and their months."""
 
-    raw: RawTable
     rows: DataFrame
     months: Collection[int]
 
@@ -90,8 +92,7 @@ class _Refresh(ExitStack):
     def silver_tables(self) -> None:
         def refresh(chain: SilverChain) -> None:
             self.clean_table(chain)
-            clean = self.by_region(chain.raw, chain.clean_name)
-            self.hourly_table(chain.hourly_name, [chain.raw], [clean], chain.hourly)
+            self.hourly_table(chain.hourly_name, [chain.raw], [chain.clean_name], chain.hourly)
 
         run_together(self._lake.spark, *(partial(refresh, chain) for chain in SILVER_CHAINS))
 
@@ -105,25 +106,37 @@ class _Refresh(ExitStack):
             _swap_rows(target, keys, ids, chain.clean(merged.rows), merged.months, notes)
 
     def hourly_table(
-        self, name: str, raws: Sequence[RawTable], sources: Sequence[MonthReader], build: Callable[..., DataFrame]
+        self, name: str, raws: Sequence[RawTable], sources: Sequence[str], build: Callable[..., DataFrame]
     ) -> None:
-        """Recompute the hours of the merged rows from ``sources``. Hours that no longer exist go."""
+        """Recompute the hours of the merged rows from the tables ``sources``. Hours that no longer exist go."""
         target, notes = self._lake.table(name), self._notes(raws)
         if self._is_outdated(target, notes):
-            target.replace(build(*(source(None) for source in sources)), notes, rebalance=self._are_small(raws))
+            whole = (self._with_region(self._lake.read(source)) for source in sources)
+            target.replace(build(*whole), notes, rebalance=self._are_small(raws))
         if unseen := self._unseen(target, raws):
             months = {month for merged in unseen for month in merged.months}
-            touched = union_all(self._with_region(merged.raw, merged.rows).select(*HOUR_KEY) for merged in unseen)
+            touched = union_all(self._with_region(merged.rows).select(*HOUR_KEY) for merged in unseen)
             hours = touched.dropna().distinct()
-            rebuilt = build(*(narrow_to(source, hours, months) for source in sources))
+            rebuilt = build(*(self._rows_of(source, hours, months) for source in sources))
             _swap_rows(target, hours, hours, rebuilt, months, notes)
 
-    def by_region(self, raw: RawTable, name: str) -> MonthReader:
-        """A reader of the table ``name``, which has rows like those of ``raw``, that gives each its region."""
-        return lambda months: self._with_region(raw, self._lake.read(name, months))
+    def _rows_of(self, name: str, hours: DataFrame, months: Collection[int]) -> DataFrame:
+        """The rows that a table has in ``hours``. Weather is narrowed by location before it meets the registry."""
+
+        def read(wanted: Collection[int] | None) -> DataFrame:
+            rows = self._lake.read(name, wanted)
+            if WEATHER.series in rows.columns:
+                rows = rows_near(rows, hours.join(self._locations(), "region").select(*WEATHER.merge_key))
+            return self._with_region(rows)
+
+        return narrow_to(read, hours, months)
+
+    def _with_region(self, rows: DataFrame) -> DataFrame:
+        return silver.with_region(rows, self._locations()) if WEATHER.series in rows.columns else rows
 
-    def _with_region(self, raw: RawTable, rows: DataFrame) -> DataFrame:
-        return silver.with_region(rows, self._inputs[LOCATIONS].read()) if raw is WEATHER else rows
+    def _locations(self) -> DataFrame:
+        registry = self._inputs[LOCATIONS]
+        return F.broadcast(registry.read()) if registry.is_smaller_than(SMALL_REGISTRY_BYTES) else registry.read()
 
     def _notes(self, raws: Sequence[RawTable]) -> Notes:
         names = [raw.name for raw in raws] + ([LOCATIONS] if WEATHER in raws else [])
@@ -145,7 +158,7 @@ class _Refresh(ExitStack):
     def _merged_after(self, raw: RawTable, load_no: int) -> _Merged:
         if (raw, load_no) not in self._merged:
             rows = self.enter_context(cached(merged_rows(self._inputs[raw.name], load_no).drop("is_new")))
-            self._merged[raw, load_no] = _Merged(raw, rows, months_of(rows))
+            self._merged[raw, load_no] = _Merged(rows, months_of(rows))
         return self._merged[raw, load_no]
 
 
