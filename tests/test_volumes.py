@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ from tests.support import (
 )
 from wattshed import duckdb_sql
 from wattshed.catalog import QUERIES
+from wattshed.operators import revisions
 from wattshed.operators.staging import GRID_STAGE
 from wattshed.plans import merge, refresh
 from wattshed.storage import table
@@ -195,3 +197,17 @@ def test_gold_is_built_and_refreshed_without_shuffling_the_weather_history(spark
     merge.merge_staged(lake, GRID_STAGE, frame(spark, "grid_stage", [reading(5, 2)]))
     assert 0 < volume(lambda: refresh.refresh_gold(lake)).shuffled_rows < len(weather) / 4
     assert tuples(lake.read(GOLD), "total_generation_mwh", "avg_wind_speed") == [(2, 4.0)]
+
+
+def test_alerts_shuffle_the_arrivals_once_unless_a_key_is_hot(spark, lake, volume, monkeypatch):
+    fill(lake, grid_load_raw=[reading(0, 3000, TOTAL_LOAD, filter_id=2)])
+    arrivals = [reading(at, 1 if n < 30 else 5000, run_at=run(n)) for n in range(60) for at in range(50)]
+    stored, staged = partial(merge.stored_grid_rows, lake), frame(spark, "grid_stage", arrivals)
+
+    def check_alerts() -> None:
+        alerts = revisions.critical_alerts(stored, staged)
+        assert tuples(alerts, "run_at", "alert_kind") == [(run(0), "raised"), (run(30), "cleared")]
+
+    assert 0 < volume(check_alerts).shuffled_rows < 1.5 * len(arrivals)
+    monkeypatch.setattr(revisions, "hot_keys", partial(revisions.hot_keys, min_rows=10))
+    check_alerts()

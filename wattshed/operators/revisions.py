@@ -10,6 +10,7 @@ from wattshed.functions.energy import CRITICAL, TOTAL_LOAD, grid_status
 from wattshed.functions.frames import union_all
 from wattshed.functions.months import MonthReader, months_of, narrow_to
 from wattshed.functions.numbers import sum_readings
+from wattshed.functions.skew import clustered, hot_keys
 from wattshed.operators.silver import validity
 from wattshed.operators.staging import ARRIVAL_ORDER, GRID_STAGE, READING_KEY
 from wattshed.schemas import ENERGY_SUM, GENERATION, HOUR_KEY, LOAD
@@ -150,7 +151,7 @@ def _changes(matched: DataFrame, arrivals: DataFrame) -> DataFrame:
     def readings(value: str) -> str:
         return f"IF({value} IS NULL, 0, coalesce(copies, 1))"
 
-    is_total = f"category = '{LOAD.target}' AND coalesce(has_total, oldest.{_IS_TOTAL})"
+    is_total = f"category = '{LOAD.target}' AND coalesce(has_total, oldest.is_total)"
     own_span = "named_struct('start', step, 'end', next_step, 'load', load)"
     held_span = "named_struct('start', NULL, 'end', step, 'load', IF(is_first, held_load, NULL))"
     stays = "is_first AND next_step IS NULL AND load <=> held_load"
@@ -168,8 +169,10 @@ def _changes(matched: DataFrame, arrivals: DataFrame) -> DataFrame:
 def _revisions(arrivals: DataFrame) -> DataFrame:
     """The steps at which a key first arrives or gets another value, as valid ``generation`` or ``load``."""
     in_order = Window.partitionBy(*READING_KEY).orderBy("step")
-    per_step = arrivals.groupBy(*READING_KEY, "step").agg(
-        F.min(F.struct(*ARRIVAL_ORDER, "region", "filter_name")).alias("oldest"),
+    slim = arrivals.selectExpr(*READING_KEY, *ARRIVAL_ORDER, "step", "region", "value_mwh", f"{_IS_TOTAL} AS is_total")
+    by_key = clustered(slim, READING_KEY, hot_keys(arrivals, READING_KEY))
+    per_step = by_key.groupBy(*READING_KEY, "step").agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "region", "is_total")).alias("oldest"),
         F.max(F.struct(*ARRIVAL_ORDER, "value_mwh"))["value_mwh"].alias("value_mwh"),
     )
     marked = per_step.withColumns(
