@@ -30,6 +30,7 @@ from wattshed.catalog import QUERIES
 from wattshed.operators import revisions
 from wattshed.operators.staging import GRID_STAGE
 from wattshed.plans import merge, refresh
+from wattshed.schemas import GENERATION
 from wattshed.storage import table
 from wattshed.storage.lake import GOLD
 
@@ -211,3 +212,19 @@ def test_alerts_shuffle_the_arrivals_once_unless_a_key_is_hot(spark, lake, volum
     assert 0 < volume(check_alerts).shuffled_rows < 1.5 * len(arrivals)
     monkeypatch.setattr(revisions, "hot_keys", partial(revisions.hot_keys, min_rows=10))
     check_alerts()
+
+
+def test_a_load_that_comes_again_rewrites_only_the_months_that_it_changes(spark, lake, volume):
+    def load(*rows: dict) -> merge.MergeCounts:
+        return merge.merge_into(lake, GENERATION, GRID_STAGE, frame(spark, "grid_stage", rows))
+
+    fill(lake, grid_generation_raw=[reading(at, 1) for at in (0, 0, 100, 800)])
+    load(reading(0, 2), reading(801, 3), reading(None, 4))
+    counts = []
+    assert volume(lambda: counts.append(load(reading(0, 2), reading(801, 3), reading(None, 4)))).written_rows == 2
+    assert counts == [merge.MergeCounts(GENERATION.name, 3, 1, 3)]
+
+    load(reading(0, None), reading(801, 3), reading(801, 9, "earlier", run_at=run(-1)))
+    written = merge.merged_rows(lake.table(GENERATION.name), after_load=2)
+    assert tuples(written.where("NOT is_new"), "value_mwh") == [(None,), (None,)]
+    assert tuples(written.where("is_new"), "filter_name", "value_mwh") == [("earlier", 3)]
