@@ -1,6 +1,7 @@
 """What a job shuffles follows from what it changes or finds, not from the length of the history."""
 
 import json
+import random
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -33,6 +34,8 @@ from wattshed.plans import merge, refresh
 from wattshed.schemas import GENERATION
 from wattshed.storage import table
 from wattshed.storage.lake import GOLD
+from wattshed.streaming import jobs
+from wattshed.streaming.feed import Feed
 
 FILTERS, HOURS = 50, 800
 HISTORY = FILTERS * HOURS
@@ -228,3 +231,20 @@ def test_a_load_that_comes_again_rewrites_only_the_months_that_it_changes(spark,
     written = merge.merged_rows(lake.table(GENERATION.name), after_load=2)
     assert tuples(written.where("NOT is_new"), "value_mwh") == [(None,), (None,)]
     assert tuples(written.where("is_new"), "filter_name", "value_mwh") == [("earlier", 3)]
+
+
+def test_streamed_bodies_are_not_shuffled_again_to_find_those_that_wait(spark, lake, volume, tmp_path):
+    # Made up for the test: replies padded with noise, so that their bodies outweigh all else.
+    noise, chunk, filters = random.Random(0), epoch_ms(hour(0)), [{"filter_id": number} for number in range(20)]
+    bodies = [json.dumps({"note": noise.randbytes(25_000).hex(), "series": [[chunk, 7]]}) for _ in filters]
+    index = {"payload": json.dumps({"timestamps": [chunk]})}
+    indexes = frame(spark, "index_payloads", [row | index for row in filters[1:]])
+    replies = [row | {"payload": body} for row, body in zip(filters, bodies, strict=True)]
+    feed, size = Feed(spark, str(tmp_path / "feed"), "series_payloads"), sum(map(len, bodies))
+    feed.deliver(frame(spark, "series_payloads", replies))
+    fill(lake, filter_ref=filters)
+
+    moved = volume(lambda: jobs.start_series_ingest(lake, feed.stream(), lambda: indexes).awaitTermination())
+    assert 0 < moved.shuffled_bytes < 1.5 * size
+    assert sum(file.stat().st_size for file in Path(feed.path).rglob("*.parquet")) < 0.75 * size
+    assert (lake.read(GENERATION.name).count(), tuples(lake.read("waiting_replies"), "filter_id")) == (19, [(0,)])
