@@ -34,3 +34,12 @@ def test_overlapping_writes_leave_the_settings_as_they_found_them(spark):
     with unsorted_writes(session):
         assert session.conf.get(name) == "3"
     assert session.conf.get(name) == "3"
+
+
+def test_the_near_rows_grow_no_faster_than_a_load_that_fills_the_bitmap(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "_WORDS", 256)
+    time = "TIMESTAMP_NTZ '2024-01-01 00:00:00' + INTERVAL 6 HOUR * (id % 1000) AS timestamp_utc"
+    for series in (20, 200):
+        rows = spark.range(series * 1000).selectExpr("id div 1000 AS filter_id", time)
+        keys = rows.where("timestamp_utc < TIMESTAMP_NTZ '2024-01-08 00:00:00'")
+        assert keys.count() <= nearby.rows_near(rows, keys).count() < 2 * keys.count()
