@@ -9,7 +9,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.properties import PROPERTIES
 from tests.support import (
@@ -30,7 +30,7 @@ from wattshed import duckdb_sql
 from wattshed.catalog import QUERIES
 from wattshed.operators import revisions
 from wattshed.operators.staging import GRID_STAGE
-from wattshed.plans import merge, refresh
+from wattshed.plans import ingest, merge, refresh
 from wattshed.schemas import GENERATION
 from wattshed.storage import table
 from wattshed.storage.lake import GOLD
@@ -248,3 +248,27 @@ def test_streamed_bodies_are_not_shuffled_again_to_find_those_that_wait(spark, l
     assert 0 < moved.shuffled_bytes < 1.5 * size
     assert sum(file.stat().st_size for file in Path(feed.path).rglob("*.parquet")) < 0.75 * size
     assert (lake.read(GENERATION.name).count(), tuples(lake.read("waiting_replies"), "filter_id")) == (19, [(0,)])
+
+
+def landed_chunks(spark, job_kind: str, runs: int, filters: int, hours: int) -> dict[str, DataFrame]:
+    """Made up for the test: every run fetches the same chunk of every filter, with its own number as the values."""
+    asked = [{"job_kind": job_kind, "filter_id": number} for number in range(filters)]
+    bodies = {
+        "index_payloads": lambda _: {"timestamps": [epoch_ms(hour(0))]},
+        "series_payloads": lambda value: {"series": [[epoch_ms(hour(at)), value] for at in range(hours)]},
+    }
+    replies = {
+        name: [row | {"run_at": run(n), "payload": json.dumps(body(n))} for n in range(runs) for row in asked]
+        for name, body in bodies.items()
+    }
+    return {name: frame(spark, name, rows) for name, rows in replies.items()}
+
+
+def test_a_large_backfill_is_not_shuffled_again_to_be_written(spark, lake, volume, monkeypatch):
+    monkeypatch.setattr(merge, "KEYS_PER_TASK", 1000)
+    fill(lake, filter_ref=[{"filter_id": n} for n in range(5)], grid_generation_raw=[reading(0, 5), reading(900, 7)])
+    replies = landed_chunks(spark, "backfill", runs=1, filters=5, hours=800)
+    with settings(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false"}):
+        assert 0 < volume(lambda: ingest.backfill_history(lake, replies)).shuffled_rows < 2.5 * 4000
+    totals = lake.read(GENERATION.name).selectExpr("count(*)", "count(DISTINCT record_id)", "sum(value_mwh)")
+    assert tuple(totals.first()) == (4001, 4001, 7)
