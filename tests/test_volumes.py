@@ -272,3 +272,16 @@ def test_a_large_backfill_is_not_shuffled_again_to_be_written(spark, lake, volum
         assert 0 < volume(lambda: ingest.backfill_history(lake, replies)).shuffled_rows < 2.5 * 4000
     totals = lake.read(GENERATION.name).selectExpr("count(*)", "count(DISTINCT record_id)", "sum(value_mwh)")
     assert tuple(totals.first()) == (4001, 4001, 7)
+
+
+def test_a_resumed_backfill_neither_repeats_a_batch_nor_shuffles_one_to_write_it(spark, lake, volume, monkeypatch):
+    monkeypatch.setattr(merge, "KEYS_PER_TASK", 1000)
+    fill(lake, filter_ref=[{"filter_id": number} for number in range(3)])
+    replies = landed_chunks(spark, "backfill", runs=1, filters=3, hours=1440)
+    ingest.merge_batch(lake, ingest.stage_load(lake, replies, ["backfill"], batches=2)[0])
+    left = 3 * 1440 - lake.read(GENERATION.name).count()
+
+    resumed = volume(lambda: ingest.backfill_history(lake, replies, batches=2))
+    assert 0 < resumed.shuffled_rows < 2.5 * left
+    assert left <= resumed.written_rows < 1.1 * left
+    assert lake.read(GENERATION.name).count() == 3 * 1440
