@@ -285,3 +285,16 @@ def test_a_resumed_backfill_neither_repeats_a_batch_nor_shuffles_one_to_write_it
     assert 0 < resumed.shuffled_rows < 2.5 * left
     assert left <= resumed.written_rows < 1.1 * left
     assert lake.read(GENERATION.name).count() == 3 * 1440
+
+
+def test_hourly_runs_of_one_chunk_are_reduced_before_their_points_are_shuffled(spark, lake, volume):
+    fill(lake, filter_ref=[{"filter_id": number} for number in range(4)])
+    replies = landed_chunks(spark, "hourly", runs=12, filters=4, hours=500)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "256k",
+    }
+    with settings(spark, many_tasks):
+        assert 0 < volume(lambda: ingest.ingest_hourly(lake, replies)).shuffled_rows < 5 * 2000
+    assert tuples(lake.read(GENERATION.name), "value_mwh", "ingested_at") == [(11, run(11))] * 2000
