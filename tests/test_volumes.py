@@ -298,3 +298,17 @@ def test_hourly_runs_of_one_chunk_are_reduced_before_their_points_are_shuffled(s
     with settings(spark, many_tasks):
         assert 0 < volume(lambda: ingest.ingest_hourly(lake, replies)).shuffled_rows < 5 * 2000
     assert tuples(lake.read(GENERATION.name), "value_mwh", "ingested_at") == [(11, run(11))] * 2000
+
+
+def test_the_value_history_shuffles_the_arrivals_once_unless_a_key_is_hot(spark, lake, volume, monkeypatch):
+    fill(lake, grid_generation_raw=[reading(at, 9) for at in range(51)])
+    arrivals = [reading(at, n // 30, run_at=run(n)) for n in range(60) for at in range(50)]
+    stored, staged = partial(merge.stored_grid_rows, lake), frame(spark, "grid_stage", arrivals)
+
+    def check_history() -> None:
+        versions = tuples(revisions.value_history(stored, staged), "version_no", "value_mwh", "valid_to")
+        assert versions == [(1, 9, run(0))] * 50 + [(2, 0, run(30))] * 50 + [(3, 1, None)] * 50
+
+    assert 0 < volume(check_history).shuffled_rows < 1.5 * len(arrivals)
+    monkeypatch.setattr(revisions, "hot_keys", partial(revisions.hot_keys, min_rows=10))
+    check_history()

@@ -25,22 +25,25 @@ def value_history(stored: MonthReader, staged: DataFrame) -> DataFrame:
     """Every version of each staged reading, with the period in which it was valid.
 
     A key's stored value comes first, then the last value of each run. Both are reduced before
-    the window, which so holds at most one row per run.
+    the window, which so holds at most one row per run. The two steps share one shuffle of the arrivals.
     """
     arrivals = _mergeable(staged)
-    per_run = arrivals.groupBy(*READING_KEY, F.col("run_at").alias("valid_from")).agg(
-        F.expr("max_by(value_mwh, arrival_id) AS value_mwh"), F.expr("true AS is_staged")
-    )
+    pending = arrivals.selectExpr(*READING_KEY, "run_at AS valid_from", "value_mwh", "true AS is_staged", "arrival_id")
     before = (
         narrow_to(stored, arrivals.select(*READING_KEY).distinct())
         .groupBy(*READING_KEY)
         .agg(F.expr("max(struct(ingested_at AS valid_from, record_id, value_mwh)) AS newest"))
-        .selectExpr(*READING_KEY, "newest.valid_from", "newest.value_mwh", "false AS is_staged")
+        .selectExpr(*READING_KEY, "newest.valid_from", "newest.value_mwh", "false AS is_staged", "0L AS arrival_id")
+    )
+    per_run = (
+        clustered(before.unionByName(pending), READING_KEY, hot_keys(arrivals, READING_KEY))
+        .groupBy(*READING_KEY, "is_staged", "valid_from")
+        .agg(F.expr("max_by(value_mwh, arrival_id) AS value_mwh"))
     )
     in_order = Window.partitionBy(*READING_KEY).orderBy("is_staged", "valid_from")
     is_first = F.lag("is_staged").over(in_order).isNull()
     is_changed = ~F.col("value_mwh").eqNullSafe(F.lag("value_mwh").over(in_order))
-    versions = before.unionByName(per_run).withColumn("is_version", is_first | is_changed).where("is_version")
+    versions = per_run.withColumn("is_version", is_first | is_changed).where("is_version")
     return versions.select(
         *READING_KEY,
         F.row_number().over(in_order).alias("version_no"),
